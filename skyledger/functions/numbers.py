@@ -1,0 +1,29 @@
+"""Numeric helpers."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_HALF_TOLERANCE = 1e-9
+_LARGEST_WITH_FRACTION = 2.0**52
+
+
+def is_finite(value: Column) -> Column:
+    """False for NaN and the infinities."""
+    return F.abs(value) < math.inf
+
+
+def round_half_away(value: Column, decimals: int) -> Column:
+    """Round halves away from zero, taking anything within 1e-9 of a half for a half.
+
+    The last bits of a sum depend on the order of its terms. The tolerance keeps a mean such as
+    20.005 from going up in one run and down in the next. NaN and the infinities pass through.
+    """
+    scale = 10.0**decimals
+    scaled = F.abs(value) * scale
+    nearest = F.floor(scaled + (0.5 + _HALF_TOLERANCE * scale))
+    signed = F.when(value < 0, -nearest).otherwise(nearest)
+    return F.when(scaled < _LARGEST_WITH_FRACTION, signed / scale).otherwise(value)
