@@ -43,6 +43,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def utc_month(time: Column | str) -> Column:
+    """The first day of the UTC month."""
+    return F.trunc(utc_date(time), "month")
+
+
 def utc_hour_of_day(time: Column | str) -> Column:
     """The UTC hour, 0 to 23."""
     return F.pmod(period_number(time, HOUR), F.lit(24)).cast("int")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.conditions import first_match
+
 # Compass points, clockwise from north.
 COMPASS_POINTS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 _SECTOR_DEGREES = 45
@@ -17,11 +19,6 @@ _BAND_DEGREES = 10
 COMFORT_LEVELS = ("Comfortable", "Extreme Heat", "Freezing", "Very Humid", "Moderate")
 
 
-def first_match(conditions: dict[str, Column]) -> Column:
-    """The label of the first condition that holds, or null."""
-    return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))
-
-
 def _band_label(value: Column, width: int, labels: tuple[str, ...]) -> Column:
     """Label the bands [0, w], (w, 2w], ... in turn; the last label takes everything else."""
     band = F.greatest(F.ceil(value / width), F.lit(1)).cast("int")

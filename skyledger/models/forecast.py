@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.numbers import round_half_away
+from skyledger.functions.arithmetic import round_half_away
 from skyledger.functions.times import HOUR, period_number, period_start
 from skyledger.operators.joins import lookup
 from skyledger.sources.lake import Lake

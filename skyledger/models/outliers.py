@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import is_finite
+from skyledger.functions.arithmetic import is_finite
+from skyledger.functions.conditions import all_of
 from skyledger.operators.joins import lookup
 from skyledger.sources.lake import Lake
 
@@ -24,7 +22,7 @@ _AXES = range(len(MEASURES))
 def fit(silver: DataFrame) -> DataFrame:
     """The ``mean`` and sample ``covariance`` of each city with enough rows and no constant measure."""
     covariance = F.array(*(F.array(*(F.covar_samp(*sorted((x, y))) for y in MEASURES)) for x in MEASURES))
-    all_vary = reduce(and_, (F.min(name) < F.max(name) for name in MEASURES))
+    all_vary = all_of(F.min(name) < F.max(name) for name in MEASURES)
     cities = _measurable(silver).groupBy("city_id").agg(
         F.array(*map(F.avg, MEASURES)).alias("mean"),
         covariance.alias("covariance"),

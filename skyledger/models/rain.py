@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,8 +68,9 @@ def _train_and_predict(training: DataFrame, test: DataFrame, usual_share: float)
     if usual_share in (0.0, 1.0):
         # With one outcome or none, there is nothing to learn.
         return test.withColumn("rain_probability", F.lit(usual_share))
-    model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(training)
-    return model.transform(test).withColumn("rain_probability", vector_to_array("probability")[1])
+    # With so few features, Newton steps need far fewer passes over the data than gradient steps.
+    learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2, predictionCol="rain_probability")
+    return learner.fit(training).transform(test)
 
 
 def errors(results: DataFrame, usual_share: float) -> DataFrame:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import add, and_
 
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -12,7 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import is_finite
+from skyledger.functions.arithmetic import is_finite
+from skyledger.functions.conditions import all_of
 from skyledger.operators.rollups import per_city_hour
 from skyledger.sources.lake import Lake
 from skyledger.sources.scratch import materialize
@@ -50,13 +49,11 @@ class WeatherTypes:
 
     def assign(self, hours: DataFrame) -> DataFrame:
         """Add ``weather_type``, the number of the nearest centre, and the ``squared_distance`` to it."""
-        distances = F.array(
-            *(
-                reduce(add, (F.expr(f"pow(point[{axis}] - {at!r}D, 2)") for axis, at in enumerate(centre)))
-                for centre in self.centres
-            )
+        distances = (
+            F.expr(" + ".join(f"pow(point[{axis}] - ({at!r}D), 2)" for axis, at in enumerate(centre)))
+            for centre in self.centres
         )
-        measured = self.standardise(hours).withColumn("distances", distances)
+        measured = self.standardise(hours).withColumn("distances", F.array(*distances))
         nearest = F.array_min("distances")
         number = (F.array_position("distances", nearest) - 1).cast("int")
         return measured.withColumns({"weather_type": number, "squared_distance": nearest}).drop("distances")
@@ -65,7 +62,7 @@ class WeatherTypes:
 def hourly_means(silver: DataFrame) -> DataFrame:
     """The mean of each measure per city and hour, for the hours in which all are finite."""
     hours = per_city_hour(silver, reading_count=F.count("*"), **{name: F.avg(name) for name in MEASURES})
-    return hours.where(reduce(and_, (is_finite(F.col(name)) for name in MEASURES)))
+    return hours.where(all_of(is_finite(F.col(name)) for name in MEASURES))
 
 
 def fit(hours: DataFrame, type_count: int = TYPE_COUNT, seed: int = 7) -> WeatherTypes:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.conditions import first_match
 from skyledger.functions.times import DAY, HOUR, MICROS_PER_SECOND, micros_between
-from skyledger.functions.weather import first_match
 from skyledger.operators import spans
 
 # The kinds of anomaly, in order of precedence.
@@ -38,7 +38,10 @@ DEFAULT_THRESHOLDS = Thresholds()
 def score(
     silver: DataFrame, preceding: int = BASELINE_ROWS, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Score and flag every silver row against itself and the ``preceding`` rows of its city."""
+    """Score and flag every silver row against itself and the ``preceding`` rows of its city.
+
+    The result is partitioned by city and month.
+    """
     return flag(rolling_baseline(silver, preceding), thresholds).drop("frame_rows")
 
 

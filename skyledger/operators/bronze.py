@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import math
-from functools import cache, reduce
-from operator import or_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from skyledger import schemas
-from skyledger.functions.json import parse_object
+from skyledger.functions.conditions import any_null, first_match
+from skyledger.functions.json_text import parse_object
 from skyledger.functions.times import parse_iso, utc_date, utc_hour_of_day
-from skyledger.functions.weather import first_match
+from skyledger.operators.ranking import greatest_per_group
 
 # Fields are read as text: a typed parse would lose quoted numbers and fractions in int fields.
 _FIELDS_AS_TEXT = schemas.struct(**dict.fromkeys(schemas.READING.names, schemas.STRING))
@@ -57,6 +57,11 @@ def as_bronze(readings: DataFrame) -> DataFrame:
     return readings.withColumns(_partition_fields()).selectExpr(*schemas.BRONZE.names)
 
 
+def one_row_per_file(bronze: DataFrame) -> DataFrame:
+    """Drop the repeats of files that were loaded more than once."""
+    return greatest_per_group(bronze, ["source_file"], ("event_timestamp",))
+
+
 @cache
 def _partition_fields() -> dict[str, Column]:
     return {
@@ -75,9 +80,7 @@ def _typed_fields() -> dict[str, Column]:
 @cache
 def _reject_reason() -> Column:
     numbers = (field.name for field in schemas.READING if field.dataType in (schemas.DOUBLE, schemas.INT))
-    return first_match(
-        {"malformed": F.isnull("document"), "bad_number": reduce(or_, map(F.isnull, numbers))}
-    )
+    return first_match({"malformed": F.isnull("document"), "bad_number": any_null(numbers)})
 
 
 def _typed_field(field: StructField) -> Column:
@@ -105,7 +108,10 @@ def _is_missing(name: str) -> Column:
 
 
 def _is_literal(name: str, *spellings: str) -> Column:
-    """Tell ``false`` from ``"false"``. The second parse happens only for the rare field in doubt."""
+    """Tell ``false`` from ``"false"``, by a second parse of the rare field in doubt.
+
+    With ``AND`` in place of ``if``, Spark would hoist that parse and run it for every row.
+    """
     listed = ", ".join(f"'{spelling}'" for spelling in spellings)
     kind = f"schema_of_variant(from_json(body, '{name} variant').{name})"
-    return F.expr(f"document.{name} IN ({listed}) AND {kind} != 'STRING'")
+    return F.expr(f"if(document.{name} IN ({listed}), {kind} != 'STRING', false)")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import round_half_away
+from skyledger.functions.arithmetic import round_half_away
 
 _HEADLINE = ("city_name", "temperature_celsius", "comfort_level", "weather_description")
 

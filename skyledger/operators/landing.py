@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.json import json_type, parse_object
+from skyledger.functions.json_text import json_type, parse_object
 from skyledger.functions.times import utc_date
 
 RETENTION_DAYS = 30

@@ -19,7 +19,7 @@ from skyledger.operators import spans
 from skyledger.operators.quality import REFRESH_DELAY_SECONDS
 
 _POLLS_PER_HOUR = 60
-_HOURS_PER_SPAN = spans.SPAN_SECONDS // HOUR
+_HOURS_PER_BLOCK = 1000
 # An outage is this many silent minutes or more.
 OUTAGE_MINUTES = 60
 
@@ -27,21 +27,21 @@ OUTAGE_MINUTES = 60
 def hourly_completeness(silver: DataFrame) -> DataFrame:
     """The share of the expected readings delivered in each hour from a city's first to its last.
 
-    The calendar is laid out span by span and only then hour by hour, so the empty hours of a long
+    The calendar is laid out in blocks and only then hour by hour, so the empty hours of a long
     history are produced by many tasks.
     """
     hour = F.col("hour")
     hours = silver.groupBy("city_id", period_number("event_timestamp", HOUR).alias("hour")).count()
-    reported = hours.groupBy("city_id", F.floor(hour / _HOURS_PER_SPAN).alias("span")).agg(
+    reported = hours.groupBy("city_id", F.floor(hour / _HOURS_PER_BLOCK).alias("block")).agg(
         F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("counts")
     )
     extents = hours.groupBy("city_id").agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
-    every_span = F.sequence(*(F.floor(F.col(end) / _HOURS_PER_SPAN) for end in ("first", "last")))
-    calendar = extents.withColumn("span", F.explode(every_span)).repartition("city_id", "span")
+    every_block = F.sequence(*(F.floor(F.col(end) / _HOURS_PER_BLOCK) for end in ("first", "last")))
+    calendar = extents.withColumn("block", F.explode(every_block)).repartition("city_id", "block")
 
-    span_start = F.col("span") * _HOURS_PER_SPAN
-    every_hour = F.sequence(F.greatest("first", span_start), F.least("last", span_start + _HOURS_PER_SPAN - 1))
-    filled = calendar.join(reported, ["city_id", "span"], "left").withColumn("hour", F.explode(every_hour))
+    block_start = F.col("block") * _HOURS_PER_BLOCK
+    every_hour = F.sequence(F.greatest("first", block_start), F.least("last", block_start + _HOURS_PER_BLOCK - 1))
+    filled = calendar.join(reported, ["city_id", "block"], "left").withColumn("hour", F.explode(every_hour))
     count = F.coalesce(F.try_element_at("counts", hour), F.lit(0))
     return filled.select(
         "city_id",

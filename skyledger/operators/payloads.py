@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from functools import cache, reduce
-from operator import or_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.json import json_type, parse_object
+from skyledger.functions.conditions import any_null, first_match
+from skyledger.functions.json_text import json_type, parse_object
 from skyledger.functions.times import MICROS_PER_SECOND, format_iso, utc_hour, utc_minute
-from skyledger.functions.weather import first_match
 from skyledger.operators.joins import lookup
 
 # Why a request is rejected, in order of precedence.
@@ -76,7 +75,7 @@ def parse_requests(requests: DataFrame, cities: DataFrame) -> DataFrame:
         F.col("is_listed").isNull(),
         F.col("http_status").isNull() | (F.col("http_status") >= 400),
         F.col("response").isNull(),
-        reduce(or_, map(F.isnull, _RESPONSE_PATHS)),
+        any_null(_RESPONSE_PATHS),
     )
     reason = first_match(dict(zip(REJECT_REASONS, faults, strict=True)))
     judged = parsed.withColumns(_reading_fields()).withColumn("reason", reason)

@@ -1,12 +1,16 @@
-"""Weather across neighbouring cities."""
+"""Weather across neighbouring cities.
+
+Distances are measured between sites, the distinct coordinates of the cities that report. Cities
+that share their coordinates are thus never paired with each other, however many they are.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.arithmetic import round_half_away
 from skyledger.functions.geo import great_circle_km, position_km
-from skyledger.functions.numbers import round_half_away
 from skyledger.functions.times import HOUR, period_number, period_start
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import lookup
@@ -14,43 +18,66 @@ from skyledger.operators.rollups import hourly_temperatures
 from skyledger.sources.scratch import materialize
 
 NEIGHBOUR_KM = 150.0
+MIN_NEIGHBOURS = 2
+
 _AXES = ("x", "y", "z")
 
 
-def cities_in_reach(cities: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
-    """Pair each ``city_id`` with every ``nearby_id`` at most ``radius_km`` away, itself included.
+def sites_in_reach(located: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
+    """Pair each ``site`` with every ``nearby_site`` at most ``radius_km`` away, itself included.
 
-    Space is cut into cubes as wide as the radius, and a city is measured only against those in the
+    Space is cut into cubes as wide as the radius, and a site is measured only against those in the
     cubes around its own. That holds at the poles and across longitude 180 as anywhere else.
     """
-    position = position_km(F.col("lat"), F.col("lon"))
+    position = position_km(F.col("site.lat"), F.col("site.lon"))
     cubes = {axis: F.floor(km / radius_km) for axis, km in zip(_AXES, position, strict=True)}
-    placed = cities.select("city_id", "lat", "lon").withColumns(cubes)
+    placed = located.select("site").distinct().withColumns(cubes)
 
-    visitors = placed.toDF("nearby_id", "nearby_lat", "nearby_lon", *_AXES)
+    visitors = placed.withColumnRenamed("site", "nearby_site")
     for axis in _AXES:
         visitors = visitors.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    distance = great_circle_km(*map(F.col, ("lat", "lon", "nearby_lat", "nearby_lon")))
-    return placed.join(visitors, list(_AXES)).where(distance <= radius_km).select("city_id", "nearby_id")
+    distance = great_circle_km(*map(F.col, ("site.lat", "site.lon", "nearby_site.lat", "nearby_site.lon")))
+    return placed.join(visitors, list(_AXES)).where(distance <= radius_km).select("site", "nearby_site")
+
+
+def with_site(rows: DataFrame, cities: DataFrame, spread_by: str) -> DataFrame:
+    """Keep the rows of listed cities, and add ``site``: the city's ``lat`` and ``lon``."""
+    return lookup(rows, cities.select("city_id", F.struct("lat", "lon").alias("site")), "city_id", spread_by)
 
 
 def neighbour_temperature_check(
     silver: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM, max_difference: float = 5.0
 ) -> DataFrame:
-    """Compare each city's hourly temperature with the median of at least two neighbours."""
-    hours = materialize(hourly_temperatures(silver))
-    pairs = cities_in_reach(cities.join(hours.select("city_id").distinct(), "city_id", "left_semi"), radius_km)
-    offered = hours.withColumnRenamed("city_id", "nearby_id").join(pairs, "nearby_id")
-
-    is_own, temperature = F.col("city_id") == F.col("nearby_id"), F.col("temperature")
-    compared = offered.groupBy("city_id", "hour_window").agg(
-        F.max(F.when(is_own, temperature)).alias("city_temp"),
-        F.count_if(~is_own).alias("neighbour_count"),
-        F.median(F.when(~is_own, temperature)).alias("neighbour_temp"),
+    """Compare each city's hourly temperature with the median of its neighbours'.
+
+    The temperatures around a site are sorted once per hour, its own cities' included. Leaving out
+    one of them moves the median by at most one place, so the middle three serve all those cities.
+    """
+    hours = materialize(with_site(hourly_temperatures(silver), cities, spread_by="hour_window"))
+    offered = hours.withColumnRenamed("site", "nearby_site").join(sites_in_reach(hours, radius_km), "nearby_site")
+    others = F.count("*") - 1
+    lower_middle = F.greatest(F.ceil(others / 2), F.lit(1)).cast("int")
+    surroundings = offered.groupBy("site", "hour_window").agg(
+        others.alias("neighbour_count"),
+        F.slice(F.sort_array(F.collect_list("temperature")), lower_middle, 3).alias("middle"),
+    )
+
+    own, middle = F.col("temperature"), F.col("middle")
+
+    def without_own(place: int) -> Column:
+        return F.when(F.get(middle, place) < own, F.get(middle, place)).otherwise(F.get(middle, place + 1))
+
+    is_odd = F.col("neighbour_count") % 2 == 1
+    median = F.when(is_odd, without_own(0)).otherwise((without_own(0) + without_own(1)) / 2)
+    comparable = surroundings.where(F.col("neighbour_count") >= MIN_NEIGHBOURS)
+    return hours.join(comparable, ["site", "hour_window"]).select(
+        "city_id",
+        "hour_window",
+        own.alias("city_temp"),
+        "neighbour_count",
+        median.alias("neighbour_temp"),
+        (round_half_away(F.abs(own - median), 6) > max_difference).alias("is_suspect"),
     )
-    difference = round_half_away(F.abs(F.col("city_temp") - F.col("neighbour_temp")), 6)
-    checked = compared.where("city_temp IS NOT NULL AND neighbour_count >= 2")
-    return checked.withColumn("is_suspect", difference > max_difference)
 
 
 def anomaly_systems(scored: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
@@ -61,15 +88,16 @@ def anomaly_systems(scored: DataFrame, cities: DataFrame, radius_km: float = NEI
     """
     hour = period_number("event_timestamp", HOUR).alias("hour")
     flagged = scored.where("is_anomaly").select("city_id", hour, "anomaly_type").distinct()
-    listed = flagged.join(cities, "city_id", "left_semi")
-    cells = materialize(listed.withColumn("node", F.monotonically_increasing_id()))
+    cells = materialize(with_site(flagged, cities, spread_by="hour"))
 
-    pairs = cities_in_reach(cities.join(cells.select("city_id").distinct(), "city_id", "left_semi"), radius_km)
-    reached = cells.join(pairs, "city_id").selectExpr(
-        "node AS a", "nearby_id AS city_id", "explode(array(hour, hour + 1)) AS hour", "anomaly_type"
+    place = ["site", "hour", "anomaly_type"]
+    # The numbers are fixed by writing them; a task that is run again cannot change them after that.
+    nodes = materialize(cells.select(place).distinct().withColumn("node", F.monotonically_increasing_id()))
+    reached = nodes.join(sites_in_reach(nodes, radius_km), "site").selectExpr(
+        "node AS a", "nearby_site AS site", "explode(array(hour, hour + 1)) AS hour", "anomaly_type"
     )
-    links = reached.join(cells, ["city_id", "hour", "anomaly_type"]).selectExpr("a", "node AS b")
-    members = cells.join(connected_components(cells, links), "node")
+    links = reached.join(nodes, place).selectExpr("a", "node AS b")
+    members = cells.join(nodes.join(connected_components(nodes, links), "node"), place)
 
     origin = F.min(F.struct("hour", "city_id"))
     systems = members.groupBy("component").agg(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions import weather
-from skyledger.functions.numbers import round_half_away
+from skyledger.functions.arithmetic import round_half_away
 from skyledger.functions.times import utc_date, utc_hour, utc_hour_of_day
-from skyledger.operators.silver import greatest_per_group
+from skyledger.operators.ranking import greatest_per_group
 
 # The measures of the hourly table: how each is aggregated, and from which silver column.
 _HOURLY_MEASURES = {

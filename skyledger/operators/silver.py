@@ -2,33 +2,42 @@
 
 from __future__ import annotations
 
-from functools import cache, reduce
-from operator import and_
+from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions import weather
+from skyledger.functions.conditions import all_of
 from skyledger.functions.times import utc_minute
 from skyledger.operators.joins import lookup
+from skyledger.operators.ranking import greatest_per_group
 
 # Of the readings of one city and minute, the greatest in these columns is kept.
 PRECEDENCE = ("event_timestamp", "ingestion_id", "source_file")
 
-# The physically possible values, limits included.
-TEMPERATURE_RANGE = (-90, 60)
-HUMIDITY_RANGE = (0, 100)
-PRESSURE_RANGE = (870, 1084)
+
+@dataclass(frozen=True)
+class Limits:
+    """The physically possible values, both ends included."""
+
+    temperature_celsius: tuple[float, float] = (-90, 60)
+    humidity_pct: tuple[int, int] = (0, 100)
+    pressure_hpa: tuple[int, int] = (870, 1084)
+
+
+PHYSICAL_LIMITS = Limits()
 
 
 @cache
-def validation_rules() -> dict[str, Column]:
+def validation_rules(limits: Limits = PHYSICAL_LIMITS) -> dict[str, Column]:
     """What a valid reading satisfies, by rule name. A rule that cannot be decided is broken."""
     rules = {
-        "temperature": F.col("temperature_celsius").between(*TEMPERATURE_RANGE),
-        "humidity": F.col("humidity_pct").between(*HUMIDITY_RANGE),
-        "pressure": F.col("pressure_hpa").between(*PRESSURE_RANGE),
+        "temperature": F.col("temperature_celsius").between(*limits.temperature_celsius),
+        "humidity": F.col("humidity_pct").between(*limits.humidity_pct),
+        "pressure": F.col("pressure_hpa").between(*limits.pressure_hpa),
         "wind": F.col("wind_speed_mps") >= 0,
         "city_name": F.col("city_name") != "",
         "event_timestamp": F.isnotnull("event_timestamp"),
@@ -36,10 +45,9 @@ def validation_rules() -> dict[str, Column]:
     return {name: F.coalesce(rule, F.lit(False)) for name, rule in rules.items()}
 
 
-@cache
-def is_valid() -> Column:
+def is_valid(limits: Limits = PHYSICAL_LIMITS) -> Column:
     """Whether a reading satisfies every rule."""
-    return reduce(and_, validation_rules().values())
+    return all_of(validation_rules(limits).values())
 
 
 @cache
@@ -55,26 +63,17 @@ def _features() -> dict[str, Column]:
     }
 
 
-def greatest_per_group(rows: DataFrame, group: list[Column | str], order: tuple[str, ...]) -> DataFrame:
-    """Keep the row of each group that is greatest in the columns ``order``.
-
-    Spark applies the top-one limit in every task before the shuffle, so even a group with a third
-    of all rows sends only one row per task.
-    """
-    ranking = Window.partitionBy(*group).orderBy(*map(F.desc, order))
-    return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")
-
-
-def deduplicate(readings: DataFrame) -> DataFrame:
+def deduplicate(bronze: DataFrame) -> DataFrame:
     """Keep the latest reading per city and minute. A city's readings without a time are one minute."""
+    # The date follows from the minute, but naming it spares rows partitioned by city day a shuffle.
+    minute = [utc_minute("event_timestamp"), "city_id", "ingest_date"]
     # The name only decides between a repaired reading and a nameless copy of it.
-    order = (*PRECEDENCE, "city_name")
-    return greatest_per_group(readings, ["city_id", utc_minute("event_timestamp")], order)
+    return greatest_per_group(bronze, minute, (*PRECEDENCE, "city_name"))
 
 
-def validate(readings: DataFrame) -> DataFrame:
+def validate(readings: DataFrame, limits: Limits = PHYSICAL_LIMITS) -> DataFrame:
     """Add ``is_valid``."""
-    return readings.withColumn("is_valid", is_valid())
+    return readings.withColumn("is_valid", is_valid(limits))
 
 
 def enrich(readings: DataFrame) -> DataFrame:
@@ -82,12 +81,12 @@ def enrich(readings: DataFrame) -> DataFrame:
     return readings.withColumns(_features())
 
 
-def screen(bronze: DataFrame) -> DataFrame:
+def screen(bronze: DataFrame, limits: Limits = PHYSICAL_LIMITS) -> DataFrame:
     """The reading kept for each city and minute, enriched and marked with ``is_valid``.
 
     Duplicates go first, so a later invalid reading displaces a valid one of the same minute.
     """
-    return validate(enrich(deduplicate(bronze)))
+    return validate(enrich(deduplicate(bronze)), limits)
 
 
 def valid_rows(screened: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Ordered work on each city's series, without ever putting a whole series in one task.
 
-A series is cut into spans of fixed length, and windows run per city and span. Silver has at most
-one row per city and minute, so a span holds at most 23,040 rows however hot its city is. What a
-window needs from before its span is lent to it: those rows come twice, the second time with the
-borrowing span's number and ``_borrowed`` set.
+A series is cut into spans of one calendar month, and windows run per city and span. Silver has at
+most one row per city and minute, so a span holds at most 44,640 rows however hot its city is. What
+a window needs from before its span is lent to it: those rows come twice, the second time with the
+borrower as their ``_span`` and with ``_borrowed`` set.
 """
 
 from __future__ import annotations
@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import DAY, MICROS_PER_SECOND, micros_between, period_number
-
-SPAN_SECONDS = 16 * DAY
+from skyledger.functions.times import MICROS_PER_SECOND, micros_between, utc_month
+from skyledger.session import spread
 
 
 def span_window(order: Column | str, *more_keys: str) -> WindowSpec:
@@ -28,10 +27,11 @@ def own_rows(rows: DataFrame) -> DataFrame:
 
 def with_preceding_seconds(rows: DataFrame, time: str, seconds: int) -> DataFrame:
     """Cut series into spans, lending each span the rows of the ``seconds`` before it."""
-    own_span = period_number(time, SPAN_SECONDS)
-    last_span = F.floor((F.unix_seconds(time) + seconds) / SPAN_SECONDS)
-    spread = rows.withColumn("_span", F.explode(F.sequence(own_span, last_span)))
-    return spread.withColumn("_borrowed", F.col("_span") != own_span)
+    own_span, last_span = utc_month(time), utc_month(F.timestamp_seconds(F.unix_seconds(time) + seconds))
+    reach = F.when(own_span == last_span, 0).otherwise(F.months_between(last_span, own_span).cast("int"))
+    repeated = rows.withColumn("_ahead", F.explode(F.sequence(F.lit(0), reach)))
+    placed = repeated.withColumns({"_span": F.add_months(own_span, "_ahead"), "_borrowed": F.col("_ahead") > 0})
+    return placed.drop("_ahead")
 
 
 def with_preceding_rows(rows: DataFrame, time: str, count: int, *lent_columns: str) -> DataFrame:
@@ -40,10 +40,9 @@ def with_preceding_rows(rows: DataFrame, time: str, count: int, *lent_columns: s
     Borrowed rows carry only the city, the time and ``lent_columns``, so the full rows are shuffled
     once and never joined. Which span borrows from which is worked out on one row per span.
     """
-    spanned = rows.withColumn("_span", period_number(time, SPAN_SECONDS))
-    ranked = spanned.select("city_id", "_span", time, *lent_columns).withColumn(
-        "from_end", F.row_number().over(span_window(F.desc(time)))
-    )
+    spanned = rows.withColumn("_span", utc_month(time))
+    lendable = spread(spanned.select("city_id", "_span", time, *lent_columns), "city_id", "_span")
+    ranked = lendable.withColumn("from_end", F.row_number().over(span_window(F.desc(time))))
     tails = ranked.where(F.col("from_end") <= count)
 
     in_order = Window.partitionBy("city_id").orderBy("_span")
@@ -76,7 +75,7 @@ def runs(
     pieces = rows.select(
         "city_id",
         label,
-        period_number("event_timestamp", SPAN_SECONDS).alias("_span"),
+        utc_month("event_timestamp").alias("_span"),
         F.col("event_timestamp").alias("started_at"),
         F.col("event_timestamp").alias("ended_at"),
         F.lit(1).alias("reading_count"),

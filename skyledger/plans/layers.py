@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators import anomalies, bronze, dashboard, payloads, quality, rollups, silver
-from skyledger.session import cached, side_by_side
+from skyledger.session import cached, side_by_side, spread
 from skyledger.sources.catalog import CatalogSchema
 from skyledger.sources.lake import Lake
 from skyledger.sources.landing import JsonLines
 
 GOLD_TABLES = ("hourly", "anomalies", "snapshot")
+# A city day has 1,440 readings and some retries. Beyond this it is not given to a single task.
+MAX_ROWS_PER_CITY_DAY = 20_000
 
 Counts = dict[str, int]
 
@@ -47,14 +49,20 @@ def load_bronze(lake: Lake, landed: DataFrame) -> Counts:
 
 
 def build_silver(lake: Lake, bronze_rows: DataFrame | None = None) -> Counts:
-    """Replace silver and the dead letters, from ``bronze_rows`` or else from stored bronze."""
+    """Replace silver and the dead letters, from ``bronze_rows`` or else from stored bronze.
+
+    One shuffle by city day serves both the deduplication and the folders of silver. If a day is
+    flooded with copies, they are thinned out before a shuffle by minute, and the write needs another.
+    """
     source = lake.bronze.read() if bronze_rows is None else bronze_rows
-    with cached(silver.screen(source)) as screened:
-        total, (valid, invalid) = side_by_side(lake.spark, source.count, quality.validity_counts(screened).first)
+    total, busiest = silver.day_counts(source).agg(F.sum("reading_count"), F.max("reading_count")).fillna(0).first()
+    by_city = busiest <= MAX_ROWS_PER_CITY_DAY
+    with cached(silver.screen(spread(source, "city_id", "ingest_date") if by_city else source)) as screened:
+        valid, invalid = quality.validity_counts(screened).first()
         clean = silver.valid_rows(screened)
         side_by_side(
             lake.spark,
-            partial(lake.silver.replace, clean),
+            partial(lake.silver.replace, clean, by_city),
             partial(lake.dead_letters.replace, silver.dead_letters(screened)),
             partial(lake.silver_days.replace, silver.day_counts(clean)),
         )
@@ -77,7 +85,7 @@ def _build_hourly(lake: Lake, source: DataFrame) -> Counts:
 
 
 def _build_anomalies(lake: Lake, source: DataFrame) -> Counts:
-    lake.anomalies.replace(anomalies.score(source))
+    lake.anomalies.replace(anomalies.score(source), by_city=True)
     scored, flagged = lake.anomalies.read().agg(F.count("*"), F.count_if("is_anomaly")).first()
     return {"scored_rows": scored, "flagged_rows": flagged}
 
@@ -100,6 +108,17 @@ def register_gold(lake: Lake, catalog: CatalogSchema, tables: Collection[str] =
     side_by_side(lake.spark, *(partial(catalog.replace, name, published(lake, name)) for name in tables))
 
 
+def link_gold(lake: Lake, catalog: CatalogSchema) -> None:
+    """Register the gold tables after an update, without copying their history.
+
+    The hourly and anomalies tables are named where they lie. Their folder columns come last, and
+    ``date`` or ``month`` is among them if the layout has it.
+    """
+    register_gold(lake, catalog, ["snapshot"])
+    catalog.link("hourly", lake.hourly)
+    catalog.link("anomalies", lake.anomalies)
+
+
 def serve_dashboard(catalog: CatalogSchema) -> dict[str, DataFrame]:
     """The dashboard's datasets, read from the registered tables."""
     return dashboard.datasets(catalog.table("snapshot"), catalog.table("hourly"))

@@ -20,40 +20,69 @@ from skyledger.plans.layers import GOLD_TABLES
 from skyledger.session import side_by_side
 from skyledger.sources.lake import Lake
 from skyledger.sources.scratch import Scratch, materialize
-from skyledger.sources.tables import Scope, no_rows
+from skyledger.sources.tables import Scope
+
+
+def merge_files(lake: Lake, landed: DataFrame, gold: Collection[str] = GOLD_TABLES) -> None:
+    """Carry new, late and corrected files through bronze, silver and the named gold tables."""
+    merge_bronze(lake, landed)
+    _catch_up(lake, gold)
+
+
+def merge_readings(lake: Lake, bronze_rows: DataFrame, gold: Collection[str] = GOLD_TABLES) -> None:
+    """Like `merge_files`, for readings that are typed already, one per ``source_file``."""
+    with Scratch(lake.spark) as scratch:
+        _upsert_bronze(lake, scratch.store(bronze_rows), scratch)
+    _catch_up(lake, gold)
 
 
 def merge_bronze(lake: Lake, landed: DataFrame) -> None:
-    """Upsert landed files into bronze by path. An unreadable file leaves its stored row alone.
+    """Upsert landed files into bronze by path.
 
-    A rewritten file may move to another city or day. Both its old and its new city day are noted
-    in ``pending_days`` before bronze changes, because afterwards nothing tells the old one.
+    An unreadable file goes to the quarantine and leaves its stored row alone; a file that has
+    become readable leaves the quarantine.
     """
     with Scratch(lake.spark) as scratch:
         parsed = scratch.store(bronze.parse_files(landed))
-        loaded = bronze.loaded_rows(parsed)
-        files = loaded.select("source_file")
-        replaced = lake.bronze.read().join(files, "source_file", "left_semi")
-        days = Scope.of_city_days(loaded.unionByName(replaced), scratch)
-        lake.pending_days.append(days.keys)
+        files = Scope(parsed.select("source_file"))
         side_by_side(
             lake.spark,
-            partial(lake.bronze.replace_scope, Scope(files, days.dates), loaded),
-            partial(
-                lake.rejected_files.replace_scope,
-                Scope(parsed.select("source_file")),
-                bronze.rejected_files(parsed),
-            ),
+            partial(_upsert_bronze, lake, bronze.loaded_rows(parsed), scratch),
+            partial(lake.rejected_files.replace_scope, files, bronze.rejected_files(parsed)),
         )
 
 
-def merge_files(lake: Lake, landed: DataFrame, gold: Collection[str] = GOLD_TABLES) -> None:
-    """Carry new, late and corrected files through bronze, silver and the named gold tables."""
-    merge_bronze(lake, landed)
+def _upsert_bronze(lake: Lake, rows: DataFrame, scratch: Scratch) -> None:
+    """A rewritten file may move to another city or day, so its path is looked for in all of bronze.
+
+    Its old and new city days are noted before bronze changes, as afterwards nothing tells the old.
+    """
+    files = rows.select("source_file")
+    replaced = lake.bronze.read().join(files, "source_file", "left_semi")
+    days = Scope.of_city_days(rows.unionByName(replaced), scratch)
+    lake.pending_days.append(days.keys)
+    lake.bronze.replace_scope(Scope(files, days.dates), rows)
+
+
+def _catch_up(lake: Lake, gold: Collection[str]) -> None:
+    follow_bronze(lake, lake.pending_days.read(), gold)
+    lake.pending_days.clear()
+
+
+def append_files(lake: Lake, parsed: DataFrame) -> None:
+    """Append parsed files to bronze, or to the quarantine, unless they are there already."""
+    side_by_side(
+        lake.spark,
+        partial(lake.bronze.append_missing, bronze.loaded_rows(parsed), "source_file"),
+        partial(lake.rejected_files.append_missing, bronze.rejected_files(parsed), "source_file"),
+    )
+
+
+def follow_bronze(lake: Lake, changed: DataFrame, gold: Collection[str] = GOLD_TABLES) -> None:
+    """Compute the city days of ``changed`` anew from stored bronze, in silver and the named gold tables."""
     with Scratch(lake.spark) as scratch:
-        days = Scope.of_city_days(lake.pending_days.read(), scratch)
+        days = Scope.of_city_days(changed, scratch)
         _restate(lake, days, lake.bronze.read_scope(days), gold, scratch)
-    lake.pending_days.clear()
 
 
 def add_readings(lake: Lake, bronze_rows: DataFrame, gold: Collection[str] = GOLD_TABLES) -> None:
@@ -64,7 +93,7 @@ def add_readings(lake: Lake, bronze_rows: DataFrame, gold: Collection[str] = GOL
     """
     with Scratch(lake.spark) as scratch:
         days = Scope.of_city_days(bronze_rows, scratch)
-        contenders = (bronze_rows, lake.silver.read_scope(days), lake.dead_letters.read_scope(days))
+        contenders = (lake.silver.read_scope(days), lake.dead_letters.read_scope(days), bronze_rows)
         _restate(lake, days, union_all(map(_bronze_columns, contenders)), gold, scratch)
 
 
@@ -77,12 +106,11 @@ def replay_dead_letters(lake: Lake, cities: DataFrame, gold: Collection[str] = G
     with Scratch(lake.spark) as scratch:
         days = Scope.of_city_days(repaired, scratch)
         if days.dates:
-            readings = Scope(repaired.select("city_id", "event_timestamp"), days.dates)
-            lake.silver.replace_scope(readings, repaired)
+            lake.silver.append_missing(repaired, "source_file")
             clean = lake.silver.read_scope(days)
             lake.silver_days.replace_scope(days, scratch.store(silver.day_counts(clean)))
             _restate_gold(lake, days, clean, gold, scratch)
-            lake.dead_letters.replace_scope(readings, no_rows(lake.spark, schemas.DEAD_LETTERS))
+            lake.dead_letters.remove_scope(Scope(repaired.select("source_file"), days.dates))
     return repaired
 
 
@@ -129,7 +157,7 @@ def _restate_gold(lake: Lake, days: Scope, clean: DataFrame, gold: Collection[st
         raise ValueError(f"Not gold tables: {sorted(unknown)}")
     jobs = []
     if "hourly" in gold:
-        jobs.append(lambda: lake.hourly.replace_scope(days, scratch.store(rollups.hourly_weather(clean))))
+        jobs.append(partial(lake.hourly.replace_scope, days, rollups.hourly_weather(clean)))
     if "anomalies" in gold or "alerts" in gold:
         jobs.append(partial(_rescore, lake, days, "alerts" in gold, scratch))
     if "snapshot" in gold:
@@ -141,7 +169,7 @@ def _rescore(lake: Lake, days: Scope, with_alerts: bool, scratch: Scratch) -> No
     needed = Scope.of(scratch.store(changes.days_to_rescore(lake.silver_days.read(), days.keys)))
     stale = Scope.of(needed.keys.where("is_stale").drop("is_stale"))
     readings = lake.silver.read_scope(Scope(needed.keys.drop("is_stale"), needed.dates))
-    lake.anomalies.replace_scope(stale, scratch.store(matching(anomalies.score(readings), stale.keys)))
+    lake.anomalies.replace_scope(stale, matching(anomalies.score(readings), stale.keys))
     if with_alerts:
         _restate_alerts(lake, stale, scratch)
 
@@ -159,9 +187,14 @@ def _restate_alerts(lake: Lake, rescored: Scope, scratch: Scratch) -> None:
 
 
 def _upsert_snapshot(lake: Lake, days: Scope, scratch: Scratch) -> None:
-    """Take each changed city's reading from its last day in silver, which may now be an earlier one."""
-    cities = days.keys.select("city_id")
-    counted = lake.silver_days.read().join(cities, "city_id", "left_semi")
-    last_days = counted.groupBy("city_id").agg(F.max("ingest_date").alias("ingest_date"))
-    latest = rollups.latest_per_city(lake.silver.read_scope(Scope.of(scratch.store(last_days))))
-    lake.snapshot.replace_scope(Scope(cities), latest)
+    """Take each changed city's reading from its last day in silver, which may now be an earlier one.
+
+    Cities missing from the snapshot are taken too, which mends it after a stop during its rewrite.
+    """
+    changed = days.keys.select("city_id")
+    settled = lake.snapshot.read().select("city_id").join(changed, "city_id", "left_anti")
+    cities = union_all([lake.silver_days.read(), changed]).groupBy("city_id")
+    last_days = cities.agg(F.max("ingest_date").alias("ingest_date")).join(settled, "city_id", "left_anti")
+    wanted = Scope.of(scratch.store(last_days))
+    latest = rollups.latest_per_city(lake.silver.read_scope(wanted))
+    lake.snapshot.replace_scope(Scope(wanted.keys.select("city_id")), latest)

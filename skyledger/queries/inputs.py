@@ -11,7 +11,7 @@ from skyledger import schemas
 from skyledger.operators import anomalies, bronze, rollups, silver
 from skyledger.session import tune
 from skyledger.sources.catalog import DEFAULT_SCHEMA, CatalogSchema
-from skyledger.sources.lake import Lake
+from skyledger.sources.lake import Lake, Layout
 from skyledger.sources.landing import Archive
 from skyledger.sources.scratch import new_folder
 
@@ -70,9 +70,9 @@ class Inputs:
         return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{table}.parquet")
 
 
-def new_lake(spark: SparkSession) -> Lake:
+def new_lake(spark: SparkSession, layout: Layout = Layout.BY_CITY) -> Lake:
     """An empty lake for one query to store its tables in."""
-    return Lake(spark, new_folder(spark, "lake"))
+    return Lake(spark, new_folder(spark, "lake"), layout)
 
 
 def new_catalog(spark: SparkSession) -> CatalogSchema:

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.times import DAY, MICROS_PER_SECOND, micros_between
-from skyledger.operators import changes, silver
+from skyledger.operators import bronze, changes
 from skyledger.plans import layers, updates
 from skyledger.queries.inputs import Inputs, new_lake
 from skyledger.session import side_by_side
-from skyledger.sources.lake import Lake
+from skyledger.sources.lake import Lake, Layout
 from skyledger.sources.scratch import Scratch, materialize
 
 
 def bronze_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the landed files into bronze by path, and return all of bronze."""
-    inputs, lake = Inputs(spark, data_dir), new_lake(spark)
+    inputs, lake = Inputs(spark, data_dir), new_lake(spark, Layout.BY_DAY)
     _store_bronze(inputs, lake)
     updates.merge_bronze(lake, inputs.landing().read())
     return lake.bronze.read()
@@ -65,7 +65,7 @@ def gold_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the last day alone, backfill the older history, and show how that day's scores moved."""
-    lake = new_lake(spark)
+    lake = new_lake(spark, Layout.BY_DAY)
 
     def scores(state: str) -> DataFrame:
         renamed = (f"temp_z_score AS z_{state}", f"anomaly_type AS type_{state}")
@@ -84,18 +84,17 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the dead letters that lack only a catalogue name into silver, and return them."""
-    inputs, lake = Inputs(spark, data_dir), new_lake(spark)
+    inputs, lake = Inputs(spark, data_dir), new_lake(spark, Layout.BY_DAY)
     layers.build_silver(lake, inputs.bronze())
     return updates.replay_dead_letters(lake, inputs.cities(), gold=[])
 
 
 def _store_bronze(inputs: Inputs, lake: Lake) -> None:
-    """Bronze has one row per file, whereas the history may repeat rows."""
-    lake.bronze.replace(silver.greatest_per_group(inputs.bronze(), ["source_file"], ("event_timestamp",)))
+    lake.bronze.replace(bronze.one_row_per_file(inputs.bronze()))
 
 
 def _lake_with_history(inputs: Inputs, *gold: str) -> Lake:
-    lake = new_lake(inputs.spark)
+    lake = new_lake(inputs.spark, Layout.BY_DAY)
     side_by_side(
         inputs.spark, partial(_store_bronze, inputs, lake), partial(layers.build_silver, lake, inputs.bronze())
     )

@@ -39,15 +39,16 @@ def tune(spark: SparkSession) -> SparkSession:
         # Split the partition of a hot city even when an aggregate follows the join.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # A partitioned write costs by the folder, not the byte, so small shuffles stay parallel.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         "spark.sql.variant.allowDuplicateKeys": "true",
     }
     if is_single_machine(spark):
         preferred |= {
             "spark.sql.shuffle.partitions": str(cores),
-            # On one machine a listing job takes longer than the listing.
+            # Local files are quick to list and to open, so doing either in many tasks only adds time.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+            "spark.sql.files.openCostInBytes": "256k",
         }
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
@@ -55,6 +56,13 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are few bytes but much work, in such a way that AQE does not merge them."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once and return their results in order.
 

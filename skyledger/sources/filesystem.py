@@ -17,3 +17,9 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     """Tell whether anything matches a path or glob pattern."""
     filesystem, location = locate(spark, pattern)
     return bool(filesystem.globStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless the path exists."""
+    filesystem, location = locate(spark, path)
+    filesystem.createNewFile(location)

@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import spread
+
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,7 +37,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     entries = spark.sql("SELECT '' AS source_file, true AS is_folder, 0L AS modified_micros")
     for stage in range(1, _LISTING_STAGES + 1):
         expand = partial(_expand_folders, _as_uri(root), stage == _LISTING_STAGES)
-        entries = (_spread(entries) if stage > 1 else entries).mapInArrow(expand, _ENTRY_COLUMNS)
+        entries = (spread(entries, "source_file") if stage > 1 else entries).mapInArrow(expand, _ENTRY_COLUMNS)
     files = entries.where(~F.col("is_folder"))
     return files.select("source_file", F.timestamp_micros("modified_micros").alias("landed_at"))
 
@@ -43,14 +45,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 def read_files(files: DataFrame, root: str) -> DataFrame:
     """Add ``body`` to a listing: the file's text, or null if it is gone or is not UTF-8."""
     columns = "source_file string, landed_at timestamp, body string"
-    return _spread(files).mapInArrow(partial(_add_bodies, _as_uri(root)), columns)
-
-
-def _spread(entries: DataFrame) -> DataFrame:
-    """Spread paths over all cores. They are few bytes but much work, so AQE must not merge them."""
-    spark = entries.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return entries.repartition(tasks, "source_file")
+    return spread(files, "source_file").mapInArrow(partial(_add_bodies, _as_uri(root)), columns)
 
 
 def _as_uri(root: str) -> str:

@@ -2,49 +2,65 @@
 
 from __future__ import annotations
 
+from enum import Enum
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.sources import filesystem
 from skyledger.sources.tables import Table
 
 
+class Layout(Enum):
+    """How the four large tables are divided into folders."""
+
+    # Bronze and silver by date and city name, gold by city name and month. A query for one city
+    # opens only its files, and so does a late reading. But a city day is a mere 1,440 rows.
+    BY_CITY = "by-city"
+    # All four by date alone. Files stay large and folders few however many cities there are, and
+    # an update lists and rewrites only the days that it concerns.
+    BY_DAY = "by-day"
+
+
 class Lake:
-    """All stored tables below one root folder. Only one job may write to a lake at a time.
+    """All stored tables below one root folder. Only one job may write to a table at a time.
 
-    The hourly and anomalies tables lie by city name, and within a name by month, so that an update
-    rewrites a month of a city and not its whole history.
+    The root remembers its layout and file format, and refuses to be opened with others.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, layout: Layout = Layout.BY_CITY, file_format: str = "parquet"
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.file_format = file_format
+        self._claim(f"{layout.value}.{file_format}")
+
         table = self._table
+        by_city = layout is Layout.BY_CITY
+        reading_folders = ("ingest_date", "city_name") if by_city else ("ingest_date",)
+        hourly_folders = ("city_name", "month") if by_city else ("date",)
+        anomaly_folders = ("city_name", "month") if by_city else ("ingest_date",)
 
-        self.rejected_requests = table(
-            "quarantine/requests", schemas.REJECTED_REQUESTS, "date", dated_by="fetched_at"
-        )
-        self.rejected_files = table(
-            "quarantine/files", schemas.REJECTED_FILES, "date", dated_by="landed_at"
-        )
-        self.bronze = table("bronze", schemas.BRONZE, "ingest_date", "city_name")
+        self.rejected_requests = table("quarantine/requests", schemas.REJECTED_REQUESTS, "date", dated_by="fetched_at")
+        self.rejected_files = table("quarantine/files", schemas.REJECTED_FILES, "date", dated_by="landed_at")
+        self.bronze = table("bronze", schemas.BRONZE, *reading_folders)
 
-        self.silver = table("silver/readings", schemas.SILVER, "ingest_date", "city_name")
+        self.silver = table("silver/readings", schemas.SILVER, *reading_folders)
         self.dead_letters = table("silver/dead_letters", schemas.DEAD_LETTERS, "ingest_date")
         # Row counts per city and day. They tell an update which days of silver it has to read.
         self.silver_days = table("silver/days", schemas.SILVER_DAYS, "month")
 
-        self.hourly = table("gold/hourly", schemas.HOURLY, "city_name", "month", dated_by="hour_window")
-        self.anomalies = table("gold/anomalies", schemas.ANOMALIES, "city_name", "month")
+        self.hourly = table("gold/hourly", schemas.HOURLY, *hourly_folders, dated_by="hour_window")
+        self.anomalies = table("gold/anomalies", schemas.ANOMALIES, *anomaly_folders)
         self.snapshot = table("gold/snapshot", schemas.SNAPSHOT)
         self.alerts = table("gold/alerts", schemas.ALERTS, "date", dated_by="event_timestamp")
         self.forecast = table("gold/forecast", schemas.FORECAST)
 
         self.run_metrics = table("monitoring/run_metrics", schemas.RUN_METRICS)
         self.gaps = table("monitoring/gaps", schemas.GAPS, "month", dated_by="resumed_at")
-        self.reported_minutes = table(
-            "monitoring/reported_minutes", schemas.REPORTED_MINUTES, "ingest_date"
-        )
+        self.reported_minutes = table("monitoring/reported_minutes", schemas.REPORTED_MINUTES, "ingest_date")
 
         # What a stopped job needs in order to carry on.
         self.pending_days = table("progress/pending_days", schemas.CITY_DAYS)
@@ -58,13 +74,19 @@ class Lake:
 
     def load_model(self, name: str) -> DataFrame:
         """The parameters last saved under a name."""
-        return self.spark.read.parquet(f"{self.root}/models/{name}")
+        return self.spark.read.load(f"{self.root}/models/{name}", self.file_format)
 
     def stream_progress_path(self, name: str) -> str:
         """The checkpoint folder of a streaming job."""
         return f"{self.root}/progress/streams/{name}"
 
-    def _table(
-        self, folder: str, schema: StructType, *partition_by: str, dated_by: str | None = None
-    ) -> Table:
-        return Table(self.spark, f"{self.root}/{folder}", schema, partition_by, dated_by)
+    def _table(self, folder: str, schema: StructType, *partition_by: str, dated_by: str | None = None) -> Table:
+        return Table(self.spark, f"{self.root}/{folder}", schema, partition_by, dated_by, self.file_format)
+
+    def _claim(self, kind: str) -> None:
+        marker = f"{self.root}/_layout"
+        if filesystem.exists(self.spark, f"{marker}.{kind}"):
+            return
+        if filesystem.exists(self.spark, f"{marker}.*"):
+            raise ValueError(f"The lake at {self.root} was not written as {kind}.")
+        filesystem.touch(self.spark, f"{marker}.{kind}")

@@ -6,6 +6,7 @@ one per landed document.
 
 from __future__ import annotations
 
+import datetime
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -15,9 +16,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from skyledger import schemas
 from skyledger.sources import filesystem, folder_scan
-from skyledger.sources.tables import Dates, Table, date_folders, distinct_dates, no_rows
+from skyledger.sources.scratch import Scratch
+from skyledger.sources.tables import Dates, Scope, Table, date_folders, distinct_dates, no_rows
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+# Below this many stored bytes per core, a scan is likely to have fewer row groups than there are cores.
+_SMALL_SCAN_BYTES = 8 * 1024 * 1024
 
 
 def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
@@ -28,6 +32,18 @@ def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) ->
     return reader
 
 
+def on_all_cores(landed: DataFrame) -> DataFrame:
+    """Share out a scan so small that it would leave the parsing to a few cores."""
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    if landed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < cores * _SMALL_SCAN_BYTES:
+        return landed.repartition(cores, "source_file")
+    return landed
+
+
+def _landed_since(landed: DataFrame, since: datetime.datetime | None) -> DataFrame:
+    return landed if since is None else landed.where(F.col("landed_at") >= since)
+
+
 @dataclass(frozen=True)
 class Landing(ABC):
     """A landing zone below ``root``."""
@@ -36,8 +52,8 @@ class Landing(ABC):
     root: str
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """Every document that has landed."""
+    def read(self, since: datetime.datetime | None = None) -> DataFrame:
+        """Every document that has landed, or those that landed at or after ``since``."""
 
     @abstractmethod
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
@@ -61,8 +77,8 @@ class LooseFiles(Landing):
     def listing(self) -> DataFrame:
         return folder_scan.list_files(self.spark, self.root)
 
-    def read(self) -> DataFrame:
-        return folder_scan.read_files(self.listing(), self.root)
+    def read(self, since: datetime.datetime | None = None) -> DataFrame:
+        return folder_scan.read_files(_landed_since(self.listing(), since), self.root)
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """Unlike `read`, this does not see empty files or names that start with ``.`` or ``_``."""
@@ -97,8 +113,8 @@ class JsonLines(Landing):
             return no_rows(self.spark, schemas.LANDED_READING)
         return self.spark.read.json(location, schemas.LANDED_READING, recursiveFileLookup=True)
 
-    def read(self) -> DataFrame:
-        return self._as_documents(self.spark.read.text(self.root, recursiveFileLookup=True))
+    def read(self, since: datetime.datetime | None = None) -> DataFrame:
+        return _landed_since(self._as_documents(self.spark.read.text(self.root, recursiveFileLookup=True)), since)
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         return self._as_documents(file_stream(self.spark, max_files_per_batch).text(self.root))
@@ -115,16 +131,29 @@ class Archive(Landing):
     """Landed files packed into Parquet, one row each with its path, landing time and body."""
 
     def add(self, landed: DataFrame) -> None:
-        """Pack the files that are not in the archive yet. It keeps files that have since expired."""
-        self._table().append_missing(landed, "source_file")
+        """Pack the files that are new or were rewritten. Files that have since expired stay."""
+        table = self._table()
+        if not table.exists():
+            table.append(landed)
+            return
+        with Scratch(self.spark) as scratch:
+            fresh = scratch.store(landed.join(self.listing(), ["source_file", "landed_at"], "left_anti"))
+            table.remove_scope(Scope(fresh.select("source_file")))
+            table.append(fresh)
 
-    def read(self) -> DataFrame:
-        reader = self.spark.read.schema(schemas.LANDED_FILES)
-        return reader.parquet(self.root, recursiveFileLookup=True)
+    def listing(self) -> DataFrame:
+        return self._packs().drop("body")
+
+    def read(self, since: datetime.datetime | None = None) -> DataFrame:
+        return on_all_cores(_landed_since(self._packs(), since))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        reader = file_stream(self.spark, max_files_per_batch)
+        """A pack that `add` has rewritten may be gone, but its remaining rows come in a new one."""
+        reader = file_stream(self.spark, max_files_per_batch).option("ignoreMissingFiles", True)
         return reader.schema(schemas.LANDED_FILES).parquet(self.root)
 
+    def _packs(self) -> DataFrame:
+        return self.spark.read.schema(schemas.LANDED_FILES).parquet(self.root, recursiveFileLookup=True)
+
     def _table(self) -> Table:
         return Table(self.spark, self.root, schemas.LANDED_FILES, ("date",), "landed_at")

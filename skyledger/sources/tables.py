@@ -1,4 +1,4 @@
-"""Partitioned Parquet tables that can be replaced, appended to, or changed in part."""
+"""Partitioned tables that can be replaced, appended to, or changed in part."""
 
 from __future__ import annotations
 
@@ -20,6 +20,8 @@ Dates = Sequence[str | None]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _DATE_FOLDERS = ("ingest_date", "date")
+# Up to this many partitions are named in a filter, which lets a scan skip all other folders.
+_MAX_LISTED_PARTITIONS = 50_000
 
 
 def distinct_dates(rows: DataFrame, date: Column) -> Dates:
@@ -62,7 +64,7 @@ class Scope:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table with a fixed schema.
+    """A folder of Parquet or ORC files with a fixed schema.
 
     ``partition_by`` may name ``date`` or ``month`` besides columns of the schema. Those exist only
     as folders. They follow the UTC date of the timestamp ``dated_by`` if one is given, and the
@@ -74,6 +76,11 @@ class Table:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     dated_by: str | None = None
+    file_format: str = "parquet"
+
+    def exists(self) -> bool:
+        """Tell whether the table has ever been written."""
+        return filesystem.exists(self.spark, self.path)
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The rows of the given dates, or all rows. A table never written is empty."""
@@ -92,9 +99,14 @@ class Table:
         """Those of ``rows`` that would be in scope if they were stored in this table."""
         return matching(self._with_folder_columns(rows), scope.keys).selectExpr(*self.schema.names)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table, even if there are none."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
+    def replace(self, rows: DataFrame, by_city: bool = False) -> None:
+        """Make ``rows`` the whole content of the table, even if there are none.
+
+        ``by_city`` says that the rows are already partitioned by city and by the table's period.
+        If the table has city folders, each is then one task's to write, and a shuffle is spared.
+        """
+        writer = self._writer(rows, rebalance=not (by_city and "city_name" in self.partition_by))
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").save()
 
     def clear(self) -> None:
         """Replace the content of the table with no rows."""
@@ -125,6 +137,10 @@ class Table:
             with Scratch(self.spark) as scratch:
                 self.replace(scratch.store(self._union(not_matching(stored, scope.keys), rows)))
 
+    def remove_scope(self, scope: Scope) -> None:
+        """Rewrite the partitions that hold rows in scope without those rows."""
+        self.replace_scope(scope, no_rows(self.spark, self.schema))
+
     @property
     def stored_schema(self) -> StructType:
         """The schema together with the partition columns that exist only as folders."""
@@ -132,20 +148,25 @@ class Table:
         return schemas.struct(self.schema, **{n: kinds[n] for n in self.partition_by if n in kinds})
 
     def _rewrite_partitions(self, stored: DataFrame, scope: Scope, rows: DataFrame) -> None:
-        partition_id = F.xxhash64(*self.partition_by).alias("id")
-        losing = matching(stored, scope.keys).select(partition_id, F.lit(False).alias("gains"))
-        gaining = rows.select(partition_id, F.lit(True).alias("gains"))
-        # One number per rewritten folder, which lets the scan below skip all other folders.
-        gains = dict(losing.union(gaining).groupBy("id").agg(F.max("gains")).collect())
-        if not gains:
+        # Should two partitions share an id, one of them is merely rewritten as it was.
+        partition_id = f"xxhash64({', '.join(self.partition_by)})"
+        losing = matching(stored, scope.keys).select(*self.partition_by, F.lit(False).alias("gains"))
+        gaining = rows.select(*self.partition_by, F.lit(True).alias("gains"))
+        touched = losing.union(gaining).groupBy(*self.partition_by).agg(F.max("gains").alias("gains"))
+
+        listed = touched.selectExpr(f"{partition_id} AS id", "gains").take(_MAX_LISTED_PARTITIONS + 1)
+        if not listed:
             return
+        if is_complete := len(listed) <= _MAX_LISTED_PARTITIONS:
+            affected = stored.where(f"{partition_id} IN ({', '.join(f'{row.id}L' for row in listed)})")
+        else:
+            affected = matching(stored, touched.drop("gains"))
+        survivors = not_matching(affected, scope.keys)
 
-        survivors = not_matching(self._in_partitions(stored, list(gains)), scope.keys)
         emptied = []
-        if shrinking := [partition for partition in gains if not gains[partition]]:
-            before = self._in_partitions(stored, shrinking).select(*self.partition_by).distinct()
-            after = self._in_partitions(survivors, shrinking).select(*self.partition_by).distinct()
-            emptied = before.subtract(after).collect()
+        if not (is_complete and all(row.gains for row in listed)):
+            shrinking = touched.where("NOT gains").drop("gains")
+            emptied = not_matching(shrinking, survivors.select(*self.partition_by).distinct()).collect()
 
         writer = self._writer(self._union(survivors, rows))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
@@ -155,7 +176,7 @@ class Table:
     def _overwrite_with_nothing(self, partition: Row) -> None:
         """Empty one partition. A dynamic overwrite cannot: it skips partitions that get no row."""
         spec = ", ".join(f"{name} = :{name}" for name in self.partition_by)
-        target = self.spark.read.schema(self.stored_schema).parquet(self.path)
+        target = self.spark.read.load(self.path, self.file_format, self.stored_schema)
         self.spark.sql(
             f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}",
             args={name: value and str(value) for name, value in partition.asDict().items()},
@@ -163,10 +184,6 @@ class Table:
             nothing=no_rows(self.spark, self.schema).drop(*self.partition_by),
         )
 
-    def _in_partitions(self, rows: DataFrame, ids: list[int]) -> DataFrame:
-        listed = ", ".join(f"{partition}L" for partition in ids)
-        return rows.where(f"xxhash64({', '.join(self.partition_by)}) IN ({listed})")
-
     def _union(self, first: DataFrame, second: DataFrame) -> DataFrame:
         return first.selectExpr(*self.schema.names).union(second.selectExpr(*self.schema.names))
 
@@ -177,8 +194,7 @@ class Table:
             location = date_folders(self.path, self.partition_by[0], dates)
         if not filesystem.exists(self.spark, location):
             return None
-        reader = self.spark.read.schema(self.stored_schema).option("basePath", self.path)
-        stored = reader.parquet(location)
+        stored = self.spark.read.load(location, self.file_format, self.stored_schema, basePath=self.path)
         if dates is not None and "month" in self.partition_by:
             months = {date and date.rsplit("-", 1)[0] for date in dates}
             stored = stored.where(_is_any_of(F.col("month"), list(months)))
@@ -193,11 +209,12 @@ class Table:
         missing = sorted(wanted - set(rows.columns))
         return rows.withColumns({name: derived[name] for name in missing}) if missing else rows
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
         """Rebalancing gives each folder few files, yet splits a hot folder over many tasks."""
         laid_out = self._with_folder_columns(rows).selectExpr(*self.stored_schema.names)
-        writer = laid_out.hint("rebalance", *self.partition_by).write
-        return writer.format("parquet").partitionBy(*self.partition_by).option("path", self.path)
+        if rebalance:
+            laid_out = laid_out.hint("rebalance", *self.partition_by)
+        return laid_out.write.format(self.file_format).partitionBy(*self.partition_by).option("path", self.path)
 
 
 def _is_any_of(value: Column, wanted: Dates) -> Column:

@@ -20,11 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators import bronze
 from skyledger.plans import layers, updates
-from skyledger.session import side_by_side
+from skyledger.session import cached
 from skyledger.sources.catalog import CatalogSchema
 from skyledger.sources.lake import Lake
-from skyledger.sources.landing import JsonLines, Landing
-from skyledger.sources.scratch import Scratch
+from skyledger.sources.landing import JsonLines, Landing, on_all_cores
 
 
 def land_payloads(
@@ -39,8 +38,12 @@ def load_bronze(
     landing: Landing, lake: Lake, interval: str | None = None, max_files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Append each newly landed file to bronze, or to the quarantine if it is unreadable."""
-    parsed = bronze.parse_files(landing.stream(max_files_per_batch))
-    return _start("load_bronze", parsed, partial(_append_files, lake), lake, interval)
+
+    def apply_batch(landed: DataFrame) -> None:
+        with cached(bronze.parse_files(on_all_cores(landed))) as parsed:
+            updates.append_files(lake, parsed)
+
+    return _start("load_bronze", landing.stream(max_files_per_batch), apply_batch, lake, interval)
 
 
 def maintain_tables(
@@ -66,47 +69,22 @@ def landing_to_gold(
     max_files_per_batch: int | None = None,
     with_alerts: bool = False,
 ) -> StreamingQuery:
-    """Carry newly landed files through every layer to the registered gold tables.
-
-    The hourly and anomalies tables are registered where they lie, with their ``month`` folders as
-    one more column, since copying them after each batch would cost as much as a full refresh.
-    """
+    """Carry newly landed files through every layer to the registered gold tables."""
     gold = (*layers.GOLD_TABLES, "alerts") if with_alerts else layers.GOLD_TABLES
 
-    def register() -> None:
-        layers.register_gold(lake, catalog, ["snapshot"])
-        catalog.link("hourly", lake.hourly)
-        catalog.link("anomalies", lake.anomalies)
+    def apply_batch(landed: DataFrame) -> None:
+        with cached(bronze.parse_files(on_all_cores(landed))) as parsed:
+            updates.append_files(lake, parsed)
+            updates.follow_bronze(lake, bronze.loaded_rows(parsed), gold)
+        layers.link_gold(lake, catalog)
 
-    def apply_batch(parsed: DataFrame) -> None:
-        side_by_side(
-            lake.spark,
-            partial(_append_files, lake, parsed),
-            partial(updates.add_readings, lake, bronze.loaded_rows(parsed), gold),
-        )
-        register()
-
-    register()
-    parsed = bronze.parse_files(landing.stream(max_files_per_batch))
-    return _start("landing_to_gold", parsed, apply_batch, lake, interval)
-
-
-def _append_files(lake: Lake, parsed: DataFrame) -> None:
-    side_by_side(
-        lake.spark,
-        partial(lake.bronze.append_missing, bronze.loaded_rows(parsed), "source_file"),
-        partial(lake.rejected_files.append_missing, bronze.rejected_files(parsed), "source_file"),
-    )
+    layers.link_gold(lake, catalog)
+    return _start("landing_to_gold", landing.stream(max_files_per_batch), apply_batch, lake, interval)
 
 
 def _start(
     name: str, stream: DataFrame, apply_batch: Callable[[DataFrame], object], lake: Lake, interval: str | None
 ) -> StreamingQuery:
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        # The written copy is read by column and has a known size, which the batch itself lacks.
-        with Scratch(lake.spark) as scratch:
-            apply_batch(scratch.store(batch))
-
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(lambda batch, _batch_id: apply_batch(batch)).trigger(**trigger)
     return writer.start(checkpointLocation=lake.stream_progress_path(name))
