@@ -7,7 +7,7 @@ tables is put right by running it again, and running it twice does no harm.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -100,17 +100,22 @@ def add_readings(lake: Lake, bronze_rows: DataFrame, gold: Collection[str] = GOL
 def replay_dead_letters(lake: Lake, cities: DataFrame, gold: Collection[str] = GOLD_TABLES) -> DataFrame:
     """Move the dead letters that lack only a catalogue name into silver, and return them.
 
-    They leave the dead letters last, so a replay that stopped finds them again.
+    Stored bronze gets the names too, or the next merge of those days would undo the repair. The
+    rows leave the dead letters last, so a replay that stopped finds them again.
     """
     repaired = materialize(silver.repair_names(lake.dead_letters.read(), cities))
     with Scratch(lake.spark) as scratch:
         days = Scope.of_city_days(repaired, scratch)
-        if days.dates:
-            lake.silver.append_missing(repaired, "source_file")
-            clean = lake.silver.read_scope(days)
-            lake.silver_days.replace_scope(days, scratch.store(silver.day_counts(clean)))
-            _restate_gold(lake, days, clean, gold, scratch)
-            lake.dead_letters.remove_scope(Scope(repaired.select("source_file"), days.dates))
+        if not days.dates:
+            return repaired
+        files = Scope(repaired.select("source_file"), days.dates)
+        if lake.bronze.exists():
+            lake.bronze.replace_scope(files, repaired)
+        lake.silver.append_missing(repaired, "source_file")
+        clean = lake.silver.read_scope(days)
+        lake.silver_days.replace_scope(days, silver.day_counts(clean))
+        side_by_side(lake.spark, *_gold_jobs(lake, days, clean, gold, scratch))
+        lake.dead_letters.remove_scope(files)
     return repaired
 
 
@@ -142,36 +147,39 @@ def _restate(lake: Lake, days: Scope, contenders: DataFrame, gold: Collection[st
         return
     screened = scratch.store(silver.screen(contenders))
     clean = silver.valid_rows(screened)
+    gold_jobs = _gold_jobs(lake, days, clean, gold, scratch)
     side_by_side(
         lake.spark,
         partial(lake.silver.replace_scope, days, clean),
         partial(lake.dead_letters.replace_scope, days, silver.dead_letters(screened)),
         partial(lake.silver_days.replace_scope, days, silver.day_counts(clean)),
     )
-    _restate_gold(lake, days, clean, gold, scratch)
-
-
-def _restate_gold(lake: Lake, days: Scope, clean: DataFrame, gold: Collection[str], scratch: Scratch) -> None:
-    """Follow a change to silver, whose rows of ``days`` are now ``clean``. Alerts imply anomalies."""
-    if unknown := set(gold) - {*GOLD_TABLES, "alerts"}:
+    side_by_side(lake.spark, *gold_jobs)
+
+
+def _gold_jobs(
+    lake: Lake, days: Scope, clean: DataFrame, gold: Collection[str], scratch: Scratch
+) -> list[Callable[[], object]]:
+    """The jobs to run once silver's rows of ``days`` are ``clean``. Alerts include the anomalies."""
+    jobs = {
+        "hourly": lambda: lake.hourly.replace_scope(days, rollups.hourly_weather(clean)),
+        "anomalies": lambda: _rescore(lake, days, scratch),
+        "alerts": lambda: _restate_alerts(lake, _rescore(lake, days, scratch), scratch),
+        "snapshot": lambda: _upsert_snapshot(lake, days, scratch),
+    }
+    if unknown := set(gold) - jobs.keys():
         raise ValueError(f"Not gold tables: {sorted(unknown)}")
-    jobs = []
-    if "hourly" in gold:
-        jobs.append(partial(lake.hourly.replace_scope, days, rollups.hourly_weather(clean)))
-    if "anomalies" in gold or "alerts" in gold:
-        jobs.append(partial(_rescore, lake, days, "alerts" in gold, scratch))
-    if "snapshot" in gold:
-        jobs.append(partial(_upsert_snapshot, lake, days, scratch))
-    side_by_side(lake.spark, *jobs)
+    wanted = set(gold) - {"anomalies"} if "alerts" in gold else set(gold)
+    return [jobs[name] for name in wanted]
 
 
-def _rescore(lake: Lake, days: Scope, with_alerts: bool, scratch: Scratch) -> None:
+def _rescore(lake: Lake, days: Scope, scratch: Scratch) -> Scope:
+    """Score anew every day whose frames reach into ``days``, and return those days."""
     needed = Scope.of(scratch.store(changes.days_to_rescore(lake.silver_days.read(), days.keys)))
     stale = Scope.of(needed.keys.where("is_stale").drop("is_stale"))
     readings = lake.silver.read_scope(Scope(needed.keys.drop("is_stale"), needed.dates))
     lake.anomalies.replace_scope(stale, matching(anomalies.score(readings), stale.keys))
-    if with_alerts:
-        _restate_alerts(lake, stale, scratch)
+    return stale
 
 
 def _restate_alerts(lake: Lake, rescored: Scope, scratch: Scratch) -> None:

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.operators import anomalies, rollups, silver
+from skyledger.session import side_by_side
+from skyledger.sources.lake import Lake
+from skyledger.sources.scratch import materialize
 
 INPUT_TABLES = ("cities", "provider_payloads", "landing_files", "readings")
 
@@ -19,6 +27,21 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def assert_matches_sql(
+    spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], statement: str, *data_dirs: str
+) -> None:
+    """Require a query to give the rows of a statement in each folder. The folders run side by side."""
+
+    def compare(data_dir: str) -> None:
+        try:
+            assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+        except Exception as error:
+            error.add_note(f"with the tables in {data_dir}")
+            raise
+
+    side_by_side(spark, *(partial(compare, data_dir) for data_dir in data_dirs))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require equal columns, types and rows in any order; doubles may differ by 1e-9."""
     actual, expected = _sorted(actual), _sorted(expected)
@@ -44,3 +67,20 @@ def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     rough = {n: pc.round(c, 6) for n, c in columns.items() if pa.types.is_floating(c.type)}
     keys = pa.table(exact | rough)
     return pa.table(columns).take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
+def assert_equals_rebuild(lake: Lake, bronze: DataFrame, *tables: str) -> None:
+    """Require the named tables of a lake to hold what a full rebuild from ``bronze`` gives."""
+    screened = materialize(silver.screen(bronze))
+    clean = silver.valid_rows(screened)
+    rebuilds = {
+        "silver": lambda: clean,
+        "dead_letters": lambda: silver.dead_letters(screened),
+        "silver_days": lambda: silver.day_counts(clean),
+        "hourly": lambda: rollups.hourly_weather(clean),
+        "anomalies": lambda: anomalies.score(clean),
+        "snapshot": lambda: rollups.latest_per_city(clean),
+        "alerts": lambda: anomalies.alerts(anomalies.score(clean)),
+    }
+    for name in tables or rebuilds.keys() - {"alerts"}:
+        assert_same_rows(getattr(lake, name).read(), rebuilds[name]())
