@@ -16,8 +16,9 @@ from skyledger.operators import bronze, rollups
 from skyledger.plans import layers, updates
 from skyledger.plans.refresh import refresh
 from skyledger.session import get_spark
+from skyledger.sources import filesystem
 from skyledger.sources.catalog import DEFAULT_SCHEMA, CatalogSchema
-from skyledger.sources.lake import Lake, Layout
+from skyledger.sources.lake import Lake, LakeError, Layout
 from skyledger.sources.landing import Archive, JsonLines, Landing, LooseFiles
 from skyledger.streaming import jobs
 
@@ -29,10 +30,14 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    return arguments.command(spark or get_spark(), arguments) or 0
+    try:
+        return arguments.command(spark or get_spark(), arguments) or 0
+    except (FileNotFoundError, LakeError) as error:
+        parser.error(str(error))
 
 
 def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -50,8 +55,8 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Carry new, late and corrected files into the stored layers, keeping their history."""
-    lake = _lake(spark, arguments)
-    updates.merge_files(lake, _landing(spark, arguments).read(arguments.since))
+    landing, lake = _landing(spark, arguments), _lake(spark, arguments)
+    updates.merge_files(lake, landing.read(arguments.since))
     layers.link_gold(lake, CatalogSchema(spark, arguments.schema))
 
 
@@ -73,7 +78,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _replay(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Move the dead letters that lack only a city name into silver and gold."""
-    lake = _lake(spark, arguments)
+    lake = _lake(spark, arguments, must_exist=True)
     repaired = updates.replay_dead_letters(lake, _cities(spark, arguments))
     layers.link_gold(lake, CatalogSchema(spark, arguments.schema))
     _show(repaired.agg(F.count("*").alias("repaired_rows")))
@@ -84,9 +89,14 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     Archive(spark, arguments.archive).add(_landing(spark, arguments).read(arguments.since))
 
 
+def _tidy(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Join the many small bronze files that a stream has appended to the given days."""
+    _lake(spark, arguments, must_exist=True).bronze.compact([date.isoformat() for date in arguments.dates])
+
+
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Reconcile the stored layers; show the city days that do not add up, and fail if there are any."""
-    unbalanced = layers.audit(_lake(spark, arguments)).where("NOT is_balanced")
+    unbalanced = layers.audit(_lake(spark, arguments, must_exist=True)).where("NOT is_balanced")
     if unbalanced.isEmpty():
         print("Every city day adds up.")
         return 0
@@ -98,7 +108,7 @@ def _dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Show the dashboard's datasets."""
     catalog = CatalogSchema(spark, arguments.schema)
     if not catalog.has_table("snapshot"):
-        layers.link_gold(_lake(spark, arguments), catalog)
+        layers.link_gold(_lake(spark, arguments, must_exist=True), catalog)
     for name, dataset in layers.serve_dashboard(catalog).items():
         print(name)
         _show(dataset)
@@ -106,15 +116,18 @@ def _dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Train on stored silver and replace the 24-hour temperature forecast."""
-    lake = _lake(spark, arguments)
+    lake = _lake(spark, arguments, must_exist=True)
     _show(forecast.publish(lake, rollups.hourly_temperatures(lake.silver.read())))
 
 
-def _lake(spark: SparkSession, arguments: argparse.Namespace) -> Lake:
-    return Lake(spark, arguments.lake, Layout(arguments.layout), arguments.format)
+def _lake(spark: SparkSession, arguments: argparse.Namespace, must_exist: bool = False) -> Lake:
+    layout = arguments.layout and Layout(arguments.layout)
+    return Lake(spark, arguments.lake, layout, arguments.format, must_exist)
 
 
 def _landing(spark: SparkSession, arguments: argparse.Namespace) -> Landing:
+    if not filesystem.exists(spark, arguments.landing):
+        raise FileNotFoundError(f"There is no landing zone at {arguments.landing}.")
     return _LANDING_FORMS[arguments.form](spark, arguments.landing)
 
 
@@ -136,8 +149,8 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "root folder of the landing zone"},
     "--form": {"choices": list(_LANDING_FORMS), "default": "files", "help": "form of the landing zone"},
     "--lake": {"required": True, "help": "root folder of the stored tables"},
-    "--layout": {"choices": [layout.value for layout in Layout], "default": Layout.BY_CITY.value},
-    "--format": {"choices": ["parquet", "orc"], "default": "parquet"},
+    "--layout": {"choices": [layout.value for layout in Layout], "help": "of a new lake (default: by-city)"},
+    "--format": {"choices": ["parquet", "orc"], "help": "of a new lake (default: parquet)"},
     "--schema": {"default": DEFAULT_SCHEMA, "help": "catalog schema of the gold tables"},
     "--requests": {"required": True, "help": "Parquet table of provider responses"},
     "--cities": {"required": True, "help": "Parquet table of the city catalogue"},
@@ -145,6 +158,7 @@ _OPTIONS = {
     "--archive": {"required": True, "help": "root folder of the archive"},
     "--run-id": {"help": "give a stopped run's id to resume it"},
     "--since": {"type": utc_time, "help": "read only the files that landed at or after this time"},
+    "--dates": {"required": True, "nargs": "+", "type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "--interval": {"help": "time between batches, such as '1 minute'; without it, stop when caught up"},
     "--max-files": {"type": int, "help": "most files in one batch"},
 }
@@ -158,6 +172,7 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "stream": (_stream, (*_LANDING, *_LAKE, "--schema", "--interval", "--max-files")),
     "replay": (_replay, ("--cities", *_LAKE, "--schema")),
     "compact": (_compact, (*_LANDING, "--archive", "--since")),
+    "tidy": (_tidy, (*_LAKE, "--dates")),
     "audit": (_audit, _LAKE),
     "dashboard": (_dashboard, (*_LAKE, "--schema")),
     "forecast": (_forecast, _LAKE),

@@ -57,4 +57,5 @@ def lookup(
         return rows.join(F.broadcast(table), key, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    # Spark's size estimate does not see the repeats, and would otherwise broadcast them.
+    return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")

@@ -70,6 +70,11 @@ def stuck_observations(silver: DataFrame, min_seconds: int = HOUR) -> DataFrame:
     return lasting.select("city_id", "started_at", "ended_at", "api_dt", "reading_count")
 
 
+def name_history(silver: DataFrame) -> DataFrame:
+    """The periods for which each city reported under one name."""
+    return spans.runs(silver, "city_name").select("city_id", "started_at", "ended_at", "city_name", "reading_count")
+
+
 def landing_delays(history: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """Per landing day, how long files took to land and how many came too late for their refresh."""
     timed = history.where(F.isnotnull("event_timestamp"))

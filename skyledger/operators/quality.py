@@ -77,6 +77,12 @@ def gold_summary(hourly: DataFrame, anomalies: DataFrame, snapshot: DataFrame) -
     return counts.agg(*(_total(name).alias(name) for name in counts.columns))
 
 
+def broken_rules(screened: DataFrame) -> DataFrame:
+    """Whether each kept reading is valid, and the names of the rules that it breaks, joined by commas."""
+    broken = F.concat_ws(",", *(F.when(~rule, name) for name, rule in validation_rules().items()))
+    return screened.select("source_file", "city_id", "event_timestamp", "is_valid", broken.alias("broken_rules"))
+
+
 def rule_failures(screened: DataFrame) -> DataFrame:
     """How often each city breaks each rule. A reading counts under every rule that it breaks."""
     rules = validation_rules()

@@ -36,18 +36,27 @@ def land_payloads(lake: Lake, requests: DataFrame, cities: DataFrame, landing: J
     return _report("landing", requests=distinct, accepted=distinct - rejected, rejected=rejected)
 
 
-def load_bronze(lake: Lake, landed: DataFrame) -> Counts:
+def load_bronze(lake: Lake, landed: DataFrame, fill_missing: bool = True) -> Counts:
     """Replace bronze with the readable landed files, and the quarantine with the others."""
-    with cached(bronze.parse_files(landed)) as parsed:
+    with cached(bronze.parse_files(landed, fill_missing)) as parsed:
         found, rejected = parsed.agg(F.count("*"), F.count("reason")).first()
         side_by_side(
             lake.spark,
-            partial(lake.bronze.replace, bronze.loaded_rows(parsed)),
+            partial(store_bronze, lake, bronze.loaded_rows(parsed)),
             partial(lake.rejected_files.replace, bronze.rejected_files(parsed)),
         )
     return _report("bronze", files_found=found, rows_loaded=found - rejected, files_rejected=rejected)
 
 
+def store_bronze(lake: Lake, bronze_rows: DataFrame) -> None:
+    """Replace bronze, and the index by which later merges find its files."""
+    side_by_side(
+        lake.spark,
+        partial(lake.bronze.replace, bronze_rows),
+        partial(lake.path_dates.replace, bronze.path_dates(bronze_rows)),
+    )
+
+
 def build_silver(lake: Lake, bronze_rows: DataFrame | None = None) -> Counts:
     """Replace silver and the dead letters, from ``bronze_rows`` or else from stored bronze.
 
@@ -120,8 +129,11 @@ def link_gold(lake: Lake, catalog: CatalogSchema) -> None:
 
 
 def serve_dashboard(catalog: CatalogSchema) -> dict[str, DataFrame]:
-    """The dashboard's datasets, read from the registered tables."""
-    return dashboard.datasets(catalog.table("snapshot"), catalog.table("hourly"))
+    """The dashboard's datasets over the registered tables, also offered as views ``dashboard_<name>``."""
+    datasets = dashboard.datasets(catalog.table("snapshot"), catalog.table("hourly"))
+    for name, dataset in datasets.items():
+        dataset.createOrReplaceTempView(f"dashboard_{name}")
+    return datasets
 
 
 def audit(lake: Lake, bronze_rows: DataFrame | None = None) -> DataFrame:

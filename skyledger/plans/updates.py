@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators import anomalies, bronze, changes, monitoring, rollups, silver
-from skyledger.operators.joins import matching, union_all
+from skyledger.operators.joins import matching, not_matching, union_all
 from skyledger.plans.layers import GOLD_TABLES
 from skyledger.session import side_by_side
 from skyledger.sources.lake import Lake
 from skyledger.sources.scratch import Scratch, materialize
-from skyledger.sources.tables import Scope
+from skyledger.sources.tables import Dates, Scope
 
 
 def merge_files(lake: Lake, landed: DataFrame, gold: Collection[str] = GOLD_TABLES) -> None:
@@ -53,15 +53,27 @@ def merge_bronze(lake: Lake, landed: DataFrame) -> None:
 
 
 def _upsert_bronze(lake: Lake, rows: DataFrame, scratch: Scratch) -> None:
-    """A rewritten file may move to another city or day, so its path is looked for in all of bronze.
+    """A rewritten file may move to another city or day, so every day that can hold its path is searched.
 
     Its old and new city days are noted before bronze changes, as afterwards nothing tells the old.
     """
-    files = rows.select("source_file")
-    replaced = lake.bronze.read().join(files, "source_file", "left_semi")
-    days = Scope.of_city_days(rows.unionByName(replaced), scratch)
-    lake.pending_days.append(days.keys)
-    lake.bronze.replace_scope(Scope(files, days.dates), rows)
+    files = Scope(rows.select("source_file"), _dates_with_paths(lake, rows))
+    days = Scope.of_city_days(rows.unionByName(lake.bronze.read_scope(files)), scratch)
+    side_by_side(lake.spark, partial(lake.pending_days.append, days.keys), partial(_index_paths, lake, rows))
+    lake.bronze.replace_scope(Scope(files.keys, days.dates), rows)
+
+
+def _index_paths(lake: Lake, rows: DataFrame) -> None:
+    """Enter rows that are about to join bronze in its index, unless bronze was written without one."""
+    new = not_matching(bronze.path_dates(rows), lake.path_dates.read())
+    if not lake.bronze.exists() or (lake.path_dates.exists() and not new.isEmpty()):
+        lake.path_dates.append(new)
+
+
+def _dates_with_paths(lake: Lake, rows: DataFrame) -> Dates | None:
+    if not lake.path_dates.exists():
+        return None
+    return Scope.of(matching(lake.path_dates.read(), bronze.path_dates(rows).select("path_date"))).dates
 
 
 def _catch_up(lake: Lake, gold: Collection[str]) -> None:
@@ -71,9 +83,11 @@ def _catch_up(lake: Lake, gold: Collection[str]) -> None:
 
 def append_files(lake: Lake, parsed: DataFrame) -> None:
     """Append parsed files to bronze, or to the quarantine, unless they are there already."""
+    loaded = bronze.loaded_rows(parsed)
+    _index_paths(lake, loaded)
     side_by_side(
         lake.spark,
-        partial(lake.bronze.append_missing, bronze.loaded_rows(parsed), "source_file"),
+        partial(lake.bronze.append_missing, loaded, "source_file"),
         partial(lake.rejected_files.append_missing, bronze.rejected_files(parsed), "source_file"),
     )
 

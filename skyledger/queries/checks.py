@@ -4,11 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import monitoring, quality, regions
+from skyledger.operators import monitoring, quality, regions, silver
 from skyledger.plans import layers
 from skyledger.queries.inputs import Inputs, new_lake
 
 
+def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each layer gets from the history of readings."""
+    inputs = Inputs(spark, data_dir)
+    return quality.layer_counts(
+        {
+            "bronze": inputs.bronze(),
+            "silver": inputs.silver(),
+            "dead_letters": silver.dead_letters(inputs.screened()),
+            "hourly": inputs.hourly(),
+            "anomalies": inputs.scored(),
+            "snapshot": inputs.snapshot(),
+        }
+    )
+
+
 def records_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per city name in bronze and in silver."""
     inputs = Inputs(spark, data_dir)
@@ -30,6 +45,11 @@ def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_counts(Inputs(spark, data_dir).history())
 
 
+def validate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each deduplicated reading is valid, and which rules it breaks."""
+    return quality.broken_rules(Inputs(spark, data_dir).screened())
+
+
 def validity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many deduplicated readings pass and fail validation."""
     return quality.validity_counts(Inputs(spark, data_dir).screened())
@@ -76,6 +96,11 @@ def city_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.city_freshness(inputs.silver(), inputs.cities())
 
 
+def city_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each city went by which name. The dashboard groups by name, so a change splits a city's line."""
+    return monitoring.name_history(Inputs(spark, data_dir).silver())
+
+
 def stuck_observation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of an hour or more in which the provider kept serving one observation."""
     return monitoring.stuck_observations(Inputs(spark, data_dir).silver())

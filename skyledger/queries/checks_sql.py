@@ -7,6 +7,7 @@ from skyledger.queries.inputs_sql import (
     CITIES_IN_REACH,
     CITY_HOURS,
     HISTORY,
+    HOURLY,
     IS_VALID,
     RULES,
     SCREENED,
@@ -14,6 +15,13 @@ from skyledger.queries.inputs_sql import (
     WINNER_FIRST,
 )
 
+LAYER_COUNTS = f"""
+    SELECT 'bronze' AS layer, count(*) AS row_count FROM readings
+    UNION ALL SELECT unnest(['silver', 'anomalies']), count(*) FROM ({SILVER})
+    UNION ALL SELECT 'dead_letters', count(*) FROM ({SCREENED}) WHERE NOT is_valid
+    UNION ALL SELECT 'hourly', count(*) FROM ({HOURLY})
+    UNION ALL SELECT 'snapshot', count(DISTINCT city_id) FROM ({SILVER})"""
+
 RECORDS_PER_CITY = f"""
     SELECT layer, city_name, count(*) AS record_count
     FROM (SELECT 'bronze' AS layer, city_name FROM ({BRONZE}) UNION ALL SELECT 'silver', city_name FROM ({SILVER}))
@@ -28,6 +36,12 @@ DUPLICATE_COUNTS = f"""
            total_rows - kept_rows AS removed_rows
     FROM ({HISTORY})"""
 
+_NAMES_IF_BROKEN = ", ".join(f"if({rule}, NULL, '{name}')" for name, rule in RULES.items())
+
+BROKEN_RULES = f"""
+    SELECT source_file, city_id, event_timestamp, is_valid, concat_ws(',', {_NAMES_IF_BROKEN}) AS broken_rules
+    FROM ({SCREENED})"""
+
 VALIDITY_COUNTS = f"""
     SELECT count(*) FILTER (is_valid) AS valid_count, count(*) FILTER (NOT is_valid) AS invalid_count
     FROM ({SCREENED})"""
@@ -102,6 +116,14 @@ CITY_FRESHNESS = f"""
     FROM cities
     FULL JOIN (SELECT city_id, max(event_timestamp) AS last_reading FROM ({SILVER}) GROUP BY 1) USING (city_id)"""
 
+NAME_HISTORY = f"""
+    SELECT city_id, min(event_timestamp) AS started_at, max(event_timestamp) AS ended_at, city_name,
+           count(*) AS reading_count
+    FROM (SELECT *, row_number() OVER (PARTITION BY city_id ORDER BY event_timestamp)
+                    - row_number() OVER (PARTITION BY city_id, city_name ORDER BY event_timestamp) AS run
+          FROM ({SILVER}))
+    GROUP BY city_id, city_name, run"""
+
 STUCK_OBSERVATIONS = f"""
     SELECT city_id, min(event_timestamp) AS started_at, max(event_timestamp) AS ended_at, api_dt,
            count(*) AS reading_count

@@ -55,5 +55,5 @@ def raw_retention(
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the landed files into an archive by landing day, and list its content per folder."""
     archive = Archive(spark, new_folder(spark, "archive"))
-    archive.add(Inputs(spark, data_dir).landing().read())
-    return landing.folder_manifest(archive.read())
+    archive.add(Inputs(spark, data_dir).landing().packs())
+    return landing.folder_manifest(archive.packs())

@@ -90,7 +90,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_bronze(inputs: Inputs, lake: Lake) -> None:
-    lake.bronze.replace(bronze.one_row_per_file(inputs.bronze()))
+    layers.store_bronze(lake, bronze.one_row_per_file(inputs.bronze()))
 
 
 def _lake_with_history(inputs: Inputs, *gold: str) -> Lake:

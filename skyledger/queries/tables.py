@@ -13,6 +13,11 @@ from skyledger.sources.landing import JsonLines
 from skyledger.sources.scratch import Scratch, new_folder
 
 
+def dedup_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze without its retries and copies: the latest reading of each city and minute."""
+    return silver.deduplicate(Inputs(spark, data_dir).bronze())
+
+
 def reading_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five derived features of every reading, clean or not."""
     return silver.enrich(Inputs(spark, data_dir).history()).select("source_file", *schemas.FEATURES.names)

@@ -19,6 +19,8 @@ from skyledger.queries.inputs_sql import (
 )
 from skyledger.queries.serving_sql import live_conditions_of
 
+DEDUPLICATED = f"SELECT {', '.join(schemas.BRONZE.names)} FROM ({SCREENED})"
+
 READING_FEATURES = f"SELECT source_file, {FEATURES} FROM ({HISTORY})"
 
 DEAD_LETTERS = f"SELECT * FROM ({SCREENED}) WHERE NOT is_valid"

@@ -65,6 +65,7 @@ REJECTED_REQUESTS = struct(REQUESTS, reason=STRING)
 REJECTED_FILES = struct(LANDED_FILES, reason=STRING)
 
 BRONZE = struct(READING, source_file=STRING, ingest_date=DATE, ingest_hour=INT)
+PATH_DATES = struct(path_date=STRING, ingest_date=DATE)
 FEATURES = struct(
     heat_index=DOUBLE,
     wind_direction_label=STRING,

@@ -13,13 +13,25 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path made absolute, with its scheme."""
+    storage, location = locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Tell whether anything matches a path or glob pattern."""
-    filesystem, location = locate(spark, pattern)
-    return bool(filesystem.globStatus(location))
+    storage, location = locate(spark, pattern)
+    return bool(storage.globStatus(location))
+
+
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern."""
+    storage, location = locate(spark, pattern)
+    return [status.getPath().getName() for status in storage.globStatus(location) or []]
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless the path exists."""
-    filesystem, location = locate(spark, path)
-    filesystem.createNewFile(location)
+    storage, location = locate(spark, path)
+    storage.createNewFile(location)

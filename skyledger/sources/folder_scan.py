@@ -7,10 +7,10 @@ file per reading and must account for each, so here the listing is a DataFrame l
 
 from __future__ import annotations
 
-import os
 import sys
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.session import spread
+from skyledger.sources import filesystem
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,7 +37,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``source_file`` (the path below ``root``) and ``landed_at`` of every file at any depth."""
     entries = spark.sql("SELECT '' AS source_file, true AS is_folder, 0L AS modified_micros")
     for stage in range(1, _LISTING_STAGES + 1):
-        expand = partial(_expand_folders, _as_uri(root), stage == _LISTING_STAGES)
+        expand = partial(_expand_folders, _as_uri(spark, root), stage == _LISTING_STAGES)
         entries = (spread(entries, "source_file") if stage > 1 else entries).mapInArrow(expand, _ENTRY_COLUMNS)
     files = entries.where(~F.col("is_folder"))
     return files.select("source_file", F.timestamp_micros("modified_micros").alias("landed_at"))
@@ -45,12 +46,12 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 def read_files(files: DataFrame, root: str) -> DataFrame:
     """Add ``body`` to a listing: the file's text, or null if it is gone or is not UTF-8."""
     columns = "source_file string, landed_at timestamp, body string"
-    return spread(files, "source_file").mapInArrow(partial(_add_bodies, _as_uri(root)), columns)
+    return spread(files, "source_file").mapInArrow(partial(_add_bodies, _as_uri(files.sparkSession, root)), columns)
 
 
-def _as_uri(root: str) -> str:
+def _as_uri(spark: SparkSession, root: str) -> str:
     """Spell a Hadoop location the way Arrow expects it."""
-    return root.replace("s3a://", "s3://", 1) if ":/" in root else os.path.abspath(root)
+    return quote(filesystem.qualified(spark, root), safe=":/@").replace("s3a://", "s3://", 1)
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:

@@ -23,29 +23,40 @@ class Layout(Enum):
     BY_DAY = "by-day"
 
 
+class LakeError(ValueError):
+    """A folder is not the lake that it was taken for."""
+
+
 class Lake:
     """All stored tables below one root folder. Only one job may write to a table at a time.
 
-    The root remembers its layout and file format, and refuses to be opened with others.
+    A new lake is by city and in Parquet unless ``layout`` and ``file_format`` say otherwise. The root
+    remembers both, so they need not be given again, and it refuses to be opened with others.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, layout: Layout = Layout.BY_CITY, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        root: str,
+        layout: Layout | None = None,
+        file_format: str | None = None,
+        must_exist: bool = False,
     ) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.file_format = file_format
-        self._claim(f"{layout.value}.{file_format}")
+        self.root = filesystem.qualified(spark, root).rstrip("/")
+        self.layout, self.file_format = self._settle(layout, file_format, must_exist)
 
         table = self._table
-        by_city = layout is Layout.BY_CITY
+        by_city = self.layout is Layout.BY_CITY
         reading_folders = ("ingest_date", "city_name") if by_city else ("ingest_date",)
         hourly_folders = ("city_name", "month") if by_city else ("date",)
         anomaly_folders = ("city_name", "month") if by_city else ("ingest_date",)
 
         self.rejected_requests = table("quarantine/requests", schemas.REJECTED_REQUESTS, "date", dated_by="fetched_at")
         self.rejected_files = table("quarantine/files", schemas.REJECTED_FILES, "date", dated_by="landed_at")
-        self.bronze = table("bronze", schemas.BRONZE, *reading_folders)
+        self.bronze = table("bronze/readings", schemas.BRONZE, *reading_folders)
+        # Which days of bronze hold files from which date folders. It tells a merge where to look for a path.
+        self.path_dates = table("bronze/path_dates", schemas.PATH_DATES)
 
         self.silver = table("silver/readings", schemas.SILVER, *reading_folders)
         self.dead_letters = table("silver/dead_letters", schemas.DEAD_LETTERS, "ingest_date")
@@ -83,10 +94,16 @@ class Lake:
     def _table(self, folder: str, schema: StructType, *partition_by: str, dated_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{folder}", schema, partition_by, dated_by, self.file_format)
 
-    def _claim(self, kind: str) -> None:
-        marker = f"{self.root}/_layout"
-        if filesystem.exists(self.spark, f"{marker}.{kind}"):
-            return
-        if filesystem.exists(self.spark, f"{marker}.*"):
-            raise ValueError(f"The lake at {self.root} was not written as {kind}.")
-        filesystem.touch(self.spark, f"{marker}.{kind}")
+    def _settle(self, layout: Layout | None, file_format: str | None, must_exist: bool) -> tuple[Layout, str]:
+        """Read layout and format from the name of the root's marker file, which a new lake is given."""
+        markers = filesystem.names(self.spark, f"{self.root}/_layout.*")
+        if not markers:
+            if must_exist:
+                raise LakeError(f"There is no lake at {self.root}.")
+            layout, file_format = layout or Layout.BY_CITY, file_format or "parquet"
+            filesystem.touch(self.spark, f"{self.root}/_layout.{layout.value}.{file_format}")
+            return layout, file_format
+        _, stored_layout, stored_format = markers[0].split(".")
+        if layout not in (None, Layout(stored_layout)) or file_format not in (None, stored_format):
+            raise LakeError(f"The lake at {self.root} is laid out {stored_layout} in {stored_format}.")
+        return Layout(stored_layout), stored_format

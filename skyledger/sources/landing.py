@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from skyledger import schemas
 from skyledger.sources import filesystem, folder_scan
 from skyledger.sources.scratch import Scratch
-from skyledger.sources.tables import Dates, Scope, Table, date_folders, distinct_dates, no_rows
+from skyledger.sources.tables import Dates, Scope, Table, distinct_dates, existing_folders, no_rows
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 # Below this many stored bytes per core, a scan is likely to have fewer row groups than there are cores.
@@ -64,8 +64,7 @@ class Landing(ABC):
         return self.read().drop("body")
 
     def _path_below_root(self) -> Column:
-        storage, root = filesystem.locate(self.spark, self.root)
-        prefix = storage.makeQualified(root).toString()
+        prefix = filesystem.qualified(self.spark, self.root).rstrip("/")
         # File metadata holds a URI, in which a plus sign is not a space.
         path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         return F.substr(path, F.lit(len(prefix) + 2))
@@ -108,10 +107,10 @@ class JsonLines(Landing):
 
     def readings(self, dates: Dates | None = None) -> DataFrame:
         """The readings that `add` landed for the given dates, or all of them."""
-        location = self.root if dates is None else date_folders(self.root, "date", dates)
-        if not filesystem.exists(self.spark, location):
+        folders = existing_folders(self.spark, self.root, "date", dates)
+        if not folders:
             return no_rows(self.spark, schemas.LANDED_READING)
-        return self.spark.read.json(location, schemas.LANDED_READING, recursiveFileLookup=True)
+        return self.spark.read.json(folders, schemas.LANDED_READING, recursiveFileLookup=True)
 
     def read(self, since: datetime.datetime | None = None) -> DataFrame:
         return _landed_since(self._as_documents(self.spark.read.text(self.root, recursiveFileLookup=True)), since)
@@ -142,17 +141,18 @@ class Archive(Landing):
             table.append(fresh)
 
     def listing(self) -> DataFrame:
-        return self._packs().drop("body")
+        return self.packs().drop("body")
 
     def read(self, since: datetime.datetime | None = None) -> DataFrame:
-        return on_all_cores(_landed_since(self._packs(), since))
+        return on_all_cores(_landed_since(self.packs(), since))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """A pack that `add` has rewritten may be gone, but its remaining rows come in a new one."""
         reader = file_stream(self.spark, max_files_per_batch).option("ignoreMissingFiles", True)
         return reader.schema(schemas.LANDED_FILES).parquet(self.root)
 
-    def _packs(self) -> DataFrame:
+    def packs(self) -> DataFrame:
+        """The rows as they are stored, for work that does not parse them."""
         return self.spark.read.schema(schemas.LANDED_FILES).parquet(self.root, recursiveFileLookup=True)
 
     def _table(self) -> Table:

@@ -29,9 +29,12 @@ def distinct_dates(rows: DataFrame, date: Column) -> Dates:
     return [value for (value,) in rows.select(date.cast("string")).distinct().collect()]
 
 
-def date_folders(root: str, name: str, dates: Dates) -> str:
-    """A glob pattern for the partition folders of the given dates."""
-    return f"{root}/{name}={{{','.join(date or _NULL_FOLDER for date in dates)}}}"
+def existing_folders(spark: SparkSession, root: str, name: str, dates: Dates | None) -> list[str]:
+    """The partition folders ``name=DATE`` that exist for the dates; without dates, the root if it exists."""
+    if dates is None:
+        return [root] if filesystem.exists(spark, root) else []
+    pattern = f"{root}/{name}={{{','.join(date or _NULL_FOLDER for date in dates)}}}"
+    return [f"{root}/{folder}" for folder in filesystem.names(spark, pattern)]
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -141,6 +144,11 @@ class Table:
         """Rewrite the partitions that hold rows in scope without those rows."""
         self.replace_scope(scope, no_rows(self.spark, self.schema))
 
+    def compact(self, dates: Dates) -> None:
+        """Rewrite the partitions that hold the dates, so that the files of many appends become few."""
+        if (stored := self._scan(dates)) is not None:
+            self._overwrite_partitions(stored)
+
     @property
     def stored_schema(self) -> StructType:
         """The schema together with the partition columns that exist only as folders."""
@@ -168,11 +176,14 @@ class Table:
             shrinking = touched.where("NOT gains").drop("gains")
             emptied = not_matching(shrinking, survivors.select(*self.partition_by).distinct()).collect()
 
-        writer = self._writer(self._union(survivors, rows))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
+        self._overwrite_partitions(self._union(survivors, rows))
         for partition in emptied:
             self._overwrite_with_nothing(partition)
 
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        """The old files go only when the job commits, so a task that is run again can still read them."""
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
+
     def _overwrite_with_nothing(self, partition: Row) -> None:
         """Empty one partition. A dynamic overwrite cannot: it skips partitions that get no row."""
         spec = ", ".join(f"{name} = :{name}" for name in self.partition_by)
@@ -189,12 +200,11 @@ class Table:
 
     def _scan(self, dates: Dates | None) -> DataFrame | None:
         """Every row of the partitions that can hold the dates; None if there are no such files."""
-        location = self.path
-        if dates is not None and self.partition_by and self.partition_by[0] in _DATE_FOLDERS:
-            location = date_folders(self.path, self.partition_by[0], dates)
-        if not filesystem.exists(self.spark, location):
+        top = self.partition_by[0] if self.partition_by else ""
+        folders = existing_folders(self.spark, self.path, top, dates if top in _DATE_FOLDERS else None)
+        if not folders:
             return None
-        stored = self.spark.read.load(location, self.file_format, self.stored_schema, basePath=self.path)
+        stored = self.spark.read.load(folders, self.file_format, self.stored_schema, basePath=self.path)
         if dates is not None and "month" in self.partition_by:
             months = {date and date.rsplit("-", 1)[0] for date in dates}
             stored = stored.where(_is_any_of(F.col("month"), list(months)))

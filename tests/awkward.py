@@ -79,7 +79,8 @@ def readings(seed: int = 1) -> list[dict]:
     times["1"] += [at(days=-day) for day in (3, 40, 41, 100)] + [at(days=day) for day in (2, 3)]
     times["4"] += [at(days=-day, hours=hour) for day in (31, 62) for hour in range(4)]
     rows = [observe(place, time) for place in CITIES[:-1] for time in times[place["city_id"]]]
-    rows += [observe(city(city_id, "Unlisted"), at(minutes=m)) for city_id in ("", "77") for m in (0, 2, 12, 23, 118, 124)]
+    for unlisted in (city("", "No id"), city("77", "Retired")):
+        rows += [observe(unlisted, at(minutes=minute)) for minute in (0, 2, 12, 23, 118, 124)]
     rows += [reading(datetime(1969, 12, 31, 23, 59, 59, 5, UTC), city_id="60"), reading(city_id="61", pressure_hpa=0)]
 
     rows = [row | rng.choice(_FAULTS + _ODDITIES) if rng.random() < 0.06 else row for row in rows]

@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
             # Not UTC, and not a whole hour from it, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
         },

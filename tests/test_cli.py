@@ -13,7 +13,7 @@ def test_commands_build_and_maintain_a_lake(spark, catalog, tmp_path, capsys):
     history = [reading(at(hours=-hour), city_name="Aldby" if hour > 1 else None) for hour in range(1, 30)]
     data = write_inputs(tmp_path / "in", cities=[city()], provider_payloads=[request(response())], readings=history * 2)
     lake = Lake(spark, str(tmp_path / "lake"), Layout.BY_DAY)
-    in_lake = f"--lake {lake.root} --layout by-day"
+    in_lake = f"--lake {lake.root}"
     in_catalog = f"{in_lake} --schema {catalog.name}"
     cities = f"--cities {data}/cities.parquet"
 
@@ -44,11 +44,20 @@ def test_commands_build_and_maintain_a_lake(spark, catalog, tmp_path, capsys):
     run(f"dashboard {in_catalog}")
     assert "thin cloud" in capsys.readouterr().out
 
+    run(f"tidy {in_lake} --dates 2025-01-31 2025-02-01")
     assert run(f"audit {in_lake}") == 0
     lake.hourly.clear()
     assert run(f"audit {in_lake}") == 1
 
 
+@pytest.mark.parametrize("command", ["audit --lake {0}", "merge --landing {0} --lake {0}"])
+def test_misspelt_folder_is_an_error_and_is_not_created(spark, tmp_path, capsys, command):
+    with pytest.raises(SystemExit):
+        main(command.format(tmp_path / "misspelt").split(), spark)
+    assert "There is no" in capsys.readouterr().err
+    assert not (tmp_path / "misspelt").exists()
+
+
 def test_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         main(["refresh", "--landing", "somewhere"])

@@ -106,7 +106,8 @@ def test_iso_times_are_parsed_in_every_spelling(check):
 
 
 def test_iso_text_has_six_fraction_digits_or_none(check):
-    moments = [at(), at(microseconds=120), datetime(2025, 3, 9, 2, 30, tzinfo=UTC), datetime(1969, 1, 1, 0, 0, 0, 5, UTC)]
+    skipped_in_session_zone = datetime(2025, 3, 9, 2, 30, tzinfo=UTC)
+    moments = [at(), at(microseconds=120), skipped_in_session_zone, datetime(1969, 1, 1, 0, 0, 0, 5, UTC)]
     check(times.format_iso, "timestamp", {moment: moment.isoformat() for moment in moments})
 
 
@@ -120,11 +121,16 @@ def test_calendar_is_utc_and_counts_down_before_the_epoch(check):
 def test_only_exactly_one_object_counts_as_json_object(check):
     objects = ["{}", ' \n{"a": 1, "a": [{"b": "]"}]}\t', '{"a": NaN}']
     # Corrupted on purpose for the test.
-    others = ["", " ", "null", "5", "[{}]", "{}{}", "{},{}", "{}]", "{} x", '{"a": 1', '{"a": 1,}', "{'a': 1}", '{"a": "x\n}']
+    others = ["", " ", "null", "5", "[{}]", "{}{}", "{},{}", "{}]", "{} x"]
+    others += ['{"a": 1', '{"a": 1,}', "{'a': 1}", '{"a": "x\n}']
     check(is_json_object, "string", dict.fromkeys(objects, True) | dict.fromkeys([*others, None], False))
 
 
 def test_distance_crosses_longitude_180_and_the_pole(check):
     degree = math.radians(geo.EARTH_RADIUS_KM)
-    cases = {(0.0, 179.5, 0.0, -179.5): degree, (89.0, 0.0, 89.0, 180.0): 2 * degree, (5.0, 0.0, -5.0, 180.0): 180 * degree}
+    cases = {
+        (0.0, 179.5, 0.0, -179.5): degree,
+        (89.0, 0.0, 89.0, 180.0): 2 * degree,
+        (5.0, 0.0, -5.0, 180.0): 180 * degree,
+    }
     check(geo.great_circle_km, "double double double double", cases, tolerance=1e-3)

@@ -105,7 +105,8 @@ def test_document_comes_back_as_the_reading_it_holds(spark):
             | {"-Infinity": -math.inf, '"inf"': math.inf, "1e999": math.inf, '1, "temp_min": 2': 2.0},
         ),
         ("humidity_pct", {"73.9": 73, "-73.9": -73, '"73.9"': 73, "true": 1, "2147483647.5": 2**31 - 1, "1e2": 100}),
-        ("city_id", {"2643": "2643", "0": "0", "1.5": "1.5", "null": "", "false": "", '"false"': "false", '"[]"': "[]"}),
+        ("city_id", {"2643": "2643", "0": "0", "1.5": "1.5"}),
+        ("country", {"null": "", "false": "", '"false"': "false", '"[]"': "[]"}),
         ("city_name", {'""': None, "null": None, "false": None, '" "': " "}),
         ("api_dt", {'"pending"': None, "1738360800": None, "{}": None, '"2025-01-31T23:00:00+01:00"': at()}),
     ],

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.models import clipping, forecast, outliers, rain, weather_types
-from skyledger.operators.rollups import hourly_temperatures
 from skyledger.queries import inputs_sql, learning
 from skyledger.queries.inputs import Inputs
 from tests.building import at, frame, reading, records, silver_frame, values
@@ -159,7 +158,11 @@ def test_distances_of_a_city_add_up_to_its_degrees_of_freedom(spark, small_dir):
 
 
 def test_clipping_stops_after_ten_passes_or_when_only_equal_values_are_left(spark):
-    cities = {"spike": [0.1] * 20 + [40.0], "tower": [0.0] * 20 + [50 / 4**level for level in range(13)], "two": [1.0, 3.0]}
+    cities = {
+        "spike": [0.1] * 20 + [40.0],
+        "tower": [0.0] * 20 + [50 / 4**level for level in range(13)],
+        "two": [1.0, 3.0],
+    }
     rows = [
         reading(at(minutes=minute), city_id=city_id, temperature_celsius=temperature)
         for city_id, temperatures in cities.items()

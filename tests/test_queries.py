@@ -32,6 +32,7 @@ STATEMENTS = {
     ingestion.landing_schema_drift: ingestion_sql.SCHEMA_DRIFT,
     ingestion.raw_retention: ingestion_sql.RETAINED_FILES,
     ingestion.landing_compaction: ingestion_sql.FOLDER_MANIFEST,
+    tables.dedup_per_minute: tables_sql.DEDUPLICATED,
     tables.reading_features: tables_sql.READING_FEATURES,
     tables.silver_build: inputs_sql.SILVER,
     tables.silver_dead_letters: tables_sql.DEAD_LETTERS,
@@ -49,10 +50,12 @@ STATEMENTS = {
     merges.gold_snapshot_upsert: merges_sql.MERGED_SNAPSHOT,
     merges.history_backfill: merges_sql.BACKFILLED_SCORES,
     merges.dead_letter_replay: merges_sql.REPAIRED_DEAD_LETTERS,
+    checks.layer_counts: checks_sql.LAYER_COUNTS,
     checks.records_per_city: checks_sql.RECORDS_PER_CITY,
     checks.comfort_distribution: checks_sql.COMFORT_DISTRIBUTION,
     checks.temp_category_distribution: checks_sql.CATEGORY_DISTRIBUTION,
     checks.duplicate_counts: checks_sql.DUPLICATE_COUNTS,
+    checks.validate_ranges: checks_sql.BROKEN_RULES,
     checks.validity_counts: checks_sql.VALIDITY_COUNTS,
     checks.enriched_sample: checks_sql.ENRICHED_SAMPLE,
     checks.quality_metrics_per_run: checks_sql.METRICS_PER_RUN,
@@ -61,6 +64,7 @@ STATEMENTS = {
     checks.layer_reconciliation: checks_sql.RECONCILIATION,
     checks.hourly_completeness: checks_sql.HOURLY_COMPLETENESS,
     checks.city_freshness: checks_sql.CITY_FRESHNESS,
+    checks.city_name_history: checks_sql.NAME_HISTORY,
     checks.stuck_observation_runs: checks_sql.STUCK_OBSERVATIONS,
     checks.neighbour_temperature_check: checks_sql.NEIGHBOUR_TEMPERATURES,
     serving.current_conditions: serving_sql.CURRENT_CONDITIONS,

@@ -26,8 +26,8 @@ def test_limits_are_valid_and_one_step_beyond_is_not(spark):
         "event_timestamp": {None: False},
         "city_id": {"": True},
     }
-    rows = [reading(**{column: value}) for column, verdicts in cases.items() for value in verdicts]
-    expected = [verdict for verdicts in cases.values() for verdict in verdicts.values()]
+    rows = [reading(**{column: value}) for column, outcomes in cases.items() for value in outcomes]
+    expected = [outcome for outcomes in cases.values() for outcome in outcomes.values()]
     assert values(silver.validate(bronze_frame(spark, rows)), "is_valid", "source_file") == expected
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
 from datetime import date
 from pathlib import Path
@@ -15,7 +16,7 @@ from skyledger import schemas
 from skyledger.plans import layers
 from skyledger.sources import filesystem, scratch, tables
 from skyledger.sources.catalog import CatalogSchema
-from skyledger.sources.lake import Lake, Layout
+from skyledger.sources.lake import Lake, LakeError, Layout
 from skyledger.sources.landing import Archive, JsonLines, LooseFiles
 from skyledger.sources.tables import Scope, Table
 from tests import awkward
@@ -34,12 +35,12 @@ def test_loose_files_are_read_at_any_depth_whatever_their_name(spark, tmp_path):
         "replay/a/latin-1": b"\xe9",
     }
     for number, (name, content) in enumerate(contents.items()):
-        path = tmp_path / "zone" / name
+        path = tmp_path / "zóne #1" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
         os.utime(path, (0, at(days=number).timestamp()))
 
-    zone = LooseFiles(spark, f"{tmp_path}/zone/")
+    zone = LooseFiles(spark, f"{tmp_path}/zóne #1/")
     bodies = ["{}", '{\n\t"x": "霧"}\r\n', "plain", "", None]
     assert records(zone.read(), "landed_at") == [
         {"source_file": name, "landed_at": at(days=number), "body": body}
@@ -63,13 +64,15 @@ def test_landed_lines_lie_by_date_and_city_and_land_once(spark, lake, tmp_path):
     assert counts == {"requests": 3, "accepted": 2, "rejected": 1}
     assert lake.rejected_requests.read().count() == 1
     paths = [name.partition("#")[0] for name in values(zone.read(), "source_file", "source_file")]
-    assert [str(Path(path).parent) for path in paths] == ["date=2025-01-31/city=Aldby", "date=2025-02-01/city=Åkerö ヴェル"]
+    folders = [str(Path(path).parent) for path in paths]
+    assert folders == ["date=2025-01-31/city=Aldby", "date=2025-02-01/city=Åkerö ヴェル"]
     assert all((Path(zone.root) / path).is_file() for path in paths)
 
 
 def test_archive_keeps_expired_files_and_takes_rewritten_ones(spark, tmp_path):
     archive = Archive(spark, str(tmp_path / "archive"))
-    expired, unreadable, first = landed_file(reading(at(days=-40))), landed_file(reading(), body=None), landed_file(reading())
+    expired, first = landed_file(reading(at(days=-40))), landed_file(reading(source_file="rewritten"))
+    unreadable = landed_file(reading(), body=None)
     archive.add(landed_frame(spark, [expired, unreadable, first]))
     packs = data_files(archive.root)
     archive.add(landed_frame(spark, [unreadable, first]))
@@ -115,6 +118,15 @@ def test_scope_is_replaced_and_other_partitions_are_not_rewritten(spark, table,
     assert untouched <= data_files(table.path)
 
 
+def test_compaction_joins_the_files_of_the_given_dates_only(spark, table):
+    rows = [(1, FIRST, "Aldby", "a"), (2, SECOND, "Aldby", "b"), (3, FIRST, "Aldby", "c"), (4, SECOND, "Aldby", "d")]
+    table.append(frame(spark, rows[:2], table.schema))
+    table.append_missing(frame(spark, rows, table.schema), "id")
+    table.compact(["2025-01-31"])
+    assert content(table) == rows
+    assert sorted("2025-01-31" in name for name in data_files(table.path)) == [False, False, True]
+
+
 def test_replace_drops_old_partitions_whatever_the_session_prefers(spark, table):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -125,10 +137,22 @@ def test_replace_drops_old_partitions_whatever_the_session_prefers(spark, table)
     assert content(table) == [(2, SECOND, "Aldby", "new")]
 
 
-def test_lake_refuses_another_layout(spark, lake):
-    Lake(spark, lake.root)
-    with pytest.raises(ValueError, match="by-day"):
-        Lake(spark, lake.root, Layout.BY_DAY)
+def test_lake_remembers_its_layout_and_refuses_another(spark, tmp_path):
+    with pytest.raises(LakeError, match="no lake"):
+        Lake(spark, str(tmp_path), must_exist=True)
+    created = Lake(spark, str(tmp_path), Layout.BY_DAY, "orc")
+    assert Lake(spark, str(tmp_path), must_exist=True).silver == created.silver
+    with pytest.raises(LakeError, match="by-day"):
+        Lake(spark, str(tmp_path), Layout.BY_CITY)
+
+
+def test_link_follows_a_relative_path_and_moves_to_another_table(spark, catalog, table, tmp_path):
+    catalog.create_if_absent()
+    catalog.link("named", table)
+    other = dataclasses.replace(table, path=os.path.relpath(tmp_path / "other one"))
+    other.replace(frame(spark, [(1, FIRST, "Aldby", "a")], table.schema))
+    catalog.link("named", other)
+    assert values(catalog.table("named"), "id") == [1]
 
 
 def test_catalog_switches_between_a_copy_and_a_link_without_harming_the_table(spark, catalog, table):
