@@ -65,5 +65,5 @@ def _describe(values: DataFrame) -> DataFrame:
         "highest",
         "if(lowest = highest, lowest, origin + total / kept_count) AS baseline_temp",
         """CASE WHEN kept_count = 1 THEN NULL WHEN lowest = highest THEN 0D
-           ELSE sqrt((squares - total * total / kept_count) / (kept_count - 1)) END AS baseline_std""",
+           ELSE sqrt(greatest(squares - total * total / kept_count, 0) / (kept_count - 1)) END AS baseline_std""",
     )

@@ -1,4 +1,8 @@
-"""Readings whose mix of measures is unusual for their city, by Mahalanobis distance."""
+"""Readings whose mix of measures is unusual for their city, by Mahalanobis distance.
+
+Each city's covariance matrix is factorised once as L D Lᵀ. A reading's distance is then a few
+multiplications in generated code, with no matrix to invert and no city gathered in one place.
+"""
 
 from __future__ import annotations
 
@@ -20,32 +24,36 @@ _AXES = range(len(MEASURES))
 
 
 def fit(silver: DataFrame) -> DataFrame:
-    """The ``mean`` and sample ``covariance`` of each city with enough rows and no constant measure."""
+    """Describe each city that has enough rows and no constant measure.
+
+    Besides its ``mean`` and sample ``covariance`` it gets the ``correlation_determinant``, the
+    entries ``l10``, ``l20``, ``l21``... of L below the diagonal, and the diagonal ``d0``... of D.
+    """
     covariance = F.array(*(F.array(*(F.covar_samp(*sorted((x, y))) for y in MEASURES)) for x in MEASURES))
     all_vary = all_of(F.min(name) < F.max(name) for name in MEASURES)
-    cities = _measurable(silver).groupBy("city_id").agg(
+    cities = _measurable(silver).groupBy("city_id")
+    described = cities.agg(
         F.array(*map(F.avg, MEASURES)).alias("mean"),
         covariance.alias("covariance"),
         ((F.count("*") >= MIN_READINGS) & all_vary).alias("is_fitted"),
     )
-    return cities.where("is_fitted").drop("is_fitted")
+    return _factorise(described.where("is_fitted").drop("is_fitted"))
 
 
 def score(silver: DataFrame, model: DataFrame) -> DataFrame:
-    """Each reading's ``squared_distance`` from its city's mean, for cities with independent measures."""
-    rows = lookup(_measurable(silver), _factorise(model), "city_id", spread_by="event_timestamp")
+    """Each reading's ``squared_distance`` from its city's mean, unless the city's measures are dependent."""
+    determinant = F.col("correlation_determinant")
+    usable = model.where(is_finite(determinant) & (determinant >= MIN_CORRELATION_DETERMINANT)).drop("covariance")
+    rows = lookup(_measurable(silver), usable, "city_id", spread_by="event_timestamp")
+
     # What is left of each measure once the measures before it have explained their part.
-    surprises = (
-        " - ".join([name, f"mean[{i}]", *(f"l{i}{k} * surprise{k}" for k in range(i))]) + f" AS surprise{i}"
-        for i, name in enumerate(MEASURES)
-    )
-    distance = F.expr(" + ".join(f"surprise{i} * surprise{i} / d{i}" for i in _AXES))
-    return rows.selectExpr("*", *surprises).select(
-        "city_id",
-        "event_timestamp",
-        distance.alias("squared_distance"),
-        (distance > OUTLIER_DISTANCE).alias("is_outlier"),
-    )
+    surprises = []
+    for i, name in enumerate(MEASURES):
+        explained = sum(F.col(f"l{i}{k}") * surprise for k, surprise in enumerate(surprises))
+        surprises.append(F.col(name) - F.col("mean")[i] - explained)
+    distance = sum(surprise**2 / F.col(f"d{i}") for i, surprise in enumerate(surprises))
+    measured = rows.select("city_id", "event_timestamp", distance.alias("squared_distance"))
+    return measured.withColumn("is_outlier", F.col("squared_distance") > OUTLIER_DISTANCE)
 
 
 def detect(lake: Lake, silver: DataFrame) -> DataFrame:
@@ -58,13 +66,11 @@ def _measurable(silver: DataFrame) -> DataFrame:
 
 
 def _factorise(model: DataFrame) -> DataFrame:
-    """Write each covariance matrix as L D Lᵀ in columns ``l10``... and ``d0``..., if it is invertible."""
-
     def remainder(i: int, j: int) -> str:
         return " - ".join([f"covariance[{i}][{j}]", *(f"l{i}{k} * l{j}{k} * d{k}" for k in range(j))])
 
     for j in _AXES:
-        below = (f"try_divide({remainder(i, j)}, d{j}) AS l{i}{j}" for i in _AXES[j + 1 :])
-        model = model.selectExpr("*", f"{remainder(j, j)} AS d{j}", *below)
-    determinant = F.expr(" * ".join(f"try_divide(d{j}, covariance[{j}][{j}])" for j in _AXES))
-    return model.where(is_finite(determinant) & (determinant >= MIN_CORRELATION_DETERMINANT)).drop("covariance")
+        model = model.withColumn(f"d{j}", F.expr(remainder(j, j)))
+        model = model.selectExpr("*", *(f"try_divide({remainder(i, j)}, d{j}) AS l{i}{j}" for i in _AXES[j + 1 :]))
+    determinant = " * ".join(f"try_divide(d{j}, covariance[{j}][{j}])" for j in _AXES)
+    return model.withColumn("correlation_determinant", F.expr(determinant))

@@ -37,7 +37,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``source_file`` (the path below ``root``) and ``landed_at`` of every file at any depth."""
     entries = spark.sql("SELECT '' AS source_file, true AS is_folder, 0L AS modified_micros")
     for stage in range(1, _LISTING_STAGES + 1):
-        expand = partial(_expand_folders, _as_uri(spark, root), stage == _LISTING_STAGES)
+        expand = partial(_expand_folders, arrow_uri(spark, root), stage == _LISTING_STAGES)
         entries = (spread(entries, "source_file") if stage > 1 else entries).mapInArrow(expand, _ENTRY_COLUMNS)
     files = entries.where(~F.col("is_folder"))
     return files.select("source_file", F.timestamp_micros("modified_micros").alias("landed_at"))
@@ -46,10 +46,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 def read_files(files: DataFrame, root: str) -> DataFrame:
     """Add ``body`` to a listing: the file's text, or null if it is gone or is not UTF-8."""
     columns = "source_file string, landed_at timestamp, body string"
-    return spread(files, "source_file").mapInArrow(partial(_add_bodies, _as_uri(files.sparkSession, root)), columns)
+    return spread(files, "source_file").mapInArrow(partial(_add_bodies, arrow_uri(files.sparkSession, root)), columns)
 
 
-def _as_uri(spark: SparkSession, root: str) -> str:
+def arrow_uri(spark: SparkSession, root: str) -> str:
     """Spell a Hadoop location the way Arrow expects it."""
     return quote(filesystem.qualified(spark, root), safe=":/@").replace("s3a://", "s3://", 1)
 
