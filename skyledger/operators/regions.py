@@ -52,6 +52,7 @@ def neighbour_temperature_check(
 
     The temperatures around a site are sorted once per hour, its own cities' included. Leaving out
     one of them moves the median by at most one place, so the middle three serve all those cities.
+    A sorted list has one entry per city in reach, so the catalogue bounds it and not the history.
     """
     hours = materialize(with_site(hourly_temperatures(silver), cities, spread_by="hour_window"))
     offered = hours.withColumnRenamed("site", "nearby_site").join(sites_in_reach(hours, radius_km), "nearby_site")

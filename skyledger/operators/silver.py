@@ -14,6 +14,7 @@ from skyledger.functions.conditions import all_of
 from skyledger.functions.times import utc_minute
 from skyledger.operators.joins import lookup
 from skyledger.operators.ranking import greatest_per_group
+from skyledger.sources.scratch import materialize
 
 # Of the readings of one city and minute, the greatest in these columns is kept.
 PRECEDENCE = ("event_timestamp", "ingestion_id", "source_file")
@@ -104,6 +105,24 @@ def day_counts(silver: DataFrame) -> DataFrame:
     return silver.groupBy(schemas.CITY_DAYS.names).agg(F.count("*").alias("reading_count"))
 
 
+def recent_enough(bronze: DataFrame) -> DataFrame:
+    """Drop the bronze rows that are too old to be, or to displace, their city's latest silver row.
+
+    If a day's last reading is valid, it is sure to be in silver, so nothing before it matters. That
+    takes one small aggregate to find out, and spares a snapshot the shuffle of the whole history.
+    A city without such a day keeps all its rows.
+    """
+    time = F.col("event_timestamp")
+    days = validate(bronze).groupBy(schemas.CITY_DAYS.names).agg(
+        F.max(F.when(F.col("is_valid"), time)).alias("last_valid"),
+        F.max(F.when(~F.col("is_valid"), time)).alias("last_invalid"),
+    )
+    ending_well = days.where("last_invalid IS NULL OR last_valid > last_invalid")
+    cutoffs = materialize(ending_well.groupBy("city_id").agg(F.max("last_valid").alias("cutoff")))
+    joined = lookup(bronze, cutoffs, "city_id", spread_by="source_file", how="left")
+    return joined.where("cutoff IS NULL OR event_timestamp >= cutoff").select(bronze.columns)
+
+
 def repair_names(invalid: DataFrame, cities: DataFrame) -> DataFrame:
     """The dead letters that become silver rows once the catalogue supplies their missing name."""
     nameless = invalid.where(F.isnull("city_name")).drop("city_name")

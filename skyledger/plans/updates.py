@@ -103,7 +103,8 @@ def add_readings(lake: Lake, bronze_rows: DataFrame, gold: Collection[str] = GOL
     """Add readings of any age to silver and the named gold tables: a micro-batch or a backfill.
 
     Silver and the dead letters together hold each minute's winner so far, and only that winner can
-    beat a new reading. So bronze is not read.
+    beat a new reading. So bronze is neither read nor written. If the lake has a bronze table that
+    lacks these readings, use `merge_readings`, or the next merge of their days will drop them.
     """
     with Scratch(lake.spark) as scratch:
         days = Scope.of_city_days(bronze_rows, scratch)
@@ -174,7 +175,10 @@ def _restate(lake: Lake, days: Scope, contenders: DataFrame, gold: Collection[st
 def _gold_jobs(
     lake: Lake, days: Scope, clean: DataFrame, gold: Collection[str], scratch: Scratch
 ) -> list[Callable[[], object]]:
-    """The jobs to run once silver's rows of ``days`` are ``clean``. Alerts include the anomalies."""
+    """The jobs to run once silver's rows of ``days`` are ``clean``.
+
+    Alerts need the anomalies, and once a lake has alerts they follow every change to those.
+    """
     jobs = {
         "hourly": lambda: lake.hourly.replace_scope(days, rollups.hourly_weather(clean)),
         "anomalies": lambda: _rescore(lake, days, scratch),
@@ -183,7 +187,9 @@ def _gold_jobs(
     }
     if unknown := set(gold) - jobs.keys():
         raise ValueError(f"Not gold tables: {sorted(unknown)}")
-    wanted = set(gold) - {"anomalies"} if "alerts" in gold else set(gold)
+    wanted = set(gold)
+    if "alerts" in wanted or ("anomalies" in wanted and lake.alerts.exists()):
+        wanted = (wanted - {"anomalies"}) | {"alerts"}
     return [jobs[name] for name in wanted]
 
 

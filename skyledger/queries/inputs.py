@@ -64,7 +64,7 @@ class Inputs:
 
     def snapshot(self) -> DataFrame:
         """Each city's latest clean reading."""
-        return rollups.latest_per_city(self.silver())
+        return rollups.latest_per_city(silver.valid_rows(silver.screen(silver.recent_enough(self.bronze()))))
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{table}.parquet")

@@ -49,7 +49,9 @@ def gold_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each city's latest clean reading."""
-    return _stored_gold_table(spark, data_dir, "snapshot")
+    lake = new_lake(spark)
+    lake.snapshot.replace(Inputs(spark, data_dir).snapshot())
+    return layers.published(lake, "snapshot")
 
 
 def _stored_gold_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -69,9 +69,9 @@ class Scope:
 class Table:
     """A folder of Parquet or ORC files with a fixed schema.
 
-    ``partition_by`` may name ``date`` or ``month`` besides columns of the schema. Those exist only
-    as folders. They follow the UTC date of the timestamp ``dated_by`` if one is given, and the
-    column ``ingest_date`` otherwise.
+    ``partition_by`` may name ``date`` or ``month`` (its first day) besides columns of the schema.
+    Those exist only as folders. They follow the UTC date of the timestamp ``dated_by`` if one is
+    given, and the column ``ingest_date`` otherwise.
     """
 
     spark: SparkSession
@@ -152,8 +152,8 @@ class Table:
     @property
     def stored_schema(self) -> StructType:
         """The schema together with the partition columns that exist only as folders."""
-        kinds = {"date": schemas.DATE, "month": schemas.STRING}
-        return schemas.struct(self.schema, **{n: kinds[n] for n in self.partition_by if n in kinds})
+        folder_only = [name for name in self.partition_by if name not in self.schema.names]
+        return schemas.struct(self.schema, **dict.fromkeys(folder_only, schemas.DATE))
 
     def _rewrite_partitions(self, stored: DataFrame, scope: Scope, rows: DataFrame) -> None:
         # Should two partitions share an id, one of them is merely rewritten as it was.
@@ -174,7 +174,8 @@ class Table:
         emptied = []
         if not (is_complete and all(row.gains for row in listed)):
             shrinking = touched.where("NOT gains").drop("gains")
-            emptied = not_matching(shrinking, survivors.select(*self.partition_by).distinct()).collect()
+            vanishing = not_matching(shrinking, survivors.select(*self.partition_by).distinct())
+            emptied = vanishing.select(*(F.col(name).cast("string") for name in self.partition_by)).collect()
 
         self._overwrite_partitions(self._union(survivors, rows))
         for partition in emptied:
@@ -190,7 +191,7 @@ class Table:
         target = self.spark.read.load(self.path, self.file_format, self.stored_schema)
         self.spark.sql(
             f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}",
-            args={name: value and str(value) for name, value in partition.asDict().items()},
+            args=partition.asDict(),
             target=target,
             nothing=no_rows(self.spark, self.schema).drop(*self.partition_by),
         )
@@ -206,15 +207,14 @@ class Table:
             return None
         stored = self.spark.read.load(folders, self.file_format, self.stored_schema, basePath=self.path)
         if dates is not None and "month" in self.partition_by:
-            months = {date and date.rsplit("-", 1)[0] for date in dates}
+            months = {date and f"{date[:-2]}01" for date in dates}
             stored = stored.where(_is_any_of(F.col("month"), list(months)))
         return self._with_folder_columns(stored)
 
     def _with_folder_columns(self, rows: DataFrame) -> DataFrame:
         """Add whichever of ``ingest_date`` and the folder-only columns ``rows`` lacks."""
         date = utc_date(self.dated_by) if self.dated_by else F.col("ingest_date")
-        month = F.regexp_replace(date.cast("string"), r"-\d\d$", "")
-        derived = {"ingest_date": date, "date": date, "month": month}
+        derived = {"ingest_date": date, "date": date, "month": F.trunc(date, "month")}
         wanted = {*self.partition_by, "ingest_date"} if self.dated_by else set(self.partition_by)
         missing = sorted(wanted - set(rows.columns))
         return rows.withColumns({name: derived[name] for name in missing}) if missing else rows

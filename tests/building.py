@@ -151,6 +151,11 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def data_files(path: str) -> set[str]:
-    """The data files of a stored table, relative to its folder."""
-    return {str(file.relative_to(path)) for file in Path(path).rglob("part-*")}
+def data_files(location: str) -> set[Path]:
+    """The data files of a stored table."""
+    return set(Path(location.removeprefix("file:")).rglob("part-*"))
+
+
+def files_under(location: str, *folder_prefixes: str) -> set[Path]:
+    """The data files of a stored table below a folder whose name starts with one of the prefixes."""
+    return {file for file in data_files(location) if any(part.startswith(folder_prefixes) for part in file.parts)}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 from datetime import date
 
 import pytest
@@ -126,6 +127,68 @@ def test_unreadable_files_are_set_aside_with_their_text(spark):
     assert bronze.loaded_rows(parsed).count() == 1
 
 
+def damaged_copies(text: str, count: int) -> list[str]:
+    """The text with a few characters removed, replaced or added at random places."""
+    rng = random.Random(8)
+    pieces = ["", *'{}[]",:\\\'\n\t -+.0eE/x', "null", "true", '":', "}{", "[]"]
+
+    def damage(body: str) -> str:
+        place = rng.randrange(len(body) + 1)
+        return body[:place] + rng.choice(pieces) + body[place + rng.choice([0, 0, 1, 1, 4]) :]
+
+    return [damage(damage(text) if rng.random() < 0.3 else text) for _ in range(count)]
+
+
+def as_object(text: str) -> dict | None:
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def test_damaged_documents_are_read_as_by_plain_python(spark):
+    def expected(body):
+        if (fields := as_object(body)) is None:
+            return "malformed"
+        try:
+            return float(fields.get("temp_min") or 0), int(float(fields.get("humidity_pct") or 0))
+        except (TypeError, ValueError):
+            return "bad_number"
+
+    bodies = damaged_copies('{"temp_min": -1.5, "humidity_pct": "73", "country": "X", "a": [1, {"b": null}]}', 5000)
+    rows = records(parse_bodies(spark, bodies), "source_file")
+    found = [row["reason"] or (row["temp_min"], row["humidity_pct"]) for row in rows]
+    assert dict(zip(bodies, found, strict=True)) == {body: expected(body) for body in bodies}
+
+
+def test_damaged_responses_are_judged_as_by_plain_python(spark):
+    good = response(rain={"1h": 1}, snow={"1h": 1})
+    del good["name"]
+    optional = ("/visibility", "/wind/deg", "/wind/gust", "/rain/1h", "/snow/1h")
+    ints = ("/visibility", "/wind/deg", "/clouds/all", "/main/pressure", "/main/humidity")
+    too_large = dict.fromkeys(ints, 2**31) | dict.fromkeys(("/dt", "/sys/sunrise", "/sys/sunset"), 253_402_300_800)
+
+    def kinds(value, path=""):
+        if isinstance(value, dict | list):
+            members = value.items() if isinstance(value, dict) else enumerate(value)
+            return {path: "nested"} | {p: k for key, item in members for p, k in kinds(item, f"{path}/{key}").items()}
+        if type(value) in (int, float):
+            return {path: "too large" if path in too_large and abs(value) >= too_large[path] else "number"}
+        return {} if value is None else {path: type(value).__name__}
+
+    def expected(text):
+        if (fields := as_object(text)) is None:
+            return "malformed"
+        found = dict.fromkeys(optional, "number") | kinds(fields)
+        fits = all(found.get(path) == kind for path, kind in kinds(good).items() if kind != "nested")
+        return None if fits else "bad_field"
+
+    texts = damaged_copies(json.dumps(good), 5000)
+    reasons = values(parse_requests(spark, [*map(request, texts)]), "reason", "request_id")
+    assert dict(zip(texts, reasons, strict=True)) == {text: expected(text) for text in texts}
+
+
 def test_missing_values_can_stay_null(spark):
     parsed = parse_bodies(spark, ['{"temp_min": 0, "temp_max": false, "country": ""}'], fill_missing=False)
     (row,) = records(bronze.loaded_rows(parsed))

@@ -59,6 +59,20 @@ def test_invalid_retry_evicts_the_valid_reading(spark):
     assert files_of(silver.dead_letters(screened)) == {"retry"}
 
 
+def test_rows_before_the_last_day_that_ends_well_do_not_matter_to_the_snapshot(spark):
+    old = [reading(at(days=-9)), reading(at(days=-5, minutes=-1)), reading(None)]
+    needed = [
+        reading(at(days=-5)),
+        reading(at(days=-1)),
+        reading(at(days=-1, seconds=1), pressure_hpa=0),
+        reading(at(), pressure_hpa=0),
+        reading(at()),
+        reading(at(days=-9), city_id="never ends well"),
+        reading(at(days=-9, minutes=1), city_id="never ends well", pressure_hpa=0),
+    ]
+    assert files_of(silver.recent_enough(bronze_frame(spark, old + needed))) == {row["source_file"] for row in needed}
+
+
 @pytest.mark.parametrize("copies", [1, layers.MAX_ROWS_PER_CITY_DAY], ids=["usual day", "flooded day"])
 def test_job_stores_and_counts_every_row(spark, lake, copies):
     first = reading()

@@ -20,7 +20,19 @@ from skyledger.sources.lake import Lake, LakeError, Layout
 from skyledger.sources.landing import Archive, JsonLines, LooseFiles
 from skyledger.sources.tables import Scope, Table
 from tests import awkward
-from tests.building import at, data_files, frame, landed_file, landed_frame, reading, records, request, response, values
+from tests.building import (
+    at,
+    data_files,
+    files_under,
+    frame,
+    landed_file,
+    landed_frame,
+    reading,
+    records,
+    request,
+    response,
+    values,
+)
 
 FIRST, SECOND = date(2025, 1, 31), date(2025, 2, 1)
 ODD_NAME = "../O'Hara {x}: 100% \\ é*"
@@ -108,14 +120,14 @@ def test_scope_is_replaced_and_other_partitions_are_not_rewritten(spark, table,
     bystander, neighbour = (1, FIRST, "Bystander", "a"), (2, FIRST, "Aldby", "b")
     leaving = [(3, FIRST, "Aldby", "old"), (4, FIRST, ODD_NAME, "old"), (5, None, None, "old")]
     table.replace(frame(spark, [bystander, neighbour, *leaving], table.schema))
-    untouched = {name for name in data_files(table.path) if "Bystander" in name}
+    (untouched,) = files_under(table.path, "city_name=Bystander")
 
     arriving = [(3, SECOND, "Aldby", "moved"), (6, SECOND, "Aldby", "new")]
     scope = Scope(frame(spark, [(3,), (4,), (5,), (6,)], "id int"))
     for _ in range(2):
         table.replace_scope(scope, frame(spark, arriving, table.schema))
         assert content(table) == [bystander, neighbour, *arriving]
-    assert untouched <= data_files(table.path)
+    assert untouched in data_files(table.path)
 
 
 def test_compaction_joins_the_files_of_the_given_dates_only(spark, table):
@@ -124,7 +136,7 @@ def test_compaction_joins_the_files_of_the_given_dates_only(spark, table):
     table.append_missing(frame(spark, rows, table.schema), "id")
     table.compact(["2025-01-31"])
     assert content(table) == rows
-    assert sorted("2025-01-31" in name for name in data_files(table.path)) == [False, False, True]
+    assert [len(files_under(table.path, f"ingest_date={day}")) for day in (FIRST, SECOND)] == [1, 2]
 
 
 def test_replace_drops_old_partitions_whatever_the_session_prefers(spark, table):
