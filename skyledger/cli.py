@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.models import forecast
 from skyledger.operators import bronze, rollups
-from skyledger.plans import layers, updates
+from skyledger.plans import layers, reports, updates
 from skyledger.plans.refresh import refresh
 from skyledger.session import get_spark
 from skyledger.sources import filesystem
@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("skyledger").setLevel(logging.INFO)
     try:
         return arguments.command(spark or get_spark(), arguments) or 0
-    except (FileNotFoundError, LakeError) as error:
+    except (FileNotFoundError, LakeError, reports.MissingCatalogue) as error:
         parser.error(str(error))
 
 
@@ -114,6 +114,16 @@ def _dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
         _show(dataset)
 
 
+def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show a report on the stored tables, or write all of it."""
+    cities = _cities(spark, arguments) if arguments.cities else None
+    rows = reports.report(arguments.name, _lake(spark, arguments, must_exist=True), cities)
+    if arguments.out:
+        rows.write.parquet(arguments.out)
+    else:
+        _show(rows)
+
+
 def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Train on stored silver and replace the 24-hour temperature forecast."""
     lake = _lake(spark, arguments, must_exist=True)
@@ -146,6 +156,9 @@ def utc_time(text: str) -> datetime.datetime:
 
 
 _OPTIONS = {
+    "name": {"choices": list(reports.REPORTS)},
+    "--out": {"help": "new folder for the report as Parquet"},
+    "--with-cities": {"dest": "cities", "help": "Parquet table of the city catalogue, which some reports need"},
     "--landing": {"required": True, "help": "root folder of the landing zone"},
     "--form": {"choices": list(_LANDING_FORMS), "default": "files", "help": "form of the landing zone"},
     "--lake": {"required": True, "help": "root folder of the stored tables"},
@@ -175,6 +188,7 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "tidy": (_tidy, (*_LAKE, "--dates")),
     "audit": (_audit, _LAKE),
     "dashboard": (_dashboard, (*_LAKE, "--schema")),
+    "report": (_report, ("name", *_LAKE, "--with-cities", "--out")),
     "forecast": (_forecast, _LAKE),
 }
 

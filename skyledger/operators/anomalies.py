@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -11,44 +9,27 @@ from skyledger import schemas
 from skyledger.functions.conditions import first_match
 from skyledger.functions.times import DAY, HOUR, MICROS_PER_SECOND, micros_between
 from skyledger.operators import spans
+from skyledger.rules import STANDARD_RULES, Rules
 
 # The kinds of anomaly, in order of precedence.
 HEAT, COLD, WIND, RAIN = "Unusual Heat", "Unusual Cold", "High Wind Alert", "Heavy Rain Alert"
 
-# The readings before the current one that make up its baseline: a day of one-minute polls.
-BASELINE_ROWS = 1440
 # Flags at most this far apart belong to the same event.
 SAME_EVENT_SECONDS = HOUR
 
 _UNITS_PER_DEGREE = 1e12
 
 
-@dataclass(frozen=True)
-class Thresholds:
-    """The values beyond which a reading is flagged."""
-
-    z_score: float = 2.5
-    wind_speed_mps: float = 20.0
-    rain_1h_mm: float = 50.0
-
-
-DEFAULT_THRESHOLDS = Thresholds()
-
-
-def score(
-    silver: DataFrame, preceding: int = BASELINE_ROWS, thresholds: Thresholds = DEFAULT_THRESHOLDS
-) -> DataFrame:
-    """Score and flag every silver row against itself and the ``preceding`` rows of its city.
+def score(silver: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Score and flag every silver row against itself and the rows of its city just before it.
 
     The result is partitioned by city and month.
     """
-    return flag(rolling_baseline(silver, preceding), thresholds).drop("frame_rows")
+    return flag(rolling_baseline(silver, rules.baseline_rows), rules).drop("frame_rows")
 
 
-def rolling_baseline(silver: DataFrame, preceding: int = BASELINE_ROWS) -> DataFrame:
+def rolling_baseline(silver: DataFrame, preceding: int = STANDARD_RULES.baseline_rows) -> DataFrame:
     """Add the size, mean and sample deviation of the frame of a row and the ``preceding`` before it."""
-    if preceding < 1:
-        raise ValueError("A baseline needs at least one preceding row.")
     rows = spans.with_preceding_rows(silver, "event_timestamp", preceding, "temperature_celsius")
     in_order = spans.span_window("event_timestamp")
     return _with_frame_statistics(
@@ -99,16 +80,16 @@ def _with_frame_statistics(rows: DataFrame, through_row: WindowSpec, before_fram
     return spans.own_rows(sums).withColumns(statistics).drop("_units", "_square", "_sum", "_squares")
 
 
-def flag(baselined: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def flag(baselined: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Add ``temp_z_score``, ``anomaly_type`` and ``is_anomaly``. No deviation means a score of 0."""
     excess = F.col("temperature_celsius") - F.col("rolling_avg_temp")
     z_score = F.coalesce(F.try_divide(excess, "rolling_std_temp"), F.lit(0.0))
     anomaly_type = first_match(
         {
-            HEAT: F.col("temp_z_score") > thresholds.z_score,
-            COLD: F.col("temp_z_score") < -thresholds.z_score,
-            WIND: F.col("wind_speed_mps") > thresholds.wind_speed_mps,
-            RAIN: F.col("rain_1h_mm") > thresholds.rain_1h_mm,
+            HEAT: F.col("temp_z_score") > rules.max_z_score,
+            COLD: F.col("temp_z_score") < -rules.max_z_score,
+            WIND: F.col("wind_speed_mps") > rules.max_wind_speed_mps,
+            RAIN: F.col("rain_1h_mm") > rules.max_rain_1h_mm,
         }
     )
     typed = baselined.withColumn("temp_z_score", z_score).withColumn("anomaly_type", anomaly_type)

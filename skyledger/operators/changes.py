@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.times import utc_minute
-from skyledger.operators.anomalies import BASELINE_ROWS
 from skyledger.operators.joins import union_all
 
 
-def days_to_rescore(day_counts: DataFrame, changed_days: DataFrame, preceding: int = BASELINE_ROWS) -> DataFrame:
+def days_to_rescore(day_counts: DataFrame, changed_days: DataFrame, preceding: int) -> DataFrame:
     """The city days to read in order to bring anomaly scores up to date with ``changed_days``.
 
     ``is_stale`` marks the days whose scores can have moved: the changed ones, and those that begin

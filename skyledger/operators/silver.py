@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -14,41 +13,30 @@ from skyledger.functions.conditions import all_of
 from skyledger.functions.times import utc_minute
 from skyledger.operators.joins import lookup
 from skyledger.operators.ranking import greatest_per_group
+from skyledger.rules import STANDARD_RULES, Rules
 from skyledger.sources.scratch import materialize
 
 # Of the readings of one city and minute, the greatest in these columns is kept.
 PRECEDENCE = ("event_timestamp", "ingestion_id", "source_file")
 
 
-@dataclass(frozen=True)
-class Limits:
-    """The physically possible values, both ends included."""
-
-    temperature_celsius: tuple[float, float] = (-90, 60)
-    humidity_pct: tuple[int, int] = (0, 100)
-    pressure_hpa: tuple[int, int] = (870, 1084)
-
-
-PHYSICAL_LIMITS = Limits()
-
-
 @cache
-def validation_rules(limits: Limits = PHYSICAL_LIMITS) -> dict[str, Column]:
+def validation_rules(rules: Rules = STANDARD_RULES) -> dict[str, Column]:
     """What a valid reading satisfies, by rule name. A rule that cannot be decided is broken."""
-    rules = {
-        "temperature": F.col("temperature_celsius").between(*limits.temperature_celsius),
-        "humidity": F.col("humidity_pct").between(*limits.humidity_pct),
-        "pressure": F.col("pressure_hpa").between(*limits.pressure_hpa),
+    conditions = {
+        "temperature": F.col("temperature_celsius").between(*rules.temperature_range),
+        "humidity": F.col("humidity_pct").between(*rules.humidity_range),
+        "pressure": F.col("pressure_hpa").between(*rules.pressure_range),
         "wind": F.col("wind_speed_mps") >= 0,
         "city_name": F.col("city_name") != "",
         "event_timestamp": F.isnotnull("event_timestamp"),
     }
-    return {name: F.coalesce(rule, F.lit(False)) for name, rule in rules.items()}
+    return {name: F.coalesce(condition, F.lit(False)) for name, condition in conditions.items()}
 
 
-def is_valid(limits: Limits = PHYSICAL_LIMITS) -> Column:
+def is_valid(rules: Rules = STANDARD_RULES) -> Column:
     """Whether a reading satisfies every rule."""
-    return all_of(validation_rules(limits).values())
+    return all_of(validation_rules(rules).values())
 
 
 @cache
@@ -72,9 +60,9 @@ def deduplicate(bronze: DataFrame) -> DataFrame:
     return greatest_per_group(bronze, minute, (*PRECEDENCE, "city_name"))
 
 
-def validate(readings: DataFrame, limits: Limits = PHYSICAL_LIMITS) -> DataFrame:
+def validate(readings: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Add ``is_valid``."""
-    return readings.withColumn("is_valid", is_valid(limits))
+    return readings.withColumn("is_valid", is_valid(rules))
 
 
 def enrich(readings: DataFrame) -> DataFrame:
@@ -82,12 +70,12 @@ def enrich(readings: DataFrame) -> DataFrame:
     return readings.withColumns(_features())
 
 
-def screen(bronze: DataFrame, limits: Limits = PHYSICAL_LIMITS) -> DataFrame:
+def screen(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The reading kept for each city and minute, enriched and marked with ``is_valid``.
 
     Duplicates go first, so a later invalid reading displaces a valid one of the same minute.
     """
-    return validate(enrich(deduplicate(bronze)), limits)
+    return validate(enrich(deduplicate(bronze)), rules)
 
 
 def valid_rows(screened: DataFrame) -> DataFrame:
@@ -105,17 +93,17 @@ def day_counts(silver: DataFrame) -> DataFrame:
     return silver.groupBy(schemas.CITY_DAYS.names).agg(F.count("*").alias("reading_count"))
 
 
-def recent_enough(bronze: DataFrame) -> DataFrame:
+def recent_enough(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Drop the bronze rows that are too old to be, or to displace, their city's latest silver row.
 
     If a day's last reading is valid, it is sure to be in silver, so nothing before it matters. That
     takes one small aggregate to find out, and spares a snapshot the shuffle of the whole history.
     A city without such a day keeps all its rows.
     """
-    time = F.col("event_timestamp")
-    days = validate(bronze).groupBy(schemas.CITY_DAYS.names).agg(
-        F.max(F.when(F.col("is_valid"), time)).alias("last_valid"),
-        F.max(F.when(~F.col("is_valid"), time)).alias("last_invalid"),
+    time, valid = F.col("event_timestamp"), is_valid(rules)
+    days = bronze.groupBy(schemas.CITY_DAYS.names).agg(
+        F.max(F.when(valid, time)).alias("last_valid"),
+        F.max(F.when(~valid, time)).alias("last_invalid"),
     )
     ending_well = days.where("last_invalid IS NULL OR last_valid > last_invalid")
     cutoffs = materialize(ending_well.groupBy("city_id").agg(F.max("last_valid").alias("cutoff")))
@@ -123,8 +111,8 @@ def recent_enough(bronze: DataFrame) -> DataFrame:
     return joined.where("cutoff IS NULL OR event_timestamp >= cutoff").select(bronze.columns)
 
 
-def repair_names(invalid: DataFrame, cities: DataFrame) -> DataFrame:
+def repair_names(invalid: DataFrame, cities: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The dead letters that become silver rows once the catalogue supplies their missing name."""
     nameless = invalid.where(F.isnull("city_name")).drop("city_name")
     named = lookup(nameless, cities.select("city_id", "city_name"), "city_id", spread_by="source_file")
-    return named.where(is_valid()).selectExpr(*schemas.SILVER.names)
+    return named.where(is_valid(rules)).selectExpr(*schemas.SILVER.names)

@@ -66,7 +66,9 @@ def build_silver(lake: Lake, bronze_rows: DataFrame | None = None) -> Counts:
     source = lake.bronze.read() if bronze_rows is None else bronze_rows
     total, busiest = silver.day_counts(source).agg(F.sum("reading_count"), F.max("reading_count")).fillna(0).first()
     by_city = busiest <= MAX_ROWS_PER_CITY_DAY
-    with cached(silver.screen(spread(source, "city_id", "ingest_date") if by_city else source)) as screened:
+    if by_city:
+        source = spread(source, "city_id", "ingest_date")
+    with cached(silver.screen(source, lake.rules)) as screened:
         valid, invalid = quality.validity_counts(screened).first()
         clean = silver.valid_rows(screened)
         side_by_side(
@@ -94,7 +96,7 @@ def _build_hourly(lake: Lake, source: DataFrame) -> Counts:
 
 
 def _build_anomalies(lake: Lake, source: DataFrame) -> Counts:
-    lake.anomalies.replace(anomalies.score(source), by_city=True)
+    lake.anomalies.replace(anomalies.score(source, lake.rules), by_city=True)
     if lake.alerts.exists():
         lake.alerts.replace(anomalies.alerts(lake.anomalies.read()))
     scored, flagged = lake.anomalies.read().agg(F.count("*"), F.count_if("is_anomaly")).first()

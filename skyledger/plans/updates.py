@@ -118,7 +118,7 @@ def replay_dead_letters(lake: Lake, cities: DataFrame, gold: Collection[str] = G
     Stored bronze gets the names too, or the next merge of those days would undo the repair. The
     rows leave the dead letters last, so a replay that stopped finds them again.
     """
-    repaired = materialize(silver.repair_names(lake.dead_letters.read(), cities))
+    repaired = materialize(silver.repair_names(lake.dead_letters.read(), cities, lake.rules))
     with Scratch(lake.spark) as scratch:
         days = Scope.of_city_days(repaired, scratch)
         if not days.dates:
@@ -160,7 +160,7 @@ def _restate(lake: Lake, days: Scope, contenders: DataFrame, gold: Collection[st
     """Compute ``days`` anew from all the readings that contend for their minutes."""
     if not days.dates:
         return
-    screened = scratch.store(silver.screen(contenders))
+    screened = scratch.store(silver.screen(contenders, lake.rules))
     clean = silver.valid_rows(screened)
     gold_jobs = _gold_jobs(lake, days, clean, gold, scratch)
     side_by_side(
@@ -195,10 +195,11 @@ def _gold_jobs(
 
 def _rescore(lake: Lake, days: Scope, scratch: Scratch) -> Scope:
     """Score anew every day whose frames reach into ``days``, and return those days."""
-    needed = Scope.of(scratch.store(changes.days_to_rescore(lake.silver_days.read(), days.keys)))
+    reach = changes.days_to_rescore(lake.silver_days.read(), days.keys, lake.rules.baseline_rows)
+    needed = Scope.of(scratch.store(reach))
     stale = Scope.of(needed.keys.where("is_stale").drop("is_stale"))
     readings = lake.silver.read_scope(Scope(needed.keys.drop("is_stale"), needed.dates))
-    lake.anomalies.replace_scope(stale, matching(anomalies.score(readings), stale.keys))
+    lake.anomalies.replace_scope(stale, matching(anomalies.score(readings, lake.rules), stale.keys))
     return stale
 
 

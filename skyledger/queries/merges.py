@@ -32,7 +32,7 @@ def bronze_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate the city days that the landed files concern, and return all of silver."""
     inputs = Inputs(spark, data_dir)
-    lake = _lake_with_history(inputs)
+    lake = lake_with_history(inputs)
     updates.merge_files(lake, inputs.landing().read(), gold=[])
     return lake.silver.read()
 
@@ -40,7 +40,7 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_hourly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the hourly table, and mark each hour as inserted, updated, deleted or unchanged."""
     inputs = Inputs(spark, data_dir)
-    lake = _lake_with_history(inputs, "hourly")
+    lake = lake_with_history(inputs, "hourly")
     before = materialize(lake.hourly.read())
     updates.merge_files(lake, inputs.landing().read(), gold=["hourly"])
     return changes.row_changes(before, lake.hourly.read(), schemas.HOURLY_KEY.names)
@@ -49,7 +49,7 @@ def gold_hourly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_anomalies_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore the anomalies table, and list the flags that were raised, changed or withdrawn."""
     inputs = Inputs(spark, data_dir)
-    lake = _lake_with_history(inputs, "anomalies")
+    lake = lake_with_history(inputs, "anomalies")
     before = materialize(changes.flags_by_minute(lake.anomalies.read()))
     updates.merge_files(lake, inputs.landing().read(), gold=["anomalies"])
     return changes.flag_changes(before, changes.flags_by_minute(lake.anomalies.read()))
@@ -58,7 +58,7 @@ def gold_anomalies_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the snapshot of the cities that the landed files concern, and return all of it."""
     inputs = Inputs(spark, data_dir)
-    lake = _lake_with_history(inputs, "snapshot")
+    lake = lake_with_history(inputs, "snapshot")
     updates.merge_files(lake, inputs.landing().read(), gold=["snapshot"])
     return lake.snapshot.read()
 
@@ -93,7 +93,8 @@ def _store_bronze(inputs: Inputs, lake: Lake) -> None:
     layers.store_bronze(lake, bronze.one_row_per_file(inputs.bronze()))
 
 
-def _lake_with_history(inputs: Inputs, *gold: str) -> Lake:
+def lake_with_history(inputs: Inputs, *gold: str) -> Lake:
+    """A new lake that holds the history as bronze, silver and the named gold tables."""
     lake = new_lake(inputs.spark, Layout.BY_DAY)
     side_by_side(
         inputs.spark, partial(_store_bronze, inputs, lake), partial(layers.build_silver, lake, inputs.bronze())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from urllib.parse import quote
 
@@ -31,6 +32,8 @@ _ENTRY_SCHEMA = pa.schema(
 # The root, its date folders and their city folders are each listed in a stage of their own.
 _LISTING_STAGES = 3
 _FILES_PER_BATCH = 512
+# Reading a small remote file is nearly all waiting.
+_REQUESTS_IN_FLIGHT = 16
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -89,11 +92,13 @@ def _expand_folders(
 
 def _add_bodies(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     storage, base = _open(uri)
-    for batch in batches:
-        for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-            files = batch.slice(start, _FILES_PER_BATCH)
-            bodies = [_read_text(storage, base + path) for path in files["source_file"].to_pylist()]
-            yield files.append_column("body", pa.array(bodies, pa.string()))
+    with ThreadPoolExecutor(_REQUESTS_IN_FLIGHT) as pool:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
+                files = batch.slice(start, _FILES_PER_BATCH)
+                paths = [base + path for path in files["source_file"].to_pylist()]
+                bodies = list(pool.map(partial(_read_text, storage), paths))
+                yield files.append_column("body", pa.array(bodies, pa.string()))
 
 
 def _read_text(storage: fs.FileSystem, path: str) -> str | None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.rules import STANDARD_RULES, Rules
 from skyledger.sources import filesystem
 from skyledger.sources.tables import Table
 
@@ -32,6 +33,7 @@ class Lake:
 
     A new lake is by city and in Parquet unless ``layout`` and ``file_format`` say otherwise. The root
     remembers both, so they need not be given again, and it refuses to be opened with others.
+    Jobs validate and score by ``rules``; after a change to those, rebuild silver and gold.
     """
 
     def __init__(
@@ -41,8 +43,10 @@ class Lake:
         layout: Layout | None = None,
         file_format: str | None = None,
         must_exist: bool = False,
+        rules: Rules = STANDARD_RULES,
     ) -> None:
         self.spark = spark
+        self.rules = rules
         self.root = filesystem.qualified(spark, root).rstrip("/")
         self.layout, self.file_format = self._settle(layout, file_format, must_exist)
 

@@ -33,22 +33,30 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/skyledger/{label}-{uuid.uuid4().hex}"
 
 
-class Scratch:
-    """A new folder for intermediate results.
+def passing_folder(spark: SparkSession, label: str) -> str:
+    """Create a new folder below the shared folder, which is removed when the application ends."""
+    folder = new_folder(spark, label)
+    storage, own_folder = filesystem.locate(spark, folder)
+    storage.mkdirs(own_folder)
+    storage.deleteOnExit(own_folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, and return a written copy that lasts until the application ends."""
+    return _written_copy(rows.sparkSession, rows, f"{passing_folder(rows.sparkSession, 'result')}/rows")
 
-    As a context manager it removes that folder on exit. Used plainly it leaves the folder, for
-    results that the caller reads later.
-    """
+
+class Scratch:
+    """A context manager for intermediate results. It makes a new folder for them and removes it on exit."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now, and return a DataFrame that reads the written copy."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        """Compute ``rows`` now, and return a written copy that lasts until the block ends."""
+        return _written_copy(self._spark, rows, f"{self._folder}/{uuid.uuid4().hex}")
 
     def __enter__(self) -> Self:
         return self
@@ -58,6 +66,6 @@ class Scratch:
         storage.delete(own_folder, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now into a scratch folder that stays."""
-    return Scratch(rows.sparkSession).store(rows)
+def _written_copy(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators import bronze
+from skyledger.operators.ranking import greatest_per_group
 from skyledger.plans import layers, updates
 from skyledger.session import cached
 from skyledger.sources.catalog import CatalogSchema
@@ -82,6 +83,21 @@ def landing_to_gold(
     return _start("landing_to_gold", landing.stream(max_files_per_batch), apply_batch, lake, interval)
 
 
+def merge_files(
+    landing: Landing,
+    lake: Lake,
+    gold: Collection[str] = layers.GOLD_TABLES,
+    interval: str | None = None,
+    max_files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Upsert landed files by path, so that an archive's rewritten files correct the stored layers."""
+
+    def apply_batch(landed: DataFrame) -> None:
+        updates.merge_files(lake, greatest_per_group(landed, ["source_file"], ("landed_at",)), gold)
+
+    return _start("merge_files", landing.stream(max_files_per_batch), apply_batch, lake, interval)
+
+
 def _start(
     name: str, stream: DataFrame, apply_batch: Callable[[DataFrame], object], lake: Lake, interval: str | None
 ) -> StreamingQuery:

@@ -71,16 +71,16 @@ def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
 
 def assert_equals_rebuild(lake: Lake, bronze: DataFrame, *tables: str) -> None:
     """Require the named tables of a lake to hold what a full rebuild from ``bronze`` gives."""
-    screened = materialize(silver.screen(bronze))
+    screened = materialize(silver.screen(bronze, lake.rules))
     clean = silver.valid_rows(screened)
     rebuilds = {
         "silver": lambda: clean,
         "dead_letters": lambda: silver.dead_letters(screened),
         "silver_days": lambda: silver.day_counts(clean),
         "hourly": lambda: rollups.hourly_weather(clean),
-        "anomalies": lambda: anomalies.score(clean),
+        "anomalies": lambda: anomalies.score(clean, lake.rules),
         "snapshot": lambda: rollups.latest_per_city(clean),
-        "alerts": lambda: anomalies.alerts(anomalies.score(clean)),
+        "alerts": lambda: anomalies.alerts(anomalies.score(clean, lake.rules)),
     }
     for name in tables or rebuilds.keys() - {"alerts"}:
         assert_same_rows(getattr(lake, name).read(), rebuilds[name]())

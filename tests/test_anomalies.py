@@ -12,6 +12,7 @@ import pytest
 from skyledger.functions.times import DAY
 from skyledger.operators import anomalies
 from skyledger.operators.anomalies import COLD, HEAT, RAIN, WIND
+from skyledger.rules import Rules
 from tests.building import at, reading, records, silver_frame, values
 
 
@@ -86,10 +87,16 @@ def test_first_matching_flag_wins_and_temperature_needs_nine_readings(spark):
 
 
 def test_thresholds_can_be_chosen(spark):
-    scored = anomalies.score(silver_frame(spark, [reading()]), thresholds=anomalies.Thresholds(wind_speed_mps=2))
+    scored = anomalies.score(silver_frame(spark, [reading()]), Rules(max_wind_speed_mps=2))
     assert values(scored, "anomaly_type") == [WIND]
 
 
+@pytest.mark.parametrize("change", [{"baseline_rows": 0}, {"temperature_range": (-90, 330)}])
+def test_rules_that_cannot_be_scored_are_refused(change):
+    with pytest.raises(ValueError):
+        Rules(**change)
+
+
 @pytest.fixture
 def gusts(spark):
     """Gales before, across and after the turn of the month, which comes at minute 120."""

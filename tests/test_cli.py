@@ -44,6 +44,9 @@ def test_commands_build_and_maintain_a_lake(spark, catalog, tmp_path, capsys):
     run(f"dashboard {in_catalog}")
     assert "thin cloud" in capsys.readouterr().out
 
+    run(f"report city_freshness {in_lake} --with-cities {data}/cities.parquet --out {tmp_path}/freshness")
+    assert values(spark.read.parquet(f"{tmp_path}/freshness"), "last_reading") == [at(hours=2)]
+
     run(f"tidy {in_lake} --dates 2025-01-31 2025-02-01")
     assert run(f"audit {in_lake}") == 0
     lake.hourly.clear()

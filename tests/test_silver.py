@@ -8,6 +8,7 @@ import pytest
 
 from skyledger.operators import silver
 from skyledger.plans import layers
+from skyledger.rules import Rules
 from tests.building import at, bronze_frame, reading, values
 from tests.comparing import assert_equals_rebuild
 
@@ -33,7 +34,7 @@ def test_limits_are_valid_and_one_step_beyond_is_not(spark):
 
 def test_limits_can_be_chosen(spark):
     highland = bronze_frame(spark, [reading(pressure_hpa=650)])
-    assert values(silver.screen(highland, silver.Limits(pressure_hpa=(600, 1084))), "is_valid") == [True]
+    assert values(silver.screen(highland, Rules(pressure_range=(600, 1084))), "is_valid") == [True]
 
 
 def test_latest_reading_of_a_minute_wins_and_ties_go_by_id_then_file(spark):

@@ -133,6 +133,18 @@ def test_loose_files_are_appended_once_and_unreadable_ones_quarantined(spark, la
         assert values(lake.rejected_files.read(), "source_file") == ["latin-1.json"]
 
 
+def test_rewritten_file_corrects_silver_and_its_last_version_wins(spark, lake, tmp_path):
+    packs, row = Feed(spark, tmp_path / "archive", schemas.LANDED_FILES), reading()
+
+    def temperatures_after(*versions):
+        packs.deliver([landed_file(row | {"temperature_celsius": t, "landed_at": at(hours=t)}) for t in versions])
+        jobs.merge_files(Archive(spark, str(packs.folder)), lake, gold=[]).awaitTermination()
+        return values(lake.bronze.read(), "temperature_celsius") + values(lake.silver.read(), "temperature_celsius")
+
+    assert temperatures_after(1.0) == [1.0, 1.0]
+    assert temperatures_after(3.0, 2.0) == [3.0, 3.0]
+
+
 def test_running_job_keeps_the_registered_tables_current(spark, lake, catalog, tmp_path):
     archive = Archive(spark, str(tmp_path / "archive"))
     archive.add(landed_frame(spark, [landed_file(reading()), landed_file(reading(), body="")]))
