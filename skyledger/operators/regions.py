@@ -1,12 +1,13 @@
 """Weather across neighbouring cities.
 
-Distances are measured between sites, the distinct coordinates of the cities that report. Cities
-that share their coordinates are thus never paired with each other, however many they are.
+Cities that have exactly the same cities in reach are interchangeable, so they are given one shared
+site. Hourly work then joins sites, and the cities of a dense cluster are never paired hour by hour.
+Distances are measured only within the catalogue, which does not grow with the history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.arithmetic import round_half_away
@@ -15,6 +16,7 @@ from skyledger.functions.times import HOUR, period_number, period_start
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import lookup
 from skyledger.operators.rollups import hourly_temperatures
+from skyledger.session import spread
 from skyledger.sources.scratch import materialize
 
 NEIGHBOUR_KM = 150.0
@@ -31,7 +33,7 @@ def sites_in_reach(located: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataF
     """
     position = position_km(F.col("site.lat"), F.col("site.lon"))
     cubes = {axis: F.floor(km / radius_km) for axis, km in zip(_AXES, position, strict=True)}
-    placed = located.select("site").distinct().withColumns(cubes)
+    placed = spread(located.select("site"), "site").distinct().withColumns(cubes)
 
     visitors = placed.withColumnRenamed("site", "nearby_site")
     for axis in _AXES:
@@ -40,9 +42,14 @@ def sites_in_reach(located: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataF
     return placed.join(visitors, list(_AXES)).where(distance <= radius_km).select("site", "nearby_site")
 
 
-def with_site(rows: DataFrame, cities: DataFrame, spread_by: str) -> DataFrame:
-    """Keep the rows of listed cities, and add ``site``: the city's ``lat`` and ``lon``."""
-    return lookup(rows, cities.select("city_id", F.struct("lat", "lon").alias("site")), "city_id", spread_by)
+def shared_sites(cities: DataFrame, reporting: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
+    """Give each listed city in ``reporting`` a ``site``: the least coordinates with the same cities in reach."""
+    present = cities.join(reporting.select("city_id").distinct(), "city_id", "left_semi")
+    located = present.select("city_id", F.struct("lat", "lon").alias("site"))
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "nearby_site")) for seed in (1, 2))
+    reach = sites_in_reach(located, radius_km).groupBy("site").agg(F.struct(*digests).alias("digest"))
+    chosen = reach.withColumn("shared", F.min("site").over(Window.partitionBy("digest")))
+    return materialize(located.join(chosen, "site").select("city_id", F.col("shared").alias("site")))
 
 
 def neighbour_temperature_check(
@@ -54,8 +61,10 @@ def neighbour_temperature_check(
     one of them moves the median by at most one place, so the middle three serve all those cities.
     A sorted list has one entry per city in reach, so the catalogue bounds it and not the history.
     """
-    hours = materialize(with_site(hourly_temperatures(silver), cities, spread_by="hour_window"))
-    offered = hours.withColumnRenamed("site", "nearby_site").join(sites_in_reach(hours, radius_km), "nearby_site")
+    temperatures = materialize(hourly_temperatures(silver))
+    sites = shared_sites(cities, temperatures, radius_km)
+    hours = lookup(temperatures, sites, "city_id", spread_by="hour_window")
+    offered = hours.withColumnRenamed("site", "nearby_site").join(sites_in_reach(sites, radius_km), "nearby_site")
     others = F.count("*") - 1
     lower_middle = F.greatest(F.ceil(others / 2), F.lit(1)).cast("int")
     surroundings = offered.groupBy("site", "hour_window").agg(
@@ -88,13 +97,14 @@ def anomaly_systems(scored: DataFrame, cities: DataFrame, radius_km: float = NEI
     at most an hour and ``radius_km`` apart, and a system is everything that links connect.
     """
     hour = period_number("event_timestamp", HOUR).alias("hour")
-    flagged = scored.where("is_anomaly").select("city_id", hour, "anomaly_type").distinct()
-    cells = materialize(with_site(flagged, cities, spread_by="hour"))
+    flagged = materialize(scored.where("is_anomaly").select("city_id", hour, "anomaly_type").distinct())
+    sites = shared_sites(cities, flagged, radius_km)
+    cells = lookup(flagged, sites, "city_id", spread_by="hour")
 
     place = ["site", "hour", "anomaly_type"]
     # The numbers are fixed by writing them; a task that is run again cannot change them after that.
     nodes = materialize(cells.select(place).distinct().withColumn("node", F.monotonically_increasing_id()))
-    reached = nodes.join(sites_in_reach(nodes, radius_km), "site").selectExpr(
+    reached = nodes.join(sites_in_reach(sites, radius_km), "site").selectExpr(
         "node AS a", "nearby_site AS site", "explode(array(hour, hour + 1)) AS hour", "anomaly_type"
     )
     links = reached.join(nodes, place).selectExpr("a", "node AS b")

@@ -8,9 +8,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger import schemas
 from skyledger.operators import joins, regions
 from skyledger.operators.components import connected_components
-from tests.building import frame, values
+from tests.building import city, frame, values
 from tests.comparing import assert_same_rows
 
 
@@ -51,6 +52,14 @@ def test_nearby_sites_equal_brute_force(spark):
     assert found == sorted((a, b) for a in sites for b in sites if kilometres(a, b) <= 150)
 
 
+def test_only_cities_with_the_same_cities_in_reach_share_a_site(spark):
+    cluster = [city(f"cluster {step}", lat=step / 100, lon=0.0) for step in range(20)]
+    others = [city("edge", lat=1.0, lon=0.0), city("beyond", lat=2.0, lon=0.0), city("silent", lat=-1.3, lon=0.0)]
+    cities = frame(spark, cluster + others, schemas.CITIES)
+    sites = dict(regions.shared_sites(cities, cities.where("city_id != 'silent'")).collect())
+    assert sites == {row["city_id"]: (0.0, 0.0) for row in cluster} | {"edge": (1.0, 0.0), "beyond": (2.0, 0.0)}
+
+
 def test_components_of_a_long_chain_a_star_a_ring_and_lone_nodes(spark):
     chain = [(node, node + 1) for node in range(299)]
     star = [(300, node) for node in range(301, 400)]
