@@ -50,11 +50,8 @@ def load_bronze(lake: Lake, landed: DataFrame, fill_missing: bool = True) -> Cou
 
 def store_bronze(lake: Lake, bronze_rows: DataFrame) -> None:
     """Replace bronze, and the index by which later merges find its files."""
-    side_by_side(
-        lake.spark,
-        partial(lake.bronze.replace, bronze_rows),
-        partial(lake.path_dates.replace, bronze.path_dates(bronze_rows)),
-    )
+    lake.bronze.replace(bronze_rows)
+    lake.path_dates.replace(bronze.path_dates(lake.bronze.read()))
 
 
 def build_silver(lake: Lake, bronze_rows: DataFrame | None = None) -> Counts:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import monitoring, quality, regions, silver
+from skyledger.operators import anomalies, monitoring, quality, regions, silver
 from skyledger.plans import layers
 from skyledger.queries.inputs import Inputs, new_lake
 
@@ -18,7 +18,7 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             "silver": inputs.silver(),
             "dead_letters": silver.dead_letters(inputs.screened()),
             "hourly": inputs.hourly(),
-            "anomalies": inputs.scored(),
+            "anomalies": anomalies.score(inputs.silver()),
             "snapshot": inputs.snapshot(),
         }
     )

@@ -1,4 +1,4 @@
-"""The input tables of a data folder, and the layers that follow from them without being stored."""
+"""The input tables of a data folder, and the layers that follow from them."""
 
 from __future__ import annotations
 
@@ -13,13 +13,23 @@ from skyledger.session import tune
 from skyledger.sources.catalog import DEFAULT_SCHEMA, CatalogSchema
 from skyledger.sources.lake import Lake, Layout
 from skyledger.sources.landing import Archive
-from skyledger.sources.scratch import new_folder
+from skyledger.sources.scratch import materialize, new_folder
+
+_MAIN_MEASURES = (
+    "city_id",
+    "city_name",
+    "event_timestamp",
+    "temperature_celsius",
+    "wind_speed_mps",
+    "wind_gust_mps",
+    "rain_1h_mm",
+)
 
 
 class Inputs:
     """A folder with ``cities``, ``provider_payloads``, ``landing_files`` and ``readings`` as Parquet.
 
-    The derived layers are plans, so a query reads only the columns that it needs of them.
+    The layers are derived on demand, so a query reads only the columns that it needs of them.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
@@ -59,8 +69,11 @@ class Inputs:
         return rollups.hourly_weather(self.silver())
 
     def scored(self) -> DataFrame:
-        """The clean readings with their anomaly scores and flags."""
-        return anomalies.score(self.silver())
+        """The main measures of the clean readings, with their anomaly scores and flags.
+
+        Scoring passes over its input more than once, so those few columns are written down first.
+        """
+        return anomalies.score(materialize(self.silver().select(*_MAIN_MEASURES)))
 
     def snapshot(self) -> DataFrame:
         """Each city's latest clean reading."""

@@ -36,6 +36,15 @@ _FILES_PER_BATCH = 512
 _REQUESTS_IN_FLIGHT = 16
 
 
+def can_reach(spark: SparkSession, root: str) -> bool:
+    """Tell whether Arrow has a working client for the file system of ``root``."""
+    try:
+        _open(arrow_uri(spark, root))
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``source_file`` (the path below ``root``) and ``landed_at`` of every file at any depth."""
     entries = spark.sql("SELECT '' AS source_file, true AS is_folder, 0L AS modified_micros")

@@ -7,6 +7,7 @@ one per landed document.
 from __future__ import annotations
 
 import datetime
+import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint,
 # Below this many stored bytes per core, a scan is likely to have fewer row groups than there are cores.
 _SMALL_SCAN_BYTES = 8 * 1024 * 1024
 
+_log = logging.getLogger(__name__)
+
 
 def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
     """A reader for files that arrive at any depth below a folder, however old they are."""
@@ -71,18 +74,29 @@ class Landing(ABC):
 
 
 class LooseFiles(Landing):
-    """One document per file, with any suffix, as a poller writes them."""
+    """One document per file, with any suffix, as a poller writes them.
+
+    Streams use Spark's own file source, and so do reads of a file system that Arrow cannot reach.
+    That source does not see empty files or names that start with ``.`` or ``_``.
+    """
 
     def listing(self) -> DataFrame:
-        return folder_scan.list_files(self.spark, self.root)
+        if folder_scan.can_reach(self.spark, self.root):
+            return folder_scan.list_files(self.spark, self.root)
+        return super().listing()
 
     def read(self, since: datetime.datetime | None = None) -> DataFrame:
-        return folder_scan.read_files(_landed_since(self.listing(), since), self.root)
+        if folder_scan.can_reach(self.spark, self.root):
+            return folder_scan.read_files(_landed_since(self.listing(), since), self.root)
+        _log.warning("Arrow cannot reach %s, so empty and hidden files there go unnoticed.", self.root)
+        files = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True)
+        return _landed_since(self._as_documents(files), since)
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """Unlike `read`, this does not see empty files or names that start with ``.`` or ``_``."""
-        reader = file_stream(self.spark, max_files_per_batch).format("binaryFile")
-        files = reader.schema(_BINARY_FILE_COLUMNS).load(self.root)
+        reader = file_stream(self.spark, max_files_per_batch)
+        return self._as_documents(reader.load(self.root, "binaryFile", _BINARY_FILE_COLUMNS))
+
+    def _as_documents(self, files: DataFrame) -> DataFrame:
         return files.select(
             self._path_below_root().alias("source_file"),
             F.col("modificationTime").alias("landed_at"),

@@ -61,6 +61,16 @@ def test_loose_files_are_read_at_any_depth_whatever_their_name(spark, tmp_path):
     assert values(zone.read(since=at(days=4)), "source_file") == ["replay/a/latin-1"]
 
 
+def test_file_system_that_only_hadoop_knows_is_read_by_spark(spark, tmp_path, caplog):
+    (tmp_path / "day").mkdir()
+    (tmp_path / "day" / "a b.json").write_text("{}")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.weather.link./zone", tmp_path.as_uri())
+    zone = LooseFiles(spark, "viewfs://weather/zone")
+    assert zone.read().drop("landed_at").collect() == [("day/a b.json", "{}")]
+    assert zone.listing().count() == 1
+    assert "go unnoticed" in caplog.text
+
+
 def test_missing_landing_folder_is_an_error_and_not_an_empty_load(spark, tmp_path):
     with pytest.raises(PythonException, match="FileNotFoundError"):
         LooseFiles(spark, str(tmp_path / "misspelt")).read().count()
