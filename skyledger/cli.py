@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.models import forecast
+from skyledger.models import forecast, outliers, weather_types
 from skyledger.operators import bronze, rollups
+from skyledger.operators.landing import folder_manifest, retained_files, schema_drift
 from skyledger.plans import layers, reports, updates
 from skyledger.plans.refresh import refresh
 from skyledger.session import get_spark
@@ -23,6 +24,16 @@ from skyledger.sources.landing import Archive, JsonLines, Landing, LooseFiles
 from skyledger.streaming import jobs
 
 _LANDING_FORMS = {"files": LooseFiles, "lines": JsonLines, "archive": Archive}
+_LANDING_VIEWS = {
+    "drift": lambda zone: schema_drift(zone.read()),
+    "folders": lambda zone: folder_manifest(zone.read()),
+    "retained": lambda zone: retained_files(zone.listing()),
+}
+_MODELS = {
+    "forecast": lambda lake, silver: forecast.publish(lake, rollups.hourly_temperatures(silver)),
+    "weather_types": weather_types.classify,
+    "outliers": outliers.detect,
+}
 _SHOWN_ROWS = 50
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
@@ -117,22 +128,23 @@ def _dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Show a report on the stored tables, or write all of it."""
     cities = _cities(spark, arguments) if arguments.cities else None
-    rows = reports.report(arguments.name, _lake(spark, arguments, must_exist=True), cities)
-    if arguments.out:
-        rows.write.parquet(arguments.out)
-    else:
-        _show(rows)
+    _deliver(reports.report(arguments.name, _lake(spark, arguments, must_exist=True), cities), arguments)
+
 
+def _inspect(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show or write a landing zone's schema drift, its folders, or the files that retention keeps."""
+    _deliver(_LANDING_VIEWS[arguments.view](_landing(spark, arguments)), arguments)
 
-def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Train on stored silver and replace the 24-hour temperature forecast."""
+
+def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Train a model on stored silver, save it in the lake, and show or write what it finds."""
     lake = _lake(spark, arguments, must_exist=True)
-    _show(forecast.publish(lake, rollups.hourly_temperatures(lake.silver.read())))
+    _deliver(_MODELS[arguments.model](lake, lake.silver.read()), arguments)
 
 
 def _lake(spark: SparkSession, arguments: argparse.Namespace, must_exist: bool = False) -> Lake:
     layout = arguments.layout and Layout(arguments.layout)
-    return Lake(spark, arguments.lake, layout, arguments.format, must_exist)
+    return Lake(spark, arguments.lake, layout, arguments.format, must_exist=must_exist)
 
 
 def _landing(spark: SparkSession, arguments: argparse.Namespace) -> Landing:
@@ -149,6 +161,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=40)
 
 
+def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.out:
+        rows.write.parquet(arguments.out)
+    else:
+        _show(rows)
+
+
 def utc_time(text: str) -> datetime.datetime:
     """Read an ISO 8601 time; without an offset it is UTC."""
     time = datetime.datetime.fromisoformat(text)
@@ -157,7 +176,9 @@ def utc_time(text: str) -> datetime.datetime:
 
 _OPTIONS = {
     "name": {"choices": list(reports.REPORTS)},
-    "--out": {"help": "new folder for the report as Parquet"},
+    "view": {"choices": list(_LANDING_VIEWS)},
+    "model": {"choices": list(_MODELS)},
+    "--out": {"help": "new folder for the whole result as Parquet"},
     "--with-cities": {"dest": "cities", "help": "Parquet table of the city catalogue, which some reports need"},
     "--landing": {"required": True, "help": "root folder of the landing zone"},
     "--form": {"choices": list(_LANDING_FORMS), "default": "files", "help": "form of the landing zone"},
@@ -189,7 +210,8 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "audit": (_audit, _LAKE),
     "dashboard": (_dashboard, (*_LAKE, "--schema")),
     "report": (_report, ("name", *_LAKE, "--with-cities", "--out")),
-    "forecast": (_forecast, _LAKE),
+    "inspect": (_inspect, ("view", *_LANDING, "--out")),
+    "train": (_train, ("model", *_LAKE, "--out")),
 }
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, utc_date, utc_minute
 from skyledger.operators.joins import union_all
 from skyledger.operators.silver import PRECEDENCE, is_valid, validation_rules
+from skyledger.rules import STANDARD_RULES, Rules
 
 # The hourly refresh starts this long after the hour, to let the hour's last files land.
 REFRESH_DELAY_SECONDS = 5 * MINUTE
@@ -77,28 +78,28 @@ def gold_summary(hourly: DataFrame, anomalies: DataFrame, snapshot: DataFrame) -
     return counts.agg(*(_total(name).alias(name) for name in counts.columns))
 
 
-def broken_rules(screened: DataFrame) -> DataFrame:
+def broken_rules(screened: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Whether each kept reading is valid, and the names of the rules that it breaks, joined by commas."""
-    broken = F.concat_ws(",", *(F.when(~rule, name) for name, rule in validation_rules().items()))
+    broken = F.concat_ws(",", *(F.when(~rule, name) for name, rule in validation_rules(rules).items()))
     return screened.select("source_file", "city_id", "event_timestamp", "is_valid", broken.alias("broken_rules"))
 
 
-def rule_failures(screened: DataFrame) -> DataFrame:
+def rule_failures(screened: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """How often each city breaks each rule. A reading counts under every rule that it breaks."""
-    rules = validation_rules()
+    conditions = validation_rules(rules)
     cities = screened.groupBy("city_id").agg(
         F.count("*").alias("checked_rows"),
-        *(F.count_if(~rule).alias(name) for name, rule in rules.items()),
+        *(F.count_if(~condition).alias(name) for name, condition in conditions.items()),
     )
-    failures = cities.unpivot(["city_id", "checked_rows"], list(rules), "rule_name", "failed_rows")
+    failures = cities.unpivot(["city_id", "checked_rows"], list(conditions), "rule_name", "failed_rows")
     rate = (F.col("failed_rows") / F.col("checked_rows")).alias("failure_rate")
     return failures.where("failed_rows > 0").select("city_id", "rule_name", "failed_rows", "checked_rows", rate)
 
 
-def evicted_valid_readings(bronze: DataFrame) -> DataFrame:
+def evicted_valid_readings(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The minutes missing from silver because an invalid reading displaced a valid one."""
     candidate = F.struct(*PRECEDENCE, "temperature_celsius")
-    timed = bronze.where(F.isnotnull("event_timestamp")).withColumn("is_valid", is_valid())
+    timed = bronze.where(F.isnotnull("event_timestamp")).withColumn("is_valid", is_valid(rules))
     valid = F.col("is_valid")
     minutes = timed.groupBy("city_id", utc_minute("event_timestamp").alias("event_minute")).agg(
         F.max(F.when(~valid, candidate)).alias("best_invalid"),
@@ -115,7 +116,7 @@ def evicted_valid_readings(bronze: DataFrame) -> DataFrame:
     )
 
 
-def metrics_per_run(history: DataFrame) -> DataFrame:
+def metrics_per_run(history: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The duplicate, valid and invalid counts that each hourly run saw, from rows with ``landed_at``.
 
     History is not screened again for every run. Each city minute contributes a change to the counts
@@ -129,7 +130,7 @@ def metrics_per_run(history: DataFrame) -> DataFrame:
         F.timestamp_micros(landed + wait).alias("run_at"),
     ).agg(
         F.count("*").alias("new_rows"),
-        F.max(F.struct(*PRECEDENCE, is_valid().cast("int").alias("valid"))).alias("best"),
+        F.max(F.struct(*PRECEDENCE, is_valid(rules).cast("int").alias("valid"))).alias("best"),
     )
 
     runs_of_minute = Window.partitionBy("city_id", "minute").orderBy("run_at")

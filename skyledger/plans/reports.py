@@ -7,17 +7,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from skyledger.models import clipping
+from skyledger.models import clipping, forecast, rain
 from skyledger.operators import anomalies, dashboard, monitoring, quality, regions, rollups, series
 from skyledger.operators.joins import union_all
 from skyledger.sources.lake import Lake
 
-# Each report's operator, followed by the tables that it takes.
+# Each report's operator, followed by what it takes.
 REPORTS: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
     "duplicate_counts": (quality.duplicate_counts, "bronze"),
-    "evicted_valid_readings": (quality.evicted_valid_readings, "bronze"),
+    "evicted_valid_readings": (quality.evicted_valid_readings, "bronze", "rules"),
     "distinct_observations": (monitoring.distinct_observations, "bronze"),
-    "rule_failures": (quality.rule_failures, "screened"),
+    "rule_failures": (quality.rule_failures, "screened", "rules"),
     "comfort_distribution": (partial(quality.label_distribution, label="comfort_level"), "silver"),
     "temp_category_distribution": (partial(quality.label_distribution, label="temp_category"), "silver"),
     "enriched_sample": (quality.enriched_sample, "silver"),
@@ -34,6 +34,8 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
     "rolling_rainfall": (series.rolling_rainfall, "silver"),
     "filled_minutes": (series.fill_minute_gaps, "silver"),
     "clipped_baseline": (clipping.clipped_baseline, "silver"),
+    "rain_backtest": (rain.backtest, "silver"),
+    "forecast_backtest": (forecast.backtest, "hourly_temperatures"),
     "flagged_anomalies": (anomalies.flagged_readings, "anomalies"),
     "anomaly_episodes": (anomalies.episodes, "anomalies"),
     "anomaly_systems": (regions.anomaly_systems, "anomalies", "cities"),
@@ -50,16 +52,18 @@ class MissingCatalogue(ValueError):
 
 def report(name: str, lake: Lake, cities: DataFrame | None = None) -> DataFrame:
     """Apply the operator of a report to the stored tables."""
-    operator, *tables = REPORTS[name]
-    if "cities" in tables and cities is None:
+    operator, *arguments = REPORTS[name]
+    if "cities" in arguments and cities is None:
         raise MissingCatalogue(f"The report {name} needs the city catalogue.")
     sources = {
         "cities": lambda: cities,
+        "rules": lambda: lake.rules,
         "bronze": lake.bronze.read,
         "screened": lambda: union_all([lake.silver.read(), lake.dead_letters.read()]),
         "silver": lake.silver.read,
+        "hourly_temperatures": lambda: rollups.hourly_temperatures(lake.silver.read()),
         "hourly": lake.hourly.read,
         "anomalies": lake.anomalies.read,
         "snapshot": lake.snapshot.read,
     }
-    return operator(*(sources[table]() for table in tables))
+    return operator(*(sources[argument]() for argument in arguments))

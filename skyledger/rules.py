@@ -22,6 +22,11 @@ class Rules:
     max_wind_speed_mps: float = 20.0
     max_rain_1h_mm: float = 50.0
 
+    @classmethod
+    def from_json(cls, values: dict) -> Rules:
+        """Build rules from parsed JSON, in which the ranges are lists."""
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
+
     def __post_init__(self) -> None:
         if self.baseline_rows < 1:
             raise ValueError("A baseline needs at least one preceding row.")

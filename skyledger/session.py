@@ -47,6 +47,7 @@ def tune(spark: SparkSession) -> SparkSession:
     if is_single_machine(spark):
         preferred |= {
             "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
             # Local files are quick to list and to open, so doing either in many tasks only adds time.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,7 +32,15 @@ def names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in storage.globStatus(location) or []]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, unless the path exists."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     storage, location = locate(spark, path)
-    storage.createNewFile(location)
+    with closing(storage.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    storage, location = locate(spark, path)
+    with closing(storage.create(location)) as stream:
+        stream.write(bytearray(text.encode()))

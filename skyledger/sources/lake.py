@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
 from enum import Enum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,12 +31,27 @@ class LakeError(ValueError):
     """A folder is not the lake that it was taken for."""
 
 
+class _Settings(NamedTuple):
+    layout: Layout = Layout.BY_CITY
+    file_format: str = "parquet"
+    rules: Rules = STANDARD_RULES
+
+    @classmethod
+    def from_text(cls, text: str) -> _Settings:
+        values = json.loads(text)
+        return cls(Layout(values["layout"]), values["format"], Rules.from_json(values["rules"]))
+
+    def to_text(self) -> str:
+        values = {"layout": self.layout.value, "format": self.file_format, "rules": asdict(self.rules)}
+        return json.dumps(values, indent=2)
+
+
 class Lake:
     """All stored tables below one root folder. Only one job may write to a table at a time.
 
-    A new lake is by city and in Parquet unless ``layout`` and ``file_format`` say otherwise. The root
-    remembers both, so they need not be given again, and it refuses to be opened with others.
-    Jobs validate and score by ``rules``; after a change to those, rebuild silver and gold.
+    A new lake is by city, in Parquet and under the standard rules unless the arguments say otherwise.
+    The root remembers all three, so they need not be given again. Layout and format cannot change;
+    the rules can, after which silver and gold have to be rebuilt.
     """
 
     def __init__(
@@ -42,13 +60,13 @@ class Lake:
         root: str,
         layout: Layout | None = None,
         file_format: str | None = None,
+        *,
+        rules: Rules | None = None,
         must_exist: bool = False,
-        rules: Rules = STANDARD_RULES,
     ) -> None:
         self.spark = spark
-        self.rules = rules
         self.root = filesystem.qualified(spark, root).rstrip("/")
-        self.layout, self.file_format = self._settle(layout, file_format, must_exist)
+        self.layout, self.file_format, self.rules = self._settle(layout, file_format, rules, must_exist)
 
         table = self._table
         by_city = self.layout is Layout.BY_CITY
@@ -98,16 +116,21 @@ class Lake:
     def _table(self, folder: str, schema: StructType, *partition_by: str, dated_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{folder}", schema, partition_by, dated_by, self.file_format)
 
-    def _settle(self, layout: Layout | None, file_format: str | None, must_exist: bool) -> tuple[Layout, str]:
-        """Read layout and format from the name of the root's marker file, which a new lake is given."""
-        markers = filesystem.names(self.spark, f"{self.root}/_layout.*")
-        if not markers:
-            if must_exist:
-                raise LakeError(f"There is no lake at {self.root}.")
-            layout, file_format = layout or Layout.BY_CITY, file_format or "parquet"
-            filesystem.touch(self.spark, f"{self.root}/_layout.{layout.value}.{file_format}")
-            return layout, file_format
-        _, stored_layout, stored_format = markers[0].split(".")
-        if layout not in (None, Layout(stored_layout)) or file_format not in (None, stored_format):
-            raise LakeError(f"The lake at {self.root} is laid out {stored_layout} in {stored_format}.")
-        return Layout(stored_layout), stored_format
+    def _settle(
+        self, layout: Layout | None, file_format: str | None, rules: Rules | None, must_exist: bool
+    ) -> _Settings:
+        """Combine the arguments with the settings that the root remembers, and have it remember those."""
+        path = f"{self.root}/_lake.json"
+        stored = None
+        if filesystem.exists(self.spark, path):
+            stored = _Settings.from_text(filesystem.read_text(self.spark, path))
+        elif must_exist:
+            raise LakeError(f"There is no lake at {self.root}.")
+
+        known = stored or _Settings()
+        settings = _Settings(layout or known.layout, file_format or known.file_format, rules or known.rules)
+        if stored and (settings.layout, settings.file_format) != (stored.layout, stored.file_format):
+            raise LakeError(f"The lake at {self.root} is laid out {stored.layout.value} in {stored.file_format}.")
+        if settings != stored:
+            filesystem.write_text(self.spark, path, settings.to_text())
+        return settings

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import duckdb
@@ -33,11 +34,8 @@ def assert_matches_sql(
     """Require a query to give the rows of a statement in each folder. The folders run side by side."""
 
     def compare(data_dir: str) -> None:
-        try:
+        with _noting(f"with the tables in {data_dir}"):
             assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
-        except Exception as error:
-            error.add_note(f"with the tables in {data_dir}")
-            raise
 
     side_by_side(spark, *(partial(compare, data_dir) for data_dir in data_dirs))
 
@@ -82,5 +80,18 @@ def assert_equals_rebuild(lake: Lake, bronze: DataFrame, *tables: str) -> None:
         "snapshot": lambda: rollups.latest_per_city(clean),
         "alerts": lambda: anomalies.alerts(anomalies.score(clean, lake.rules)),
     }
-    for name in tables or rebuilds.keys() - {"alerts"}:
-        assert_same_rows(getattr(lake, name).read(), rebuilds[name]())
+
+    def compare(name: str) -> None:
+        with _noting(f"in the table {name}"):
+            assert_same_rows(getattr(lake, name).read(), rebuilds[name]())
+
+    side_by_side(lake.spark, *(partial(compare, name) for name in tables or rebuilds.keys() - {"alerts"}))
+
+
+@contextmanager
+def _noting(note: str) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        error.add_note(note)
+        raise

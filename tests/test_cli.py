@@ -38,11 +38,13 @@ def test_commands_build_and_maintain_a_lake(spark, catalog, tmp_path, capsys):
     assert catalog.table("anomalies").count() == 32
     assert at(hours=2) in values(lake.alerts.read(), "event_timestamp")
 
-    run(f"forecast {in_lake}")
+    run(f"train forecast {in_lake}")
     assert lake.forecast.read().count() == 24
     capsys.readouterr()
     run(f"dashboard {in_catalog}")
     assert "thin cloud" in capsys.readouterr().out
+    run(f"inspect retained --landing {tmp_path}/files")
+    assert "b.json" in capsys.readouterr().out
 
     run(f"report city_freshness {in_lake} --with-cities {data}/cities.parquet --out {tmp_path}/freshness")
     assert values(spark.read.parquet(f"{tmp_path}/freshness"), "last_reading") == [at(hours=2)]

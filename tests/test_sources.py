@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.plans import layers
+from skyledger.rules import Rules
 from skyledger.sources import filesystem, scratch, tables
 from skyledger.sources.catalog import CatalogSchema
 from skyledger.sources.lake import Lake, LakeError, Layout
@@ -159,11 +160,14 @@ def test_replace_drops_old_partitions_whatever_the_session_prefers(spark, table)
     assert content(table) == [(2, SECOND, "Aldby", "new")]
 
 
-def test_lake_remembers_its_layout_and_refuses_another(spark, tmp_path):
+def test_lake_remembers_its_settings_and_refuses_another_layout(spark, tmp_path):
     with pytest.raises(LakeError, match="no lake"):
         Lake(spark, str(tmp_path), must_exist=True)
     created = Lake(spark, str(tmp_path), Layout.BY_DAY, "orc")
-    assert Lake(spark, str(tmp_path), must_exist=True).silver == created.silver
+    highland = Rules(pressure_range=(600, 1084))
+    Lake(spark, str(tmp_path), rules=highland)
+    reopened = Lake(spark, str(tmp_path), must_exist=True)
+    assert (reopened.silver, reopened.rules) == (created.silver, highland)
     with pytest.raises(LakeError, match="by-day"):
         Lake(spark, str(tmp_path), Layout.BY_CITY)
 
