@@ -41,6 +41,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     storage, location = locate(spark, path)
     with closing(storage.create(location)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
