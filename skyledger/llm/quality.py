@@ -1,10 +1,11 @@
 """Judging documents by rules and by how much they resemble trusted text, in built-in functions alone.
 
-Tokens and pairs of tokens are hashed into buckets. The trusted documents give one multinomial over
-the buckets and the raw corpus another (Xie et al., 2023). A document's score is the log-likelihood
-ratio of the two, divided by its number of n-grams: a little above zero for text like the trusted
-one, and far below for text that only the raw corpus has. Nothing is resampled; the score is summed
-in integers and held against a threshold, so a document's verdict is the same in every run.
+Three n-grams start at each word: the word, the pair with the next word, and its last two characters,
+in which stray punctuation shows. They are hashed into buckets. The trusted documents give one
+multinomial over the buckets and the raw corpus another (Xie et al., 2023). A document's score is the
+log-likelihood ratio of the two, divided by its number of n-grams: a little above zero for text like
+the trusted one, and far below for text that only the raw corpus has. Nothing is resampled; the score
+is summed in integers and held against a threshold, so a document's verdict is the same in every run.
 """
 
 from __future__ import annotations
@@ -18,13 +19,11 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.tasks import add_fields, whole_text
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
-# Runs of letters and digits, and runs of punctuation. Case is kept, so that shouting shows.
-_TOKEN = r"[\p{LD}\p{M}]+|[^\s\p{LD}\p{M}]+"
 _REPEAT_WINDOW = 3
+_GRAMS_PER_WORD = 3
 _UNITS_PER_NAT = 1000
-_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_ratio")
 
 
 @dataclass(frozen=True)
@@ -43,13 +42,14 @@ class QualityModel:
     weights: tuple[int, ...]
 
 
-def fit(trusted: DataFrame, raw: DataFrame, buckets: int = 2**16, smoothing: float = 2.0) -> QualityModel:
-    """Count the hashed n-grams of every ``text`` of both tables. Only the buckets' totals are collected.
+def fit(trusted: DataFrame, raw: DataFrame, bucket_bits: int = 14, smoothing: float = 2.0) -> QualityModel:
+    """Count the n-grams of every ``text`` of both tables. Only the totals of the buckets are collected.
 
     Both multinomials get the same share of uniform mass, ``smoothing`` counts per bucket of the
     smaller table, so a bucket that is rare in both weighs little. Null texts have no n-grams, and
     repeated rows count as often as they occur. If either table has none, all weights are 0.
     """
+    buckets = 2**bucket_bits
     in_trusted, in_raw = (_bucket_counts(docs, buckets) for docs in (trusted, raw))
     smaller = min(in_trusted.sum(), in_raw.sum())
     if not smaller:
@@ -65,7 +65,7 @@ def judge(docs: DataFrame, model: QualityModel, rules: QualityRules = QualityRul
     * ``n_symbols``: the characters among ``#*$%&|<>``
     * ``n_dup_lines``: the lines with a word that equal an earlier line
     * ``n_repeat_words``: the words in three-word windows that occur more than once
-    * ``log_ratio``: the model's score, 0 without tokens
+    * ``log_ratio``: the model's score, 0 without words
     * ``base_failed``: too few words, or too many of them repeated
     * ``kept``: not ``base_failed``, and ``log_ratio`` reaches the threshold; a tie is kept
 
@@ -73,10 +73,7 @@ def judge(docs: DataFrame, model: QualityModel, rules: QualityRules = QualityRul
     columns hold. Columns of these names are replaced, and an empty table stays empty.
     """
     text = whole_text()
-    log_ratio = _using(_tokens(text), lambda tokens: _log_ratio(tokens, model))
-    measures = _using(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda words: _measures(text, words))
-    judged = add_fields(docs, measures, _MEASURES)
-    judged = add_fields(judged, F.struct(log_ratio.alias("log_ratio")), ["log_ratio"])
+    judged = add_fields(docs, _using(_words(text), lambda words: _measures(text, words, model)), _MEASURES)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     kept = ~base_failed & (F.col("log_ratio") >= rules.min_log_ratio)
@@ -88,67 +85,82 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _measures(text: Column, words: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    values = (
+def _words(text: Column) -> Column:
+    """Splitting at one fixed character needs no regular expression, and is several times faster."""
+    for white_space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(white_space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
+def _measures(text: Column, words: Column, model: QualityModel) -> Column:
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    counts = (
         F.size(words),
         F.length(F.concat_ws("", words)),
         F.regexp_count(text, F.lit(_SYMBOL)),
         _using(lines, lambda with_words: F.size(with_words) - F.size(F.array_distinct(with_words))),
-        _using(_sorted_windows(words), _words_in_repeats),
+        _words_in_repeats(words),
     )
-    return F.struct(*(value.cast("long").alias(name) for name, value in zip(_MEASURES, values)))
+    values = [*(count.cast("long") for count in counts), _log_ratio(words, model)]
+    return F.struct(*(value.alias(name) for name, value in zip(_MEASURES, values)))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """The 64-bit hash and the start of each window. Sorting makes repeats neighbours, in O(n log n)."""
+def _words_in_repeats(words: Column) -> Column:
+    """Sorting makes equal windows neighbours, in O(n log n).
 
-    def window(_: Column, start: Column) -> Column:
-        content = F.xxhash64(*(words[start + step] for step in range(_REPEAT_WINDOW)))
-        return F.struct(content.alias("content"), start.alias("start"))
-
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0)))
-    return F.sort_array(F.transform(first_words, window))
+    Plain numbers sort fastest, so a window is first one long: a 32-bit hash above its start. Only
+    the few windows that share a hash are then sorted by their very words.
+    """
 
+    def window(start: Column) -> list[Column]:
+        return [words[start], *(words[start + step] for step in range(1, _REPEAT_WINDOW))]
 
-def _words_in_repeats(windows: Column) -> Column:
-    def is_repeated(window: Column, index: Column) -> Column:
-        before, after = (F.get(windows, index + step)["content"] for step in (-1, 1))
-        return (window["content"] == before) | (window["content"] == after)
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    starts = F.filter(windows, is_repeated)["start"]
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0)))
+    numbers = F.transform(first_words, lambda _, start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
+    suspects = _occurring_twice(numbers, lambda number: F.shiftright(number, 32))
+    starts = _occurring_twice(F.transform(suspects, spelled_out), lambda spelled: spelled["words"])["start"]
     covered = F.transform(starts, lambda start: F.array(*(start + step for step in range(_REPEAT_WINDOW))))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+def _occurring_twice(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, which must be what they are sorted by first."""
 
+    def with_equal_neighbour(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda item, at: (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1))),
+        )
 
-def _with_next(tokens: Column) -> Column:
-    """Each token with the one after it, which is null at the end."""
-    return F.arrays_zip(tokens.alias("token"), F.slice(tokens, 2, F.size(tokens)).alias("next"))
+    return _using(F.sort_array(items), with_equal_neighbour)
 
 
-def _buckets(token: Column, following: Column, buckets: int) -> list[Column]:
-    """Those of the unigram and of the bigram that start with ``token``."""
-    return [F.pmod(digest, F.lit(buckets)) for digest in (F.hash(token), F.hash(token, F.lit(" "), following))]
+def _buckets(word: Column, following: Column, buckets: int) -> list[Column]:
+    """Those of the n-grams that start at ``word``. The last word is followed by null."""
+    grams = (F.hash(word), F.hash(following, word, F.lit(0)), F.hash(F.substring(word, -2, 2), F.lit(1)))
+    return [digest.bitwiseAND(buckets - 1) for digest in grams]
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
-    pairs = docs.select(_tokens(whole_text()).alias("tokens")).select(F.inline(_with_next(F.col("tokens"))))
-    grams = pairs.select(F.explode(F.array(*_buckets(F.col("token"), F.col("next"), buckets))).alias("bucket"))
+    following = F.slice("word", 2, F.size("word")).alias("following")
+    pairs = docs.select(_words(whole_text()).alias("word")).select(F.inline(F.arrays_zip("word", following)))
+    grams = pairs.select(F.explode(F.array(*_buckets(F.col("word"), F.col("following"), buckets))).alias("bucket"))
     totals = grams.groupBy("bucket").count().toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["count"].to_numpy(), minlength=buckets)
 
 
-def _log_ratio(tokens: Column, model: QualityModel) -> Column:
-    # One string literal that Catalyst folds into an array; a list would be sent element by element.
-    weights = F.split(F.lit(",".join(map(str, model.weights))), ",").cast("array<int>")
+def _log_ratio(words: Column, model: QualityModel) -> Column:
+    def total(weights: Column) -> Column:
+        def weigh(word: Column, at: Column) -> Column:
+            unigram, bigram, ending = _buckets(word, F.get(words, at + 1), len(model.weights))
+            return weights[unigram] + weights[bigram] + weights[ending]
 
-    def weigh(token: Column, index: Column) -> Column:
-        unigram, bigram = _buckets(token, F.get(tokens, index + 1), len(model.weights))
-        return weights[unigram] + weights[bigram]
+        return F.aggregate(F.transform(words, weigh), F.lit(0).cast("long"), lambda so_far, weight: so_far + weight)
 
-    total = F.aggregate(F.transform(tokens, weigh), F.lit(0).cast("long"), lambda so_far, weight: so_far + weight)
-    return total / (2.0 * _UNITS_PER_NAT * F.greatest(F.size(tokens), F.lit(1)))
+    # One string literal that Catalyst folds into an array; a list would be sent element by element.
+    table = F.split(F.lit(",".join(map(str, model.weights))), ",").cast("array<long>")
+    return _using(table, total) / (float(_GRAMS_PER_WORD * _UNITS_PER_NAT) * F.greatest(F.size(words), F.lit(1)))
