@@ -59,6 +59,8 @@ class ContextTree:
             pending = pending[~is_coded]
             places, escapes = _locate(self._contexts, wanted[~is_coded] >> 8)
             bits[pending[escapes]] += self._escape_bits[places[escapes]]
+        # Beyond the empty context all bytes are equally likely.
+        bits[pending] += 8
         return bits
 
 
