@@ -62,17 +62,18 @@ def fit(
 def _vocabulary(examples: DataFrame) -> DataFrame:
     """Each word with the numbers of ``toxic`` and of ``clean`` documents that have it.
 
-    ``documents`` and ``contexts`` have one of 64 bits set for each toxic document, and for each pair
-    of neighbours in one. Near copies repeat a word among the same neighbours, and so add no bits.
+    ``documents`` has one of 64 bits set for each toxic document, ``before`` and ``after`` for each
+    neighbour in one. Near copies repeat a word between the same neighbours, and so add few of those.
     """
     rows = examples.select("text", "toxic", F.xxhash64("text").alias("digest"))
-    counts = map_batches(rows, "word string, toxic long, clean long, documents long, contexts long", _count_words)
+    schema = "word string, toxic long, clean long, documents long, before long, after long"
+    counts = map_batches(rows, schema, _count_words)
     return counts.groupBy("word").agg(*_merged_counts())
 
 
 def _merged_counts() -> list[Column]:
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    return sums + [F.bit_or(name).alias(name) for name in ("documents", "contexts")]
+    return sums + [F.bit_or(name).alias(name) for name in ("documents", "before", "after")]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -87,7 +88,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
         shapes = (words.ends - words.starts) << 16 | words.data[words.starts].astype(int) << 8 | words.data[words.ends - 1]
         sketches = []
-        for digests in (part["digest"].to_numpy()[rows], np.roll(shapes, 1) << 32 | np.roll(shapes, -1)):
+        for digests in (part["digest"].to_numpy()[rows], np.roll(shapes, 1), np.roll(shapes, -1)):
             bits = np.zeros(size, np.uint64)
             places = digests[is_toxic[rows]].view(np.uint64) * _MIXER >> np.uint64(58)
             np.bitwise_or.at(bits, codes[is_toxic[rows]], np.uint64(1) << places)
@@ -111,7 +112,7 @@ def _telling_terms(vocabulary: DataFrame, max_terms: int) -> list[Term]:
     precision = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     against = F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - precision) / (1 - base_rate))).otherwise(0)
     surprise = F.col("toxic") * F.log(precision / base_rate) + against
-    independent_share = F.try_divide(F.least(F.bit_count("contexts"), "toxic"), "toxic")
+    independent_share = F.try_divide(F.least(F.bit_count("before"), F.bit_count("after"), "toxic"), "toxic")
     telling = stems.where(
         (precision >= max(_MIN_PRECISION, base_rate))
         & (F.bit_count("documents") >= _MIN_DOCUMENTS)
