@@ -16,8 +16,8 @@ from skyledger.llm.tasks import bounds_of
 
 ALPHABET = 128
 _EMBEDDING, _KERNEL, _FILTERS, _HIDDEN = 12, 5, 48, 32
-_ROWS_PER_STEP, _ROWS_PER_PREDICTION = 64, 256
-_LEARNING_RATE = 0.01
+_ROWS_PER_STEP, _ROWS_PER_PREDICTION = 32, 256
+_LEARNING_RATE = 0.02
 # The usual decay rates of Adam's two moments (Kingma and Ba, 2015).
 _FIRST_DECAY, _SECOND_DECAY = 0.9, 0.999
 

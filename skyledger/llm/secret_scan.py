@@ -8,10 +8,12 @@ still lets the required share of true secrets through.
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -23,11 +25,13 @@ from skyledger.llm.calibration import fit_logistic, sigmoid, threshold_for_recal
 from skyledger.llm.char_cnn import CharCnn
 from skyledger.llm.frames import bounded_sample
 from skyledger.llm.spans import masked, rows_matching
-from skyledger.llm.tasks import Columns, add_columns, bounds_of, whole_text
+from skyledger.llm.tasks import Columns, add_columns, bounds_of, map_batches, whole_text
 from skyledger.session import cached
 
 CHARS_BEFORE, CHARS_AFTER = 32, 16
 _CHARS_PER_WINDOW = 48
+# The characters right before a value, which may name it, are pooled apart from those further back.
+_ZONES = (CHARS_BEFORE // 2, CHARS_BEFORE // 2, _CHARS_PER_WINDOW, CHARS_AFTER)
 _CALIBRATION_FOLDS = 4
 _SPANS = "spans array<struct<kind: string, start: int, end: int, value_start: int, score: double, base: boolean>>"
 
@@ -113,7 +117,7 @@ class SecretModel:
         return sigmoid(intercept + slope * _highest_logits(self.network, findings))
 
 
-def fit(findings: DataFrame, recall: float = 0.98, max_findings: int = 20_000, epochs: int = 4) -> SecretModel:
+def fit(findings: DataFrame, recall: float = 0.98, max_findings: int = 20_000, epochs: int = 6) -> SecretModel:
     """Train on labelled findings: ``kind``, ``before``, ``value``, ``after`` and the boolean ``is_secret``.
 
     At most ``max_findings`` distinct ones are used, drawn by hash. A quarter of their values is held
@@ -129,28 +133,12 @@ def fit(findings: DataFrame, recall: float = 0.98, max_findings: int = 20_000, e
         F.left(F.coalesce("after", F.lit("")), F.lit(CHARS_AFTER)).alias("after"),
         "is_secret",
     )
+    # One task trains on the sample. There, unlike in the calling process, NumPy keeps to one thread,
+    # which is faster for such small matrices and gives the same weights every time.
     with cached(usable.distinct()) as distinct:
-        rows = sorted(bounded_sample(distinct, max_findings, *distinct.columns).collect())
-    folds: tuple[list[Any], list[Any]] = ([], [])
-    for row in rows:
-        folds[zlib.crc32(row.value.encode()) % _CALIBRATION_FOLDS == 0].append(row)
-    training, held_out = folds
-
-    network = CharCnn((CHARS_BEFORE, _CHARS_PER_WINDOW, CHARS_AFTER))
-    if training:
-        codes, bounds = _windows([(row.before, row.value, row.after) for row in training])
-        network.train(codes, np.repeat([row.is_secret for row in training], np.diff(bounds)), epochs)
-
-    logits = _highest_logits(network, [(row.before, row.value, row.after) for row in held_out])
-    is_secret, kinds = np.array([row.is_secret for row in held_out], bool), np.array([row.kind for row in held_out], str)
-    intercept, slope = fit_logistic(np.column_stack([np.ones_like(logits), logits]), is_secret, (0, 1), stiffness=1)
-    scores = sigmoid(intercept + slope * logits)
-    overall = threshold_for_recall(scores[is_secret], recall) or 0.0
-    thresholds = {}
-    for kind in _RULE_ORDER:
-        own = threshold_for_recall(scores[is_secret & (kinds == kind)], recall)
-        thresholds[kind] = min(overall if own is None else own, 0.5)
-    return SecretModel(network, (float(intercept), float(slope)), thresholds)
+        sample = bounded_sample(distinct, max_findings, *distinct.columns).coalesce(1)
+        trained = map_batches(sample, "model binary", lambda rows: [[[pickle.dumps(_train(rows, recall, epochs))]]]).first()
+    return pickle.loads(trained.model) if trained else _train([], recall, epochs)
 
 
 def find(docs: DataFrame, model: SecretModel) -> DataFrame:
@@ -193,6 +181,28 @@ def propose(texts: pa.Array) -> Iterator[tuple[int, str, Candidate]]:
                     yield row, text, Candidate(rule.kind, match.start() if rule.base else start, end, start, rule.base)
 
 
+def _train(batches: Iterable[pa.RecordBatch], recall: float, epochs: int) -> SecretModel:
+    rows = sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
+    kinds, findings = np.array([row[0] for row in rows], str), [row[1:4] for row in rows]
+    is_secret = np.array([row[4] for row in rows], bool)
+    held_out = np.array([zlib.crc32(value.encode()) % _CALIBRATION_FOLDS == 0 for _, value, _ in findings], bool)
+
+    network = CharCnn(_ZONES)
+    if not held_out.all():
+        codes, bounds = _windows(list(compress(findings, ~held_out)))
+        network.train(codes, np.repeat(is_secret[~held_out], np.diff(bounds)), epochs)
+
+    logits, kinds, is_secret = _highest_logits(network, list(compress(findings, held_out))), kinds[held_out], is_secret[held_out]
+    intercept, slope = fit_logistic(np.column_stack([np.ones_like(logits), logits]), is_secret, (0, 1), stiffness=1)
+    scores = sigmoid(intercept + slope * logits)
+    overall = threshold_for_recall(scores[is_secret], recall) or 0.0
+    thresholds = {}
+    for kind in _RULE_ORDER:
+        own = threshold_for_recall(scores[is_secret & (kinds == kind)], recall)
+        thresholds[kind] = min(overall if own is None else own, 0.5)
+    return SecretModel(network, (float(intercept), float(slope)), thresholds)
+
+
 def _scan(texts: pa.Array, model: SecretModel) -> list[list[dict[str, Any]]]:
     proposed = sorted(propose(texts), key=lambda found: (found[2].start, _RULE_ORDER[found[2].kind]))
     scores = model.probabilities([candidate.in_context(text) for _, text, candidate in proposed])
