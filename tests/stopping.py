@@ -24,3 +24,20 @@ def stopping_at(target: Table, method: str, losing_content: bool = False) -> Abs
         raise Stopped
 
     return mock.patch.object(Table, method, stop)
+
+
+def lose_executors_before(spark, monkeypatch, owner, name):
+    """Drop all shuffle output and all cached blocks before each call of a function, and list those calls."""
+    original = getattr(owner, name)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    calls = []
+
+    def after_loss(*arguments, **options):
+        calls.append(arguments)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for number in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(number, True)
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, after_loss)
+    return calls

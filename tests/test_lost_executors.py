@@ -7,20 +7,7 @@ from skyledger.plans import layers
 from skyledger.sources.scratch import Scratch
 from tests.building import at, bronze_frame, reading
 from tests.comparing import assert_equals_rebuild
-
-
-def lose_executors_before(spark, monkeypatch, owner, name):
-    """Drop all shuffle output and all cached blocks before each call of a function."""
-    original = getattr(owner, name)
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-
-    def after_loss(*arguments, **options):
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for number in list(spark._jsc.getPersistentRDDs()):
-            environment.blockManager().master().removeRdd(number, True)
-        return original(*arguments, **options)
-
-    monkeypatch.setattr(owner, name, after_loss)
+from tests.stopping import lose_executors_before
 
 
 def test_iterative_job_carries_on_from_its_written_steps(spark, monkeypatch):
