@@ -174,7 +174,8 @@ def _within_budget(tiered: DataFrame, max_entries: int) -> DataFrame:
     if 256 * languages > max_entries:
         raise ValueError(f"{languages} languages need max_entries of at least {256 * languages}.")
     from_the_top = Window.partitionBy("lang").orderBy(F.desc("tier"))
-    tiers = tiered.where(~is_root).groupBy("lang", "tier").count().withColumn("total", F.sum("count").over(from_the_top))
+    tiers = tiered.where(~is_root).groupBy("lang", "tier").count()
+    tiers = tiers.withColumn("total", F.sum("count").over(from_the_top))
     affordable = tiers.where(F.col("total") <= max_entries // max(languages, 1) - 256)
     # At most 64 tiers for each language, whose number was checked above.
     kept = tiered.join(F.broadcast(affordable), ["lang", "tier"], "left")

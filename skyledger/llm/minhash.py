@@ -154,8 +154,8 @@ def _sketch(settings: MinHashSettings, texts: pa.Array) -> Columns:
 
 def _collapse_copies(sketches: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The first document with each set of shingles, and the links from it to the others."""
-    sets = sketches.groupBy("digest", "signature").agg(F.min("id").alias("a"), F.count("*").alias("n"), salts_used("id"))
-    sets = scratch.store(sets)
+    holders = (F.min("id").alias("a"), F.count("*").alias("n"), salts_used("id"))
+    sets = scratch.store(sketches.groupBy("digest", "signature").agg(*holders))
     copied = sets.where(F.col("n") > 1).select("digest", "a", "salts")
     links = join_summary(sketches.select("digest", F.col("id").alias("b")), copied, ["digest"], "b")
     return sets.select(F.col("a").alias("id"), "digest", "signature"), links.select("a", "b")
@@ -168,11 +168,13 @@ def _with_shared_buckets(originals: DataFrame, settings: MinHashSettings) -> Dat
     buckets together, which is highest in the middle of a group of near copies.
     """
     width = settings.band_rows
-    keys = (F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(settings.bands))
+    bands = (F.substring("signature", start + 1, width) for start in range(0, settings.coordinates, width))
+    keys = (F.xxhash64(F.lit(number), band) for number, band in enumerate(bands))
     banded = originals.select("id", "digest", F.explode(F.array(*keys)).alias("bucket"))
     roster = F.bit_xor(F.xxhash64("digest")).alias("roster")
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size"), roster, salts_used("id")).where("size > 1")
-    distinct = shared.groupBy("roster", "size", "salts").agg(F.min("bucket").alias("bucket"), F.sum("size").alias("met"))
+    alike = shared.groupBy("roster", "size", "salts")
+    distinct = alike.agg(F.min("bucket").alias("bucket"), F.sum("size").alias("met"))
     return (
         join_summary(banded.drop("digest"), distinct, ["bucket"], "id")
         .groupBy("id")

@@ -70,7 +70,7 @@ def assign_sequences(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
     is_short = F.coalesce(F.col("size").between(1, max_tokens // 2), F.lit(False))
     is_long = F.col("size").between(max_tokens // 2 + 1, max_tokens)
     own_sequence = 2 * F.col("key")
-    gaps = numbered.where(is_long & (F.col("size") < max_tokens)).select(*_gap(own_sequence, max_tokens - F.col("size")))
+    gaps = numbered.where(is_long).select(*_gap(own_sequence, max_tokens - F.col("size"))).where("size > 0")
     short = numbered.where(is_short)
     places = _place(union_all([gaps, short.select(F.lit(_WAITING).alias("kind"), "size", "key")]), max_tokens)
     openers = numbered.where(~is_short).withColumns(

@@ -135,4 +135,5 @@ def _span_report(scanned: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     digest = F.sha2(spelled(F.filter("spans", lambda span: span["base"])), 256)
-    return scanned.select("doc_id", *map(count, base_kinds), digest.alias("base_sha256"), spelled(F.col("spans")).alias("spans"))
+    all_spans = spelled(F.col("spans"))
+    return scanned.select("doc_id", *map(count, base_kinds), digest.alias("base_sha256"), all_spans.alias("spans"))

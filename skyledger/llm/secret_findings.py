@@ -120,7 +120,9 @@ def _look_alike(draw: random.Random) -> tuple[str, str]:
         value = _placeholder(draw)
         return _url(draw, value) if form == "url" else _setting(draw, _SECRET_NAMES, value), value
     value = draw.choice((_opaque, _opaque, _identifier))(draw)
-    return _setting(draw, _HARMLESS_NAMES, value) if form == "setting" else draw.choice(_HARMLESS_PHRASES).format(value), value
+    if form == "phrase":
+        return draw.choice(_HARMLESS_PHRASES).format(value), value
+    return _setting(draw, _HARMLESS_NAMES, value), value
 
 
 def _characters(draw: random.Random, alphabet: str, length: int) -> str:

@@ -50,6 +50,7 @@ class _Rule(NamedTuple):
 
 
 _KEY_WORDS = "password|passwd|secret|token|api_?key"
+_NAME_PARTS = "auth|cred|key|pass|pwd|secret|token"
 _TOKEN_CHARS = "[A-Za-z0-9+/_-]"
 _RULES = (
     _Rule(
@@ -80,7 +81,7 @@ _RULES = (
     ),
     _Rule(
         kind="setting",
-        pattern=re.compile(r"""(?ai)(?:auth|cred|key|pass|pwd|secret|token)\w{0,16}+["']?\x20*+[:=]\x20*+["']?([^\s"',;]+)"""),
+        pattern=re.compile(rf"""(?ai)(?:{_NAME_PARTS})\w{{0,16}}+["']?\x20*+[:=]\x20*+["']?([^\s"',;]+)"""),
         hint="[:=]",
         min_length=6,
     ),
@@ -133,11 +134,15 @@ def fit(findings: DataFrame, recall: float = 0.98, max_findings: int = 20_000, e
         F.left(F.coalesce("after", F.lit("")), F.lit(CHARS_AFTER)).alias("after"),
         "is_secret",
     )
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        yield [[pickle.dumps(_train(batches, recall, epochs))]]
+
     # One task trains on the sample. There, unlike in the calling process, NumPy keeps to one thread,
     # which is faster for such small matrices and gives the same weights every time.
     with cached(usable.distinct()) as distinct:
         sample = bounded_sample(distinct, max_findings, *distinct.columns).coalesce(1)
-        trained = map_batches(sample, "model binary", lambda rows: [[[pickle.dumps(_train(rows, recall, epochs))]]]).first()
+        trained = map_batches(sample, "model binary", train).first()
     return pickle.loads(trained.model) if trained else _train([], recall, epochs)
 
 
@@ -192,7 +197,8 @@ def _train(batches: Iterable[pa.RecordBatch], recall: float, epochs: int) -> Sec
         codes, bounds = _windows(list(compress(findings, ~held_out)))
         network.train(codes, np.repeat(is_secret[~held_out], np.diff(bounds)), epochs)
 
-    logits, kinds, is_secret = _highest_logits(network, list(compress(findings, held_out))), kinds[held_out], is_secret[held_out]
+    logits = _highest_logits(network, list(compress(findings, held_out)))
+    kinds, is_secret = kinds[held_out], is_secret[held_out]
     intercept, slope = fit_logistic(np.column_stack([np.ones_like(logits), logits]), is_secret, (0, 1), stiffness=1)
     scores = sigmoid(intercept + slope * logits)
     overall = threshold_for_recall(scores[is_secret], recall) or 0.0

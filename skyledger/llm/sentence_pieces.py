@@ -131,7 +131,8 @@ class SentencePieceModel:
         for number, piece in enumerate(model.pieces):
             if piece.type == _PIECE.NORMAL:
                 text = piece.piece.replace(_SPACE_MARK, " ")
-                self._scores[text], self._piece_ids[text], self._surfaces[number] = piece.score, (number,), text.encode()
+                self._scores[text], self._piece_ids[text] = piece.score, (number,)
+                self._surfaces[number] = text.encode()
             elif piece.type == _PIECE.BYTE:
                 byte = int(piece.piece.strip("<>"), 16)
                 self._byte_ids[byte], self._surfaces[number] = number, bytes([byte])

@@ -45,7 +45,9 @@ class Tiling(NamedTuple):
     settled: DataFrame
 
 
-def cut_into_tiles(members: DataFrame, is_close: Callable[[pa.Array, pa.Array], np.ndarray], scratch: Scratch) -> Tiling:
+def cut_into_tiles(
+    members: DataFrame, is_close: Callable[[pa.Array, pa.Array], np.ndarray], scratch: Scratch
+) -> Tiling:
     """Lay out stored rows of ``group``, ``id``, ``payload``, ``load`` and ``centrality``.
 
     The hub is the most central member, or of those the one with the smallest id. ``is_close`` gets

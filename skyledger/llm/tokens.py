@@ -113,7 +113,8 @@ class DocumentEncoder:
         is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         if not is_plain or splitter["add_prefix_space"] or settings["normalizer"] or settings["model"].get("dropout"):
             return None
-        if any(token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"] for token in added):
+        looks_around = any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
+        if looks_around or any(" " in token["content"] for token in added):
             return None
         before, within = np.zeros((2, 256, 256), bool)
         before[ord(" "), ord("!") :] = True

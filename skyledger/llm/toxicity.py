@@ -175,7 +175,8 @@ def _code_points(words: Words, rows: np.ndarray, offsets: np.ndarray) -> np.ndar
     """Turn offsets into the bytes of all texts into code points of their own text."""
     continuations = np.flatnonzero(words.data & 0xC0 == 0x80)
     text_starts = words.text_bounds[rows]
-    return offsets - text_starts - (np.searchsorted(continuations, offsets) - np.searchsorted(continuations, text_starts))
+    skipped = np.searchsorted(continuations, offsets) - np.searchsorted(continuations, text_starts)
+    return offsets - text_starts - skipped
 
 
 def _context_factor(words: Words, hit: int, line_start: int, line_end: int) -> float:
@@ -184,7 +185,8 @@ def _context_factor(words: Words, hit: int, line_start: int, line_end: int) -> f
     window_start = max(words.ends[hit - _QUOTE_WORDS - 1] if hit > _QUOTE_WORDS else 0, line_start)
     window_end = min(words.starts[hit + _QUOTE_WORDS] if hit + _QUOTE_WORDS < len(words.starts) else line_end, line_end)
     before = str(data[window_start : words.starts[hit]], "utf-8")
-    word, after = str(data[words.starts[hit] : words.ends[hit]], "utf-8"), str(data[words.ends[hit] : window_end], "utf-8")
+    word = str(data[words.starts[hit] : words.ends[hit]], "utf-8")
+    after = str(data[words.ends[hit] : window_end], "utf-8")
 
     since_last_quotation = _CLOSING_MARK.split(before + word)[-1]
     is_quoted = _OPENING_MARK.search(since_last_quotation) and _CLOSING_MARK.search(word + after)

@@ -49,7 +49,8 @@ def fit(
     """
     known = labels.where(F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic"))
     with Scratch(docs.sparkSession) as scratch:
-        chosen = bounded_sample(known.join(docs.select("doc_id"), "doc_id", "left_semi"), max_examples, "doc_id", "toxic")
+        present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+        chosen = bounded_sample(present, max_examples, "doc_id", "toxic")
         labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
         examples = scratch.store(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
         vocabulary = scratch.store(_vocabulary(examples))
@@ -86,7 +87,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         pair_rows, pair_codes = np.divmod(pa.array(rows * size + codes).unique().to_numpy(), max(size, 1))
         counts = [np.bincount(pair_codes[is_toxic[pair_rows] == label], minlength=size) for label in (True, False)]
 
-        shapes = (words.ends - words.starts) << 16 | words.data[words.starts].astype(int) << 8 | words.data[words.ends - 1]
+        # A neighbour is known well enough by its length and its first and last byte.
+        firsts, lasts = words.data[words.starts].astype(int), words.data[words.ends - 1]
+        shapes = (words.ends - words.starts) << 16 | firsts << 8 | lasts
         sketches = []
         for digests in (part["digest"].to_numpy()[rows], np.roll(shapes, 1), np.roll(shapes, -1)):
             bits = np.zeros(size, np.uint64)

@@ -124,7 +124,8 @@ def test_vector_query_equals_sql(spark, tmp_path):
     rows = [(number, vector, number % 3) for number, vector in enumerate(vectors.tolist())]
     spark.createDataFrame(rows, VECTORS.replace("double", "float")).write.parquet(f"{tmp_path}/embeddings.parquet")
     result = queries.embedding_duplicates(spark, str(tmp_path))
-    assert_matches_sql(result, queries_sql.EMBEDDING_DUPLICATES, "embeddings", f"{tmp_path}/embeddings.parquet/*.parquet")
+    files = f"{tmp_path}/embeddings.parquet/*.parquet"
+    assert_matches_sql(result, queries_sql.EMBEDDING_DUPLICATES, "embeddings", files)
 
 
 def test_empty_table_has_no_duplicate_vectors(spark):
@@ -134,7 +135,8 @@ def test_empty_table_has_no_duplicate_vectors(spark):
 def test_components_span_many_tasks(spark):
     draw = random.Random(0)
     ids = draw.sample(range(-(2**62), 2**62, 2**20), 400)
-    links = [*zip(ids[:150], ids[1:150]), *((ids[200], other) for other in ids[201:350]), *zip(ids[350::2], ids[351::2])]
+    chain, star = zip(ids[:150], ids[1:150]), ((ids[200], other) for other in ids[201:350])
+    links = [*chain, *star, *zip(ids[350::2], ids[351::2])]
     draw.shuffle(links)
     with Scratch(spark) as scratch:
         labelled = label_components(spark.createDataFrame(links, "a long, b long"), scratch, links_per_task=70)

@@ -7,6 +7,7 @@ import random
 import re
 
 from skyledger.llm import pii, queries
+from skyledger.llm.__main__ import main
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, sample_table
 
 
@@ -76,3 +77,8 @@ def test_long_runs_are_searched_to_their_end(spark):
     runs = ["a" * 400_000, "7" * 400_000, "0" * 400_000 + ".1.1", "1 " * 200_000, "a.@" * 100_000, "+1" + " " * 400_000]
     rows = pii.find(documents(spark, [f"{run} x 9.9.9.9 jo@example.org" for run in runs])).select("spans").collect()
     assert [[span.kind for span in row.spans] for row in rows] == [["email", "ip"]] * len(runs)
+
+
+def test_command_writes_the_whole_result(spark, small_dir, tmp_path):
+    main(["personal_data", "--data", small_dir, "--out", f"{tmp_path}/found"], spark)
+    assert spark.read.parquet(f"{tmp_path}/found").count() == len(sample_table(small_dir, "documents"))

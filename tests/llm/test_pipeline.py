@@ -53,7 +53,8 @@ def test_each_filtering_stage_keeps_the_columns_and_handles_odd_rows(spark, tmp_
     ids = [0, 1, 2, 3, 4, 4, None, 7]
     clashing = {name: F.lit(name) for name in ("kept", "score", "row", "count", "spans", "redacted", "dotted.name")}
     docs = documents(spark, texts, ids).withColumns({"n_chars": F.length("text").cast("long"), **clashing})
-    folder = write_tables(spark, tmp_path, docs.select(F.lit(None).cast("string").alias("lang"), "*"), [(4, None, None)])
+    docs = docs.select(F.lit(None).cast("string").alias("lang"), "*")
+    folder = write_tables(spark, tmp_path, docs, [(4, None, None)])
     docs = queries.read_table(spark, folder, "documents")
 
     survivors = [ids[3:], ids, [0, 1, 2, 3, 4, None, 7], ids]

@@ -48,12 +48,14 @@ def test_ratio_is_that_of_the_two_multinomials_per_n_gram(spark):
     trusted = documents(spark, ["good"] * 3 + ["poor", None])
     model = quality.fit(trusted, documents(spark, ["good", "poor"] * 4), smoothing=1e-9)
     rows = by_id(quality.judge(documents(spark, ["good", "poor", "unseen", ""]), model))
-    assert [rows[number].log_ratio for number in range(4)] == pytest.approx([math.log(1.5), math.log(0.5), 0, 0], abs=1e-3)
+    expected = [math.log(1.5), math.log(0.5), 0, 0]
+    assert [rows[number].log_ratio for number in range(4)] == pytest.approx(expected, abs=1e-3)
 
 
 def test_score_on_the_threshold_is_kept(spark):
     docs = documents(spark, [prose(1, 60)])
-    assert [quality.judge(docs, quality.QualityModel((weight,))).first().kept for weight in (-500, -501)] == [True, False]
+    assert quality.judge(docs, quality.QualityModel((-500,))).first().kept
+    assert not quality.judge(docs, quality.QualityModel((-501,))).first().kept
 
 
 def test_without_trusted_text_only_the_rules_decide(spark):

@@ -99,7 +99,8 @@ def test_gradients_match_finite_differences():
 
     for name, gradient in network.gradients(codes, labels).items():
         step = 1e-7 * draw.normal(size=gradient.shape)
-        assert (loss_after(name, step) - loss_after(name, -step)) / 2 == pytest.approx(np.sum(gradient * step), rel=1e-4)
+        difference = (loss_after(name, step) - loss_after(name, -step)) / 2
+        assert difference == pytest.approx(np.sum(gradient * step), rel=1e-4)
 
 
 def test_calibration_recovers_a_known_curve_and_recall_needs_enough_positives():
