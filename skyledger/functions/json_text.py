@@ -6,31 +6,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-_OPTIONS = {"allowSingleQuotes": "false"}
 _END_KEY = "__end_of_text"
 
 
-def is_json_object(text: Column) -> Column:
+def is_json_object(text: Column, allow_non_numbers: bool = True) -> Column:
     """Tell whether the text is exactly one JSON object, apart from white space around it.
 
     ``from_json`` stops after the first value and ignores what follows. So the text is parsed as
     the first item of a list whose second item is an end mark, which only exactly one value can
     reach. The mark is a hash of the text, so the text cannot contain it.
+
+    Python writes a bare ``NaN`` or ``Infinity``, which is no JSON; ``allow_non_numbers`` lets them pass.
     """
     mark = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":'), mark.cast("string"), F.lit("}]"))
-    items = F.from_json(wrapped, f"array<struct<{_END_KEY}: bigint>>", _OPTIONS)
+    items = F.from_json(wrapped, f"array<struct<{_END_KEY}: bigint>>", _options(allow_non_numbers))
     unmarked = F.lit(None).cast("bigint")
     return items.eqNullSafe(F.array(F.struct(unmarked.alias(_END_KEY)), F.struct(mark.alias(_END_KEY))))
 
 
-def parse_object(text: Column, schema: DataType | str) -> Column:
+def parse_object(text: Column, schema: DataType | str, allow_non_numbers: bool = True) -> Column:
     """Parse exactly one JSON object; any other text gives null. Select it as a column of its own.
 
     The result comes out of a generator, through which Catalyst pushes no filter. Otherwise each
     filter on a parsed field would get its own copy of the parser.
     """
-    return F.explode(F.array(F.when(is_json_object(text), F.from_json(text, schema, _OPTIONS))))
+    parsed = F.from_json(text, schema, _options(allow_non_numbers))
+    return F.explode(F.array(F.when(is_json_object(text, allow_non_numbers), parsed)))
 
 
 def json_type(value: Column) -> Column:
@@ -42,3 +44,7 @@ def json_type(value: Column) -> Column:
     )
     named = F.coalesce(F.try_element_at(names, sql_type), F.lit("number"))
     return F.when(value.isNull(), "null").otherwise(named)
+
+
+def _options(allow_non_numbers: bool) -> dict[str, str]:
+    return {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_non_numbers)}

@@ -70,7 +70,7 @@ def parse_requests(requests: DataFrame, cities: DataFrame) -> DataFrame:
     distinct = requests.select(schemas.REQUESTS.names).dropDuplicates(["request_id"])
     catalogue = cities.select("city_id", "city_name", F.lit(True).alias("is_listed"))
     named = lookup(distinct, catalogue, "city_id", spread_by="request_id", how="left")
-    parsed = named.withColumn("response", parse_object(F.col("payload"), _RESPONSE_SCHEMA))
+    parsed = named.withColumn("response", parse_object(F.col("payload"), _RESPONSE_SCHEMA, allow_non_numbers=False))
     faults = (
         F.col("is_listed").isNull(),
         F.col("http_status").isNull() | (F.col("http_status") >= 400),

@@ -44,6 +44,7 @@ def test_request_is_rejected_for_its_first_fault(spark):
         (request(json.dumps(response())[:-1]), "malformed"),
         (request(json.dumps(response()) * 2), "malformed"),
         (request(json.dumps([response()])), "malformed"),
+        (request(response(main=main | {"temp": float("nan")})), "malformed"),
         (request({}), "bad_field"),
         (request(response(weather=[])), "bad_field"),
         (request(response(weather=response()["weather"][0])), "bad_field"),
