@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.arithmetic import round_half_away
 from skyledger.functions.geo import great_circle_km, position_km
-from skyledger.functions.times import HOUR, period_number, period_start
+from skyledger.functions.times import HOUR, period_number, period_start, utc_month
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import lookup
 from skyledger.operators.rollups import hourly_temperatures
@@ -52,6 +52,13 @@ def shared_sites(cities: DataFrame, reporting: DataFrame, radius_km: float = NEI
     return materialize(located.join(chosen, "site").select("city_id", F.col("shared").alias("site")))
 
 
+def _sent_to_sites_in_reach(rows: DataFrame, time: Column, sites: DataFrame, radius_km: float) -> DataFrame:
+    """Repeat each row with every ``site`` in reach of its own. The month in the key splits a long history."""
+    dated = rows.withColumn("month", utc_month(time))
+    routes = dated.select("site", "month").distinct().join(sites_in_reach(sites, radius_km), "site")
+    return dated.join(routes, ["site", "month"]).drop("site", "month").withColumnRenamed("nearby_site", "site")
+
+
 def neighbour_temperature_check(
     silver: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM, max_difference: float = 5.0
 ) -> DataFrame:
@@ -64,7 +71,7 @@ def neighbour_temperature_check(
     temperatures = materialize(hourly_temperatures(silver))
     sites = shared_sites(cities, temperatures, radius_km)
     hours = lookup(temperatures, sites, "city_id", spread_by="hour_window")
-    offered = hours.withColumnRenamed("site", "nearby_site").join(sites_in_reach(sites, radius_km), "nearby_site")
+    offered = _sent_to_sites_in_reach(hours, F.col("hour_window"), sites, radius_km)
     others = F.count("*") - 1
     lower_middle = F.greatest(F.ceil(others / 2), F.lit(1)).cast("int")
     surroundings = offered.groupBy("site", "hour_window").agg(
@@ -104,8 +111,8 @@ def anomaly_systems(scored: DataFrame, cities: DataFrame, radius_km: float = NEI
     place = ["site", "hour", "anomaly_type"]
     # The numbers are fixed by writing them; a task that is run again cannot change them after that.
     nodes = materialize(cells.select(place).distinct().withColumn("node", F.monotonically_increasing_id()))
-    reached = nodes.join(sites_in_reach(sites, radius_km), "site").selectExpr(
-        "node AS a", "nearby_site AS site", "explode(array(hour, hour + 1)) AS hour", "anomaly_type"
+    reached = _sent_to_sites_in_reach(nodes, period_start(F.col("hour"), HOUR), sites, radius_km).selectExpr(
+        "node AS a", "site", "explode(array(hour, hour + 1)) AS hour", "anomaly_type"
     )
     links = reached.join(nodes, place).selectExpr("a", "node AS b")
     members = cells.join(nodes.join(connected_components(nodes, links), "node"), place)
