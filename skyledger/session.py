@@ -31,12 +31,11 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Tell whether every task of the session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the SQL settings that suit these jobs, leaving alone any that the user has chosen."""
-    cores = spark.sparkContext.defaultParallelism
     preferred = {
         # Split the partition of a hot city even when an aggregate follows the join.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -44,15 +43,6 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         "spark.sql.variant.allowDuplicateKeys": "true",
     }
-    if is_single_machine(spark):
-        preferred |= {
-            "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-            # Local files are quick to list and to open, so doing either in many tasks only adds time.
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-            "spark.sql.files.openCostInBytes": "256k",
-        }
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
