@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.models import forecast, outliers, weather_types
 from skyledger.operators import bronze, rollups
-from skyledger.operators.landing import folder_manifest, retained_files, schema_drift
+from skyledger.operators.landing import folder_manifest, load_audit, retained_files, schema_drift
 from skyledger.plans import layers, reports, updates
 from skyledger.plans.refresh import refresh
 from skyledger.session import get_spark
 from skyledger.sources import filesystem
 from skyledger.sources.catalog import DEFAULT_SCHEMA, CatalogSchema
+from skyledger.sources.folder_scan import UnreachableFolder
 from skyledger.sources.lake import Lake, LakeError, Layout
 from skyledger.sources.landing import Archive, JsonLines, Landing, LooseFiles
+from skyledger.sources.scratch import materialize
 from skyledger.streaming import jobs
 
 _LANDING_FORMS = {"files": LooseFiles, "lines": JsonLines, "archive": Archive}
@@ -47,7 +49,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("skyledger").setLevel(logging.INFO)
     try:
         return arguments.command(spark or get_spark(), arguments) or 0
-    except (FileNotFoundError, LakeError, reports.MissingCatalogue) as error:
+    except (FileNotFoundError, UnreachableFolder, LakeError, reports.MissingCatalogue) as error:
         parser.error(str(error))
 
 
@@ -97,32 +99,47 @@ def _replay(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Pack landed files into an archive. The files themselves stay."""
-    Archive(spark, arguments.archive).add(_landing(spark, arguments).read(arguments.since))
+    archive, landing = Archive(spark, arguments.archive), _landing(spark, arguments)
+    if isinstance(landing, LooseFiles):
+        archive.take_from(landing, arguments.since)
+    else:
+        archive.add(landing.read(arguments.since))
 
 
 def _tidy(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Join the many small bronze files that a stream has appended to the given days."""
-    _lake(spark, arguments, must_exist=True).bronze.compact([date.isoformat() for date in arguments.dates])
+    """Join the many small files that updates have appended, on the given days or on all."""
+    lake = _lake(spark, arguments, must_exist=True)
+    dates = arguments.dates and [date.isoformat() for date in arguments.dates]
+    for name in ("bronze", "silver", "dead_letters", "hourly", "anomalies"):
+        print(name, getattr(lake, name).compact(dates, arguments.file_megabytes * 1024 * 1024))
 
 
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Reconcile the stored layers; show the city days that do not add up, and fail if there are any."""
-    unbalanced = layers.audit(_lake(spark, arguments, must_exist=True)).where("NOT is_balanced")
-    if unbalanced.isEmpty():
-        print("Every city day adds up.")
-        return 0
-    _show(unbalanced)
-    return 1
+    """Reconcile the stored layers; show or write the city days that do not add up, and fail if there are any."""
+    unbalanced = materialize(layers.audit(_lake(spark, arguments, must_exist=True)).where("NOT is_balanced"))
+    _deliver(unbalanced, arguments)
+    count = unbalanced.count()
+    print(f"{count} city days do not add up." if count else "Every city day adds up.")
+    return int(count > 0)
+
+
+def _unloaded(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show or write the landed files that bronze lacks or has in another version, expiring ones first."""
+    landed = materialize(_landing(spark, arguments).read())
+    audited = load_audit(landed, _lake(spark, arguments, must_exist=True).bronze.read())
+    _deliver(audited.where("status != 'current'").orderBy(F.desc("lost_on_expiry"), "landed_at"), arguments)
+
+
+def _verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show or write the checks after a load: rows per layer and city, validity, and the hottest cities."""
+    _deliver(layers.verify_load(_lake(spark, arguments, must_exist=True), _registered(spark, arguments)), arguments)
 
 
 def _dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Show the dashboard's datasets."""
-    catalog = CatalogSchema(spark, arguments.schema)
-    if not catalog.has_table("snapshot"):
-        layers.link_gold(_lake(spark, arguments, must_exist=True), catalog)
-    for name, dataset in layers.serve_dashboard(catalog).items():
+    """Show the dashboard's datasets and widgets, or write each to a folder of its name."""
+    for name, rows in layers.serve_dashboard(_registered(spark, arguments)).items():
         print(name)
-        _show(dataset)
+        _deliver(rows, arguments, name)
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -144,7 +161,15 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _lake(spark: SparkSession, arguments: argparse.Namespace, must_exist: bool = False) -> Lake:
     layout = arguments.layout and Layout(arguments.layout)
-    return Lake(spark, arguments.lake, layout, arguments.format, must_exist=must_exist)
+    return Lake(spark, arguments.lake, layout, arguments.format, buckets=arguments.buckets, must_exist=must_exist)
+
+
+def _registered(spark: SparkSession, arguments: argparse.Namespace) -> CatalogSchema:
+    """The catalog schema of the gold tables. Without a metastore, they have to be registered anew."""
+    catalog = CatalogSchema(spark, arguments.schema)
+    if not catalog.has_table("snapshot"):
+        layers.link_gold(_lake(spark, arguments, must_exist=True), catalog)
+    return catalog
 
 
 def _landing(spark: SparkSession, arguments: argparse.Namespace) -> Landing:
@@ -161,9 +186,9 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=40)
 
 
-def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
+def _deliver(rows: DataFrame, arguments: argparse.Namespace, subfolder: str = "") -> None:
     if arguments.out:
-        rows.write.parquet(arguments.out)
+        rows.write.parquet(f"{arguments.out}/{subfolder}")
     else:
         _show(rows)
 
@@ -185,6 +210,8 @@ _OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the stored tables"},
     "--layout": {"choices": [layout.value for layout in Layout], "help": "of a new lake (default: by-city)"},
     "--format": {"choices": ["parquet", "orc"], "help": "of a new lake (default: parquet)"},
+    "--buckets": {"type": int, "help": "buckets of cities in a new lake by day (default: 8)"},
+    "--file-megabytes": {"type": int, "default": 128, "help": "size up to which files are joined"},
     "--schema": {"default": DEFAULT_SCHEMA, "help": "catalog schema of the gold tables"},
     "--requests": {"required": True, "help": "Parquet table of provider responses"},
     "--cities": {"required": True, "help": "Parquet table of the city catalogue"},
@@ -192,12 +219,12 @@ _OPTIONS = {
     "--archive": {"required": True, "help": "root folder of the archive"},
     "--run-id": {"help": "give a stopped run's id to resume it"},
     "--since": {"type": utc_time, "help": "read only the files that landed at or after this time"},
-    "--dates": {"required": True, "nargs": "+", "type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "--dates": {"nargs": "+", "type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "--interval": {"help": "time between batches, such as '1 minute'; without it, stop when caught up"},
-    "--max-files": {"type": int, "help": "most files in one batch"},
+    "--max-files": {"type": int, "help": "most files, or packs of loose files, in one batch"},
 }
 _LANDING = ("--landing", "--form")
-_LAKE = ("--lake", "--layout", "--format")
+_LAKE = ("--lake", "--layout", "--format", "--buckets")
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "land": (_land, ("--requests", "--cities", "--landing", *_LAKE)),
     "refresh": (_refresh, (*_LANDING, *_LAKE, "--schema", "--run-id")),
@@ -206,9 +233,11 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "stream": (_stream, (*_LANDING, *_LAKE, "--schema", "--interval", "--max-files")),
     "replay": (_replay, ("--cities", *_LAKE, "--schema")),
     "compact": (_compact, (*_LANDING, "--archive", "--since")),
-    "tidy": (_tidy, (*_LAKE, "--dates")),
-    "audit": (_audit, _LAKE),
-    "dashboard": (_dashboard, (*_LAKE, "--schema")),
+    "tidy": (_tidy, (*_LAKE, "--dates", "--file-megabytes")),
+    "audit": (_audit, (*_LAKE, "--out")),
+    "unloaded": (_unloaded, (*_LANDING, *_LAKE, "--out")),
+    "verify": (_verify, (*_LAKE, "--schema", "--out")),
+    "dashboard": (_dashboard, (*_LAKE, "--schema", "--out")),
     "report": (_report, ("name", *_LAKE, "--with-cities", "--out")),
     "inspect": (_inspect, ("view", *_LANDING, "--out")),
     "train": (_train, ("model", *_LAKE, "--out")),

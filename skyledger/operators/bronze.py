@@ -62,16 +62,9 @@ def one_row_per_file(bronze: DataFrame) -> DataFrame:
     return greatest_per_group(bronze, ["source_file"], ("event_timestamp",))
 
 
-def path_dates(bronze: DataFrame) -> DataFrame:
-    """The distinct pairs of the date in a row's path, empty if it has none, and its ``ingest_date``."""
-    path_date = F.regexp_extract("source_file", r"date=(\d{4}-\d\d-\d\d)", 1)
-    return bronze.select(path_date.alias("path_date"), "ingest_date").distinct()
-
-
 @cache
 def _partition_fields() -> dict[str, Column]:
     return {
-        # A partition folder cannot tell an empty name from none.
         "city_name": F.nullif(F.col("city_name"), F.lit("")),
         "ingest_date": utc_date("event_timestamp"),
         "ingest_hour": utc_hour_of_day("event_timestamp"),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.arithmetic import round_half_away
+from skyledger.operators.joins import union_all
 
 _HEADLINE = ("city_name", "temperature_celsius", "comfort_level", "weather_description")
 
@@ -24,6 +25,18 @@ def hottest_cities(snapshot: DataFrame) -> DataFrame:
     return _hottest_first(snapshot).select(*_HEADLINE)
 
 
+def heat_ranking(snapshot: DataFrame) -> DataFrame:
+    """Like `hottest_cities`, unsorted but with ``heat_rank``: 1 plus the number of strictly hotter cities.
+
+    Cities are ranked within each whole degree, and only the degrees' totals meet in one task.
+    """
+    by_degree = snapshot.select(*_HEADLINE, F.floor("temperature_celsius").alias("degree"))
+    hotter = F.sum("count").over(Window.orderBy(F.desc("degree"))) - F.col("count")
+    offsets = by_degree.groupBy("degree").count().select("degree", hotter.alias("hotter"))
+    rank = F.col("hotter") + F.rank().over(Window.partitionBy("degree").orderBy(F.desc("temperature_celsius")))
+    return by_degree.join(offsets, "degree").select(rank.cast("int").alias("heat_rank"), *_HEADLINE)
+
+
 def current_temperature(snapshot: DataFrame) -> DataFrame:
     """Current temperature and its category per city, hottest first."""
     return _hottest_first(snapshot).select("city_name", "temperature_celsius", "temp_category")
@@ -90,3 +103,19 @@ def comfort_pie_widget(city_counts: DataFrame) -> DataFrame:
 def trend_widget(trend: DataFrame) -> DataFrame:
     """One point of `hourly_temperature_trend` per name and hour; cities that share a name add up."""
     return trend.groupBy("city_name", "hour_window").agg(F.sum("avg_temp").alias("sum_avg_temp"))
+
+
+def widgets(snapshot: DataFrame, hourly: DataFrame) -> dict[str, DataFrame]:
+    """What the dashboard's five widgets show, by name. The bar widget shows its dataset as it is."""
+    return {
+        "current_temperature": current_temperature(snapshot),
+        "widget_live_counts": live_table_widget(live_conditions(snapshot)),
+        "widget_rainfall": rainfall_widget(rainfall_by_city(hourly)),
+        "widget_comfort_pie": comfort_pie_widget(comfort_city_counts(snapshot)),
+        "widget_hourly_trend": trend_widget(hourly_temperature_trend(hourly)),
+    }
+
+
+def all_widget_rows(snapshot: DataFrame, hourly: DataFrame) -> DataFrame:
+    """The rows of all `widgets` in one table, each with its ``widget`` and with nulls in the others' columns."""
+    return union_all(rows.select(F.lit(name).alias("widget"), "*") for name, rows in widgets(snapshot, hourly).items())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.json_text import json_type, parse_object
 from skyledger.functions.times import utc_date
+from skyledger.operators.bronze import one_row_per_file, parse_files
 
 RETENTION_DAYS = 30
 
@@ -24,6 +25,37 @@ def retained_files(
     return aged.where(F.col("age_days") <= days)
 
 
+def load_audit(landed: DataFrame, bronze: DataFrame, days: int = RETENTION_DAYS) -> DataFrame:
+    """Tell for each landed file whether ``bronze`` has it as it is now.
+
+    ``status`` is rejected, not_loaded, changed or current, and ``changed_fields`` names what differs.
+    ``lost_on_expiry`` marks the files that are not current and that `retained_files` does not keep.
+    """
+    names = sorted(schemas.READING.names)
+    city_name = F.expr("nullif(city_name, '') AS city_name")
+    fields = F.struct(city_name, *(name for name in names if name != "city_name"))
+    files = parse_files(landed).select("source_file", "landed_at", "reason", fields.alias("landed"))
+    # Bronze holds far more history than the landing zone; only what is still there is deduplicated.
+    still_landed = one_row_per_file(bronze.join(landed.select("source_file"), "source_file", "left_semi"))
+    paired = files.join(still_landed.select("source_file", fields.alias("stored")), "source_file", "left")
+    differing = F.concat_ws(",", *(F.expr(f"if(landed.{name} <=> stored.{name}, NULL, '{name}')") for name in names))
+    status = (
+        F.when(F.isnotnull("reason"), "rejected")
+        .when(F.isnull("stored"), "not_loaded")
+        .when(F.col("differing") != "", "changed")
+        .otherwise("current")
+    )
+    age_days = F.datediff(landed.agg(F.max(utc_date("landed_at"))).scalar(), utc_date("landed_at"))
+    judged = paired.withColumn("differing", differing).withColumn("status", status)
+    return judged.select(
+        "source_file",
+        "landed_at",
+        "status",
+        F.when(F.col("status") == "changed", F.col("differing")).alias("changed_fields"),
+        ((F.col("status") != "current") & (age_days > days)).alias("lost_on_expiry"),
+    )
+
+
 def folder_manifest(landed: DataFrame) -> DataFrame:
     """Files, bytes and the span of landing times per original folder."""
     folder = F.regexp_extract("source_file", r"(?s)^(.*)/", 1)

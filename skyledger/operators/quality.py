@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, utc_date, utc_minute
+from skyledger.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, utc_date, utc_hour, utc_minute
 from skyledger.operators.joins import union_all
 from skyledger.operators.silver import PRECEDENCE, is_valid, validation_rules
 from skyledger.rules import STANDARD_RULES, Rules
@@ -24,6 +24,46 @@ def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def derived_layer_counts(bronze: DataFrame, screened: DataFrame) -> DataFrame:
+    """Like `layer_counts`, for layers that are not built: one pass over the screened rows tells all their sizes."""
+    hours = screened.groupBy("city_id", "city_name", "country", utc_hour("event_timestamp")).agg(
+        F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("invalid")
+    )
+    is_filled = F.col("valid") > 0
+    sizes = hours.agg(
+        _total("valid").alias("silver"),
+        _total("invalid").alias("dead_letters"),
+        F.count_if(is_filled).alias("hourly"),
+        _total("valid").alias("anomalies"),
+        F.count_distinct(F.when(is_filled, F.col("city_id"))).alias("snapshot"),
+    )
+    return layer_counts({"bronze": bronze}).union(sizes.unpivot([], None, "layer", "row_count"))
+
+
+def load_report(layers: Mapping[str, DataFrame], ranked_cities: DataFrame) -> DataFrame:
+    """The checks after a load in one table, told apart by ``check_name``.
+
+    ``layer_rows`` counts each layer, ``city_rows`` bronze and silver by city name, ``validity`` silver
+    and the dead letters, and ``hottest`` has the ranked cities. Columns of other checks are null.
+    """
+    per_city = records_per_city({name: layers[name] for name in ("bronze", "silver")})
+    screened = layers["silver"].selectExpr("true AS is_valid").union(layers["dead_letters"].select("is_valid"))
+    checks = {
+        "city_rows": per_city.withColumnRenamed("record_count", "row_count"),
+        "layer_rows": layer_counts(layers),
+        "validity": validity_counts(screened),
+        "hottest": ranked_cities,
+    }
+    return union_all(rows.select(F.lit(name).alias("check_name"), "*") for name, rows in checks.items())
+
+
+def first_run(landed_at: str = "landed_at") -> Column:
+    """The start of the first hourly refresh at or after a landing time."""
+    landed = F.unix_micros(landed_at)
+    wait = F.pmod(REFRESH_DELAY_SECONDS * MICROS_PER_SECOND - landed, F.lit(HOUR * MICROS_PER_SECOND))
+    return F.timestamp_micros(landed + wait)
+
+
 def records_per_city(layers: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows per city name in each named layer, sorted."""
     names = union_all(rows.select(F.lit(name).alias("layer"), "city_name") for name, rows in layers.items())
@@ -122,12 +162,10 @@ def metrics_per_run(history: DataFrame, rules: Rules = STANDARD_RULES) -> DataFr
     History is not screened again for every run. Each city minute contributes a change to the counts
     in the runs that bring it a row, and the changes are added up over one row per run.
     """
-    landed = F.unix_micros("landed_at")
-    wait = F.pmod(REFRESH_DELAY_SECONDS * MICROS_PER_SECOND - landed, F.lit(HOUR * MICROS_PER_SECOND))
     arrivals = history.groupBy(
         "city_id",
         utc_minute("event_timestamp").alias("minute"),
-        F.timestamp_micros(landed + wait).alias("run_at"),
+        first_run().alias("run_at"),
     ).agg(
         F.count("*").alias("new_rows"),
         F.max(F.struct(*PRECEDENCE, is_valid(rules).cast("int").alias("valid"))).alias("best"),

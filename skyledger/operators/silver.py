@@ -54,8 +54,7 @@ def _features() -> dict[str, Column]:
 
 def deduplicate(bronze: DataFrame) -> DataFrame:
     """Keep the latest reading per city and minute. A city's readings without a time are one minute."""
-    # The date follows from the minute, but naming it spares rows partitioned by city day a shuffle.
-    minute = [utc_minute("event_timestamp"), "city_id", "ingest_date"]
+    minute = [utc_minute("event_timestamp"), "city_id"]
     # The name only decides between a repaired reading and a nameless copy of it.
     return greatest_per_group(bronze, minute, (*PRECEDENCE, "city_name"))
 

@@ -6,18 +6,26 @@ import logging
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from skyledger import schemas
 from skyledger.operators import anomalies, bronze, dashboard, payloads, quality, rollups, silver
-from skyledger.session import cached, side_by_side, spread
+from skyledger.session import cached, side_by_side
 from skyledger.sources.catalog import CatalogSchema
 from skyledger.sources.lake import Lake
 from skyledger.sources.landing import JsonLines
+from skyledger.sources.scratch import Scratch
+from skyledger.sources.tables import Dates
 
 GOLD_TABLES = ("hourly", "anomalies", "snapshot")
-# A city day has 1,440 readings and some retries. Beyond this it is not given to a single task.
-MAX_ROWS_PER_CITY_DAY = 20_000
+# The columns under which the catalog offers each gold table, whichever job registered it. A managed
+# table has its partition column last. The snapshot's ``city_id`` serves only its upserts.
+REGISTERED_COLUMNS = {
+    "hourly": schemas.HOURLY.names,
+    "anomalies": [*(name for name in schemas.ANOMALIES.names if name != "ingest_date"), "ingest_date"],
+    "snapshot": [name for name in schemas.SNAPSHOT.names if name != "city_id"],
+}
 
 Counts = dict[str, int]
 
@@ -43,38 +51,40 @@ def load_bronze(lake: Lake, landed: DataFrame, fill_missing: bool = True) -> Cou
         side_by_side(
             lake.spark,
             partial(store_bronze, lake, bronze.loaded_rows(parsed)),
-            partial(lake.rejected_files.replace, bronze.rejected_files(parsed)),
+            partial(lake.rejected_paths.replace, bronze.rejected_files(parsed)),
         )
     return _report("bronze", files_found=found, rows_loaded=found - rejected, files_rejected=rejected)
 
 
 def store_bronze(lake: Lake, bronze_rows: DataFrame) -> None:
     """Replace bronze, and the index by which later merges find its files."""
-    lake.bronze.replace(bronze_rows)
-    lake.path_dates.replace(bronze.path_dates(lake.bronze.read()))
+    lake.bronze_paths.replace(bronze_rows)
 
 
 def build_silver(lake: Lake, bronze_rows: DataFrame | None = None) -> Counts:
     """Replace silver and the dead letters, from ``bronze_rows`` or else from stored bronze.
 
-    One shuffle by city day serves both the deduplication and the folders of silver. If a day is
-    flooded with copies, they are thinned out before a shuffle by minute, and the write needs another.
+    Bronze is read once. Copies are thinned out before the shuffle by city and minute, and the rows
+    are counted as they pass.
     """
     source = lake.bronze.read() if bronze_rows is None else bronze_rows
-    total, busiest = silver.day_counts(source).agg(F.sum("reading_count"), F.max("reading_count")).fillna(0).first()
-    by_city = busiest <= MAX_ROWS_PER_CITY_DAY
-    if by_city:
-        source = spread(source, "city_id", "ingest_date")
-    with cached(silver.screen(source, lake.rules)) as screened:
-        valid, invalid = quality.validity_counts(screened).first()
+    read, kept = Observation(), Observation()
+    screened = silver.screen(source.observe(read, F.count("*").alias("rows")), lake.rules)
+    with Scratch(lake.spark) as scratch:
+        counters = F.count("*").alias("rows"), F.count_if("is_valid").alias("valid")
+        screened = scratch.store(screened.observe(kept, *counters))
         clean = silver.valid_rows(screened)
         side_by_side(
             lake.spark,
-            partial(lake.silver.replace, clean, by_city),
+            partial(lake.silver.replace, clean),
             partial(lake.dead_letters.replace, silver.dead_letters(screened)),
             partial(lake.silver_days.replace, silver.day_counts(clean)),
         )
-    return _report("silver", duplicates=total - valid - invalid, valid=valid, invalid=invalid)
+        # Spark drops the steps before an empty shuffle from the plan, and their counters with them.
+        if screened.isEmpty():
+            return _report("silver", duplicates=0, valid=0, invalid=0)
+    rows, valid = kept.get["rows"], kept.get["valid"]
+    return _report("silver", duplicates=read.get["rows"] - rows, valid=valid, invalid=rows - valid)
 
 
 def build_gold(
@@ -113,28 +123,51 @@ def published(lake: Lake, table: str) -> DataFrame:
 
 
 def register_gold(lake: Lake, catalog: CatalogSchema, tables: Collection[str] = GOLD_TABLES) -> None:
-    """Copy the named gold tables into managed tables of the catalog."""
+    """Copy the named gold tables into managed tables of the catalog.
+
+    The anomalies get a folder for each ``ingest_date``. The hourly table has no column that suits a
+    folder, and is sorted by time instead, so that a query for some hours skips the other row groups.
+    """
+
+    def copy(name: str) -> None:
+        rows = published(lake, name).select(REGISTERED_COLUMNS[name])
+        if name == "anomalies":
+            catalog.replace(name, rows.hint("rebalance", "ingest_date"), ["ingest_date"])
+        else:
+            catalog.replace(name, rows.orderBy("hour_window") if name == "hourly" else rows)
+
     catalog.create_if_absent()
-    side_by_side(lake.spark, *(partial(catalog.replace, name, published(lake, name)) for name in tables))
+    side_by_side(lake.spark, *(partial(copy, name) for name in tables))
 
 
-def link_gold(lake: Lake, catalog: CatalogSchema) -> None:
+def link_gold(lake: Lake, catalog: CatalogSchema, changed: Dates | None = None) -> None:
     """Register the gold tables after an update, without copying their history.
 
-    The hourly and anomalies tables are named where they lie. Their folder columns come last, and
-    ``date`` or ``month`` is among them if the layout has it.
+    The hourly and anomalies tables become views of the stored ones. If they are views already, and
+    readings of the dates ``changed`` are all that has come since, only those dates are looked at.
     """
     register_gold(lake, catalog, ["snapshot"])
-    catalog.link("hourly", lake.hourly)
-    catalog.link("anomalies", lake.anomalies)
+    catalog.link("hourly", lake.hourly, REGISTERED_COLUMNS["hourly"], changed)
+    catalog.link("anomalies", lake.anomalies, REGISTERED_COLUMNS["anomalies"], changed)
 
 
 def serve_dashboard(catalog: CatalogSchema) -> dict[str, DataFrame]:
-    """The dashboard's datasets over the registered tables, also offered as views ``dashboard_<name>``."""
-    datasets = dashboard.datasets(catalog.table("snapshot"), catalog.table("hourly"))
-    for name, dataset in datasets.items():
-        dataset.createOrReplaceTempView(f"dashboard_{name}")
-    return datasets
+    """The dashboard's datasets and widgets over the registered tables, also offered as views ``dashboard_<name>``."""
+    snapshot, hourly = catalog.table("snapshot"), catalog.table("hourly")
+    served = dashboard.datasets(snapshot, hourly) | dashboard.widgets(snapshot, hourly)
+    for name, rows in served.items():
+        rows.createOrReplaceTempView(f"dashboard_{name}")
+    return served
+
+
+def stored_layers(lake: Lake) -> dict[str, DataFrame]:
+    """Bronze, silver, the dead letters and the gold tables, by name."""
+    return {name: getattr(lake, name).read() for name in ("bronze", "silver", "dead_letters", *GOLD_TABLES)}
+
+
+def verify_load(lake: Lake, catalog: CatalogSchema) -> DataFrame:
+    """The checks after a load, from the stored tables and the registered snapshot; see `quality.load_report`."""
+    return quality.load_report(stored_layers(lake), dashboard.heat_ranking(catalog.table("snapshot")))
 
 
 def audit(lake: Lake, bronze_rows: DataFrame | None = None) -> DataFrame:

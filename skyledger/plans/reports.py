@@ -6,14 +6,18 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.models import clipping, forecast, rain
 from skyledger.operators import anomalies, dashboard, monitoring, quality, regions, rollups, series
-from skyledger.operators.joins import union_all
+from skyledger.plans import layers
 from skyledger.sources.lake import Lake
 
 # Each report's operator, followed by what it takes.
 REPORTS: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
+    "layer_counts": (quality.layer_counts, "layers"),
+    "records_per_city": (quality.records_per_city, "reading_layers"),
+    "validity_counts": (quality.validity_counts, "screened"),
     "duplicate_counts": (quality.duplicate_counts, "bronze"),
     "evicted_valid_readings": (quality.evicted_valid_readings, "bronze", "rules"),
     "distinct_observations": (monitoring.distinct_observations, "bronze"),
@@ -41,6 +45,8 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
     "anomaly_systems": (regions.anomaly_systems, "anomalies", "cities"),
     "daily_summary": (rollups.daily_summary, "anomalies"),
     "current_conditions": (dashboard.current_conditions, "snapshot"),
+    "hottest_cities": (dashboard.hottest_cities, "snapshot"),
+    "widgets": (dashboard.all_widget_rows, "snapshot", "hourly"),
     "temperature_heatmap": (regions.temperature_heatmap, "snapshot"),
     "gold_summary": (quality.gold_summary, "hourly", "anomalies", "snapshot"),
 }
@@ -59,7 +65,9 @@ def report(name: str, lake: Lake, cities: DataFrame | None = None) -> DataFrame:
         "cities": lambda: cities,
         "rules": lambda: lake.rules,
         "bronze": lake.bronze.read,
-        "screened": lambda: union_all([lake.silver.read(), lake.dead_letters.read()]),
+        "layers": lambda: layers.stored_layers(lake),
+        "reading_layers": lambda: {"bronze": lake.bronze.read(), "silver": lake.silver.read()},
+        "screened": lambda: lake.silver.read().withColumn("is_valid", F.lit(True)).union(lake.dead_letters.read()),
         "silver": lake.silver.read,
         "hourly_temperatures": lambda: rollups.hourly_temperatures(lake.silver.read()),
         "hourly": lake.hourly.read,

@@ -2,7 +2,8 @@
 
 The unit of change is a city day. Each job works out which city days it concerns from its input,
 never from how the tables differ, and computes those anew. So a job that stopped between two
-tables is put right by running it again, and running it twice does no harm.
+tables is put right by running it again, and running it twice does no harm. What gets written is only
+what has changed: readings that come in order are appended, and a late one rewrites its own partitions.
 """
 
 from __future__ import annotations
@@ -15,25 +16,25 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators import anomalies, bronze, changes, monitoring, rollups, silver
-from skyledger.operators.joins import matching, not_matching, union_all
+from skyledger.operators.joins import matching, union_all
 from skyledger.plans.layers import GOLD_TABLES
 from skyledger.session import side_by_side
 from skyledger.sources.lake import Lake
 from skyledger.sources.scratch import Scratch, materialize
-from skyledger.sources.tables import Dates, Scope
+from skyledger.sources.tables import Dates, Scope, distinct_dates
 
 
-def merge_files(lake: Lake, landed: DataFrame, gold: Collection[str] = GOLD_TABLES) -> None:
-    """Carry new, late and corrected files through bronze, silver and the named gold tables."""
+def merge_files(lake: Lake, landed: DataFrame, gold: Collection[str] = GOLD_TABLES) -> Dates:
+    """Carry new, late and corrected files through bronze, silver and the named gold tables; return their dates."""
     merge_bronze(lake, landed)
-    _catch_up(lake, gold)
+    return _catch_up(lake, gold)
 
 
-def merge_readings(lake: Lake, bronze_rows: DataFrame, gold: Collection[str] = GOLD_TABLES) -> None:
+def merge_readings(lake: Lake, bronze_rows: DataFrame, gold: Collection[str] = GOLD_TABLES) -> Dates:
     """Like `merge_files`, for readings that are typed already, one per ``source_file``."""
     with Scratch(lake.spark) as scratch:
         _upsert_bronze(lake, scratch.store(bronze_rows), scratch)
-    _catch_up(lake, gold)
+    return _catch_up(lake, gold)
 
 
 def merge_bronze(lake: Lake, landed: DataFrame) -> None:
@@ -44,59 +45,56 @@ def merge_bronze(lake: Lake, landed: DataFrame) -> None:
     """
     with Scratch(lake.spark) as scratch:
         parsed = scratch.store(bronze.parse_files(landed))
-        files = Scope(parsed.select("source_file"))
         side_by_side(
             lake.spark,
             partial(_upsert_bronze, lake, bronze.loaded_rows(parsed), scratch),
-            partial(lake.rejected_files.replace_scope, files, bronze.rejected_files(parsed)),
+            partial(_upsert_quarantine, lake, parsed),
         )
 
 
+def _upsert_quarantine(lake: Lake, parsed: DataFrame) -> None:
+    rejected = bronze.rejected_files(parsed)
+    lake.rejected_paths.announce(rejected)
+    lake.rejected_files.replace_scope(lake.rejected_paths.scope_of(parsed), rejected)
+
+
 def _upsert_bronze(lake: Lake, rows: DataFrame, scratch: Scratch) -> None:
     """A rewritten file may move to another city or day, so every day that can hold its path is searched.
 
     Its old and new city days are noted before bronze changes, as afterwards nothing tells the old.
     """
-    files = Scope(rows.select("source_file"), _dates_with_paths(lake, rows))
+    files = lake.bronze_paths.scope_of(rows)
     days = Scope.of_city_days(rows.unionByName(lake.bronze.read_scope(files)), scratch)
-    side_by_side(lake.spark, partial(lake.pending_days.append, days.keys), partial(_index_paths, lake, rows))
-    lake.bronze.replace_scope(Scope(files.keys, days.dates), rows)
-
-
-def _index_paths(lake: Lake, rows: DataFrame) -> None:
-    """Enter rows that are about to join bronze in its index, unless bronze was written without one."""
-    new = not_matching(bronze.path_dates(rows), lake.path_dates.read())
-    if not lake.bronze.exists() or (lake.path_dates.exists() and not new.isEmpty()):
-        lake.path_dates.append(new)
-
+    side_by_side(lake.spark, partial(lake.pending_days.append, days.keys), partial(lake.bronze_paths.announce, rows))
+    lake.bronze.replace_scope(days.with_keys(files.keys), rows)
 
-def _dates_with_paths(lake: Lake, rows: DataFrame) -> Dates | None:
-    if not lake.path_dates.exists():
-        return None
-    return Scope.of(matching(lake.path_dates.read(), bronze.path_dates(rows).select("path_date"))).dates
 
-
-def _catch_up(lake: Lake, gold: Collection[str]) -> None:
-    follow_bronze(lake, lake.pending_days.read(), gold)
+def _catch_up(lake: Lake, gold: Collection[str]) -> Dates:
+    changed = follow_bronze(lake, lake.pending_days.read(), gold)
     lake.pending_days.clear()
+    return changed
 
 
 def append_files(lake: Lake, parsed: DataFrame) -> None:
-    """Append parsed files to bronze, or to the quarantine, unless they are there already."""
-    loaded = bronze.loaded_rows(parsed)
-    _index_paths(lake, loaded)
-    side_by_side(
-        lake.spark,
-        partial(lake.bronze.append_missing, loaded, "source_file"),
-        partial(lake.rejected_files.append_missing, bronze.rejected_files(parsed), "source_file"),
-    )
+    """Append parsed files, one per path, to bronze or the quarantine. A path that bronze has is passed over.
+
+    A file that was caught half written, and has become readable since, leaves the quarantine.
+    """
+    loaded_before = lake.bronze.read(lake.bronze_paths.scope_of(parsed).dates).select("source_file")
+    with Scratch(lake.spark) as scratch:
+        new = scratch.store(parsed.join(loaded_before, "source_file", "left_anti"))
+        # Bronze comes last, since a replay passes over what it has.
+        loaded = bronze.loaded_rows(new)
+        side_by_side(lake.spark, partial(_upsert_quarantine, lake, new), partial(lake.bronze_paths.announce, loaded))
+        lake.bronze.append(loaded)
 
 
-def follow_bronze(lake: Lake, changed: DataFrame, gold: Collection[str] = GOLD_TABLES) -> None:
-    """Compute the city days of ``changed`` anew from stored bronze, in silver and the named gold tables."""
+def follow_bronze(lake: Lake, changed: DataFrame, gold: Collection[str] = GOLD_TABLES) -> Dates:
+    """Compute the city days of ``changed`` anew from stored bronze, in silver and gold, and return their dates."""
     with Scratch(lake.spark) as scratch:
         days = Scope.of_city_days(changed, scratch)
         _restate(lake, days, lake.bronze.read_scope(days), gold, scratch)
+    return days.dates
 
 
 def add_readings(lake: Lake, bronze_rows: DataFrame, gold: Collection[str] = GOLD_TABLES) -> None:
@@ -123,7 +121,7 @@ def replay_dead_letters(lake: Lake, cities: DataFrame, gold: Collection[str] = G
         days = Scope.of_city_days(repaired, scratch)
         if not days.dates:
             return repaired
-        files = Scope(repaired.select("source_file"), days.dates)
+        files = days.with_keys(repaired.select("source_file"))
         if lake.bronze.exists():
             lake.bronze.replace_scope(files, repaired)
         lake.silver.append_missing(repaired, "source_file")
@@ -144,14 +142,53 @@ def track_outages(lake: Lake, bronze_rows: DataFrame) -> None:
         lake.reported_minutes.replace_scope(days, scratch.store(merged))
 
         # A gap belongs to the day on which it ends, so the next reporting day is concerned too.
-        history = lake.reported_minutes.read().join(days.keys, "city_id", "left_semi")
-        previous = scratch.store(monitoring.previous_reports(history))
+        previous = scratch.store(monitoring.previous_reports(_reports_around(lake, days)))
         following = matching(previous, days.keys.withColumnRenamed("ingest_date", "previous_date"))
         concerned = Scope.of_city_days(union_all([days.keys, following]), scratch)
         gaps = monitoring.outages(lake.reported_minutes.read_scope(concerned), previous)
         lake.gaps.replace_scope(concerned, scratch.store(gaps))
 
 
+def _reports_around(lake: Lake, days: Scope) -> DataFrame:
+    """The reporting days of the changed cities, from the last one before their first change onwards.
+
+    That one is nearly always the day before. Older days are opened only for a city where it is not.
+    """
+    table, columns = lake.reported_minutes, (*schemas.CITY_DAYS.names, "last_minute")
+    since = days.keys.agg(F.date_sub(F.min("ingest_date"), 1)).scalar()
+    stored = [date for (date,) in table.partitions()]
+    listed = lake.spark.range(1).select(F.explode(F.split(F.lit(" ".join(stored)), " ")).alias("date"))
+    recent_dates = distinct_dates(listed.where(F.col("date").cast("date") >= since), F.col("date"))
+    first_changes = days.keys.groupBy("city_id").agg(F.min("ingest_date").alias("first_change"))
+    recent = table.read(recent_dates).select(*columns).join(first_changes, "city_id")
+    resuming = first_changes.join(recent.where("ingest_date < first_change"), "city_id", "left_anti")
+    older_dates = sorted(set(stored) - set(recent_dates))
+    if not older_dates or resuming.isEmpty():
+        return recent
+    older = table.read(older_dates).join(resuming, "city_id", "left_semi").groupBy("city_id")
+    return union_all([recent, older.agg(*(F.max(name).alias(name) for name in columns[1:]))])
+
+
+def add_counted_readings(lake: Lake, history: DataFrame, batch_id: int) -> None:
+    """Like `add_readings` for a micro-batch of readings with ``landed_at``, which also gets a row of metrics.
+
+    An empty batch gets none, and neither does one that has its row already.
+    """
+    last = lake.batch_metrics.read().orderBy(F.desc("batch_number")).first()
+    new_rows, landed_through = history.agg(F.count("*"), F.max(F.unix_micros("landed_at"))).first()
+    if not new_rows or (last and last.stream_batch_id == batch_id):
+        return
+    add_readings(lake, bronze.as_bronze(history), gold=[])
+    bronze_rows = new_rows + (last.bronze_rows if last else 0)
+    valid = lake.silver_days.read().agg(F.sum("reading_count")).first()[0] or 0
+    invalid = lake.dead_letters.read().count()
+    number = last.batch_number + 1 if last else 1
+    figures = (number, landed_through, new_rows, bronze_rows, bronze_rows - valid - invalid, valid, invalid, batch_id)
+    row = lake.spark.range(1).select(*(F.lit(figure).cast("long") for figure in figures))
+    row = row.toDF(*schemas.BATCH_METRICS.names).withColumn("landed_through", F.timestamp_micros("landed_through"))
+    lake.batch_metrics.append(row)
+
+
 def _bronze_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*schemas.BRONZE.names)
 
@@ -198,8 +235,8 @@ def _rescore(lake: Lake, days: Scope, scratch: Scratch) -> Scope:
     reach = changes.days_to_rescore(lake.silver_days.read(), days.keys, lake.rules.baseline_rows)
     needed = Scope.of(scratch.store(reach))
     stale = Scope.of(needed.keys.where("is_stale").drop("is_stale"))
-    readings = lake.silver.read_scope(Scope(needed.keys.drop("is_stale"), needed.dates))
-    lake.anomalies.replace_scope(stale, matching(anomalies.score(readings, lake.rules), stale.keys))
+    readings = lake.silver.read_scope(needed.with_keys(needed.keys.drop("is_stale")))
+    lake.anomalies.replace_scope(stale, scratch.store(matching(anomalies.score(readings, lake.rules), stale.keys)))
     return stale
 
 

@@ -4,24 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import anomalies, monitoring, quality, regions, silver
+from skyledger.operators import monitoring, quality, regions
 from skyledger.plans import layers
-from skyledger.queries.inputs import Inputs, new_lake
+from skyledger.plans.refresh import refresh
+from skyledger.queries.inputs import Inputs, new_catalog, new_lake
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each layer gets from the history of readings."""
     inputs = Inputs(spark, data_dir)
-    return quality.layer_counts(
-        {
-            "bronze": inputs.bronze(),
-            "silver": inputs.silver(),
-            "dead_letters": silver.dead_letters(inputs.screened()),
-            "hourly": inputs.hourly(),
-            "anomalies": anomalies.score(inputs.silver()),
-            "snapshot": inputs.snapshot(),
-        }
-    )
+    return quality.derived_layer_counts(inputs.bronze(), inputs.screened())
+
+
+def load_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a lake from the landed files, and check it: rows per layer and city, validity, the hottest cities."""
+    lake, catalog = new_lake(spark), new_catalog(spark)
+    refresh(Inputs(spark, data_dir).landing(), lake, catalog)
+    return layers.verify_load(lake, catalog)
 
 
 def records_per_city(spark: SparkSession, data_dir: str) -> DataFrame:

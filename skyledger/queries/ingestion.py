@@ -52,8 +52,14 @@ def raw_retention(
     return landing.retained_files(Inputs(spark, data_dir).landing().listing(), as_of, days)
 
 
+def landing_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that the history lacks or has in another version, and which of them retention would drop."""
+    inputs = Inputs(spark, data_dir)
+    return landing.load_audit(inputs.landing().read(), inputs.history())
+
+
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the landed files into an archive by landing day, and list its content per folder."""
     archive = Archive(spark, new_folder(spark, "archive"))
-    archive.add(Inputs(spark, data_dir).landing().packs())
-    return landing.folder_manifest(archive.packs())
+    archive.add(Inputs(spark, data_dir).landing().read())
+    return landing.folder_manifest(archive.read())

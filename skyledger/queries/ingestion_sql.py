@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from skyledger import schemas
-from skyledger.queries.inputs_sql import bronze_of, in_utc
+from skyledger.queries.inputs_sql import BRONZE, bronze_of, in_utc
 
 _NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
@@ -131,3 +131,16 @@ FOLDER_MANIFEST = f"""
            count(*) AS file_count, sum(coalesce(strlen(body), 0))::BIGINT AS body_bytes,
            min(landed_at) AS first_landed, max(landed_at) AS last_landed
     FROM ({_DOCUMENTS}) GROUP BY 1"""
+
+_DIFFERING_FIELDS = ", ".join(
+    f"if(landed.{name} IS DISTINCT FROM stored.{name}, '{name}', NULL)" for name in sorted(schemas.READING.names)
+)
+
+AUDITED_FILES = f"""
+    SELECT source_file, landed_at, status, if(status = 'changed', differing, NULL) AS changed_fields,
+           status != 'current' AND source_file NOT IN (SELECT source_file FROM ({RETAINED_FILES})) AS lost_on_expiry
+    FROM (SELECT source_file, landed_at, concat_ws(',', {_DIFFERING_FIELDS}) AS differing,
+                 CASE WHEN landed.source_file IS NULL THEN 'rejected' WHEN stored.source_file IS NULL THEN 'not_loaded'
+                      WHEN differing != '' THEN 'changed' ELSE 'current' END AS status
+          FROM ({_DOCUMENTS}) LEFT JOIN ({LOADED_FILES}) landed USING (source_file)
+          LEFT JOIN (SELECT DISTINCT * FROM ({BRONZE})) AS stored USING (source_file))"""

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.times import DAY, MICROS_PER_SECOND, micros_between
-from skyledger.operators import bronze, changes
+from skyledger.operators import bronze, changes, dashboard
 from skyledger.plans import layers, updates
-from skyledger.queries.inputs import Inputs, new_lake
+from skyledger.queries.inputs import Inputs, new_catalog, new_lake
 from skyledger.session import side_by_side
 from skyledger.sources.lake import Lake, Layout
 from skyledger.sources.scratch import Scratch, materialize
@@ -63,6 +63,15 @@ def gold_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.snapshot.read()
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the landed files through a registered lake, and return what the five widgets then show."""
+    inputs, catalog = Inputs(spark, data_dir), new_catalog(spark)
+    lake = lake_with_history(inputs, *layers.GOLD_TABLES)
+    layers.link_gold(lake, catalog)
+    layers.link_gold(lake, catalog, changed=updates.merge_files(lake, inputs.landing().read()))
+    return dashboard.all_widget_rows(catalog.table("snapshot"), catalog.table("hourly"))
+
+
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the last day alone, backfill the older history, and show how that day's scores moved."""
     lake = new_lake(spark, Layout.BY_DAY)

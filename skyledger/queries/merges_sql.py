@@ -15,6 +15,7 @@ from skyledger.queries.inputs_sql import (
     silver_of,
     snapshot_of,
 )
+from skyledger.queries.serving_sql import live_conditions_of
 
 MERGED_BRONZE = f"""
     WITH loaded AS MATERIALIZED ({LOADED_FILES})
@@ -47,6 +48,24 @@ FLAG_CHANGES = f"""
                FROM ({anomalies_of(MERGED_SILVER)})) USING (city_id, event_minute)
     WHERE old_type IS DISTINCT FROM new_type"""
 
+WIDGETS_AFTER_MERGE = f"""
+    WITH silver AS MATERIALIZED ({MERGED_SILVER}),
+         snapshot AS ({snapshot_of("FROM silver")}), hourly AS ({hourly_of("FROM silver")})
+    SELECT 'current_temperature' AS widget, city_name, temperature_celsius, temp_category FROM snapshot
+    UNION ALL BY NAME
+    SELECT 'widget_live_counts' AS widget, *, count(*) AS row_count
+    FROM ({live_conditions_of("FROM snapshot")}) GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT 'widget_rainfall' AS widget, city_name, sum(total_rain_mm) AS total_rainfall_mm,
+           1::BIGINT AS distinct_cities
+    FROM hourly GROUP BY city_name
+    UNION ALL BY NAME
+    SELECT 'widget_comfort_pie' AS widget, city_count, count(*) AS distinct_comfort_levels
+    FROM (SELECT count(*) AS city_count FROM snapshot GROUP BY comfort_level) GROUP BY city_count
+    UNION ALL BY NAME
+    SELECT 'widget_hourly_trend' AS widget, city_name, hour_window, sum(avg_temp) AS sum_avg_temp
+    FROM hourly GROUP BY ALL"""
+
 _LAST_DAY = f"FROM ({SILVER}) QUALIFY event_timestamp >= max(event_timestamp) OVER () - INTERVAL 24 HOUR"
 
 BACKFILLED_SCORES = f"""

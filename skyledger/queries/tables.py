@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
-from skyledger.operators import quality, silver
+from skyledger.operators import quality, silver, time_travel
 from skyledger.plans import layers
 from skyledger.plans.refresh import refresh
 from skyledger.queries.inputs import Inputs, new_catalog, new_lake
@@ -39,12 +39,17 @@ def silver_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the hourly weather per city."""
-    return _stored_gold_table(spark, data_dir, "hourly")
+    lake = new_lake(spark)
+    layers.build_gold(lake, Inputs(spark, data_dir).silver(), ["hourly"])
+    return lake.hourly.read()
 
 
 def gold_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every clean reading with its rolling baseline, score and flag."""
-    return _stored_gold_table(spark, data_dir, "anomalies")
+    lake = new_lake(spark)
+    with Scratch(spark) as scratch:
+        layers.build_gold(lake, scratch.store(Inputs(spark, data_dir).silver()), ["anomalies"])
+    return lake.anomalies.read()
 
 
 def gold_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +59,11 @@ def gold_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.published(lake, "snapshot")
 
 
-def _stored_gold_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    lake = new_lake(spark)
-    layers.build_gold(lake, Inputs(spark, data_dir).silver(), [table])
-    return layers.published(lake, table)
+def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return which reading each city showed after every hourly refresh, from what had landed by then."""
+    table = new_lake(spark).snapshot_history
+    table.replace(time_travel.snapshot_history(Inputs(spark, data_dir).history()))
+    return table.read()
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:

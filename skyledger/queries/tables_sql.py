@@ -9,8 +9,10 @@ from skyledger.queries.inputs_sql import (
     FEATURES,
     HISTORY,
     HOURLY,
+    IS_VALID,
     SCREENED,
     SNAPSHOT,
+    WINNER_FIRST,
     bronze_of,
     hourly_of,
     screened_of,
@@ -27,6 +29,26 @@ DEAD_LETTERS = f"SELECT * FROM ({SCREENED}) WHERE NOT is_valid"
 
 PUBLISHED_SNAPSHOT = f"SELECT * EXCLUDE (city_id) FROM ({SNAPSHOT})"
 
+SHOWN_READINGS = f"""
+    WITH arrived AS (
+            SELECT *, {FEATURES}, {IS_VALID} AS is_valid,
+                   date_trunc('hour', landed_at - INTERVAL 5 MINUTE - INTERVAL 1 MICROSECOND)
+                       + INTERVAL 65 MINUTE AS first_run
+            FROM ({HISTORY})),
+         runs AS (SELECT DISTINCT city_id, first_run AS valid_from FROM arrived),
+         winners AS (
+            SELECT * FROM runs JOIN arrived USING (city_id) WHERE first_run <= valid_from
+            QUALIFY row_number() OVER (
+                PARTITION BY city_id, valid_from, date_trunc('minute', event_timestamp) ORDER BY {WINNER_FIRST}) = 1),
+         latest AS (
+            SELECT DISTINCT ON (city_id, valid_from) * FROM winners WHERE is_valid ORDER BY event_timestamp DESC),
+         changes AS (
+            SELECT * FROM runs LEFT JOIN latest USING (city_id, valid_from)
+            QUALIFY source_file IS DISTINCT FROM lag(source_file) OVER (PARTITION BY city_id ORDER BY valid_from))
+    SELECT city_id, valid_from, lead(valid_from) OVER (PARTITION BY city_id ORDER BY valid_from) AS valid_to,
+           {", ".join(schemas.SHOWN_READING.names)}
+    FROM changes QUALIFY source_file IS NOT NULL"""
+
 GOLD_SUMMARY = f"""
     SELECT (SELECT count(*) FROM ({HOURLY})) AS hourly_rows, count(*) AS scored_rows,
            count(anomaly_type) AS flagged_rows, count(DISTINCT city_id) AS cities
@@ -50,6 +72,24 @@ LAYER_SIZES = f"""
     UNION ALL SELECT 'anomalies', count(*) FROM silver
     UNION ALL SELECT 'snapshot', count(DISTINCT city_id) FROM silver"""
 
+LOAD_REPORT = f"""
+    WITH bronze AS MATERIALIZED ({ingestion_sql.LOADED_FILES}),
+         screened AS ({screened_of("FROM bronze")}),
+         silver AS (FROM screened WHERE is_valid)
+    SELECT 'city_rows' AS check_name, layer, city_name, count(*) AS row_count
+    FROM (SELECT 'bronze' AS layer, city_name FROM bronze UNION ALL SELECT 'silver', city_name FROM silver)
+    GROUP BY layer, city_name
+    UNION ALL BY NAME
+    SELECT 'layer_rows' AS check_name, * FROM ({LAYER_SIZES}) WHERE layer NOT IN ('raw', 'rejected')
+    UNION ALL BY NAME
+    SELECT 'validity' AS check_name, count(*) FILTER (is_valid) AS valid_count,
+           count(*) FILTER (NOT is_valid) AS invalid_count
+    FROM screened
+    UNION ALL BY NAME
+    SELECT 'hottest' AS check_name, rank() OVER (ORDER BY temperature_celsius DESC)::INT AS heat_rank,
+           city_name, temperature_celsius, comfort_level, weather_description
+    FROM ({snapshot_of("FROM silver")})"""
+
 _TIMES = [field.name for field in schemas.READING if field.dataType == schemas.TIMESTAMP]
 _READINGS_OF_PAYLOADS = f"""
     SELECT * REPLACE ({", ".join(f"{name}::TIMESTAMP AS {name}" for name in _TIMES)}),

@@ -127,6 +127,10 @@ SNAPSHOT = pick(
     "is_daytime",
     "event_timestamp",
 )
+SHOWN_READING = pick(
+    SILVER, "source_file", "event_timestamp", "city_name", "temperature_celsius", "comfort_level", "weather_description"
+)
+SNAPSHOT_HISTORY = struct(struct(city_id=STRING, valid_from=TIMESTAMP, valid_to=TIMESTAMP), SHOWN_READING)
 
 ALERTS = pick(
     ANOMALIES,
@@ -150,5 +154,8 @@ RUN_METRICS = struct(
     valid_count=LONG,
     invalid_count=LONG,
 )
+BATCH_METRICS = struct(
+    struct(batch_number=LONG, landed_through=TIMESTAMP), pick(RUN_METRICS, *RUN_METRICS.names[1:]), stream_batch_id=LONG
+)
 FORECAST = struct(city_id=STRING, hour_window=TIMESTAMP, horizon=INT, predicted_temp=DOUBLE)
-FINISHED_STAGES = struct(run_id=STRING, stage=STRING)
+FINISHED_STAGES = struct(run_id=STRING, stage=STRING, files_found=LONG)

@@ -32,6 +32,20 @@ def names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in storage.globStatus(location) or []]
 
 
+def move_content(spark: SparkSession, source: str, target: str) -> None:
+    """Move what a folder holds into another. An entry whose name is taken there, such as ``_SUCCESS``, stays."""
+    (storage, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    moves = [(origin, destination)]
+    if storage.exists(destination):
+        taken, child = set(names(spark, f"{target}/*")), spark._jvm.org.apache.hadoop.fs.Path
+        entries = {(entry := status.getPath()).getName(): entry for status in storage.listStatus(origin)}
+        moves = [(entry, child(destination, name)) for name, entry in entries.items() if name not in taken]
+    for old, new in moves:
+        if not storage.rename(old, new):
+            raise OSError(f"Could not move {old} to {new}.")
+    spark.catalog.refreshByPath(target)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     storage, location = locate(spark, path)

@@ -36,13 +36,8 @@ _FILES_PER_BATCH = 512
 _REQUESTS_IN_FLIGHT = 16
 
 
-def can_reach(spark: SparkSession, root: str) -> bool:
-    """Tell whether Arrow has a working client for the file system of ``root``."""
-    try:
-        _open(arrow_uri(spark, root))
-    except (OSError, pa.ArrowException):
-        return False
-    return True
+class UnreachableFolder(OSError):
+    """Arrow has no working client for a folder's file system."""
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -62,8 +57,13 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def arrow_uri(spark: SparkSession, root: str) -> str:
-    """Spell a Hadoop location the way Arrow expects it."""
-    return quote(filesystem.qualified(spark, root), safe=":/@").replace("s3a://", "s3://", 1)
+    """Spell a Hadoop location the way Arrow expects it, and make sure that Arrow can reach it."""
+    uri = quote(filesystem.qualified(spark, root), safe=":/@").replace("s3a://", "s3://", 1)
+    try:
+        _open(uri)
+    except (OSError, pa.ArrowException) as error:
+        raise UnreachableFolder(f"Arrow cannot reach {root}: {error}") from error
+    return uri
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict
 from enum import Enum
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,17 +13,20 @@ from pyspark.sql.types import StructType
 from skyledger import schemas
 from skyledger.rules import STANDARD_RULES, Rules
 from skyledger.sources import filesystem
+from skyledger.sources.folders import CITY_SLOTS
+from skyledger.sources.landing import Archive
+from skyledger.sources.path_index import PathIndex
 from skyledger.sources.tables import Table
 
 
 class Layout(Enum):
     """How the four large tables are divided into folders."""
 
-    # Bronze and silver by date and city name, gold by city name and month. A query for one city
-    # opens only its files, and so does a late reading. But a city day is a mere 1,440 rows.
+    # Bronze and silver by date and city name, gold by month and city name. A query for one city
+    # opens only its files, and a late reading rewrites only those. But a city day is a mere 1,440 rows.
     BY_CITY = "by-city"
-    # All four by date alone. Files stay large and folders few however many cities there are, and
-    # an update lists and rewrites only the days that it concerns.
+    # All four by date, and then by one of a few buckets of cities. Files stay large and folders few
+    # however many cities there are, and a late reading rewrites one bucket of the days it concerns.
     BY_DAY = "by-day"
 
 
@@ -35,23 +38,26 @@ class _Settings(NamedTuple):
     layout: Layout = Layout.BY_CITY
     file_format: str = "parquet"
     rules: Rules = STANDARD_RULES
+    buckets: int = 8
 
     @classmethod
     def from_text(cls, text: str) -> _Settings:
         values = json.loads(text)
-        return cls(Layout(values["layout"]), values["format"], Rules.from_json(values["rules"]))
+        if "buckets" not in values:
+            raise LakeError("This lake has the folders of an earlier version. Load its files into a new lake.")
+        return cls(Layout(values["layout"]), values["format"], Rules.from_json(values["rules"]), values["buckets"])
 
     def to_text(self) -> str:
-        values = {"layout": self.layout.value, "format": self.file_format, "rules": asdict(self.rules)}
-        return json.dumps(values, indent=2)
+        values = {"layout": self.layout.value, "format": self.file_format, "buckets": self.buckets}
+        return json.dumps(values | {"rules": asdict(self.rules)}, indent=2)
 
 
 class Lake:
     """All stored tables below one root folder. Only one job may write to a table at a time.
 
     A new lake is by city, in Parquet and under the standard rules unless the arguments say otherwise.
-    The root remembers all three, so they need not be given again. Layout and format cannot change;
-    the rules can, after which silver and gold have to be rebuilt.
+    By day, it has 8 ``buckets`` of cities, or another divisor of 64. The root remembers all these, so
+    they need not be given again. Only the rules can change, after which silver and gold have to be rebuilt.
     """
 
     def __init__(
@@ -62,23 +68,25 @@ class Lake:
         file_format: str | None = None,
         *,
         rules: Rules | None = None,
+        buckets: int | None = None,
         must_exist: bool = False,
     ) -> None:
         self.spark = spark
         self.root = filesystem.qualified(spark, root).rstrip("/")
-        self.layout, self.file_format, self.rules = self._settle(layout, file_format, rules, must_exist)
+        wanted = {"layout": layout, "file_format": file_format, "rules": rules, "buckets": buckets}
+        self.layout, self.file_format, self.rules, self.buckets = self._settle(wanted, must_exist)
 
         table = self._table
         by_city = self.layout is Layout.BY_CITY
-        reading_folders = ("ingest_date", "city_name") if by_city else ("ingest_date",)
-        hourly_folders = ("city_name", "month") if by_city else ("date",)
-        anomaly_folders = ("city_name", "month") if by_city else ("ingest_date",)
+        reading_folders = ("ingest_date", "city" if by_city else "bucket")
+        hourly_folders = ("month", "city") if by_city else ("date", "bucket")
+        anomaly_folders = ("month", "city") if by_city else reading_folders
 
         self.rejected_requests = table("quarantine/requests", schemas.REJECTED_REQUESTS, "date", dated_by="fetched_at")
         self.rejected_files = table("quarantine/files", schemas.REJECTED_FILES, "date", dated_by="landed_at")
         self.bronze = table("bronze/readings", schemas.BRONZE, *reading_folders)
-        # Which days of bronze hold files from which date folders. It tells a merge where to look for a path.
-        self.path_dates = table("bronze/path_dates", schemas.PATH_DATES)
+        self.bronze_paths = PathIndex(self.bronze, table("bronze/path_dates", schemas.PATH_DATES))
+        self.rejected_paths = PathIndex(self.rejected_files, table("quarantine/path_dates", schemas.PATH_DATES))
 
         self.silver = table("silver/readings", schemas.SILVER, *reading_folders)
         self.dead_letters = table("silver/dead_letters", schemas.DEAD_LETTERS, "ingest_date")
@@ -88,16 +96,20 @@ class Lake:
         self.hourly = table("gold/hourly", schemas.HOURLY, *hourly_folders, dated_by="hour_window")
         self.anomalies = table("gold/anomalies", schemas.ANOMALIES, *anomaly_folders)
         self.snapshot = table("gold/snapshot", schemas.SNAPSHOT)
+        self.snapshot_history = table("gold/snapshot_history", schemas.SNAPSHOT_HISTORY, "month", dated_by="valid_from")
         self.alerts = table("gold/alerts", schemas.ALERTS, "date", dated_by="event_timestamp")
         self.forecast = table("gold/forecast", schemas.FORECAST)
 
         self.run_metrics = table("monitoring/run_metrics", schemas.RUN_METRICS)
+        self.batch_metrics = table("monitoring/batch_metrics", schemas.BATCH_METRICS)
         self.gaps = table("monitoring/gaps", schemas.GAPS, "month", dated_by="resumed_at")
         self.reported_minutes = table("monitoring/reported_minutes", schemas.REPORTED_MINUTES, "ingest_date")
 
         # What a stopped job needs in order to carry on.
         self.pending_days = table("progress/pending_days", schemas.CITY_DAYS)
         self.finished_stages = table("progress/finished_stages", schemas.FINISHED_STAGES)
+        # The loose files that streams have found so far, in the packs that those streams read.
+        self.inbox = Archive(spark, f"{self.root}/progress/inbox")
 
     def save_model(self, name: str, parameters: DataFrame) -> DataFrame:
         """Replace a model's table of parameters, and return the saved copy."""
@@ -114,11 +126,10 @@ class Lake:
         return f"{self.root}/progress/streams/{name}"
 
     def _table(self, folder: str, schema: StructType, *partition_by: str, dated_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{folder}", schema, partition_by, dated_by, self.file_format)
+        path = f"{self.root}/{folder}"
+        return Table(self.spark, path, schema, partition_by, dated_by, self.file_format, self.buckets)
 
-    def _settle(
-        self, layout: Layout | None, file_format: str | None, rules: Rules | None, must_exist: bool
-    ) -> _Settings:
+    def _settle(self, wanted: dict[str, Any], must_exist: bool) -> _Settings:
         """Combine the arguments with the settings that the root remembers, and have it remember those."""
         path = f"{self.root}/_lake.json"
         stored = None
@@ -127,10 +138,12 @@ class Lake:
         elif must_exist:
             raise LakeError(f"There is no lake at {self.root}.")
 
-        known = stored or _Settings()
-        settings = _Settings(layout or known.layout, file_format or known.file_format, rules or known.rules)
-        if stored and (settings.layout, settings.file_format) != (stored.layout, stored.file_format):
-            raise LakeError(f"The lake at {self.root} is laid out {stored.layout.value} in {stored.file_format}.")
+        settings = (stored or _Settings())._replace(**{key: value for key, value in wanted.items() if value})
+        if settings.buckets < 1 or CITY_SLOTS % settings.buckets:
+            raise LakeError(f"The number of buckets must divide {CITY_SLOTS}.")
+        if stored and settings._replace(rules=stored.rules) != stored:
+            form = f"{stored.layout.value} in {stored.file_format}, with {stored.buckets} buckets"
+            raise LakeError(f"The lake at {self.root} is laid out {form}.")
         if settings != stored:
             filesystem.write_text(self.spark, path, settings.to_text())
         return settings

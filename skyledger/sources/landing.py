@@ -7,8 +7,8 @@ one per landed document.
 from __future__ import annotations
 
 import datetime
-import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from skyledger import schemas
+from skyledger.functions.times import utc_date
 from skyledger.sources import filesystem, folder_scan
+from skyledger.sources.folders import CITY_FOLDER, existing_folders
+from skyledger.sources.path_index import PathIndex
 from skyledger.sources.scratch import Scratch
-from skyledger.sources.tables import Dates, Scope, Table, distinct_dates, existing_folders, no_rows
+from skyledger.sources.tables import Dates, Scope, Table, distinct_dates, no_rows
 
-_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-# Below this many stored bytes per core, a scan is likely to have fewer row groups than there are cores.
-_SMALL_SCAN_BYTES = 8 * 1024 * 1024
-
-_log = logging.getLogger(__name__)
+_VERSION = ["source_file", "landed_at"]
+_LANDED_IDS = schemas.pick(schemas.LANDED_READING, "ingestion_id")
 
 
 def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
@@ -35,14 +35,6 @@ def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) ->
     return reader
 
 
-def on_all_cores(landed: DataFrame) -> DataFrame:
-    """Share out a scan so small that it would leave the parsing to a few cores."""
-    cores = landed.sparkSession.sparkContext.defaultParallelism
-    if landed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < cores * _SMALL_SCAN_BYTES:
-        return landed.repartition(cores, "source_file")
-    return landed
-
-
 def _landed_since(landed: DataFrame, since: datetime.datetime | None) -> DataFrame:
     return landed if since is None else landed.where(F.col("landed_at") >= since)
 
@@ -58,66 +50,51 @@ class Landing(ABC):
     def read(self, since: datetime.datetime | None = None) -> DataFrame:
         """Every document that has landed, or those that landed at or after ``since``."""
 
-    @abstractmethod
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The documents as they land."""
-
     def listing(self) -> DataFrame:
         """``source_file`` and ``landed_at`` of every document."""
         return self.read().drop("body")
 
-    def _path_below_root(self) -> Column:
-        prefix = filesystem.qualified(self.spark, self.root).rstrip("/")
-        # File metadata holds a URI, in which a plus sign is not a space.
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(prefix) + 2))
-
 
 class LooseFiles(Landing):
-    """One document per file, with any suffix, as a poller writes them.
+    """One document per file, with any name and size, as a poller writes them.
 
-    Streams use Spark's own file source, and so do reads of a file system that Arrow cannot reach.
-    That source does not see empty files or names that start with ``.`` or ``_``.
+    Spark's own file sources pass over empty files and names that start with ``.`` or ``_``, so they
+    are never used here. A stream follows the packs that `Archive.take_from` makes instead.
     """
 
     def listing(self) -> DataFrame:
-        if folder_scan.can_reach(self.spark, self.root):
-            return folder_scan.list_files(self.spark, self.root)
-        return super().listing()
+        return folder_scan.list_files(self.spark, self.root)
 
     def read(self, since: datetime.datetime | None = None) -> DataFrame:
-        if folder_scan.can_reach(self.spark, self.root):
-            return folder_scan.read_files(_landed_since(self.listing(), since), self.root)
-        _log.warning("Arrow cannot reach %s, so empty and hidden files there go unnoticed.", self.root)
-        files = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True)
-        return _landed_since(self._as_documents(files), since)
-
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        reader = file_stream(self.spark, max_files_per_batch)
-        return self._as_documents(reader.load(self.root, "binaryFile", _BINARY_FILE_COLUMNS))
-
-    def _as_documents(self, files: DataFrame) -> DataFrame:
-        return files.select(
-            self._path_below_root().alias("source_file"),
-            F.col("modificationTime").alias("landed_at"),
-            F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-        )
+        return folder_scan.read_files(_landed_since(self.listing(), since), self.root)
 
 
 class JsonLines(Landing):
     """One document per line, in files below ``date=YYYY-MM-DD/city=NAME``.
 
-    A document's ``source_file`` is its file's path, then ``#`` and a digest of its line.
+    A document's ``source_file`` is its file's path, then ``#`` and a digest of its line. The hidden
+    folder ``_index`` has the ids of the landed readings by hour.
     """
 
     def add(self, readings: DataFrame) -> None:
-        """Land the readings whose ``ingestion_id`` has not landed yet; repeats add nothing."""
+        """Land the readings whose ``ingestion_id`` has not landed yet; repeats add nothing.
+
+        Only the index is searched for repeats. While it lags behind the files, a note names the dates
+        concerned, and a call that finds such a note first indexes those dates again.
+        """
+        self._catch_up_index()
+        hours = distinct_dates(readings, _event_hour())
+        dates = sorted({hour.partition("T")[0] for hour in hours})
+        indexed = existing_folders(self.spark, f"{self.root}/_index/ids", "hour", hours)
+        if indexed:
+            landed = self.spark.read.schema(_LANDED_IDS).parquet(*indexed)
+            readings = readings.join(landed, "ingestion_id", "left_anti")
         date = F.substring_index("event_timestamp", "T", 1)
-        landed = self.readings(distinct_dates(readings, date)).select("ingestion_id")
-        new = readings.join(landed, "ingestion_id", "left_anti")
-        laid_out = new.withColumns({"date": date, "city": F.col("city_name")})
-        writer = laid_out.hint("rebalance", "date", "city").write.partitionBy("date", "city")
-        writer.json(self.root, mode="append")
+        laid_out = readings.withColumns({"date": date, "city": F.expr(CITY_FOLDER)}).hint("rebalance", "date", "city")
+
+        filesystem.write_text(self.spark, self._lagging_note, " ".join(dates))
+        laid_out.write.partitionBy("date", "city").json(self.root, mode="append")
+        self._index(readings)
 
     def readings(self, dates: Dates | None = None) -> DataFrame:
         """The readings that `add` landed for the given dates, or all of them."""
@@ -130,11 +107,31 @@ class JsonLines(Landing):
         return _landed_since(self._as_documents(self.spark.read.text(self.root, recursiveFileLookup=True)), since)
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+        """The documents as they land."""
         return self._as_documents(file_stream(self.spark, max_files_per_batch).text(self.root))
 
+    @property
+    def _lagging_note(self) -> str:
+        return f"{self.root}/_index/lagging_dates"
+
+    def _catch_up_index(self) -> None:
+        if not filesystem.exists(self.spark, self._lagging_note):
+            if filesystem.exists(self.spark, f"{self.root}/date=*"):
+                self._index(self.readings())
+        elif lagging := filesystem.read_text(self.spark, self._lagging_note).split():
+            self._index(self.readings(lagging))
+
+    def _index(self, landed: DataFrame) -> None:
+        ids = landed.select("ingestion_id", _event_hour().alias("hour")).hint("rebalance", "hour")
+        ids.write.partitionBy("hour").parquet(f"{self.root}/_index/ids", mode="append")
+        filesystem.write_text(self.spark, self._lagging_note, "")
+
     def _as_documents(self, lines: DataFrame) -> DataFrame:
+        prefix = filesystem.qualified(self.spark, self.root).rstrip("/")
+        # File metadata holds a URI, in which a plus sign is not a space.
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         return lines.select(
-            F.concat_ws("#", self._path_below_root(), F.md5("value")).alias("source_file"),
+            F.concat_ws("#", F.substr(path, F.lit(len(prefix) + 2)), F.md5("value")).alias("source_file"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
             F.col("value").alias("body"),
         )
@@ -144,30 +141,42 @@ class Archive(Landing):
     """Landed files packed into Parquet, one row each with its path, landing time and body."""
 
     def add(self, landed: DataFrame) -> None:
-        """Pack the files that are new or were rewritten. Files that have since expired stay."""
-        table = self._table()
-        if not table.exists():
-            table.append(landed)
-            return
+        """Pack the files that are new or were rewritten. Files that have since expired stay.
+
+        A rewritten file's new version is packed before the old one goes, so a stop loses neither.
+        Adding the same files again then removes the old one.
+        """
         with Scratch(self.spark) as scratch:
-            fresh = scratch.store(landed.join(self.listing(), ["source_file", "landed_at"], "left_anti"))
-            table.remove_scope(Scope(fresh.select("source_file")))
-            table.append(fresh)
+            offered = scratch.store(landed)
+            self._pack(offered, lambda unpacked: unpacked, scratch)
 
-    def listing(self) -> DataFrame:
-        return self.packs().drop("body")
+    def take_from(self, zone: LooseFiles, since: datetime.datetime | None = None) -> None:
+        """Like `add` for a folder of loose files, of which it opens only those that it has not packed."""
+        with Scratch(self.spark) as scratch:
+            listed = scratch.store(_landed_since(zone.listing(), since))
+            self._pack(listed, lambda unpacked: folder_scan.read_files(unpacked, zone.root), scratch)
 
     def read(self, since: datetime.datetime | None = None) -> DataFrame:
-        return on_all_cores(_landed_since(self.packs(), since))
+        packs = self.spark.read.schema(schemas.LANDED_FILES).parquet(self.root, recursiveFileLookup=True)
+        return _landed_since(packs, since)
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """A pack that `add` has rewritten may be gone, but its remaining rows come in a new one."""
+        """The documents as they are packed. A rewritten pack may be gone, but its other rows come in a new one."""
         reader = file_stream(self.spark, max_files_per_batch).option("ignoreMissingFiles", True)
         return reader.schema(schemas.LANDED_FILES).parquet(self.root)
 
-    def packs(self) -> DataFrame:
-        """The rows as they are stored, for work that does not parse them."""
-        return self.spark.read.schema(schemas.LANDED_FILES).parquet(self.root, recursiveFileLookup=True)
-
-    def _table(self) -> Table:
-        return Table(self.spark, self.root, schemas.LANDED_FILES, ("date",), "landed_at")
+    def _pack(self, offered: DataFrame, with_bodies: Callable[[DataFrame], DataFrame], scratch: Scratch) -> None:
+        table = Table(self.spark, self.root, schemas.LANDED_FILES, ("date",), "landed_at")
+        index = PathIndex(table, Table(self.spark, f"{self.root}/_index/path_dates", schemas.PATH_DATES))
+        was_written, same_paths = table.exists(), index.scope_of(offered)
+        packed = table.read(same_paths.dates).select(_VERSION)
+        index.announce(offered)
+        table.append(with_bodies(offered.join(packed, _VERSION, "left_anti")))
+        if was_written:
+            outdated = packed.join(offered, "source_file", "left_semi").join(offered, _VERSION, "left_anti")
+            if dates := distinct_dates(outdated, utc_date("landed_at")):
+                table.remove_scope(Scope(scratch.store(outdated), dates))
+
+
+def _event_hour() -> Column:
+    return F.substring_index("event_timestamp", ":", 1)

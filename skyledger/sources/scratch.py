@@ -48,21 +48,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """A context manager for intermediate results. It makes a new folder for them and removes it on exit."""
+    """A context manager for intermediate results. It makes a new folder for them and removes it on exit.
 
-    def __init__(self, spark: SparkSession) -> None:
+    The folder lies in the shared folder, or ``beside`` a path to which its content is going to be moved.
+    """
+
+    def __init__(self, spark: SparkSession, beside: str | None = None) -> None:
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self.folder = f"{beside.rstrip('/')}.new-{uuid.uuid4().hex}" if beside else new_folder(spark, "scratch")
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now, and return a written copy that lasts until the block ends."""
-        return _written_copy(self._spark, rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return _written_copy(self._spark, rows, f"{self.folder}/{uuid.uuid4().hex}")
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        storage, own_folder = filesystem.locate(self._spark, self._folder)
+        storage, own_folder = filesystem.locate(self._spark, self.folder)
         storage.delete(own_folder, True)
 
 

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.functions.times import utc_date
 from skyledger.operators.joins import matching, not_matching
+from skyledger.session import cached
 from skyledger.sources import filesystem
+from skyledger.sources.folders import CITY_FOLDER, CITY_SLOT, CITY_SLOTS, existing_folders, folder_value
 from skyledger.sources.scratch import Scratch
 
 # Dates as ``YYYY-MM-DD``; None stands for the rows without a time.
 Dates = Sequence[str | None]
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_DATE_FOLDERS = ("ingest_date", "date")
-# Up to this many partitions are named in a filter, which lets a scan skip all other folders.
-_MAX_LISTED_PARTITIONS = 50_000
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+_ALL_SLOTS = -1
+_FOLDER_TYPES = {"date": schemas.DATE, "month": schemas.DATE, "city": schemas.STRING, "bucket": schemas.INT}
 
 
 def distinct_dates(rows: DataFrame, date: Column) -> Dates:
@@ -29,14 +33,6 @@ def distinct_dates(rows: DataFrame, date: Column) -> Dates:
     return [value for (value,) in rows.select(date.cast("string")).distinct().collect()]
 
 
-def existing_folders(spark: SparkSession, root: str, name: str, dates: Dates | None) -> list[str]:
-    """The partition folders ``name=DATE`` that exist for the dates; without dates, the root if it exists."""
-    if dates is None:
-        return [root] if filesystem.exists(spark, root) else []
-    pattern = f"{root}/{name}={{{','.join(date or _NULL_FOLDER for date in dates)}}}"
-    return [f"{root}/{folder}" for folder in filesystem.names(spark, pattern)]
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
@@ -48,30 +44,50 @@ class Scope:
     """The part of a table that a change concerns.
 
     A row is in scope if it agrees with a row of ``keys`` in all the columns of ``keys``. All such
-    rows lie on one of ``dates``, so other partitions need not be opened; None allows any date.
+    rows lie on one of ``dates``, where None allows any, and their city's slot is among the bits of
+    ``city_slots``. Other partitions need not be opened.
     """
 
     keys: DataFrame
     dates: Dates | None = None
+    city_slots: int = _ALL_SLOTS
 
     @classmethod
     def of(cls, keys: DataFrame) -> Scope:
-        """The scope of keys that include ``ingest_date``."""
-        return cls(keys, distinct_dates(keys, F.col("ingest_date")))
+        """The scope of keys that include ``city_id`` and ``ingest_date``."""
+        slots = f"coalesce(bit_or(shiftleft(1L, {CITY_SLOT})), 0)"
+        dates, city_slots = keys.selectExpr("collect_set(coalesce(string(ingest_date), ''))", slots).first()
+        return cls(keys, [date or None for date in dates], city_slots)
 
     @classmethod
     def of_city_days(cls, rows: DataFrame, scratch: Scratch) -> Scope:
         """The pairs of ``city_id`` and ``ingest_date`` in ``rows``, fixed as they are now."""
         return cls.of(scratch.store(rows.select(schemas.CITY_DAYS.names).distinct()))
 
+    def with_keys(self, keys: DataFrame) -> Scope:
+        """The scope of other keys, whose rows are known to lie in the same partitions."""
+        return dataclasses.replace(self, keys=keys)
+
+
+class Compaction(NamedTuple):
+    """The files and rows of the partitions that a compaction looked at."""
+
+    files_before: int
+    rows_before: int
+    files_after: int
+    rows_after: int
+
 
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet or ORC files with a fixed schema.
 
-    ``partition_by`` may name ``date`` or ``month`` (its first day) besides columns of the schema.
-    Those exist only as folders. They follow the UTC date of the timestamp ``dated_by`` if one is
-    given, and the column ``ingest_date`` otherwise.
+    Besides columns of the schema, ``partition_by`` may name these, which exist only as folders:
+
+    * ``date``, or ``month`` (its first day): from the UTC date of the timestamp ``dated_by`` if one is
+      given, and from the column ``ingest_date`` otherwise
+    * ``city``: ``city_name`` in a spelling that a folder can have; the files hold the true name
+    * ``bucket``: one of ``buckets`` numbers, by the hash of ``city_id``
     """
 
     spark: SparkSession
@@ -80,14 +96,18 @@ class Table:
     partition_by: tuple[str, ...] = ()
     dated_by: str | None = None
     file_format: str = "parquet"
+    buckets: int = 1
 
     def exists(self) -> bool:
         """Tell whether the table has ever been written."""
         return filesystem.exists(self.spark, self.path)
 
-    def read(self, dates: Dates | None = None) -> DataFrame:
-        """The rows of the given dates, or all rows. A table never written is empty."""
-        stored = self._scan(dates)
+    def read(self, dates: Dates | None = None, city_slots: int = _ALL_SLOTS) -> DataFrame:
+        """The rows of the given dates, or all rows. A table never written is empty.
+
+        Rows of cities outside ``city_slots`` may be left out.
+        """
+        stored = self._scan(dates, city_slots)
         if stored is None:
             return no_rows(self.spark, self.schema)
         if dates is not None:
@@ -96,135 +116,229 @@ class Table:
 
     def read_scope(self, scope: Scope) -> DataFrame:
         """The stored rows in scope."""
-        return self.in_scope(self.read(scope.dates), scope)
+        return self.in_scope(self.read(scope.dates, scope.city_slots), scope)
 
     def in_scope(self, rows: DataFrame, scope: Scope) -> DataFrame:
         """Those of ``rows`` that would be in scope if they were stored in this table."""
-        return matching(self._with_folder_columns(rows), scope.keys).selectExpr(*self.schema.names)
+        return matching(self.with_folder_columns(rows), scope.keys).selectExpr(*self.schema.names)
 
     def replace(self, rows: DataFrame, by_city: bool = False) -> None:
         """Make ``rows`` the whole content of the table, even if there are none.
 
+        They are written beside the table, and take the place of its old content only after that has
+        succeeded. They may therefore be computed from it.
+
         ``by_city`` says that the rows are already partitioned by city and by the table's period.
         If the table has city folders, each is then one task's to write, and a shuffle is spared.
         """
-        writer = self._writer(rows, rebalance=not (by_city and "city_name" in self.partition_by))
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").save()
+        writer = self._writer(rows, rebalance=not (by_city and "city" in self.partition_by))
+        with Scratch(self.spark, beside=self.path) as staging:
+            writer.save(staging.folder)
+            if self.exists():
+                # A partitioned overwrite with no rows leaves no data file.
+                nothing = no_rows(self.spark, schemas.CITY_DAYS).write.partitionBy("ingest_date")
+                nothing.save(self.path, self.file_format, "overwrite", partitionOverwriteMode="static")
+            filesystem.move_content(self.spark, staging.folder, self.path)
 
     def clear(self) -> None:
         """Replace the content of the table with no rows."""
-        self.replace(no_rows(self.spark, self.schema))
+        writer = self._writer(no_rows(self.spark, self.schema), rebalance=False)
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without touching stored files."""
-        self._writer(rows).mode("append").save()
+        self._writer(rows).save(self.path, mode="append")
 
     def append_missing(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose ``key`` is not stored under their dates yet; repeats add nothing."""
-        dates = distinct_dates(self._with_folder_columns(rows), F.col("ingest_date"))
+        dates = distinct_dates(self.with_folder_columns(rows), F.col("ingest_date"))
         if dates:
             self.append(rows.join(self.read(dates).select(key), key, "left_anti"))
 
     def replace_scope(self, scope: Scope, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows in scope: an insert, update and delete in one.
 
-        Only partitions that lose or gain a row are rewritten. Both arguments are evaluated more
-        than once while that happens, so they must not be computed from this table.
+        A partition is rewritten only if one of its stored rows changes or goes. One that merely gains
+        rows gets another file. Both arguments are evaluated more than once while that happens, so they
+        must not be computed from this table.
         """
-        stored = self._scan(scope.dates)
+        stored = self._scan(scope.dates, scope.city_slots)
         if stored is None:
             self.append(rows)
         elif self.partition_by:
-            self._rewrite_partitions(stored, scope, self._with_folder_columns(rows))
+            self._change_partitions(stored, scope, self.with_folder_columns(rows))
         else:
-            with Scratch(self.spark) as scratch:
-                self.replace(scratch.store(self._union(not_matching(stored, scope.keys), rows)))
+            self.replace(self._union(not_matching(stored, scope.keys), rows))
 
     def remove_scope(self, scope: Scope) -> None:
         """Rewrite the partitions that hold rows in scope without those rows."""
         self.replace_scope(scope, no_rows(self.spark, self.schema))
 
-    def compact(self, dates: Dates) -> None:
-        """Rewrite the partitions that hold the dates, so that the files of many appends become few."""
-        if (stored := self._scan(dates)) is not None:
-            self._overwrite_partitions(stored)
+    def compact(self, dates: Dates | None = None, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+        """Rewrite those partitions of the dates that have more files than their size calls for.
+
+        Their rows are first copied to a table beside this one. If a stop comes while Spark swaps a
+        partition, the next compaction restores it from that copy.
+        """
+        copy = Table(self.spark, f"{self.path}.compacting", self.schema, (), self.dated_by, self.file_format)
+        if not copy.read().isEmpty():
+            present = self._scan(None).select(*self.partition_by).distinct()
+            self.append(not_matching(self.with_folder_columns(copy.read()), present))
+
+        # Joined files are smaller than their parts together, so a large partition may need a second pass.
+        totals = []
+        while (stored := self._scan(dates)) is not None:
+            with cached(self._file_counts(stored, target_bytes)) as counts:
+                *sums, surplus = counts.agg(*map(F.sum, ("files", "rows", "surplus"))).fillna(0).first()
+                totals.append(sums)
+                if not surplus:
+                    return Compaction(*totals[0], *totals[-1])
+                fragmented = counts.where("surplus > 0").select("partition_id", "wanted_files")
+                copy.replace(self._in_partitions(stored, fragmented))
+                rows = self.with_folder_columns(copy.read())
+                rows = rows.join(fragmented, self._partition_id() == F.col("partition_id"))
+                dealt = rows.repartition("partition_id", F.pmod(self._row_digest(), F.col("wanted_files")))
+                self._overwrite_partitions(dealt, rebalance=False)
+            copy.clear()
+        return Compaction(0, 0, 0, 0)
+
+    def partitions(self, dates: Dates | None = None) -> list[tuple[str | None, ...]]:
+        """The values of the partitions that can hold the dates, or of all. No other date's folder is listed."""
+        starts = self._top_folders(dates)
+        from_root = starts == [self.path]
+        found = [(folder, () if from_root else (folder_value(folder),)) for folder in starts]
+        for name in self.partition_by[0 if from_root else 1 :]:
+            found = [
+                (f"{folder}/{inner}", (*values, folder_value(inner)))
+                for folder, values in found
+                for inner in filesystem.names(self.spark, f"{folder}/{name}=*")
+            ]
+        return [values for _, values in found]
+
+    def with_folder_columns(self, rows: DataFrame) -> DataFrame:
+        """Add whichever of ``ingest_date`` and the folder-only columns ``rows`` lacks."""
+        present = rows.columns
+        if self.dated_by and "ingest_date" not in present:
+            rows = rows.withColumn("ingest_date", utc_date(self.dated_by))
+        missing = [f"{rule} AS {name}" for name, rule in self.folder_rules.items() if name not in present]
+        return rows.selectExpr("*", *missing) if missing else rows
+
+    @property
+    def folder_rules(self) -> dict[str, str]:
+        """For each partition column that exists only as a folder, the SQL that derives it."""
+        rules = {
+            "date": "ingest_date",
+            "month": "trunc(ingest_date, 'month')",
+            "city": CITY_FOLDER,
+            "bucket": f"{CITY_SLOT} % {self.buckets}",
+        }
+        return {name: rules[name] for name in self.partition_by if name not in self.schema.names}
 
     @property
     def stored_schema(self) -> StructType:
         """The schema together with the partition columns that exist only as folders."""
-        folder_only = [name for name in self.partition_by if name not in self.schema.names]
-        return schemas.struct(self.schema, **dict.fromkeys(folder_only, schemas.DATE))
-
-    def _rewrite_partitions(self, stored: DataFrame, scope: Scope, rows: DataFrame) -> None:
-        # Should two partitions share an id, one of them is merely rewritten as it was.
-        partition_id = f"xxhash64({', '.join(self.partition_by)})"
-        losing = matching(stored, scope.keys).select(*self.partition_by, F.lit(False).alias("gains"))
-        gaining = rows.select(*self.partition_by, F.lit(True).alias("gains"))
-        touched = losing.union(gaining).groupBy(*self.partition_by).agg(F.max("gains").alias("gains"))
-
-        listed = touched.selectExpr(f"{partition_id} AS id", "gains").take(_MAX_LISTED_PARTITIONS + 1)
-        if not listed:
-            return
-        if is_complete := len(listed) <= _MAX_LISTED_PARTITIONS:
-            affected = stored.where(f"{partition_id} IN ({', '.join(f'{row.id}L' for row in listed)})")
-        else:
-            affected = matching(stored, touched.drop("gains"))
-        survivors = not_matching(affected, scope.keys)
+        return schemas.struct(self.schema, **{name: _FOLDER_TYPES[name] for name in self.folder_rules})
+
+    def _change_partitions(self, stored: DataFrame, scope: Scope, rows: DataFrame) -> None:
+        old = matching(stored, scope.keys)
+        with Scratch(self.spark) as scratch:
+            changes = scratch.store(self._partition_changes(old, rows))
+            (kinds,) = changes.agg(F.collect_set("change")).first()
+            if "grows" in kinds:
+                known = old.select(self._row_digest().alias("known_digest"))
+                added = rows.join(known, self._row_digest() == F.col("known_digest"), "left_anti")
+                self.append(self._in_partitions(added, changes.where("change = 'grows'")))
+            if set(kinds) <= {"grows"}:
+                return
+
+            rewritten = changes.where("change != 'grows'")
+            survivors = not_matching(self._in_partitions(stored, rewritten), scope.keys)
+            emptied = None
+            if "shrinks" in kinds:
+                remaining = survivors.select(self._partition_id().alias("partition_id")).distinct()
+                shrinking = changes.where("change = 'shrinks'")
+                emptied = scratch.store(shrinking.join(remaining, "partition_id", "left_anti"))
+            self._overwrite_partitions(self._union(survivors, self._in_partitions(rows, rewritten)))
+            if emptied is not None:
+                self._empty_partitions(emptied)
+
+    def _partition_changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The partitions in which ``new`` differs from ``old``, and the ``change``.
+
+        A partition ``grows`` if all its old rows stay, ``shrinks`` if it gets no row, and otherwise ``differs``.
+        """
+        identity = [*self.partition_by, self._row_digest().alias("digest")]
+        both = old.select(*identity, F.lit(False).alias("is_new")).union(new.select(*identity, F.lit(True)))
+        copies = both.groupBy(*self.partition_by, "digest")
+        counted = copies.agg(F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after"))
+        change = F.expr(
+            "CASE WHEN sum(after) = 0 THEN 'shrinks' WHEN any(before > 0 AND before != after) THEN 'differs'"
+            " WHEN any(before = 0) THEN 'grows' END AS change"
+        )
+        changed = counted.groupBy(*self.partition_by).agg(change).where(F.isnotnull("change"))
+        return changed.withColumn("partition_id", self._partition_id())
+
+    def _file_counts(self, stored: DataFrame, target_bytes: int) -> DataFrame:
+        partition_id = self._partition_id().alias("partition_id")
+        located = stored.select(partition_id, "_metadata.file_name", "_metadata.file_size")
+        files = located.groupBy(located.columns).count()
+        counts = files.groupBy("partition_id").agg(
+            F.count("*").alias("files"),
+            F.sum("count").alias("rows"),
+            F.ceil(F.sum("file_size") / target_bytes).alias("wanted_files"),
+        )
+        return counts.withColumn("surplus", F.expr("greatest(files - wanted_files, 0)"))
+
+    def _partition_id(self) -> Column:
+        return _digest(self.partition_by)
 
-        emptied = []
-        if not (is_complete and all(row.gains for row in listed)):
-            shrinking = touched.where("NOT gains").drop("gains")
-            vanishing = not_matching(shrinking, survivors.select(*self.partition_by).distinct())
-            emptied = vanishing.select(*(F.col(name).cast("string") for name in self.partition_by)).collect()
+    def _row_digest(self) -> Column:
+        return _digest(self.schema.names)
 
-        self._overwrite_partitions(self._union(survivors, rows))
-        for partition in emptied:
-            self._overwrite_with_nothing(partition)
+    def _in_partitions(self, rows: DataFrame, partitions: DataFrame) -> DataFrame:
+        """The join key follows from the folder alone, so Spark can prune a scan by it."""
+        return rows.join(partitions.select("partition_id"), self._partition_id() == F.col("partition_id"), "left_semi")
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
+    def _overwrite_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """The old files go only when the job commits, so a task that is run again can still read them."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
-
-    def _overwrite_with_nothing(self, partition: Row) -> None:
-        """Empty one partition. A dynamic overwrite cannot: it skips partitions that get no row."""
-        spec = ", ".join(f"{name} = :{name}" for name in self.partition_by)
-        target = self.spark.read.load(self.path, self.file_format, self.stored_schema)
-        self.spark.sql(
-            f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}",
-            args=partition.asDict(),
-            target=target,
-            nothing=no_rows(self.spark, self.schema).drop(*self.partition_by),
-        )
+        self._writer(rows, rebalance).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+
+    def _empty_partitions(self, partitions: DataFrame) -> None:
+        """An overwrite skips a partition that gets no file. So each gets one, under a name that readers ignore."""
+        marks = partitions.select(*self.partition_by, F.lit("").alias("value"))
+        writer = marks.write.partitionBy(*self.partition_by).option("mapreduce.output.basename", "_emptied")
+        writer.save(self.path, "text", "overwrite", partitionOverwriteMode="dynamic")
 
     def _union(self, first: DataFrame, second: DataFrame) -> DataFrame:
         return first.selectExpr(*self.schema.names).union(second.selectExpr(*self.schema.names))
 
-    def _scan(self, dates: Dates | None) -> DataFrame | None:
-        """Every row of the partitions that can hold the dates; None if there are no such files."""
+    def _top_folders(self, dates: Dates | None) -> list[str]:
         top = self.partition_by[0] if self.partition_by else ""
-        folders = existing_folders(self.spark, self.path, top, dates if top in _DATE_FOLDERS else None)
-        if not folders:
+        if top == "month" and dates is not None:
+            dates = [date and f"{date[:-2]}01" for date in dates]
+        return existing_folders(self.spark, self.path, top, dates if top in ("ingest_date", "date", "month") else None)
+
+    def _scan(self, dates: Dates | None, city_slots: int = _ALL_SLOTS) -> DataFrame | None:
+        """Every row of the partitions that can hold the dates and cities; None if there are no such files."""
+        if not (folders := self._top_folders(dates)):
             return None
         stored = self.spark.read.load(folders, self.file_format, self.stored_schema, basePath=self.path)
-        if dates is not None and "month" in self.partition_by:
-            months = {date and f"{date[:-2]}01" for date in dates}
-            stored = stored.where(_is_any_of(F.col("month"), list(months)))
-        return self._with_folder_columns(stored)
-
-    def _with_folder_columns(self, rows: DataFrame) -> DataFrame:
-        """Add whichever of ``ingest_date`` and the folder-only columns ``rows`` lacks."""
-        date = utc_date(self.dated_by) if self.dated_by else F.col("ingest_date")
-        derived = {"ingest_date": date, "date": date, "month": F.trunc(date, "month")}
-        wanted = {*self.partition_by, "ingest_date"} if self.dated_by else set(self.partition_by)
-        missing = sorted(wanted - set(rows.columns))
-        return rows.withColumns({name: derived[name] for name in missing}) if missing else rows
+        if "bucket" in self.partition_by and city_slots != _ALL_SLOTS:
+            buckets = {slot % self.buckets for slot in range(CITY_SLOTS) if city_slots >> slot & 1}
+            stored = stored.where(F.col("bucket").isin(buckets))
+        return self.with_folder_columns(stored)
 
     def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
         """Rebalancing gives each folder few files, yet splits a hot folder over many tasks."""
-        laid_out = self._with_folder_columns(rows).selectExpr(*self.stored_schema.names)
+        laid_out = self.with_folder_columns(rows).selectExpr(*self.stored_schema.names)
         if rebalance:
             laid_out = laid_out.hint("rebalance", *self.partition_by)
-        return laid_out.write.format(self.file_format).partitionBy(*self.partition_by).option("path", self.path)
+        return laid_out.write.format(self.file_format).partitionBy(*self.partition_by)
+
+
+def _digest(columns: Sequence[str]) -> Column:
+    """The hash function passes over nulls, so it is also told where they are."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})")
 
 
 def _is_any_of(value: Column, wanted: Dates) -> Column:

@@ -16,6 +16,7 @@ from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators import bronze
@@ -24,14 +25,17 @@ from skyledger.plans import layers, updates
 from skyledger.session import cached
 from skyledger.sources.catalog import CatalogSchema
 from skyledger.sources.lake import Lake
-from skyledger.sources.landing import JsonLines, Landing, on_all_cores
+from skyledger.sources.landing import JsonLines, Landing, LooseFiles
 
 
 def land_payloads(
     requests: DataFrame, cities: DataFrame, landing: JsonLines, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
     """Land a reading for each good request of a stream, once, and quarantine the others."""
-    apply_batch = partial(layers.land_payloads, lake, cities=cities, landing=landing)
+
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        layers.land_payloads(lake, batch, cities, landing)
+
     return _start("land_payloads", requests, apply_batch, lake, interval)
 
 
@@ -41,10 +45,10 @@ def load_bronze(
     """Append each newly landed file to bronze, or to the quarantine if it is unreadable."""
 
     def apply_batch(landed: DataFrame) -> None:
-        with cached(bronze.parse_files(on_all_cores(landed))) as parsed:
+        with cached(bronze.parse_files(landed)) as parsed:
             updates.append_files(lake, parsed)
 
-    return _start("load_bronze", landing.stream(max_files_per_batch), apply_batch, lake, interval)
+    return _follow("load_bronze", landing, apply_batch, lake, interval, max_files_per_batch)
 
 
 def maintain_tables(
@@ -54,12 +58,24 @@ def maintain_tables(
 
     ``gold`` may also name ``alerts``, the table of readings with which an anomaly begins.
     """
-    return _start("maintain_tables", bronze_rows, partial(updates.add_readings, lake, gold=gold), lake, interval)
+
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        updates.add_readings(lake, batch, gold)
+
+    return _start("maintain_tables", bronze_rows, apply_batch, lake, interval)
+
+
+def maintain_counted_silver(history: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+    """Keep silver and the dead letters current from a stream of typed readings with ``landed_at``.
+
+    After each batch, ``lake.batch_metrics`` gets a row with the duplicate, valid and invalid counts so far.
+    """
+    return _start("maintain_counted_silver", history, partial(updates.add_counted_readings, lake), lake, interval)
 
 
 def track_outages(bronze_rows: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep the table of reporting gaps current; late rows shorten, split or close them."""
-    return _start("track_outages", bronze_rows, partial(updates.track_outages, lake), lake, interval)
+    return _start("track_outages", bronze_rows, lambda batch, _: updates.track_outages(lake, batch), lake, interval)
 
 
 def landing_to_gold(
@@ -74,13 +90,13 @@ def landing_to_gold(
     gold = (*layers.GOLD_TABLES, "alerts") if with_alerts else layers.GOLD_TABLES
 
     def apply_batch(landed: DataFrame) -> None:
-        with cached(bronze.parse_files(on_all_cores(landed))) as parsed:
+        with cached(bronze.parse_files(landed)) as parsed:
             updates.append_files(lake, parsed)
-            updates.follow_bronze(lake, bronze.loaded_rows(parsed), gold)
-        layers.link_gold(lake, catalog)
+            changed = updates.follow_bronze(lake, bronze.loaded_rows(parsed), gold)
+        layers.link_gold(lake, catalog, changed)
 
     layers.link_gold(lake, catalog)
-    return _start("landing_to_gold", landing.stream(max_files_per_batch), apply_batch, lake, interval)
+    return _follow("landing_to_gold", landing, apply_batch, lake, interval, max_files_per_batch)
 
 
 def merge_files(
@@ -90,17 +106,48 @@ def merge_files(
     interval: str | None = None,
     max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Upsert landed files by path, so that an archive's rewritten files correct the stored layers."""
+    """Upsert landed files by path, so that rewritten files correct the stored layers."""
+    apply_batch = partial(updates.merge_files, lake, gold=gold)
+    return _follow("merge_files", landing, apply_batch, lake, interval, max_files_per_batch)
 
-    def apply_batch(landed: DataFrame) -> None:
-        updates.merge_files(lake, greatest_per_group(landed, ["source_file"], ("landed_at",)), gold)
 
-    return _start("merge_files", landing.stream(max_files_per_batch), apply_batch, lake, interval)
+def _follow(
+    name: str,
+    landing: Landing,
+    apply_batch: Callable[[DataFrame], object],
+    lake: Lake,
+    interval: str | None,
+    max_files_per_batch: int | None,
+) -> StreamingQuery:
+    """Start a job on the documents that land, with the latest version of each path in a batch.
+
+    Loose files are found by a distributed listing and packed into the lake's inbox, which is what the
+    job streams. So it misses no file, and remembers the names of packs, not of readings. With an
+    interval, a clock makes sure that there is a batch at each trigger, at whose end the folder is
+    searched again.
+    """
+    is_loose = isinstance(landing, LooseFiles)
+    keeps_looking = is_loose and interval is not None
+    if is_loose:
+        lake.inbox.take_from(landing)
+    documents = (lake.inbox if is_loose else landing).stream(max_files_per_batch)
+    if is_loose:
+        clock = lake.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        documents = documents.unionByName(clock.select(), allowMissingColumns=True)
+
+    def apply_latest(batch: DataFrame, _batch_id: int) -> None:
+        landed = batch.where(F.isnotnull("source_file"))
+        if not landed.isEmpty():
+            apply_batch(greatest_per_group(landed, ["source_file"], ("landed_at",)))
+        if keeps_looking:
+            lake.inbox.take_from(landing)
+
+    return _start(name, documents, apply_latest, lake, interval)
 
 
 def _start(
-    name: str, stream: DataFrame, apply_batch: Callable[[DataFrame], object], lake: Lake, interval: str | None
+    name: str, stream: DataFrame, apply_batch: Callable[[DataFrame, int], object], lake: Lake, interval: str | None
 ) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    writer = stream.writeStream.foreachBatch(lambda batch, _batch_id: apply_batch(batch)).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
     return writer.start(checkpointLocation=lake.stream_progress_path(name))

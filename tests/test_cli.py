@@ -43,6 +43,14 @@ def test_commands_build_and_maintain_a_lake(spark, catalog, tmp_path, capsys):
     capsys.readouterr()
     run(f"dashboard {in_catalog}")
     assert "thin cloud" in capsys.readouterr().out
+    run(f"dashboard {in_catalog} --out {tmp_path}/served")
+    assert spark.read.parquet(f"{tmp_path}/served/widget_hourly_trend").count() == 32
+    run(f"verify {in_catalog}")
+    assert "hottest" in capsys.readouterr().out
+    (tmp_path / "files" / "c.json").write_text(document(reading()))
+    run(f"unloaded --landing {tmp_path}/files {in_lake} --out {tmp_path}/unloaded")
+    unloaded = spark.read.parquet(f"{tmp_path}/unloaded")
+    assert unloaded.select("source_file", "status").collect() == [("c.json", "not_loaded")]
     run(f"inspect retained --landing {tmp_path}/files")
     assert "b.json" in capsys.readouterr().out
 
@@ -52,7 +60,8 @@ def test_commands_build_and_maintain_a_lake(spark, catalog, tmp_path, capsys):
     run(f"tidy {in_lake} --dates 2025-01-31 2025-02-01")
     assert run(f"audit {in_lake}") == 0
     lake.hourly.clear()
-    assert run(f"audit {in_lake}") == 1
+    assert run(f"audit {in_lake} --out {tmp_path}/unbalanced") == 1
+    assert spark.read.parquet(f"{tmp_path}/unbalanced").count() == 3
 
 
 @pytest.mark.parametrize("command", ["audit --lake {0}", "merge --landing {0} --lake {0}"])

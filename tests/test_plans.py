@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
-from skyledger.operators import anomalies, bronze, payloads, silver
-from skyledger.queries import analytics, checks, ingestion, serving
+from skyledger import schemas
+from skyledger.operators import anomalies, bronze, payloads
+from skyledger.plans import layers
+from skyledger.queries import analytics, checks, ingestion, serving, tables
 from skyledger.queries.inputs import Inputs
-from skyledger.session import spread
 from tests.building import at, bronze_frame, reading
 
 
@@ -58,9 +60,24 @@ def test_copies_are_thinned_out_before_the_only_shuffle(inputs, plan_of):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
-def test_rows_partitioned_by_city_day_are_screened_and_counted_where_they_are(inputs, plan_of):
-    screened = silver.screen(spread(inputs.bronze(), "city_id", "ingest_date"))
-    assert operators(plan_of(silver.day_counts(screened))).count("Exchange") == 1
+def test_silver_job_reads_each_bronze_row_once_and_counts_on_the_way(spark, lake, inputs):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    counts = layers.build_silver(lake, inputs.bronze().mapInArrow(count, schemas.BRONZE))
+    assert rows_read.value == sum(counts.values()) == inputs.bronze().count()
+    assert (counts["valid"], counts["invalid"]) == (lake.silver.read().count(), lake.dead_letters.read().count())
+
+
+def test_history_is_deduplicated_once_for_layer_counts_and_for_anomalies(spark, small_dir, plan_of):
+    assert operators(plan_of(checks.layer_counts(spark, small_dir))).count("Window") == 1
+    with mock.patch.object(anomalies, "score", wraps=anomalies.score) as score:
+        tables.gold_anomalies(spark, small_dir)
+    assert "Window" not in operators(plan_of(score.call_args.args[0]))
 
 
 def test_report_reads_only_the_columns_it_needs(spark, small_dir, plan_of):

@@ -32,6 +32,7 @@ STATEMENTS = {
     ingestion.landing_schema_drift: ingestion_sql.SCHEMA_DRIFT,
     ingestion.raw_retention: ingestion_sql.RETAINED_FILES,
     ingestion.landing_compaction: ingestion_sql.FOLDER_MANIFEST,
+    ingestion.landing_load_audit: ingestion_sql.AUDITED_FILES,
     tables.dedup_per_minute: tables_sql.DEDUPLICATED,
     tables.reading_features: tables_sql.READING_FEATURES,
     tables.silver_build: inputs_sql.SILVER,
@@ -39,6 +40,7 @@ STATEMENTS = {
     tables.gold_hourly: inputs_sql.HOURLY,
     tables.gold_anomalies: inputs_sql.ANOMALIES,
     tables.gold_snapshot: tables_sql.PUBLISHED_SNAPSHOT,
+    tables.snapshot_history: tables_sql.SHOWN_READINGS,
     tables.gold_build: tables_sql.GOLD_SUMMARY,
     tables.register_gold_tables: tables_sql.REGISTERED_TABLES,
     tables.hourly_refresh: tables_sql.LAYER_SIZES,
@@ -48,9 +50,11 @@ STATEMENTS = {
     merges.gold_hourly_merge: merges_sql.HOURLY_CHANGES,
     merges.gold_anomalies_rescore: merges_sql.FLAG_CHANGES,
     merges.gold_snapshot_upsert: merges_sql.MERGED_SNAPSHOT,
+    merges.dashboard_refresh: merges_sql.WIDGETS_AFTER_MERGE,
     merges.history_backfill: merges_sql.BACKFILLED_SCORES,
     merges.dead_letter_replay: merges_sql.REPAIRED_DEAD_LETTERS,
     checks.layer_counts: checks_sql.LAYER_COUNTS,
+    checks.load_verification: tables_sql.LOAD_REPORT,
     checks.records_per_city: checks_sql.RECORDS_PER_CITY,
     checks.comfort_distribution: checks_sql.COMFORT_DISTRIBUTION,
     checks.temp_category_distribution: checks_sql.CATEGORY_DISTRIBUTION,

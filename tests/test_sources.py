@@ -7,22 +7,26 @@ import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.plans import layers
 from skyledger.rules import Rules
-from skyledger.sources import filesystem, scratch, tables
+from skyledger.sources import filesystem, scratch
 from skyledger.sources.catalog import CatalogSchema
+from skyledger.sources.folder_scan import UnreachableFolder
 from skyledger.sources.lake import Lake, LakeError, Layout
 from skyledger.sources.landing import Archive, JsonLines, LooseFiles
 from skyledger.sources.tables import Scope, Table
 from tests import awkward
 from tests.building import (
     at,
+    city,
     data_files,
     files_under,
     frame,
@@ -34,6 +38,7 @@ from tests.building import (
     response,
     values,
 )
+from tests.stopping import Stopped
 
 FIRST, SECOND = date(2025, 1, 31), date(2025, 2, 1)
 ODD_NAME = "../O'Hara {x}: 100% \\ é*"
@@ -62,14 +67,10 @@ def test_loose_files_are_read_at_any_depth_whatever_their_name(spark, tmp_path):
     assert values(zone.read(since=at(days=4)), "source_file") == ["replay/a/latin-1"]
 
 
-def test_file_system_that_only_hadoop_knows_is_read_by_spark(spark, tmp_path, caplog):
-    (tmp_path / "day").mkdir()
-    (tmp_path / "day" / "a b.json").write_text("{}")
+def test_file_system_that_arrow_cannot_list_is_refused_rather_than_read_in_part(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.weather.link./zone", tmp_path.as_uri())
-    zone = LooseFiles(spark, "viewfs://weather/zone")
-    assert zone.read().drop("landed_at").collect() == [("day/a b.json", "{}")]
-    assert zone.listing().count() == 1
-    assert "go unnoticed" in caplog.text
+    with pytest.raises(UnreachableFolder, match="viewfs"):
+        LooseFiles(spark, "viewfs://weather/zone").read()
 
 
 def test_missing_landing_folder_is_an_error_and_not_an_empty_load(spark, tmp_path):
@@ -92,6 +93,22 @@ def test_landed_lines_lie_by_date_and_city_and_land_once(spark, lake, tmp_path):
     assert all((Path(zone.root) / path).is_file() for path in paths)
 
 
+def test_landing_opens_no_earlier_json_and_lands_once_after_a_stop_before_its_index(spark, lake, tmp_path):
+    zone, cities = JsonLines(spark, str(tmp_path / "zone")), frame(spark, [city(city_name="霧" * 200)], schemas.CITIES)
+    requests = [request(response()) for _ in range(3)]
+
+    def land(count):
+        layers.land_payloads(lake, frame(spark, requests[:count], schemas.REQUESTS), cities, zone)
+
+    land(1)
+    with mock.patch.object(JsonLines, "readings", side_effect=AssertionError("landed JSON was read")):
+        land(2)
+    with mock.patch.object(JsonLines, "_index", side_effect=Stopped), pytest.raises(Stopped):
+        land(3)
+    land(3)
+    assert values(zone.readings(), "city_name") == ["霧" * 200] * 3
+
+
 def test_archive_keeps_expired_files_and_takes_rewritten_ones(spark, tmp_path):
     archive = Archive(spark, str(tmp_path / "archive"))
     expired, first = landed_file(reading(at(days=-40))), landed_file(reading(source_file="rewritten"))
@@ -102,6 +119,9 @@ def test_archive_keeps_expired_files_and_takes_rewritten_ones(spark, tmp_path):
     assert data_files(archive.root) == packs
 
     rewritten = first | {"landed_at": at(days=1), "body": ""}
+    with mock.patch.object(Table, "remove_scope", side_effect=Stopped), pytest.raises(Stopped):
+        archive.add(landed_frame(spark, [unreadable, rewritten]))
+    assert rewritten in records(archive.read())
     archive.add(landed_frame(spark, [unreadable, rewritten]))
     assert records(archive.read(), "source_file") == [expired, unreadable, rewritten]
 
@@ -109,7 +129,7 @@ def test_archive_keeps_expired_files_and_takes_rewritten_ones(spark, tmp_path):
 @pytest.fixture(params=["parquet", "orc"])
 def table(spark, tmp_path, request):
     schema = StructType.fromDDL("id int, ingest_date date, city_name string, value string")
-    return Table(spark, str(tmp_path / "table"), schema, ("ingest_date", "city_name"), file_format=request.param)
+    return Table(spark, str(tmp_path / "table"), schema, ("ingest_date", "city"), file_format=request.param)
 
 
 def content(table, dates=None):
@@ -125,13 +145,19 @@ def test_table_keeps_odd_folder_values_and_reads_by_date(spark, table):
     assert content(table, ["1999-01-01"]) == content(table, []) == []
 
 
-@pytest.mark.parametrize("listed_limit", [50_000, 1], ids=["listed partitions", "joined partitions"])
-def test_scope_is_replaced_and_other_partitions_are_not_rewritten(spark, table, monkeypatch, listed_limit):
-    monkeypatch.setattr(tables, "_MAX_LISTED_PARTITIONS", listed_limit)
+def test_failed_replace_leaves_the_earlier_rows_and_nothing_else(spark, table, tmp_path):
+    table.replace(frame(spark, [(1, FIRST, "Aldby", "a")], table.schema))
+    with pytest.raises(Exception, match="on purpose"):
+        table.replace(table.read().withColumn("value", F.raise_error("fails on purpose").cast("string")))
+    assert content(table) == [(1, FIRST, "Aldby", "a")]
+    assert os.listdir(tmp_path) == ["table"]
+
+
+def test_scope_is_replaced_and_other_partitions_are_not_rewritten(spark, table):
     bystander, neighbour = (1, FIRST, "Bystander", "a"), (2, FIRST, "Aldby", "b")
     leaving = [(3, FIRST, "Aldby", "old"), (4, FIRST, ODD_NAME, "old"), (5, None, None, "old")]
     table.replace(frame(spark, [bystander, neighbour, *leaving], table.schema))
-    (untouched,) = files_under(table.path, "city_name=Bystander")
+    (untouched,) = files_under(table.path, "city=Bystander")
 
     arriving = [(3, SECOND, "Aldby", "moved"), (6, SECOND, "Aldby", "new")]
     scope = Scope(frame(spark, [(3,), (4,), (5,), (6,)], "id int"))
@@ -145,10 +171,22 @@ def test_compaction_joins_the_files_of_the_given_dates_only(spark, table):
     rows = [(1, FIRST, "Aldby", "a"), (2, SECOND, "Aldby", "b"), (3, FIRST, "Aldby", "c"), (4, SECOND, "Aldby", "d")]
     table.append(frame(spark, rows[:2], table.schema))
     table.append_missing(frame(spark, rows, table.schema), "id")
-    table.compact(["2025-01-31"])
+    assert table.compact(["2025-01-31"], target_bytes=1) == (2, 2, 2, 2)
+    assert table.compact(["2025-01-31"]) == (2, 2, 1, 2)
     assert content(table) == rows
     assert [len(files_under(table.path, f"ingest_date={day}")) for day in (FIRST, SECOND)] == [1, 2]
 
+    compact = files_under(table.path, f"ingest_date={FIRST}")
+
+    def lose_partitions(_table, swapped, **_options):
+        table._empty_partitions(swapped.select(*table.partition_by).distinct())
+        raise Stopped
+
+    with mock.patch.object(Table, "_overwrite_partitions", lose_partitions), pytest.raises(Stopped):
+        table.compact()
+    assert table.compact()[2:] == (2, 4)
+    assert content(table) == rows and compact < data_files(table.path)
+
 
 def test_replace_drops_old_partitions_whatever_the_session_prefers(spark, table):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -174,10 +212,10 @@ def test_lake_remembers_its_settings_and_refuses_another_layout(spark, tmp_path)
 
 def test_link_follows_a_relative_path_and_moves_to_another_table(spark, catalog, table, tmp_path):
     catalog.create_if_absent()
-    catalog.link("named", table)
+    catalog.link("named", table, table.schema.names)
     other = dataclasses.replace(table, path=os.path.relpath(tmp_path / "other one"))
     other.replace(frame(spark, [(1, FIRST, "Aldby", "a")], table.schema))
-    catalog.link("named", other)
+    catalog.link("named", other, table.schema.names)
     assert values(catalog.table("named"), "id") == [1]
 
 
@@ -185,17 +223,21 @@ def test_catalog_switches_between_a_copy_and_a_link_without_harming_the_table(sp
     catalog.create_if_absent()
     table.replace(frame(spark, [(1, FIRST, ODD_NAME, "old")], table.schema))
     catalog.replace("named", table.read())
-    catalog.link("named", table)
+    catalog.link("named", table, table.schema.names)
     assert values(catalog.table("named"), "city_name") == [ODD_NAME]
 
     table.replace(frame(spark, [(2, SECOND, "007", "new")], table.schema))
-    catalog.link("named", table)
+    catalog.link("named", table, table.schema.names)
     assert values(catalog.table("named"), "city_name") == ["007"]
 
+    table.append(frame(spark, [(3, FIRST, ODD_NAME + "${x}", "new"), (4, None, None, "new")], table.schema))
+    catalog.link("named", table, table.schema.names, changed=["2025-01-31", None])
+    assert values(catalog.table("named"), "city_name", "id") == ["007", ODD_NAME + "${x}", None]
+
     for _ in range(2):
         catalog.replace("named", spark.range(3))
     assert records(catalog.describe()) == [{"table_name": "named", "row_count": 3, "column_count": 1}]
-    assert content(table) == [(2, SECOND, "007", "new")]
+    assert [row[0] for row in content(table)] == [2, 3, 4]
 
 
 def test_schema_name_must_be_a_plain_name(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from skyledger import schemas
 from skyledger.operators.bronze import as_bronze
-from skyledger.plans import layers
+from skyledger.plans import layers, updates
 from skyledger.plans.refresh import layer_sizes
 from skyledger.sources.lake import Lake, Layout
 from skyledger.sources.landing import Archive, JsonLines, LooseFiles, file_stream
@@ -113,24 +114,60 @@ def test_request_lands_once_although_it_comes_in_two_batches_and_one_is_replayed
     assert values(lake.bronze.read(), "event_timestamp", "event_timestamp") == [at(days=-400), at()]
 
 
-def test_loose_files_are_appended_once_and_unreadable_ones_quarantined(spark, lake, tmp_path):
-    zone = LooseFiles(spark, str(tmp_path / "zone"))
-    rows = [reading(source_file="date=2025-01-31/city=Å b+c%20/1.json"), reading(None, source_file="2.json.part")]
+def land(zone, name, content):
+    path = Path(zone.root, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
 
-    def land(name, content):
-        path = Path(zone.root, name)
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(content)
 
-    land(rows[0]["source_file"], document(rows[0]).encode())
-    land("latin-1.json", b'{"city_name": "\xe9"}')
-    with stopping_at(lake.rejected_files, "append_missing"), pytest.raises(StreamingQueryException):
+def test_stream_of_loose_files_stores_what_a_batch_load_does_whatever_their_names(spark, lake, tmp_path):
+    zone, rebuilt = LooseFiles(spark, str(tmp_path / "zone")), Lake(spark, str(tmp_path / "rebuilt"))
+    names = ["date=2025-01-31/city=Å b+c%20/1.json", "_a.json", ".b.json", "half-written.json"]
+    rows = [*(reading(source_file=name) for name in names), reading(None, source_file="_folder/2.json.part")]
+    for row in rows[:2]:
+        land(zone, row["source_file"], document(row).encode())
+    # These files are unreadable on purpose.
+    unreadable = {"latin-1.json": b'{"city_name": "\xe9"}', "empty.json": b"", "half-written.json": b"{"}
+    for name, content in unreadable.items():
+        land(zone, name, content)
+    with stopping_at(lake.bronze, "append"), pytest.raises(StreamingQueryException):
         jobs.load_bronze(zone, lake).awaitTermination()
-    land(rows[1]["source_file"], document(rows[1]).encode())
+    for row in rows[2:]:
+        land(zone, row["source_file"], document(row).encode())
+
+    layers.load_bronze(rebuilt, zone.read())
+    assert values(rebuilt.rejected_files.read(), "source_file", "source_file") == ["empty.json", "latin-1.json"]
     for _ in range(2):
         jobs.load_bronze(zone, lake).awaitTermination()
         assert_same_rows(lake.bronze.read(), bronze_frame(spark, rows))
-        assert values(lake.rejected_files.read(), "source_file") == ["latin-1.json"]
+        assert_same_rows(lake.rejected_files.read(), rebuilt.rejected_files.read())
+
+
+def test_running_job_finds_loose_files_that_land_after_its_start(spark, lake, tmp_path):
+    zone = LooseFiles(spark, str(tmp_path / "zone"))
+    Path(zone.root).mkdir()
+    query = jobs.load_bronze(zone, lake, interval="1 second")
+    try:
+        land(zone, ".late.json", document(reading()).encode())
+        deadline = time.monotonic() + 120
+        while lake.bronze.read().isEmpty() and time.monotonic() < deadline:
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    assert values(lake.bronze.read(), "source_file") == [".late.json"]
+
+
+def test_each_batch_gets_one_row_of_metrics_although_it_is_replayed(spark, lake, feed):
+    batches = [[reading(), reading(at(minutes=1)), reading(at(minutes=1))], [reading(at(seconds=9), pressure_hpa=0)]]
+    feed.deliver(batches[0])
+    with stopping_at(lake.batch_metrics, "append"), pytest.raises(StreamingQueryException):
+        jobs.maintain_counted_silver(feed.stream, lake).awaitTermination()
+    for rows in (batches[1], []):
+        feed.deliver(rows)
+        jobs.maintain_counted_silver(feed.stream, lake).awaitTermination()
+    updates.add_counted_readings(lake, frame(spark, batches[1], schemas.READING_HISTORY), batch_id=1)
+    metrics = [tuple(row.values()) for row in records(lake.batch_metrics.read(), "batch_number")]
+    assert metrics == [(1, at(seconds=62), 3, 3, 1, 2, 0, 0), (2, at(seconds=11), 1, 4, 2, 1, 1, 1)]
 
 
 def test_rewritten_file_corrects_silver_and_its_last_version_wins(spark, lake, tmp_path):
@@ -158,4 +195,4 @@ def test_running_job_keeps_the_registered_tables_current(spark, lake, catalog, t
         query.stop()
     for name in layers.GOLD_TABLES:
         assert values(catalog.table(name), "city_name") == ["Renamed"]
-    assert values(layer_sizes(archive, lake), "row_count") == [3, 1, 2, 1, 0, 1, 1, 1]
+    assert values(layer_sizes(lake, archive.listing().count()), "row_count") == [3, 1, 2, 1, 0, 1, 1, 1]
