@@ -43,7 +43,8 @@ def test_decisions_of_every_stage_reach_the_packed_ids(spark, tmp_path, secret_m
         ids.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, "<u4").tolist())
     decode = Tokenizer.from_file(str(vocabulary_file("byte_bpe_50k.json"))).decode
     expected = [*clean, leaking.replace("Zq81mVx07Lw2", "[ASSIGN]")]
-    assert {number: decode(own) for number, own in ids.items()} == dict(enumerate(expected))
+    assert {own[-1] for own in ids.values()} == {2}
+    assert {number: decode(own[:-1]) for number, own in ids.items()} == dict(enumerate(expected))
 
 
 def test_each_filtering_stage_keeps_the_columns_and_handles_odd_rows(spark, tmp_path, secret_model, monkeypatch):
