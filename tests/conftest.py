@@ -8,6 +8,7 @@ import pytest
 
 from skyledger.queries.inputs import new_catalog
 from skyledger.session import get_spark
+from skyledger.sources import filesystem
 from skyledger.sources.lake import Lake
 from tests import awkward
 from tests.building import write_inputs
@@ -35,6 +36,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Without Hadoop's native library, every file that is written starts a process; checksum files double that.
+    filesystem.locate(session, "file:///")[0].setWriteChecksum(False)
     yield session
     session.stop()
 
