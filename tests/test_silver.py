@@ -74,7 +74,7 @@ def test_rows_before_the_last_day_that_ends_well_do_not_matter_to_the_snapshot(s
     assert files_of(silver.recent_enough(bronze_frame(spark, old + needed))) == {row["source_file"] for row in needed}
 
 
-@pytest.mark.parametrize("copies", [1, layers.MAX_ROWS_PER_CITY_DAY], ids=["usual day", "flooded day"])
+@pytest.mark.parametrize("copies", [1, 20_000], ids=["usual day", "flooded day"])
 def test_job_stores_and_counts_every_row(spark, lake, copies):
     first = reading()
     bronze = bronze_frame(spark, [first, reading(at(days=1)), reading(None), *[first] * copies])
