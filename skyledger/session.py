@@ -50,9 +50,12 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are few bytes but much work, in such a way that AQE does not merge them."""
+    """Partition rows that are few bytes but much work, in such a way that AQE does not merge them.
+
+    There is a task for each core, or for each shuffle partition if the session has been given more.
+    """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
     return rows.repartition(tasks, *keys)
 
 
