@@ -28,7 +28,6 @@ from skyledger.llm import (
 )
 from skyledger.llm.frames import broadcast_if_small
 from skyledger.llm.spans import spelled
-from skyledger.llm.tasks import whole_text
 from skyledger.sources.scratch import passing_folder
 
 TOXIC_SCORE = 0.7
@@ -63,9 +62,8 @@ def secret_model(docs: DataFrame) -> secret_scan.SecretModel:
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether decoding them gives its text back."""
-    decoded = sentence_pieces.decode(sentence_pieces.encode(read_table(spark, data_dir, "documents")))
-    round_trip = F.col("decoded") == whole_text()
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", round_trip.alias("round_trip"))
+    encoded = sentence_pieces.encode_checked(read_table(spark, data_dir, "documents"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "round_trip")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from skyledger.llm.memo import Memo, byte_pairs, encode_by_segment
-from skyledger.llm.tasks import add_columns, bounds_of, cut, utf8, whole_text
+from skyledger.llm.tasks import Columns, add_columns, bounds_of, cut, utf8, whole_text
 from skyledger.llm.tokens import vocabulary_file
 
 _PIECE = ModelProto.SentencePiece
@@ -206,6 +206,20 @@ def encode(docs: DataFrame, model_file: str | Path | None = None) -> DataFrame:
     return add_columns(docs, "ids array<int>", lambda texts: [model.value.encode(texts)], whole_text())
 
 
+def encode_checked(docs: DataFrame, model_file: str | Path | None = None) -> DataFrame:
+    """Like `encode`, and add ``round_trip``: whether decoding the ids gives the very text back.
+
+    Both directions run in one Python worker, which needs less memory than `decode` after `encode`.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(SentencePieceModel(model_file))
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        ids = model.value.encode(texts)
+        return ids, pc.equal(model.value.decode(ids), texts.cast(pa.large_binary()))
+
+    return add_columns(docs, "ids array<int>, round_trip boolean", there_and_back, whole_text())
+
+
 def decode(encoded: DataFrame, model_file: str | Path | None = None) -> DataFrame:
     """Add ``decoded``, the text that the column ``ids`` spells, replacing a column of that name.
 

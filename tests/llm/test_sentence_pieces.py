@@ -41,6 +41,8 @@ def test_odd_texts_make_the_round_trip(spark, library):
     for row in sentence_pieces.decode(sentence_pieces.encode(documents(spark, [*ODD_TEXTS, "a▁b"]))).collect():
         assert row.ids == library.encode(row.text or "")
         assert row.decoded == (row.text or "").replace("▁", " ")
+    checked = sentence_pieces.encode_checked(documents(spark, [*ODD_TEXTS, "a▁b"])).collect()
+    assert [row.text for row in checked if not row.round_trip] == ["a▁b"]
 
 
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
