@@ -44,7 +44,7 @@ class _Settings(NamedTuple):
     def from_text(cls, text: str) -> _Settings:
         values = json.loads(text)
         if "buckets" not in values:
-            raise LakeError("This lake has the folders of an earlier version. Load its files into a new lake.")
+            raise LakeError("This lake has the folders of an earlier version. Backfill a new one from its bronze.")
         return cls(Layout(values["layout"]), values["format"], Rules.from_json(values["rules"]), values["buckets"])
 
     def to_text(self) -> str:

@@ -7,6 +7,7 @@ one per landed document.
 from __future__ import annotations
 
 import datetime
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -84,7 +85,7 @@ class JsonLines(Landing):
         """
         self._catch_up_index()
         hours = distinct_dates(readings, _event_hour())
-        dates = sorted({hour.partition("T")[0] for hour in hours})
+        dates = list({hour and hour.partition("T")[0] for hour in hours})
         indexed = existing_folders(self.spark, f"{self.root}/_index/ids", "hour", hours)
         if indexed:
             landed = self.spark.read.schema(_LANDED_IDS).parquet(*indexed)
@@ -92,7 +93,7 @@ class JsonLines(Landing):
         date = F.substring_index("event_timestamp", "T", 1)
         laid_out = readings.withColumns({"date": date, "city": F.expr(CITY_FOLDER)}).hint("rebalance", "date", "city")
 
-        filesystem.write_text(self.spark, self._lagging_note, " ".join(dates))
+        filesystem.write_text(self.spark, self._lagging_note, json.dumps(dates))
         laid_out.write.partitionBy("date", "city").json(self.root, mode="append")
         self._index(readings)
 
@@ -118,7 +119,7 @@ class JsonLines(Landing):
         if not filesystem.exists(self.spark, self._lagging_note):
             if filesystem.exists(self.spark, f"{self.root}/date=*"):
                 self._index(self.readings())
-        elif lagging := filesystem.read_text(self.spark, self._lagging_note).split():
+        elif lagging := json.loads(filesystem.read_text(self.spark, self._lagging_note) or "[]"):
             self._index(self.readings(lagging))
 
     def _index(self, landed: DataFrame) -> None:

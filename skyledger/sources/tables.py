@@ -190,8 +190,10 @@ class Table:
         while (stored := self._scan(dates)) is not None:
             with cached(self._file_counts(stored, target_bytes)) as counts:
                 *sums, surplus = counts.agg(*map(F.sum, ("files", "rows", "surplus"))).fillna(0).first()
+                # A session that limits the rows of a file may keep the surplus from ever going.
+                is_done = not surplus or sums in totals
                 totals.append(sums)
-                if not surplus:
+                if is_done:
                     return Compaction(*totals[0], *totals[-1])
                 fragmented = counts.where("surplus > 0").select("partition_id", "wanted_files")
                 copy.replace(self._in_partitions(stored, fragmented))
