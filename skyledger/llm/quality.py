@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.tasks import add_fields, whole_text
+from skyledger.session import side_by_side
 
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 3
@@ -50,7 +52,8 @@ def fit(trusted: DataFrame, raw: DataFrame, bucket_bits: int = 14, smoothing: fl
     repeated rows count as often as they occur. If either table has none, all weights are 0.
     """
     buckets = 2**bucket_bits
-    in_trusted, in_raw = (_bucket_counts(docs, buckets) for docs in (trusted, raw))
+    counting = (partial(_bucket_counts, docs, buckets) for docs in (trusted, raw))
+    in_trusted, in_raw = side_by_side(raw.sparkSession, *counting)
     smaller = min(in_trusted.sum(), in_raw.sum())
     if not smaller:
         return QualityModel((0,) * buckets)
@@ -86,10 +89,13 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """Splitting at one fixed character needs no regular expression, and is several times faster."""
-    for white_space in "\t\n\v\f\r":
-        text = F.replace(text, F.lit(white_space), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    """Splitting at one fixed character is several times faster than matching a pattern for every word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
+def _shifted(items: Column, places: int = 1) -> Column:
+    """The array without its first elements. Zipped with the whole, it pairs each element with a later one or null."""
+    return F.slice(items, places + 1, F.size(items))
 
 
 def _measures(text: Column, words: Column, model: QualityModel) -> Column:
@@ -112,31 +118,30 @@ def _words_in_repeats(words: Column) -> Column:
     the few windows that share a hash are then sorted by their very words.
     """
 
-    def window(start: Column) -> list[Column]:
-        return [words[start], *(words[start + step] for step in range(1, _REPEAT_WINDOW))]
-
     def spelled_out(number: Column) -> Column:
         start = number.bitwiseAND(2**31 - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+        window = F.concat_ws(" ", *(words[start + step] for step in range(_REPEAT_WINDOW)))
+        return F.struct(window.alias("words"), start.alias("start"))
+
+    def numbered(last_word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[start], words[start + 1], last_word), 32).bitwiseOR(start)
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0)))
-    numbers = F.transform(first_words, lambda _, start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
-    suspects = _occurring_twice(numbers, lambda number: F.shiftright(number, 32))
-    starts = _occurring_twice(F.transform(suspects, spelled_out), lambda spelled: spelled["words"])["start"]
-    covered = F.transform(starts, lambda start: F.array(*(start + step for step in range(_REPEAT_WINDOW))))
+    numbers = F.transform(_shifted(words, _REPEAT_WINDOW - 1), numbered)
+    suspects = _occurring_twice(numbers, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    spelled = F.transform(F.array_distinct(suspects), spelled_out)
+    repeated = _occurring_twice(spelled, lambda one, other: one["words"] == other["words"])
+    covered = F.transform(repeated["start"], lambda start: F.sequence(start, start + (_REPEAT_WINDOW - 1)))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _occurring_twice(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items that share their ``key``, which must be what they are sorted by first."""
+def _occurring_twice(items: Column, are_alike: Callable[[Column, Column], Column]) -> Column:
+    """The items that are like a neighbour once they are sorted. One between two such neighbours comes twice."""
 
-    def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda item, at: (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1))),
-        )
+    def both_if_alike(one: Column, other: Column) -> Column:
+        return F.when(are_alike(one, other), F.array(one, other))
 
-    return _using(F.sort_array(items), with_equal_neighbour)
+    pairs = _using(F.sort_array(items), lambda ordered: F.zip_with(ordered, _shifted(ordered), both_if_alike))
+    return F.flatten(F.array_compact(pairs))
 
 
 def _buckets(word: Column, following: Column, buckets: int) -> list[Column]:
@@ -146,7 +151,7 @@ def _buckets(word: Column, following: Column, buckets: int) -> list[Column]:
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
-    following = F.slice("word", 2, F.size("word")).alias("following")
+    following = _shifted(F.col("word")).alias("following")
     pairs = docs.select(_words(whole_text()).alias("word")).select(F.inline(F.arrays_zip("word", following)))
     grams = pairs.select(F.explode(F.array(*_buckets(F.col("word"), F.col("following"), buckets))).alias("bucket"))
     totals = grams.groupBy("bucket").count().toArrow()
@@ -155,11 +160,12 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
 
 def _log_ratio(words: Column, model: QualityModel) -> Column:
     def total(weights: Column) -> Column:
-        def weigh(word: Column, at: Column) -> Column:
-            unigram, bigram, ending = _buckets(word, F.get(words, at + 1), len(model.weights))
+        def weigh(word: Column, following: Column) -> Column:
+            unigram, bigram, ending = _buckets(word, following, len(model.weights))
             return weights[unigram] + weights[bigram] + weights[ending]
 
-        return F.aggregate(F.transform(words, weigh), F.lit(0).cast("long"), lambda so_far, weight: so_far + weight)
+        weighed = F.zip_with(words, _shifted(words), weigh)
+        return F.aggregate(weighed, F.lit(0).cast("long"), lambda so_far, weight: so_far + weight)
 
     # One string literal that Catalyst folds into an array; a list would be sent element by element.
     table = F.split(F.lit(",".join(map(str, model.weights))), ",").cast("array<long>")
