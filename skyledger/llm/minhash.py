@@ -104,9 +104,13 @@ def drop_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     """The rows that `find_duplicates` keeps, with all their columns. Of rows that share a ``doc_id``, one stays."""
     verdicts = find_duplicates(docs, settings).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
     affected = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
-    untouched = docs.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "left_anti")
-    repeated = docs.join(broadcast_if_small(affected.where("kept").select("doc_id")), "doc_id", "left_semi")
-    return untouched.union(repeated.dropDuplicates(["doc_id"])).select(*(docs[f"`{name}`"] for name in docs.columns))
+
+    def joined(listed: DataFrame, how: str) -> DataFrame:
+        ids = broadcast_if_small(listed.select("doc_id"))
+        return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
+
+    repeated = joined(affected.where("kept"), "left_semi")
+    return joined(affected, "left_anti").union(repeated.dropDuplicates(["doc_id"]))
 
 
 def shingles(text: bytes, shingle_words: int) -> np.ndarray:

@@ -70,6 +70,13 @@ def test_text_query_equals_sql(spark, small_dir):
     assert_matches_sql(result, queries_sql.TEXT_DUPLICATES, "documents", f"{small_dir}/documents.parquet")
 
 
+def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
+    docs = documents(spark, ["a b", "a b", "A  B", "a b", None, None], [1, 1, 2, None, 3, 4])
+    cluttered = docs.selectExpr("1 AS kept", "2 AS kept", "3 AS count", "*")
+    kept = [(1, "a b"), (None, "a b"), (3, None), (4, None)]
+    assert Counter(map(tuple, minhash.drop_duplicates(cluttered).collect())) == Counter((1, 2, 3, *row) for row in kept)
+
+
 def test_signature_comes_from_shifts_of_one_permutation_and_estimates_jaccard():
     settings = minhash.MinHashSettings()
     first, shifted = minhash.permutations(settings.seed, settings.coordinates)
