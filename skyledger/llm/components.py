@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,6 +14,9 @@ from skyledger.llm.frames import join_summary, salts_used
 from skyledger.llm.tasks import Columns, map_batches
 from skyledger.sources.scratch import Scratch
 
+# Given a row and some other rows, returns those of the others that are similar to it.
+Matcher = Callable[[int, np.ndarray], np.ndarray]
+
 
 def label_components(links: DataFrame, scratch: Scratch, links_per_task: int = 1_000_000) -> DataFrame:
     """Each ``id`` that the ``a``-``b`` links mention, with ``component_id``: the smallest id that it reaches.
@@ -60,6 +63,21 @@ def union_find(a: np.ndarray, b: np.ndarray, seed: int = 0) -> tuple[np.ndarray,
     return ends[firsts], ends[firsts[parent]]
 
 
+def spanning_forest(size: int, matcher: Matcher) -> np.ndarray:
+    """Search the graph of similar rows. A row is compared only with those that no search has reached yet."""
+    links: list[tuple[int, int]] = []
+    unreached, frontier = np.arange(size), []
+    while len(unreached) > (0 if frontier else 1):
+        if not frontier:
+            frontier, unreached = [int(unreached[0])], unreached[1:]
+        row = frontier.pop()
+        if found := matcher(row, unreached).tolist():
+            links += [(row, other) for other in found]
+            frontier += found
+            unreached = np.delete(unreached, np.searchsorted(unreached, found))
+    return np.array(links, np.int64).reshape(-1, 2)
+
+
 def scrambled(ids: np.ndarray, seed: int) -> np.ndarray:
     """A different pseudo-random unsigned number for each different id: the output function of SplitMix64."""
     mixed = ids.astype(np.int64).view(np.uint64) + np.uint64(0x9E3779B97F4A7C15 * (seed + 1) % 2**64)

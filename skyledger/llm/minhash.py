@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.components import label_components
+from skyledger.llm.components import Matcher, label_components, spanning_forest
 from skyledger.llm.frames import broadcast_if_small, join_summary, salts_used
 from skyledger.llm.tasks import Columns, add_columns, bounds_of, map_groups, utf8, whole_text
 from skyledger.llm.tiles import TILE, BlockSize, cut_into_tiles
@@ -41,9 +41,6 @@ _FOLD = np.uint64(0x9E3779B97F4A7C15)
 # The chance that comparing signatures rules out a pair that lies exactly on the threshold.
 _SIGNATURE_RISK = 1e-7
 
-# Given a row of a tile and some other rows, returns those of the others that are similar to it.
-Matcher = Callable[[int, np.ndarray], np.ndarray]
-
 
 @dataclass(frozen=True)
 class MinHashSettings:
@@ -200,28 +197,13 @@ def _link(members: DataFrame, matcher_of: Callable[[pa.Array], Matcher], scratch
         return close
 
     def link_tile(tile: pa.RecordBatch) -> Sequence[np.ndarray]:
-        return tile["id"].to_numpy()[_spanning_forest(len(tile), matcher_of(tile["payload"]))].T
+        return tile["id"].to_numpy()[spanning_forest(len(tile), matcher_of(tile["payload"]))].T
 
     tiles, settled = cut_into_tiles(members, is_close, scratch)
     within_tiles = map_groups(tiles.select(*TILE, "id", "payload"), TILE, "a long, b long", link_tile)
     return within_tiles.union(settled.select("hub", "id"))
 
 
-def _spanning_forest(size: int, matcher: Matcher) -> np.ndarray:
-    """Search the graph of similar rows. A row is compared only with those that no search has reached yet."""
-    links: list[tuple[int, int]] = []
-    unreached, frontier = np.arange(size), []
-    while len(unreached) > (0 if frontier else 1):
-        if not frontier:
-            frontier, unreached = [int(unreached[0])], unreached[1:]
-        row = frontier.pop()
-        if found := matcher(row, unreached).tolist():
-            links += [(row, other) for other in found]
-            frontier += found
-            unreached = np.delete(unreached, np.searchsorted(unreached, found))
-    return np.array(links, np.int64).reshape(-1, 2)
-
-
 def _least_agreement(settings: MinHashSettings) -> int:
     """The number of coordinates in which a pair on the threshold agrees all but certainly."""
     size, share = settings.coordinates, settings.threshold_percent / 100

@@ -2,7 +2,12 @@
 
 A tree splits the vectors again and again at the median of a random projection. Those near the median
 spill into both halves (Dasgupta and Sinha, 2013), so close vectors are seldom parted, and hardly ever
-in all trees. Vectors that share a leaf are compared exactly, and the links are united to components.
+in all trees.
+
+Each tree moves every vector, so the trees get only sketches of one byte per component. Sketches that
+share a leaf are compared, with room for the worst that rounding can do, and join their vectors into
+families. Only the vectors of families are shuffled in full. Their exact cosines decide which of them
+are linked, and those links are united to components.
 
 Splits at quantiles halve a dense cluster like anything else, so leaves stay small. The top of a tree,
 whose cells do not fit a task, is grown by Spark: the quantiles come from a bounded sample of each
@@ -23,9 +28,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.components import label_components, scrambled, union_find
-from skyledger.llm.frames import join_summary, salts_used
-from skyledger.llm.tasks import Columns, map_batches, map_groups
+from skyledger.llm.components import label_components, scrambled, spanning_forest, union_find
+from skyledger.llm.frames import broadcast_if_small, join_summary, salts_used
+from skyledger.llm.tasks import Columns, add_columns, bounds_of, cut, map_batches, map_groups, utf8
 from skyledger.llm.tiles import TILE, BlockSize, cut_into_tiles
 from skyledger.operators.joins import fits_broadcast, lookup, union_all
 from skyledger.sources.scratch import Scratch, materialize
@@ -34,6 +39,7 @@ from skyledger.sources.scratch import Scratch, materialize
 _SAMPLED_LEVELS = 6
 _SAMPLE_ROWS = 4096
 _ROUNDING_MARGIN = 1e-9
+_LARGEST_CODE = 127
 
 
 @dataclass(frozen=True)
@@ -64,33 +70,57 @@ def find_duplicates(
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with
     nothing. So is one with a null in ``within``, and one with a null ``vec_id``, which has a null
-    ``component_id`` and is kept. Rows that share a ``vec_id`` are one vector, the least of theirs that
-    can be linked. Other columns are ignored, and an empty table gives no rows.
+    ``component_id`` and is kept. Rows that share a ``vec_id`` are one vector: of theirs that can be
+    linked, the one that hashes lowest. Other columns are ignored, and an empty table gives no rows.
     """
+    vectors = _linkable(embeddings, within)
     with Scratch(embeddings.sparkSession) as scratch:
-        vectors = scratch.store(_linkable(embeddings, within))
+        sketched = add_columns(vectors, "sketch binary", lambda payloads: [sketch(payloads)], "payload")
+        least = F.min(F.struct("digest", "scope", "sketch")).alias("least")
+        sketches = scratch.store(sketched.groupBy("id").agg(least).select("id", "least.*"))
         counted = (F.min("id").alias("original"), F.count("*").alias("copies"), salts_used("id"))
-        distinct = scratch.store(vectors.groupBy("scope", "payload").agg(*counted))
-        originals = distinct.select(F.col("original").alias("id"), "scope", "payload", "copies")
+        distinct = scratch.store(sketches.groupBy("digest", "scope", "sketch").agg(*counted))
+        originals = distinct.withColumnRenamed("original", "id")
 
         cells = _cells(originals, settings, scratch)
-        links = map_groups(cells, ["cell"], "a long, b long", partial(_link_leaves, settings))
-        members = originals.join(label_components(links, scratch), "id").select(
-            F.col("component_id").alias("group"),
-            *("id", "payload", "copies"),
+        plausible = map_groups(cells, ["cell"], "a long, b long", partial(_link_leaves, settings))
+        families = label_components(plausible, scratch).withColumnRenamed("component_id", "group")
+        families = scratch.store(families.join(originals.select("id", "digest", "copies"), "id"))
+        members = vectors.join(broadcast_if_small(families), ["id", "digest"]).select(
+            *("group", "id", "payload", "copies"),
             F.col("copies").alias("centrality"),
             settings.block.load(8 * F.size("payload")),
         )
-        linked = _count_links(scratch.store(members), settings, scratch)
+        linked = _verify(scratch.store(members.distinct()), settings, scratch)
 
-        copies = join_summary(vectors, distinct.where("copies > 1"), ["scope", "payload"], "id")
+        copied = distinct.where("copies > 1").select("digest", "original", "copies", "salts")
+        copies = join_summary(sketches.select("id", "digest"), copied, ["digest"], "id")
         rows = embeddings.select(F.col("vec_id").cast("long").alias("id"))
         rows = rows.join(copies.select("id", "original", "copies"), "id", "left")
         return materialize(_verdicts(rows.withColumn("original", F.coalesce("original", "id")), linked))
 
 
+def sketch(vectors: pa.Array) -> pa.Array:
+    """Each vector as signed bytes: scaled so that its largest component fills one, and then rounded."""
+    values, lengths = vectors.flatten().to_numpy().astype(np.float64), pc.list_value_length(vectors).to_numpy()
+    bounds = bounds_of(lengths)
+    largest = np.repeat(np.maximum.reduceat(np.abs(values), bounds[:-1]), lengths)
+    return cut(np.rint(values / largest * _LARGEST_CODE).astype(np.int8), bounds)
+
+
+def read_sketches(sketches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sketches of one length as unit vectors, and the widest angle that can lie between each and its true vector."""
+    codes = utf8(sketches)[0].view(np.int8).reshape(len(sketches), -1).astype(np.float64)
+    norms = np.linalg.norm(codes, axis=1)
+    # Rounding has moved each component by at most one half.
+    return codes / norms[:, None], np.arcsin(np.minimum(math.sqrt(codes.shape[1]) / 2 / norms, 1))
+
+
 def _linkable(embeddings: DataFrame, within: str | None) -> DataFrame:
-    """``id``, the vector as ``payload``, and a ``scope`` that those share which may be compared."""
+    """``id``, the vector as ``payload``, and a ``scope`` that those share which may be compared.
+
+    Copies within a scope are recognised by their ``digest`` of 128 bits.
+    """
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     label = F.lit("") if within is None else F.col(within).cast("string")
@@ -99,14 +129,14 @@ def _linkable(embeddings: DataFrame, within: str | None) -> DataFrame:
         F.concat(F.size(vector).cast("string"), F.lit(":"), label).alias("scope"),
         vector.alias("payload"),
     )
-    least = F.min(F.struct("scope", "payload")).alias("least")
-    return rows.dropna(subset=["id", "scope"]).groupBy("id").agg(least).select("id", "least.*")
+    digest = F.struct(*(F.xxhash64(F.lit(half), "scope", "payload").alias(half) for half in ("high", "low")))
+    return rows.dropna(subset=["id", "scope"]).withColumn("digest", digest)
 
 
 def _verdicts(rows: DataFrame, linked: DataFrame) -> DataFrame:
     """Give each copy what was found for its original, and its links to the other copies."""
     found = linked.join(rows.groupBy("original").agg(salts_used("id")), "original")
-    component_id = F.coalesce("group", "original")
+    component_id = F.coalesce("component_id", "original")
     return join_summary(rows, found, ["original"], "id", "left").select(
         F.col("id").alias("vec_id"),
         (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
@@ -116,9 +146,9 @@ def _verdicts(rows: DataFrame, linked: DataFrame) -> DataFrame:
 
 
 def _cells(originals: DataFrame, settings: ForestSettings, scratch: Scratch) -> DataFrame:
-    """Every vector in each ``cell`` that it reaches. A cell is named by its path, its tree and its scope."""
+    """Every sketch in each ``cell`` that it reaches. A cell is named by its path, its tree and its scope."""
     roots = F.array(*(F.concat(F.lit(f"{tree}:"), "scope") for tree in range(settings.trees)))
-    growing, finished = originals.select(F.explode(roots).alias("cell"), "id", "payload"), []
+    growing, finished = originals.select(F.explode(roots).alias("cell"), "id", "sketch"), []
     while True:
         crowded = scratch.store(growing.groupBy("cell").count().where(F.col("count") > settings.cell_rows))
         if crowded.isEmpty():
@@ -148,9 +178,9 @@ def _projections(rows: pa.RecordBatch, units: np.ndarray, levels: int) -> np.nda
     return directions @ units.T + scrambled(rows["id"].to_numpy(), seed) * (_ROUNDING_MARGIN / 2**64)
 
 
-def _children(node: np.ndarray, values: np.ndarray, cut: np.ndarray) -> list[np.ndarray]:
-    low, high = cut
-    return [node[values[node] <= high], node[values[node] > low]]
+def _children(nodes: Sequence[np.ndarray], values: np.ndarray, cuts: Sequence[np.ndarray]) -> list[np.ndarray]:
+    sides = ((node[values[node] <= high], node[values[node] > low]) for node, (low, high) in zip(nodes, cuts))
+    return [child for both in sides for child in both]
 
 
 def _grow(projections: np.ndarray, spill: float) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -158,7 +188,7 @@ def _grow(projections: np.ndarray, spill: float) -> tuple[list[np.ndarray], list
     nodes, cuts = [np.arange(projections.shape[1])], []
     for values in projections:
         level = [np.quantile(values[node] if len(node) else 0.0, [(1 - spill) / 2, (1 + spill) / 2]) for node in nodes]
-        nodes = [child for node, cut in zip(nodes, level) for child in _children(node, values, cut)]
+        nodes = _children(nodes, values, level)
         cuts += level
     return nodes, cuts
 
@@ -166,7 +196,8 @@ def _grow(projections: np.ndarray, spill: float) -> tuple[list[np.ndarray], list
 def _fit_cuts(settings: ForestSettings, sample: pa.RecordBatch) -> Sequence[np.ndarray]:
     # Aiming below the limit leaves room for the error of the sample.
     levels = min(settings.levels(sample["count"][0].as_py(), max(settings.cell_rows * 3 // 4, 1)), _SAMPLED_LEVELS)
-    _, cuts = _grow(_projections(sample, _unit_vectors(sample["payload"]), levels), settings.spill)
+    units, _ = read_sketches(sample["sketch"])
+    _, cuts = _grow(_projections(sample, units, levels), settings.spill)
     return np.array([sample["cell"][0].as_py()], object), np.array([np.array(cuts).tobytes()], object)
 
 
@@ -175,28 +206,29 @@ def _send_down(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for cell in batch["cell"].unique():
             rows = batch.filter(pc.equal(batch["cell"], cell))
             cuts = np.frombuffer(rows["cuts"][0].as_py()).reshape(-1, 2)
+            units, _ = read_sketches(rows["sketch"])
             nodes = [np.arange(len(rows))]
-            for values in _projections(rows, _unit_vectors(rows["payload"]), len(cuts).bit_length()):
-                level = cuts[len(nodes) - 1 :]
-                nodes = [child for node, cut in zip(nodes, level) for child in _children(node, values, cut)]
+            for values in _projections(rows, units, len(cuts).bit_length()):
+                nodes = _children(nodes, values, cuts[len(nodes) - 1 :])
             names = np.repeat([f"{number}.{cell.as_py()}" for number in range(len(nodes))], list(map(len, nodes)))
             reached = np.concatenate(nodes)
-            yield names.astype(object), rows["id"].take(reached), rows["payload"].take(reached)
+            yield names.astype(object), rows["id"].take(reached), rows["sketch"].take(reached)
 
 
 def _link_leaves(settings: ForestSettings, cell: pa.RecordBatch) -> Sequence[np.ndarray]:
-    """Finish the tree below a cell, compare within its leaves, and link each vector to the root of its component."""
-    ids, units = cell["id"].to_numpy(), _unit_vectors(cell["payload"])
+    """Finish the tree below a cell, compare within its leaves, and link each vector to the root of its family."""
+    ids, (units, errors) = cell["id"].to_numpy(), read_sketches(cell["sketch"])
     leaves, _ = _grow(_projections(cell, units, settings.levels(len(cell), settings.leaf_rows)), settings.spill)
     united = []
     for leaf in leaves:
-        first, second = np.nonzero(units[leaf] @ units[leaf].T >= settings.min_cosine)
+        widest_angle = min(math.acos(settings.min_cosine) + 2 * errors[leaf].max(initial=0), math.pi)
+        first, second = np.nonzero(units[leaf] @ units[leaf].T >= math.cos(widest_angle) - _ROUNDING_MARGIN)
         united.append(union_find(ids[leaf[first[first < second]]], ids[leaf[second[first < second]]]))
     return union_find(*map(np.concatenate, zip(*united)))
 
 
-def _count_links(members: DataFrame, settings: ForestSettings, scratch: Scratch) -> DataFrame:
-    """For each ``original`` its ``group`` and its links to other members, their copies included.
+def _verify(members: DataFrame, settings: ForestSettings, scratch: Scratch) -> DataFrame:
+    """For each ``original`` with exact links in its family, ``component_id`` and ``n_links``, their copies included.
 
     Two vectors that lie within half the threshold's angle of the hub are linked without comparing them.
     """
@@ -210,13 +242,16 @@ def _count_links(members: DataFrame, settings: ForestSettings, scratch: Scratch)
         return close
 
     tiles, settled = cut_into_tiles(members, is_close, scratch)
-    in_tiles = map_groups(tiles, TILE, "group long, id long, n long", partial(_count_in_tile, settings.min_cosine))
+    in_tiles = map_groups(tiles, TILE, "a long, b long, n long", partial(_verify_tile, settings.min_cosine))
     totals = settled.groupBy("group").agg(F.sum("copies").alias("total"), salts_used("id"))
-    near_hub = join_summary(settled, totals, ["group"], "id").select("group", "id", F.col("total") - F.col("copies"))
-    return in_tiles.union(near_hub).groupBy(F.col("id").alias("original"), "group").agg(F.sum("n").alias("n_links"))
+    near_hub = join_summary(settled, totals, ["group"], "id").select("id", "hub", F.col("total") - F.col("copies"))
+    verified = scratch.store(in_tiles.union(near_hub))
+    counts = verified.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
+    return counts.join(label_components(verified, scratch), "id").withColumnRenamed("id", "original")
 
 
-def _count_in_tile(min_cosine: float, tile: pa.RecordBatch) -> Sequence[np.ndarray]:
+def _verify_tile(min_cosine: float, tile: pa.RecordBatch) -> Sequence[np.ndarray]:
+    """Each member's id, that of its parent in a spanning forest of the tile's links, and its number of links."""
     units, copies, block = _unit_vectors(tile["payload"]), tile["copies"].to_numpy(), tile["block"].to_numpy()
     first, second = (np.flatnonzero(block == tile[name][0].as_py()) for name in TILE[1:])
     is_linked = units[first] @ units[second].T >= min_cosine
@@ -225,4 +260,12 @@ def _count_in_tile(min_cosine: float, tile: pa.RecordBatch) -> Sequence[np.ndarr
     counts = np.zeros(len(tile), np.int64)
     counts[first] += is_linked @ copies[second]
     counts[second] += copies[first] @ is_linked
-    return tile["group"].to_numpy(), tile["id"].to_numpy(), counts
+
+    is_adjacent = np.zeros((len(tile), len(tile)), bool)
+    is_adjacent[np.ix_(first, second)] = is_linked
+    is_adjacent |= is_adjacent.T
+    above, below = spanning_forest(len(tile), lambda row, others: others[is_adjacent[row, others]]).T
+    ids = tile["id"].to_numpy()
+    parents = ids.copy()
+    parents[below] = ids[above]
+    return ids, parents, counts

@@ -112,6 +112,39 @@ def test_forest_finds_the_links_of_all_pairs_although_cells_outgrow_a_task(spark
     assert np.mean([row.component_id == smallest[number] for number, row in rows.items()]) >= 0.99
 
 
+@pytest.mark.parametrize("length", [1, 2, 64, 3000])
+def test_sketch_lies_within_its_stated_angle_of_the_vector(length):
+    draw = np.random.default_rng(length)
+    worst_rounding = np.append(127, np.full(length - 1, 0.4999))
+    vectors = np.vstack([draw.normal(size=(200, length)), draw.standard_cauchy((200, length)), worst_rounding])
+    sketches = vector_dedup.sketch(pa.array(vectors.tolist()))
+    units, errors = vector_dedup.read_sketches(sketches)
+    cosines = (units * vectors).sum(axis=1) / np.linalg.norm(vectors, axis=1)
+    assert {len(sketch) for sketch in sketches.to_pylist()} == {length}
+    assert all(cosines >= np.cos(errors) - 1e-12)
+
+
+def test_exact_cosines_decide_where_sketches_cannot(spark):
+    draw = np.random.default_rng(2)
+    lone, aside = np.linalg.qr(draw.normal(size=(100, 64, 2)))[0].transpose(2, 0, 1)
+    is_above = np.arange(100) % 2 == 0
+    cosines = np.where(is_above, 0.93 + 1e-10, 0.93 - 1e-10)[:, None]
+    vectors = np.vstack([lone, cosines * lone + np.sqrt(1 - cosines**2) * aside])
+    table = spark.createDataFrame(pa.table({"vec_id": range(200), "embedding": vectors.tolist()}))
+    expected = [
+        (number, 1, number % 100, number < 100) if is_above[number % 100] else (number, 0, number, True)
+        for number in range(200)
+    ]
+    assert sorted(vector_dedup.find_duplicates(table).collect()) == expected
+
+
+def test_rows_that_share_an_id_are_one_of_their_vectors(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (1, None, 1), (2, [1.0, 0.1], 1), (3, [0.1, 1.0], 1)]
+    found = sorted(map(tuple, vector_dedup.find_duplicates(spark.createDataFrame(rows, VECTORS)).collect()))
+    assert found[:3] == [(1, 1, 1, True)] * 3
+    assert found[3:] in ([(2, 1, 1, False), (3, 0, 3, True)], [(2, 0, 2, True), (3, 1, 1, False)])
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
