@@ -20,6 +20,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -35,24 +36,44 @@ from skyledger.llm.tiles import TILE, BlockSize, cut_into_tiles
 from skyledger.operators.joins import fits_broadcast, lookup, union_all
 from skyledger.sources.scratch import Scratch, materialize
 
-# How many levels one sample of a cell decides, and how many of its vectors that takes.
+# How many levels one sample of a cell decides.
 _SAMPLED_LEVELS = 6
-_SAMPLE_ROWS = 4096
 _ROUNDING_MARGIN = 1e-9
 _LARGEST_CODE = 127
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``spill`` is the share of a node's vectors that both children get. A task holds at most ``cell_rows``."""
+    """``spill`` is the share of a node's vectors that both children get. A task holds at most ``cell_rows``.
+
+    The splits of a larger cell are fitted on about ``sample_rows`` of its vectors, and applied to all.
+    """
 
     min_cosine: float = 0.93
     trees: int = 12
     spill: float = 0.1
     leaf_rows: int = 256
     cell_rows: int = 16_384
+    sample_rows: int = 4096
     block: BlockSize = BlockSize()
 
+    def __post_init__(self) -> None:
+        # With any of these out of range, cells would never shrink to the size of a task.
+        if not 0 <= self.spill < 1 or min(self.trees, self.leaf_rows, self.cell_rows) < 1 or self.sample_rows < 2:
+            raise ValueError("spill must lie in [0, 1), sample_rows be at least 2, and the other counts at least 1.")
+
+    def expected_recall(self, rows: int) -> float:
+        """About the least share of pairs right on the threshold that meet in a leaf, among ``rows`` vectors.
+
+        A split parts a pair only if the band that spills lies wholly between its two projections. This
+        assumes evenly spread vectors; those that crowd in one direction are parted more often.
+        """
+        normal, distance = NormalDist(), max(math.sqrt(2 - 2 * self.min_cosine), _ROUNDING_MARGIN)
+        band = 2 * normal.inv_cdf((1 + self.spill) / 2) / distance
+        parted = 2 * normal.pdf(0) * distance * (normal.pdf(band) - band * normal.cdf(-band))
+        in_one_tree = (1 - parted) ** self.levels(rows, self.leaf_rows)
+        return 1 - (1 - in_one_tree) ** self.trees
+
     def levels(self, rows: int, target_rows: int) -> int:
         """How many splits bring a node of ``rows`` down to ``target_rows``."""
         return max(math.ceil(math.log(target_rows / rows, (1 + self.spill) / 2)), 0)
@@ -155,7 +176,7 @@ def _cells(originals: DataFrame, settings: ForestSettings, scratch: Scratch) ->
             return union_all([*finished, growing])
         counted = lookup(growing, crowded, "cell", "id", "left", fits_broadcast(crowded))
         finished.append(counted.where(F.col("count").isNull()).drop("count"))
-        sample = counted.where(F.pmod(F.xxhash64("cell", "id"), F.col("count")) < _SAMPLE_ROWS)
+        sample = counted.where(F.pmod(F.xxhash64("cell", "id"), F.col("count")) < settings.sample_rows)
         splits = scratch.store(map_groups(sample, ["cell"], "cell string, cuts binary", partial(_fit_cuts, settings)))
         routed = map_batches(lookup(growing, splits, "cell", "id"), growing.schema.toDDL(), _send_down)
         growing = scratch.store(routed)

@@ -112,6 +112,23 @@ def test_forest_finds_the_links_of_all_pairs_although_cells_outgrow_a_task(spark
     assert np.mean([row.component_id == smallest[number] for number, row in rows.items()]) >= 0.99
 
 
+def test_deep_trees_reach_the_expected_recall(spark):
+    pairs, draw = 10_000, np.random.default_rng(3)
+    lone, aside = np.linalg.qr(draw.normal(size=(pairs, 64, 2)))[0].transpose(2, 0, 1)
+    vectors = np.vstack([lone, 0.9301 * lone + math.sqrt(1 - 0.9301**2) * aside])
+    table = spark.createDataFrame(pa.table({"vec_id": range(2 * pairs), "embedding": vectors.tolist()}))
+    settings = vector_dedup.ForestSettings(trees=2, leaf_rows=32, cell_rows=2000, sample_rows=1000)
+    recall = vector_dedup.find_duplicates(table, settings=settings).where("NOT kept").count() / pairs
+    assert -0.01 <= recall - settings.expected_recall(2 * pairs) <= 0.06
+    assert vector_dedup.ForestSettings().expected_recall(10**10) >= 0.95
+
+
+@pytest.mark.parametrize("setting", [{"spill": 1.0}, {"spill": -0.1}, {"trees": 0}, {"sample_rows": 0}])
+def test_forest_that_cannot_split_is_refused(setting):
+    with pytest.raises(ValueError, match="must lie in"):
+        vector_dedup.ForestSettings(**setting)
+
+
 @pytest.mark.parametrize("length", [1, 2, 64, 3000])
 def test_sketch_lies_within_its_stated_angle_of_the_vector(length):
     draw = np.random.default_rng(length)
