@@ -24,7 +24,6 @@ _MIN_PRECISION = 0.8
 # A log-likelihood ratio in nats, which chance reaches for about one stem in a million.
 _MIN_SURPRISE = 12.0
 _MIN_WEIGHT = 0.4
-_MAX_ORDINARY_WORDS = 100_000
 _CURVE_STIFFNESS = 0.5
 # An odd number near 2**64 divided by the golden ratio; the top bits of its multiples are well mixed.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -36,13 +35,14 @@ def fit(
     max_examples: int = 50_000,
     max_terms: int = 500,
     seed_words: Sequence[str] = toxicity.SEED_WORDS,
+    max_ordinary_words: int = 100_000,
 ) -> ToxicityModel:
     """Learn from the documents for which ``labels`` has a ``doc_id`` and a ``toxic`` of 0 or 1.
 
     At most ``max_examples`` of them are used, drawn by hash. Up to ``max_terms`` words and stems that
     nearly only toxic documents have join the ``seed_words``. The labels then tell how far a match of
-    each term can be trusted at each distance, which ordinary words must not pass for misspellings,
-    and how much evidence makes a document toxic.
+    each term can be trusted at each distance, which ordinary words must not pass for misspellings
+    (the ``max_ordinary_words`` most frequent), and how much evidence makes a document toxic.
 
     Null ids and labels are ignored, copies of a text count once, and a text with both labels is
     toxic. Without toxic examples nothing is added, and the curve stays as it was.
@@ -57,7 +57,7 @@ def fit(
         learned = _telling_terms(vocabulary, max_terms)
         unlearned = set(seed_words) - {term.text for term in learned}
         terms = [*learned, *map(toxicity.prior_term, sorted(unlearned))]
-        return _calibrated(_weighed(terms, vocabulary, scratch), examples)
+        return _calibrated(_weighed(terms, vocabulary, max_ordinary_words, scratch), examples)
 
 
 def _vocabulary(examples: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def _telling_terms(vocabulary: DataFrame, max_terms: int) -> list[Term]:
     return terms
 
 
-def _weighed(terms: Sequence[Term], vocabulary: DataFrame, scratch: Scratch) -> ToxicityModel:
+def _weighed(terms: Sequence[Term], vocabulary: DataFrame, max_ordinary_words: int, scratch: Scratch) -> ToxicityModel:
     """Set the weight of each term and distance to the share of its matches that toxic documents have.
 
     Ordinary words are left out of that share, since the model knows them by name. What remains are
@@ -141,7 +141,7 @@ def _weighed(terms: Sequence[Term], vocabulary: DataFrame, scratch: Scratch) ->
     matched = add_columns(vocabulary, "term int, edits int", lambda words: trie.match(words.to_pylist()), "word")
     matched = scratch.store(matched.where(F.col("term") >= 0))
     ordinary = matched.where((F.col("clean") >= 2) & (F.col("clean") > F.col("toxic")))
-    ordinary = ordinary.orderBy(F.desc("clean"), "word").limit(_MAX_ORDINARY_WORDS).select("word")
+    ordinary = ordinary.orderBy(F.desc("clean"), "word").limit(max_ordinary_words).select("word")
     others = matched.join(F.broadcast(ordinary), "word", "left_anti")
     totals = others.groupBy("term", "edits").agg(F.sum("toxic"), F.sum("clean")).collect()
     seen = {(number, edits): (toxic, clean) for number, edits, toxic, clean in totals}
