@@ -4,14 +4,21 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 ``documents`` and ``labels``. It works on all that the stage before it kept, and learns its model from
 those documents. All stages but the last return the columns that they were given. The operators'
 docstrings say what becomes of nulls, empty texts and repeated rows; an empty table stays empty.
+
+Run as a script, this keeps the result of every stage, and resumes a run that was stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import minhash, packing, quality, queries, secret_scan, toxicity
+from skyledger.llm.stages import run_stages
+from skyledger.session import get_spark
 from skyledger.sources.scratch import Scratch, materialize
 
 
@@ -65,6 +72,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the stages into the folder that the arguments name, and print what each kept."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("--data", required=True, help="folder with the tables documents and labels")
+    parser.add_argument("--out", required=True, help="folder for the stages' results; name it again to resume")
+    arguments = parser.parse_args(argv)
+    for result in run_stages(spark or get_spark(), STAGES, arguments.data, arguments.out):
+        print(f"{result.name}: {result.rows_in:,} rows in, {result.rows_out:,} out, in {result.folder}")
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Nest the given columns in ``row``, where those that an operator adds cannot replace them."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
