@@ -97,8 +97,8 @@ def follow_bronze(lake: Lake, changed: DataFrame, gold: Collection[str] = GOLD_T
     return days.dates
 
 
-def add_readings(lake: Lake, bronze_rows: DataFrame, gold: Collection[str] = GOLD_TABLES) -> None:
-    """Add readings of any age to silver and the named gold tables: a micro-batch or a backfill.
+def add_readings(lake: Lake, bronze_rows: DataFrame, gold: Collection[str] = GOLD_TABLES) -> Dates:
+    """Add a micro-batch or a backfill of any age to silver and the named gold tables, and return its dates.
 
     Silver and the dead letters together hold each minute's winner so far, and only that winner can
     beat a new reading. So bronze is neither read nor written. If the lake has a bronze table that
@@ -108,6 +108,7 @@ def add_readings(lake: Lake, bronze_rows: DataFrame, gold: Collection[str] = GOL
         days = Scope.of_city_days(bronze_rows, scratch)
         contenders = (lake.silver.read_scope(days), lake.dead_letters.read_scope(days), bronze_rows)
         _restate(lake, days, union_all(map(_bronze_columns, contenders)), gold, scratch)
+    return days.dates
 
 
 def replay_dead_letters(lake: Lake, cities: DataFrame, gold: Collection[str] = GOLD_TABLES) -> DataFrame:
@@ -124,6 +125,8 @@ def replay_dead_letters(lake: Lake, cities: DataFrame, gold: Collection[str] = G
         files = days.with_keys(repaired.select("source_file"))
         if lake.bronze.exists():
             lake.bronze.replace_scope(files, repaired)
+        if lake.day_totals.exists():
+            lake.day_totals.clear()
         lake.silver.append_missing(repaired, "source_file")
         clean = lake.silver.read_scope(days)
         lake.silver_days.replace_scope(days, silver.day_counts(clean))
@@ -178,10 +181,8 @@ def add_counted_readings(lake: Lake, history: DataFrame, batch_id: int) -> None:
     new_rows, landed_through = history.agg(F.count("*"), F.max(F.unix_micros("landed_at"))).first()
     if not new_rows or (last and last.stream_batch_id == batch_id):
         return
-    add_readings(lake, bronze.as_bronze(history), gold=[])
+    valid, invalid = _recount(lake, add_readings(lake, bronze.as_bronze(history), gold=[]))
     bronze_rows = new_rows + (last.bronze_rows if last else 0)
-    valid = lake.silver_days.read().agg(F.sum("reading_count")).first()[0] or 0
-    invalid = lake.dead_letters.read().count()
     number = last.batch_number + 1 if last else 1
     figures = (number, landed_through, new_rows, bronze_rows, bronze_rows - valid - invalid, valid, invalid, batch_id)
     row = lake.spark.range(1).select(*(F.lit(figure).cast("long") for figure in figures))
@@ -189,6 +190,20 @@ def add_counted_readings(lake: Lake, history: DataFrame, batch_id: int) -> None:
     lake.batch_metrics.append(row)
 
 
+def _recount(lake: Lake, changed: Dates) -> tuple[int, int]:
+    """Count the valid and the invalid readings of the changed dates anew, and return the totals of all dates.
+
+    Without stored totals, as at first, after a replay or after a stop in their rewrite, every date is counted.
+    """
+    dates = None if lake.day_totals.read().isEmpty() else changed
+    valid = lake.silver_days.read(dates).select("ingest_date", F.col("reading_count").alias("valid_count"))
+    invalid = lake.dead_letters.read(dates).select("ingest_date", F.lit(1).alias("invalid_count"))
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("valid_count", "invalid_count")]
+    counted = union_all([valid, invalid]).groupBy("ingest_date").agg(*sums)
+    lake.day_totals.replace_scope(Scope(counted.select("ingest_date")), counted)
+    return tuple(lake.day_totals.read().agg(*sums).first())
+
+
 def _bronze_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*schemas.BRONZE.names)
 

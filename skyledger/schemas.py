@@ -157,5 +157,6 @@ RUN_METRICS = struct(
 BATCH_METRICS = struct(
     struct(batch_number=LONG, landed_through=TIMESTAMP), pick(RUN_METRICS, *RUN_METRICS.names[1:]), stream_batch_id=LONG
 )
+DAY_TOTALS = struct(ingest_date=DATE, valid_count=LONG, invalid_count=LONG)
 FORECAST = struct(city_id=STRING, hour_window=TIMESTAMP, horizon=INT, predicted_temp=DOUBLE)
 FINISHED_STAGES = struct(run_id=STRING, stage=STRING, files_found=LONG)

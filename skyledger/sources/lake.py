@@ -102,6 +102,8 @@ class Lake:
 
         self.run_metrics = table("monitoring/run_metrics", schemas.RUN_METRICS)
         self.batch_metrics = table("monitoring/batch_metrics", schemas.BATCH_METRICS)
+        # One row per date, from which a batch's metrics are summed without opening the history.
+        self.day_totals = table("monitoring/day_totals", schemas.DAY_TOTALS)
         self.gaps = table("monitoring/gaps", schemas.GAPS, "month", dated_by="resumed_at")
         self.reported_minutes = table("monitoring/reported_minutes", schemas.REPORTED_MINUTES, "ingest_date")
 
