@@ -10,12 +10,12 @@ from skyledger.operators import bronze, landing, payloads
 from skyledger.plans import layers
 from skyledger.queries.inputs import Inputs, new_lake
 from skyledger.sources.landing import Archive, JsonLines
-from skyledger.sources.scratch import new_folder
+from skyledger.sources.scratch import passing_path
 
 
 def land_provider_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the provider's responses, land them as JSON by date and city, and read them back."""
-    inputs, zone = Inputs(spark, data_dir), JsonLines(spark, new_folder(spark, "landing"))
+    inputs, zone = Inputs(spark, data_dir), JsonLines(spark, passing_path(spark, "landing"))
     layers.land_payloads(new_lake(spark), inputs.requests(), inputs.cities(), zone)
     return zone.readings()
 
@@ -60,6 +60,6 @@ def landing_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the landed files into an archive by landing day, and list its content per folder."""
-    archive = Archive(spark, new_folder(spark, "archive"))
+    archive = Archive(spark, passing_path(spark, "archive"))
     archive.add(Inputs(spark, data_dir).landing().read())
     return landing.folder_manifest(archive.read())

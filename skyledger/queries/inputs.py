@@ -13,7 +13,7 @@ from skyledger.session import tune
 from skyledger.sources.catalog import DEFAULT_SCHEMA, CatalogSchema
 from skyledger.sources.lake import Lake, Layout
 from skyledger.sources.landing import Archive
-from skyledger.sources.scratch import materialize, new_folder
+from skyledger.sources.scratch import materialize, passing_path
 
 _MAIN_MEASURES = (
     "city_id",
@@ -84,8 +84,8 @@ class Inputs:
 
 
 def new_lake(spark: SparkSession, layout: Layout = Layout.BY_CITY) -> Lake:
-    """An empty lake for one query to store its tables in."""
-    return Lake(spark, new_folder(spark, "lake"), layout)
+    """An empty lake for one query to store its tables in. It lasts until the application ends."""
+    return Lake(spark, passing_path(spark, "lake"), layout)
 
 
 def new_catalog(spark: SparkSession) -> CatalogSchema:

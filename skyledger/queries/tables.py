@@ -10,7 +10,7 @@ from skyledger.plans import layers
 from skyledger.plans.refresh import refresh
 from skyledger.queries.inputs import Inputs, new_catalog, new_lake
 from skyledger.sources.landing import JsonLines
-from skyledger.sources.scratch import Scratch, new_folder
+from skyledger.sources.scratch import Scratch, passing_path
 
 
 def dedup_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def payloads_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from provider responses to the dashboard, and return its live conditions."""
     inputs, lake, catalog = Inputs(spark, data_dir), new_lake(spark), new_catalog(spark)
-    zone = JsonLines(spark, new_folder(spark, "landing"))
+    zone = JsonLines(spark, passing_path(spark, "landing"))
     layers.land_payloads(lake, inputs.requests(), inputs.cities(), zone)
     refresh(zone, lake, catalog)
     return layers.serve_dashboard(catalog)["live_conditions"]

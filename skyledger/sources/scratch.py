@@ -42,9 +42,14 @@ def passing_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def passing_path(spark: SparkSession, label: str) -> str:
+    """Name a folder that does not exist yet, and that is removed when the application ends."""
+    return f"{passing_folder(spark, label)}/{label}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, and return a written copy that lasts until the application ends."""
-    return _written_copy(rows.sparkSession, rows, f"{passing_folder(rows.sparkSession, 'result')}/rows")
+    return _written_copy(rows.sparkSession, rows, passing_path(rows.sparkSession, "result"))
 
 
 class Scratch:
