@@ -6,17 +6,19 @@ shifted circularly by k places. The job then narrows down in steps that each mov
 
 1. Documents with the same set of shingles are represented by one of them.
 2. Representatives that agree in a whole band of the signature share a bucket.
-3. Within buckets, signatures that agree in enough coordinates join documents into families.
-4. Only the texts of families are shuffled, each once. Exact Jaccard similarity on the full sets of
-   shingles decides which of them are linked.
+3. Within buckets, signatures that agree in enough coordinates join documents into families. A
+   crowded bucket, such as a common passage makes, joins all its members without comparing them.
+4. A crowded family falls apart again where its texts have none of their rarest shingles in common.
+5. Only the texts of families are shuffled. Exact Jaccard similarity on the full sets of shingles
+   decides which of them are linked.
 
-Steps 3 and 4 work in `tiles`, and pass on only as many links as it takes to connect each component.
+Steps 3 and 5 work in `tiles`, and pass on only as many links as it takes to connect each component.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import accumulate
@@ -24,13 +26,14 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import Matcher, label_components, spanning_forest
 from skyledger.llm.frames import broadcast_if_small, join_summary, salts_used
-from skyledger.llm.tasks import Columns, add_columns, bounds_of, map_groups, utf8, whole_text
-from skyledger.llm.tiles import TILE, BlockSize, cut_into_tiles
+from skyledger.llm.tasks import Columns, add_columns, bounds_of, map_batches, map_groups, slices, utf8, whole_text
+from skyledger.llm.tiles import TILE, BlockSize, Tiling, cut_into_tiles
+from skyledger.operators.joins import fits_broadcast
 from skyledger.sources.scratch import Scratch, materialize
 
 # The permutations act on this many bits of a shingle's hash.
@@ -78,13 +81,16 @@ def find_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
 
         candidates = scratch.store(_with_shared_buckets(originals, settings))
         in_buckets = candidates.withColumn("group", F.explode("buckets")).drop("buckets")
-        plausible = _link(in_buckets, partial(_signature_matcher, _least_agreement(settings)), scratch)
+        buckets = cut_into_tiles(in_buckets, lambda signatures, _: np.ones(len(signatures), bool), scratch)
+        plausible = _link(buckets, partial(_signature_matcher, _least_agreement(settings)))
         families = label_components(plausible, scratch).withColumnRenamed("component_id", "group")
         families = scratch.store(families.join(candidates.select("id", "centrality").distinct(), "id"))
 
         in_families = texts.join(broadcast_if_small(families), "id").distinct()
         in_families = scratch.store(in_families.select("*", settings.block.load(F.octet_length("payload"))))
-        confirmed = _link(in_families, partial(_set_matcher, settings), scratch)
+        in_families = _split_crowded(in_families, settings, scratch)
+        tiling = cut_into_tiles(in_families, partial(_is_like_hub, settings), scratch)
+        confirmed = _link(tiling, partial(_set_matcher, settings))
 
         components = label_components(confirmed.unionByName(copies), scratch)
         component_id = F.coalesce("component_id", "id")
@@ -185,23 +191,68 @@ def _with_shared_buckets(originals: DataFrame, settings: MinHashSettings) -> Dat
     )
 
 
-def _link(members: DataFrame, matcher_of: Callable[[pa.Array], Matcher], scratch: Scratch) -> DataFrame:
-    """Links ``a``-``b`` between similar members of a group, which connect all that its similar pairs connect."""
+def _split_crowded(members: DataFrame, settings: MinHashSettings, scratch: Scratch) -> DataFrame:
+    """Regroup the families that outgrow a block, without parting any similar pair (Chaudhuri et al., 2006).
 
-    def is_close(payloads: pa.Array, hubs: pa.Array) -> np.ndarray:
-        coded, close = hubs.dictionary_encode(), np.zeros(len(payloads), bool)
-        for code in range(len(coded.dictionary)):
-            rows = np.flatnonzero(coded.indices.to_numpy() == code)
-            matcher = matcher_of(pa.concat_arrays([payloads.take(rows), coded.dictionary[code : code + 1]]))
-            close[rows[matcher(len(rows), np.arange(len(rows)))]] = True
-        return close
+    Rank a family's shingles by how many texts have them. All that two texts share lies at or above their
+    rarest common shingle, so if they are similar, that part of each reaches the threshold. A text is
+    therefore tied only to the holders of its shingles that are so rare, and left out if it has none.
+    Shingles with the very same holders are ranked as one, with their number as its ``weight``.
+    """
+    loads = members.groupBy("group").agg(F.sum("load").alias("blocks"))
+    crowded = scratch.store(loads.where(F.col("blocks") > 1).select("group"))
+    if crowded.isEmpty():
+        return members
+    crowded = broadcast_if_small(crowded)
+    inside = members.join(crowded, "group", "left_semi")
+
+    texts = inside.select("payload", "group", "id", F.xxhash64("id", "payload").alias("holder"))
+    schema = "group long, id long, holder long, size long, shingle long"
+    held = map_batches(texts, schema, partial(_list_shingles, settings.shingle_words))
+    held = held.withColumn("shingle", F.xxhash64("group", "shingle"))
+    holders = (F.count("*").alias("holders"), F.bit_xor("holder").alias("roster"), F.min("id").alias("a"))
+    shared = held.groupBy("shingle").agg(*holders, salts_used("id")).where("holders > 1")
+    alike = shared.groupBy("holders", "roster", "a", "salts")
+    ranked = scratch.store(alike.agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight")).drop("roster"))
+
+    if fits_broadcast(ranked):
+        placed = held.join(F.broadcast(ranked.drop("salts")), "shingle")
+    else:
+        placed = join_summary(held, ranked.hint("merge"), ["shingle"], "id")
+    from_the_commonest = Window.partitionBy("holder").orderBy(F.desc("holders"), "shingle")
+    placed = placed.withColumn("above", F.sum("weight").over(from_the_commonest))
+    rarest = placed.where(100 * F.col("above") >= settings.threshold_percent * F.col("size"))
+    parts = label_components(rarest.select("a", F.col("id").alias("b")).distinct(), scratch)
+    regrouped = scratch.store(inside.drop("group").join(parts.withColumnRenamed("component_id", "group"), "id"))
+    return members.join(crowded, "group", "left_anti").unionByName(regrouped)
+
+
+def _list_shingles(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """One row for each shingle of each ``payload``: the other columns, the size of its set, and the shingle."""
+    for part in (batch.slice(start, end - start) for batch in batches for start, end in slices(batch["payload"])):
+        sets = [shingles(text, shingle_words) for text in part["payload"].to_pylist()]
+        sizes = np.array([len(hashes) for hashes in sets])
+        per_text = [*(column.to_numpy() for column in part.drop_columns("payload").columns), sizes]
+        yield *(np.repeat(values, sizes) for values in per_text), np.concatenate(sets).view(np.int64)
+
+
+def _is_like_hub(settings: MinHashSettings, texts: pa.Array, hubs: pa.Array) -> np.ndarray:
+    coded, close = hubs.dictionary_encode(), np.zeros(len(texts), bool)
+    for code in range(len(coded.dictionary)):
+        rows = np.flatnonzero(coded.indices.to_numpy() == code)
+        matcher = _set_matcher(settings, pa.concat_arrays([texts.take(rows), coded.dictionary[code : code + 1]]))
+        close[rows[matcher(len(rows), np.arange(len(rows)))]] = True
+    return close
+
+
+def _link(tiling: Tiling, matcher_of: Callable[[pa.Array], Matcher]) -> DataFrame:
+    """Links ``a``-``b`` from the settled members to their hubs, and enough others to connect all similar pairs."""
 
     def link_tile(tile: pa.RecordBatch) -> Sequence[np.ndarray]:
         return tile["id"].to_numpy()[spanning_forest(len(tile), matcher_of(tile["payload"]))].T
 
-    tiles, settled = cut_into_tiles(members, is_close, scratch)
-    within_tiles = map_groups(tiles.select(*TILE, "id", "payload"), TILE, "a long, b long", link_tile)
-    return within_tiles.union(settled.select("hub", "id"))
+    within_tiles = map_groups(tiling.tiles.select(*TILE, "id", "payload"), TILE, "a long, b long", link_tile)
+    return within_tiles.union(tiling.settled.select("hub", "id"))
 
 
 def _least_agreement(settings: MinHashSettings) -> int:

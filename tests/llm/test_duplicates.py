@@ -65,6 +65,29 @@ def test_texts_are_grouped_as_by_all_pairs_although_groups_outgrow_a_block(spark
     assert sorted(rows) == [(number, len(sets[number]), first, number == first) for number, first in smallest.items()]
 
 
+@pytest.mark.parametrize("is_small", [True, False])
+def test_common_passage_crowds_no_tile_and_hides_no_link(spark, monkeypatch, is_small):
+    monkeypatch.setattr(minhash, "fits_broadcast", lambda table: is_small)
+    passage, draw = prose(0, 64), random.Random(1)
+    texts = [" ".join([passage, *(f"w{number}x{place}" for place in range(40))]) for number in range(1500)]
+    # The first two of these share exactly 75 and 74 of their original's 100 shingles.
+    texts += [" ".join(texts[0].split()[:79]), " ".join(texts[1].split()[:78])]
+    texts += [edited(texts[number], 1, draw) for number in range(2, 12)]
+    originals = {1500 + number: number for number in (0, *range(2, 12))}
+    tiled_rows = []
+
+    def counting(*arguments):
+        tiling = cut_into_tiles(*arguments)
+        tiled_rows.append(tuple(tiling.tiles.selectExpr("count(*)", "count_if(second_block > 0)").first()))
+        return tiling
+
+    monkeypatch.setattr(minhash, "cut_into_tiles", counting)
+    found = minhash.find_duplicates(documents(spark, texts), minhash.MinHashSettings(block=BlockSize(rows=32)))
+    assert dict(found.where("NOT kept").select("doc_id", "component_id").collect()) == originals
+    (_, repeated_signatures), (compared_texts, repeated_texts) = tiled_rows
+    assert repeated_signatures == repeated_texts == 0 and compared_texts <= 24
+
+
 def test_text_query_equals_sql(spark, small_dir):
     result = queries.text_duplicates(spark, small_dir)
     assert_matches_sql(result, queries_sql.TEXT_DUPLICATES, "documents", f"{small_dir}/documents.parquet")
