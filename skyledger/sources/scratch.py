@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,18 +62,30 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, beside: str | None = None) -> None:
         self._spark = spark
+        self._is_kept = False
         self.folder = f"{beside.rstrip('/')}.new-{uuid.uuid4().hex}" if beside else new_folder(spark, "scratch")
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now, and return a written copy that lasts until the block ends."""
         return _written_copy(self._spark, rows, f"{self.folder}/{uuid.uuid4().hex}")
 
+    @contextmanager
+    def kept_on_failure(self) -> Iterator[None]:
+        """A block in which the folder has the only copy of some rows. If it fails, the error says where they are."""
+        try:
+            yield
+        except BaseException as error:
+            self._is_kept = True
+            error.add_note(f"The rows that have not been moved are kept in {self.folder}.")
+            raise
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        storage, own_folder = filesystem.locate(self._spark, self.folder)
-        storage.delete(own_folder, True)
+        if not self._is_kept:
+            storage, own_folder = filesystem.locate(self._spark, self.folder)
+            storage.delete(own_folder, True)
 
 
 def _written_copy(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:

@@ -126,7 +126,8 @@ class Table:
         """Make ``rows`` the whole content of the table, even if there are none.
 
         They are written beside the table, and take the place of its old content only after that has
-        succeeded. They may therefore be computed from it.
+        succeeded. They may therefore be computed from it. If the swap itself fails, those that it
+        has not moved stay beside the table, in a folder that the error names.
 
         ``by_city`` says that the rows are already partitioned by city and by the table's period.
         If the table has city folders, each is then one task's to write, and a shuffle is spared.
@@ -134,11 +135,12 @@ class Table:
         writer = self._writer(rows, rebalance=not (by_city and "city" in self.partition_by))
         with Scratch(self.spark, beside=self.path) as staging:
             writer.save(staging.folder)
-            if self.exists():
-                # A partitioned overwrite with no rows leaves no data file.
-                nothing = no_rows(self.spark, schemas.CITY_DAYS).write.partitionBy("ingest_date")
-                nothing.save(self.path, self.file_format, "overwrite", partitionOverwriteMode="static")
-            filesystem.move_content(self.spark, staging.folder, self.path)
+            with staging.kept_on_failure():
+                if self.exists():
+                    # A partitioned overwrite with no rows leaves no data file.
+                    nothing = no_rows(self.spark, schemas.CITY_DAYS).write.partitionBy("ingest_date")
+                    nothing.save(self.path, self.file_format, "overwrite", partitionOverwriteMode="static")
+                filesystem.move_content(self.spark, staging.folder, self.path)
 
     def clear(self) -> None:
         """Replace the content of the table with no rows."""

@@ -153,6 +153,17 @@ def test_failed_replace_leaves_the_earlier_rows_and_nothing_else(spark, table, t
     assert os.listdir(tmp_path) == ["table"]
 
 
+def test_failed_swap_keeps_the_new_rows_and_says_where(spark, table, tmp_path):
+    table.replace(frame(spark, [(1, FIRST, "Aldby", "a"), (2, SECOND, "Aldby", "b")], table.schema))
+    with mock.patch.object(filesystem, "move_content", side_effect=Stopped), pytest.raises(Stopped) as failure:
+        table.replace(table.read().withColumn("value", F.upper("value")))
+    (kept,) = tmp_path.glob("table.new-*")
+    assert str(kept) in failure.value.__notes__[0]
+
+    filesystem.move_content(spark, str(kept), table.path)
+    assert content(table) == [(1, FIRST, "Aldby", "A"), (2, SECOND, "Aldby", "B")]
+
+
 def test_scope_is_replaced_and_other_partitions_are_not_rewritten(spark, table):
     bystander, neighbour = (1, FIRST, "Bystander", "a"), (2, FIRST, "Aldby", "b")
     leaving = [(3, FIRST, "Aldby", "old"), (4, FIRST, ODD_NAME, "old"), (5, None, None, "old")]
