@@ -34,6 +34,7 @@ class CharCnn:
     """Classifies rows of character codes below `ALPHABET`, made of zones with the given widths."""
 
     def __init__(self, zone_widths: Sequence[int], seed: int = 0) -> None:
+        self.zone_widths = tuple(zone_widths)
         self._zones = list(pairwise(bounds_of(zone_widths).tolist()))
         self._random = np.random.default_rng(seed)
         self.parameters = {

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,23 +31,29 @@ _MAX_ORDER = 6
 _BYTES_PER_WINDOW = 2**21
 
 
-class ContextTree:
+class ContextTree(NamedTuple):
     """One language's contexts of every order, flattened into sorted arrays, with code lengths in bits."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
+    grams: np.ndarray
+    symbol_bits: np.ndarray
+    contexts: np.ndarray
+    escape_bits: np.ndarray
+
+    @classmethod
+    def from_counts(cls, grams: np.ndarray, counts: np.ndarray) -> ContextTree:
+        """Freeze the counts of distinct n-grams, among which are the shorter forms of each."""
         order = np.argsort(grams)
-        self._grams, counts = grams[order], counts[order]
-        self._contexts, firsts, symbols = np.unique(self._grams >> 8, return_index=True, return_counts=True)
+        grams, counts = grams[order], counts[order]
+        contexts, firsts, symbols = np.unique(grams >> 8, return_index=True, return_counts=True)
         mass = np.add.reduceat(counts, firsts) + symbols
         chances = counts / np.repeat(mass, symbols)
-        self._symbol_bits = -np.log2(chances)
 
         # After an escape, the context's own symbols are ruled out in the next shorter one. That raises
         # all other chances there by one factor, so the escape's code length can account for it.
-        lengths = np.searchsorted(256 ** np.arange(1, _MAX_ORDER + 2), self._grams, side="right")
-        in_shorter = chances[np.searchsorted(self._grams, _last_bytes(self._grams, lengths - 1))]
+        lengths = np.searchsorted(256 ** np.arange(1, _MAX_ORDER + 2), grams, side="right")
+        in_shorter = chances[np.searchsorted(grams, _last_bytes(grams, lengths - 1))]
         excluded = np.add.reduceat(np.where(lengths > 1, in_shorter, 1 / 256), firsts)
-        self._escape_bits = np.log2(mass / symbols * (1 - excluded))
+        return cls(grams, -np.log2(chances), contexts, np.log2(mass / symbols * (1 - excluded)))
 
     def code_lengths(self, grams: np.ndarray, order: int) -> np.ndarray:
         """The bits needed for the last byte of each n-gram, after the ``order`` bytes before it."""
@@ -54,11 +61,11 @@ class ContextTree:
         pending = np.arange(len(grams))
         for length in range(order + 1, 0, -1):
             wanted = _last_bytes(grams[pending], length)
-            places, is_coded = _locate(self._grams, wanted)
-            bits[pending[is_coded]] += self._symbol_bits[places[is_coded]]
+            places, is_coded = _locate(self.grams, wanted)
+            bits[pending[is_coded]] += self.symbol_bits[places[is_coded]]
             pending = pending[~is_coded]
-            places, escapes = _locate(self._contexts, wanted[~is_coded] >> 8)
-            bits[pending[escapes]] += self._escape_bits[places[escapes]]
+            places, escapes = _locate(self.contexts, wanted[~is_coded] >> 8)
+            bits[pending[escapes]] += self.escape_bits[places[escapes]]
         # Beyond the empty context all bytes are equally likely.
         bits[pending] += 8
         return bits
@@ -109,7 +116,7 @@ def fit(docs: DataFrame, order: int = 4, max_entries: int = 4_000_000) -> Langua
     trees = {}
     for name in sorted(entries["lang"].unique().to_pylist()):
         own = entries.filter(pc.field("lang") == name)
-        trees[name] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy())
+        trees[name] = ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy())
     return LanguageModel(order, trees)
 
 

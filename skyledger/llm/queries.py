@@ -44,6 +44,11 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
+def language_model(docs: DataFrame) -> language.LanguageModel:
+    """Learn from the documents that are not held out."""
+    return language.fit(docs.where(~is_held_out()))
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """Contrast the documents that are labelled as good with all documents."""
     good = broadcast_if_small(labels.where(F.col("quality") == 1).select("doc_id"))
@@ -119,7 +124,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, as predicted by models of the documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")
-    identified = language.identify(docs, language.fit(docs.where(~is_held_out())))
+    identified = language.identify(docs, language_model(docs))
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
