@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# A set of keys may be larger, since its broadcast spares the shuffle of a whole table.
+KEYS_LIMIT_BYTES = 2 * BROADCAST_LIMIT_BYTES
 _SALTS = 64
 
 
@@ -33,10 +35,14 @@ def _join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(renamed, F.expr(condition), how)
 
 
+def json_bytes() -> Column:
+    """The aggregate that measures a table as JSON text."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+
+
 def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Measure ``table`` as JSON text, which takes more room than its rows do in memory."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= limit_bytes
+    return table.agg(json_bytes()).first()[0] <= limit_bytes
 
 
 def lookup(

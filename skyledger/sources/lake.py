@@ -129,7 +129,10 @@ class Lake:
 
     def _table(self, folder: str, schema: StructType, *partition_by: str, dated_by: str | None = None) -> Table:
         path = f"{self.root}/{folder}"
-        return Table(self.spark, path, schema, partition_by, dated_by, self.file_format, self.buckets)
+        has_large_folders = partition_by == ("ingest_date", "bucket")
+        return Table(
+            self.spark, path, schema, partition_by, dated_by, self.file_format, self.buckets, has_large_folders
+        )
 
     def _settle(self, wanted: dict[str, Any], must_exist: bool) -> _Settings:
         """Combine the arguments with the settings that the root remembers, and have it remember those."""

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.session import is_single_machine
 from skyledger.sources import filesystem
 
+# Most of a reading's bytes are its id and path in hexadecimal, which Spark's default codec cannot shrink.
+COMPRESSION = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -69,6 +72,10 @@ class Scratch:
         """Compute ``rows`` now, and return a written copy that lasts until the block ends."""
         return _written_copy(self._spark, rows, f"{self.folder}/{uuid.uuid4().hex}")
 
+    def pack(self, rows: DataFrame) -> DataFrame:
+        """Like `store`, compressed as tightly as a table."""
+        return _written_copy(self._spark, rows, f"{self.folder}/{uuid.uuid4().hex}", COMPRESSION)
+
     @contextmanager
     def kept_on_failure(self) -> Iterator[None]:
         """A block in which the folder has the only copy of some rows. If it fails, the error says where they are."""
@@ -88,6 +95,6 @@ class Scratch:
             storage.delete(own_folder, True)
 
 
-def _written_copy(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written_copy(spark: SparkSession, rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

@@ -13,17 +13,22 @@ from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.functions.times import utc_date
-from skyledger.operators.joins import matching, not_matching
+from skyledger.operators.joins import KEYS_LIMIT_BYTES, json_bytes, matching, not_matching, union_all
 from skyledger.session import cached
 from skyledger.sources import filesystem
 from skyledger.sources.folders import CITY_FOLDER, CITY_SLOT, CITY_SLOTS, existing_folders, folder_value
-from skyledger.sources.scratch import Scratch
+from skyledger.sources.scratch import COMPRESSION, Scratch
 
 # Dates as ``YYYY-MM-DD``; None stands for the rows without a time.
 Dates = Sequence[str | None]
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Rows are written without a shuffle only if the average file gets this many, and the average folder so few files.
+MIN_FILE_ROWS = 1000
+MAX_FOLDER_FILES = 8
+
+_DIGEST_BYTES = 32
 _ALL_SLOTS = -1
 _FOLDER_TYPES = {"date": schemas.DATE, "month": schemas.DATE, "city": schemas.STRING, "bucket": schemas.INT}
 
@@ -45,28 +50,36 @@ class Scope:
 
     A row is in scope if it agrees with a row of ``keys`` in all the columns of ``keys``. All such
     rows lie on one of ``dates``, where None allows any, and their city's slot is among the bits of
-    ``city_slots``. Other partitions need not be opened.
+    ``city_slots``. Other partitions need not be opened. If the keys have been measured and the scope
+    ``is_small``, they are broadcast, so that the rows of the table are not shuffled to meet them.
     """
 
     keys: DataFrame
     dates: Dates | None = None
     city_slots: int = _ALL_SLOTS
+    is_small: bool = False
 
     @classmethod
     def of(cls, keys: DataFrame) -> Scope:
         """The scope of keys that include ``city_id`` and ``ingest_date``."""
-        slots = f"coalesce(bit_or(shiftleft(1L, {CITY_SLOT})), 0)"
-        dates, city_slots = keys.selectExpr("collect_set(coalesce(string(ingest_date), ''))", slots).first()
-        return cls(keys, [date or None for date in dates], city_slots)
+        slots = F.expr(f"coalesce(bit_or(shiftleft(1L, {CITY_SLOT})), 0)")
+        days = F.expr("collect_set(coalesce(string(ingest_date), ''))")
+        dates, city_slots, size = keys.agg(days, slots, json_bytes()).first()
+        return cls(keys, [date or None for date in dates], city_slots, size <= KEYS_LIMIT_BYTES)
 
     @classmethod
     def of_city_days(cls, rows: DataFrame, scratch: Scratch) -> Scope:
         """The pairs of ``city_id`` and ``ingest_date`` in ``rows``, fixed as they are now."""
         return cls.of(scratch.store(rows.select(schemas.CITY_DAYS.names).distinct()))
 
-    def with_keys(self, keys: DataFrame) -> Scope:
+    def with_keys(self, keys: DataFrame, is_small: bool = False) -> Scope:
         """The scope of other keys, whose rows are known to lie in the same partitions."""
-        return dataclasses.replace(self, keys=keys)
+        return dataclasses.replace(self, keys=keys, is_small=is_small)
+
+    @property
+    def join_keys(self) -> DataFrame:
+        """The keys as the right side of a join."""
+        return F.broadcast(self.keys) if self.is_small else self.keys
 
 
 class Compaction(NamedTuple):
@@ -88,6 +101,9 @@ class Table:
       given, and from the column ``ingest_date`` otherwise
     * ``city``: ``city_name`` in a spelling that a folder can have; the files hold the true name
     * ``bucket``: one of ``buckets`` numbers, by the hash of ``city_id``
+
+    A table that ``spares_shuffles`` takes one more pass over the rows that it is given, to see whether
+    they come grouped by folder already. If so, the tasks that have them write them.
     """
 
     spark: SparkSession
@@ -97,6 +113,7 @@ class Table:
     dated_by: str | None = None
     file_format: str = "parquet"
     buckets: int = 1
+    spares_shuffles: bool = False
 
     def exists(self) -> bool:
         """Tell whether the table has ever been written."""
@@ -120,7 +137,7 @@ class Table:
 
     def in_scope(self, rows: DataFrame, scope: Scope) -> DataFrame:
         """Those of ``rows`` that would be in scope if they were stored in this table."""
-        return matching(self.with_folder_columns(rows), scope.keys).selectExpr(*self.schema.names)
+        return matching(self.with_folder_columns(rows), scope.join_keys).selectExpr(*self.schema.names)
 
     def replace(self, rows: DataFrame, by_city: bool = False) -> None:
         """Make ``rows`` the whole content of the table, even if there are none.
@@ -170,7 +187,7 @@ class Table:
         elif self.partition_by:
             self._change_partitions(stored, scope, self.with_folder_columns(rows))
         else:
-            self.replace(self._union(not_matching(stored, scope.keys), rows))
+            self.replace(self._union(not_matching(stored, scope.join_keys), rows))
 
     def remove_scope(self, scope: Scope) -> None:
         """Rewrite the partitions that hold rows in scope without those rows."""
@@ -244,25 +261,30 @@ class Table:
         return schemas.struct(self.schema, **{name: _FOLDER_TYPES[name] for name in self.folder_rules})
 
     def _change_partitions(self, stored: DataFrame, scope: Scope, rows: DataFrame) -> None:
-        old = matching(stored, scope.keys)
+        old = matching(stored, scope.join_keys)
         with Scratch(self.spark) as scratch:
             changes = scratch.store(self._partition_changes(old, rows))
-            (kinds,) = changes.agg(F.collect_set("change")).first()
+            kinds, staying = changes.selectExpr("collect_set(change)", "sum(if(change = 'grows', old_rows, 0))").first()
             if "grows" in kinds:
-                known = old.select(self._row_digest().alias("known_digest"))
-                added = rows.join(known, self._row_digest() == F.col("known_digest"), "left_anti")
-                self.append(self._in_partitions(added, changes.where("change = 'grows'")))
+                growing = changes.where("change = 'grows'")
+                added = self._in_partitions(rows, growing)
+                if staying:
+                    known = self._in_partitions(old, growing).select(self._row_digest().alias("known_digest"))
+                    known = F.broadcast(known) if staying * _DIGEST_BYTES <= KEYS_LIMIT_BYTES else known
+                    added = added.join(known, self._row_digest() == F.col("known_digest"), "left_anti")
+                self.append(added)
             if set(kinds) <= {"grows"}:
                 return
 
             rewritten = changes.where("change != 'grows'")
-            survivors = not_matching(self._in_partitions(stored, rewritten), scope.keys)
+            survivors = not_matching(self._in_partitions(stored, rewritten), scope.join_keys)
             emptied = None
             if "shrinks" in kinds:
                 remaining = survivors.select(self._partition_id().alias("partition_id")).distinct()
                 shrinking = changes.where("change = 'shrinks'")
                 emptied = scratch.store(shrinking.join(remaining, "partition_id", "left_anti"))
-            self._overwrite_partitions(self._union(survivors, self._in_partitions(rows, rewritten)))
+            content = self._by_folder(survivors, self._in_partitions(rows, rewritten))
+            self._overwrite_partitions(content, rebalance=False)
             if emptied is not None:
                 self._empty_partitions(emptied)
 
@@ -279,8 +301,8 @@ class Table:
             "CASE WHEN sum(after) = 0 THEN 'shrinks' WHEN any(before > 0 AND before != after) THEN 'differs'"
             " WHEN any(before = 0) THEN 'grows' END AS change"
         )
-        changed = counted.groupBy(*self.partition_by).agg(change).where(F.isnotnull("change"))
-        return changed.withColumn("partition_id", self._partition_id())
+        changed = counted.groupBy(*self.partition_by).agg(change, F.sum("before").alias("old_rows"))
+        return changed.where(F.isnotnull("change")).withColumn("partition_id", self._partition_id())
 
     def _file_counts(self, stored: DataFrame, target_bytes: int) -> DataFrame:
         partition_id = self._partition_id().alias("partition_id")
@@ -300,8 +322,12 @@ class Table:
         return _digest(self.schema.names)
 
     def _in_partitions(self, rows: DataFrame, partitions: DataFrame) -> DataFrame:
-        """The join key follows from the folder alone, so Spark can prune a scan by it."""
-        return rows.join(partitions.select("partition_id"), self._partition_id() == F.col("partition_id"), "left_semi")
+        """The join key follows from the folder alone, so Spark can prune a scan by it.
+
+        There is one number for each folder, which is less than the listing of the table takes.
+        """
+        wanted = F.broadcast(partitions.select("partition_id"))
+        return rows.join(wanted, self._partition_id() == F.col("partition_id"), "left_semi")
 
     def _overwrite_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """The old files go only when the job commits, so a task that is run again can still read them."""
@@ -333,11 +359,33 @@ class Table:
         return self.with_folder_columns(stored)
 
     def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
-        """Rebalancing gives each folder few files, yet splits a hot folder over many tasks."""
-        laid_out = self.with_folder_columns(rows).selectExpr(*self.stored_schema.names)
-        if rebalance:
-            laid_out = laid_out.hint("rebalance", *self.partition_by)
-        return laid_out.write.format(self.file_format).partitionBy(*self.partition_by)
+        """A city's consecutive readings are much alike, so in that order files and later shuffles are smaller."""
+        laid_out = self._by_folder(rows) if rebalance else self._as_stored(rows)
+        if {"city_id", "event_timestamp"} <= set(self.schema.names):
+            laid_out = laid_out.sortWithinPartitions(*self.partition_by, "city_id", "event_timestamp")
+        writer = laid_out.write.format(self.file_format).option("compression", COMPRESSION)
+        return writer.partitionBy(*self.partition_by)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return self.with_folder_columns(rows).selectExpr(*self.stored_schema.names)
+
+    def _by_folder(self, *parts: DataFrame) -> DataFrame:
+        """The rows of all parts, of which those that are not grouped by folder yet are rebalanced.
+
+        That gives each folder few files, yet splits a hot folder over many tasks.
+        """
+        grouped, scattered = [], []
+        for part in map(self._as_stored, parts):
+            (grouped if self.spares_shuffles and self._is_grouped(part) else scattered).append(part)
+        if scattered:
+            grouped.append(union_all(scattered).hint("rebalance", *self.partition_by))
+        return union_all(grouped)
+
+    def _is_grouped(self, rows: DataFrame) -> bool:
+        pieces = rows.select(F.spark_partition_id().alias("task"), self._partition_id().alias("folder"))
+        sizes = pieces.groupBy("task", "folder").count()
+        files, folders, total = sizes.agg(F.count("*"), F.approx_count_distinct("folder"), F.sum("count")).first()
+        return 0 < files <= min((total or 0) / MIN_FILE_ROWS, folders * MAX_FOLDER_FILES)
 
 
 def _digest(columns: Sequence[str]) -> Column:
