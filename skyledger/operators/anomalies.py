@@ -20,23 +20,29 @@ SAME_EVENT_SECONDS = HOUR
 _UNITS_PER_DEGREE = 1e12
 
 
-def score(silver: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def score(silver: DataFrame, rules: Rules = STANDARD_RULES, city_group: Column | None = None) -> DataFrame:
     """Score and flag every silver row against itself and the rows of its city just before it.
 
-    The result is partitioned by city and month.
+    The result is partitioned by city and month. Given a ``city_group``, an expression of ``city_id``, each
+    task has cities of few groups and months, so folders by group can be written without another shuffle.
     """
-    return flag(rolling_baseline(silver, rules.baseline_rows), rules).drop("frame_rows")
+    return flag(rolling_baseline(silver, rules.baseline_rows, city_group), rules).drop("frame_rows")
 
 
-def rolling_baseline(silver: DataFrame, preceding: int = STANDARD_RULES.baseline_rows) -> DataFrame:
+def rolling_baseline(
+    silver: DataFrame, preceding: int = STANDARD_RULES.baseline_rows, city_group: Column | None = None
+) -> DataFrame:
     """Add the size, mean and sample deviation of the frame of a row and the ``preceding`` before it."""
     rows = spans.with_preceding_rows(silver, "event_timestamp", preceding, "temperature_celsius")
     in_order = spans.span_window("event_timestamp")
+    if city_group is not None:
+        rows = rows.withColumn("_group", city_group).repartitionByRange("_span", "_group", "city_id")
+        in_order = spans.span_window("event_timestamp", "_group")
     return _with_frame_statistics(
         rows,
         through_row=in_order.rowsBetween(Window.unboundedPreceding, 0),
         before_frame=in_order.rowsBetween(Window.unboundedPreceding, -preceding - 1),
-    )
+    ).drop("_group")
 
 
 def trailing_baseline(silver: DataFrame, seconds: int = DAY) -> DataFrame:

@@ -103,7 +103,7 @@ def _build_hourly(lake: Lake, source: DataFrame) -> Counts:
 
 
 def _build_anomalies(lake: Lake, source: DataFrame) -> Counts:
-    lake.anomalies.replace(anomalies.score(source, lake.rules), by_city=True)
+    lake.anomalies.replace(anomalies.score(source, lake.rules, lake.anomalies.city_bucket), by_city=True)
     if lake.alerts.exists():
         lake.alerts.replace(anomalies.alerts(lake.anomalies.read()))
     scored, flagged = lake.anomalies.read().agg(F.count("*"), F.count_if("is_anomaly")).first()

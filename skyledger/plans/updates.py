@@ -250,8 +250,9 @@ def _rescore(lake: Lake, days: Scope, scratch: Scratch) -> Scope:
     reach = changes.days_to_rescore(lake.silver_days.read(), days.keys, lake.rules.baseline_rows)
     needed = Scope.of(scratch.store(reach))
     stale = Scope.of(needed.keys.where("is_stale").drop("is_stale"))
-    readings = lake.silver.read_scope(needed.with_keys(needed.keys.drop("is_stale")))
-    lake.anomalies.replace_scope(stale, scratch.store(matching(anomalies.score(readings, lake.rules), stale.keys)))
+    readings = lake.silver.read_scope(needed.with_keys(needed.keys.drop("is_stale"), needed.is_small))
+    scored = anomalies.score(readings, lake.rules, lake.anomalies.city_bucket)
+    lake.anomalies.replace_scope(stale, scratch.pack(matching(scored, stale.join_keys)))
     return stale
 
 

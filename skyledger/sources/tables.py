@@ -146,10 +146,10 @@ class Table:
         succeeded. They may therefore be computed from it. If the swap itself fails, those that it
         has not moved stay beside the table, in a folder that the error names.
 
-        ``by_city`` says that the rows are already partitioned by city and by the table's period.
-        If the table has city folders, each is then one task's to write, and a shuffle is spared.
+        ``by_city`` says that the rows are already partitioned by the table's period and by city, or
+        by `city_bucket` if it has buckets. Few tasks then write to each folder, and a shuffle is spared.
         """
-        writer = self._writer(rows, rebalance=not (by_city and "city" in self.partition_by))
+        writer = self._writer(rows, rebalance=not (by_city and {"city", "bucket"} & set(self.partition_by)))
         with Scratch(self.spark, beside=self.path) as staging:
             writer.save(staging.folder)
             with staging.kept_on_failure():
@@ -255,6 +255,11 @@ class Table:
         }
         return {name: rules[name] for name in self.partition_by if name not in self.schema.names}
 
+    @property
+    def city_bucket(self) -> Column | None:
+        """The bucket of a row's ``city_id``, if the table has buckets."""
+        return F.expr(self.folder_rules["bucket"]) if "bucket" in self.folder_rules else None
+
     @property
     def stored_schema(self) -> StructType:
         """The schema together with the partition columns that exist only as folders."""

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import bronze
+from skyledger.plans import layers, updates
 from skyledger.sources.lake import Lake, Layout
 from skyledger.sources.scratch import Scratch, materialize
 from skyledger.sources.tables import Scope
 from tests.building import at, bronze_frame, data_files, reading
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_equals_rebuild, assert_same_rows
 
 CITIES, DAYS = 8, 4
 ROWS = CITIES * DAYS * 1440
@@ -72,3 +73,13 @@ def test_scattered_rows_get_one_tightly_compressed_file_for_each_folder(lake, hi
     lake.bronze.replace(history.repartition(20))
     codecs = [pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(lake.bronze.path)]
     assert codecs == ["ZSTD"] * DAYS
+
+
+def test_scoring_and_rescoring_shuffle_full_rows_once(spark, lake, history, shuffles):
+    layers.build_silver(lake, history.subtract(few_of(history)))
+    assert shuffles(lambda: layers.build_gold(lake, tables=["anomalies"])) < 1.8
+    layers.build_silver(lake, history)
+    with Scratch(spark) as scratch:
+        days = Scope.of_city_days(few_of(history), scratch)
+        assert shuffles(lambda: updates._rescore(lake, days, scratch)) < 1.8
+    assert_equals_rebuild(lake, history, "anomalies")
