@@ -29,6 +29,12 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _join_on_keys(rows, keys, "left_anti")
 
 
+def likely_present(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """All the ``keys`` that occur in ``rows``, and very rarely another. Of ``rows``, only hashes are shuffled."""
+    digest = F.xxhash64(*keys.columns)
+    return keys.join(rows.select(digest.alias("_digest")), digest == F.col("_digest"), "left_semi")
+
+
 def _join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))
     condition = " AND ".join(f"{name} <=> _key_{name}" for name in keys.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators import anomalies, bronze, changes, monitoring, rollups, silver
-from skyledger.operators.joins import matching, union_all
+from skyledger.operators.joins import KEYS_LIMIT_BYTES, fits_broadcast, likely_present, matching, union_all
 from skyledger.plans.layers import GOLD_TABLES
 from skyledger.session import side_by_side
 from skyledger.sources.lake import Lake
@@ -33,7 +33,7 @@ def merge_files(lake: Lake, landed: DataFrame, gold: Collection[str] = GOLD_TABL
 def merge_readings(lake: Lake, bronze_rows: DataFrame, gold: Collection[str] = GOLD_TABLES) -> Dates:
     """Like `merge_files`, for readings that are typed already, one per ``source_file``."""
     with Scratch(lake.spark) as scratch:
-        _upsert_bronze(lake, scratch.store(bronze_rows), scratch)
+        _upsert_bronze(lake, scratch.pack(bronze_rows), scratch)
     return _catch_up(lake, gold)
 
 
@@ -44,7 +44,7 @@ def merge_bronze(lake: Lake, landed: DataFrame) -> None:
     become readable leaves the quarantine.
     """
     with Scratch(lake.spark) as scratch:
-        parsed = scratch.store(bronze.parse_files(landed))
+        parsed = scratch.pack(bronze.parse_files(landed))
         side_by_side(
             lake.spark,
             partial(_upsert_bronze, lake, bronze.loaded_rows(parsed), scratch),
@@ -62,11 +62,14 @@ def _upsert_bronze(lake: Lake, rows: DataFrame, scratch: Scratch) -> None:
     """A rewritten file may move to another city or day, so every day that can hold its path is searched.
 
     Its old and new city days are noted before bronze changes, as afterwards nothing tells the old.
+    Most paths are new; only the few that bronze has are matched against its full rows.
     """
-    files = lake.bronze_paths.scope_of(rows)
+    offered = lake.bronze_paths.scope_of(rows)
+    rewritten = scratch.store(likely_present(offered.keys, lake.bronze.read(offered.dates)))
+    files = offered.with_keys(rewritten, fits_broadcast(rewritten, KEYS_LIMIT_BYTES))
     days = Scope.of_city_days(rows.unionByName(lake.bronze.read_scope(files)), scratch)
     side_by_side(lake.spark, partial(lake.pending_days.append, days.keys), partial(lake.bronze_paths.announce, rows))
-    lake.bronze.replace_scope(days.with_keys(files.keys), rows)
+    lake.bronze.replace_scope(days.with_keys(files.keys, files.is_small), rows)
 
 
 def _catch_up(lake: Lake, gold: Collection[str]) -> Dates:

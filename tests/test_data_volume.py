@@ -83,3 +83,11 @@ def test_scoring_and_rescoring_shuffle_full_rows_once(spark, lake, history, shuf
         days = Scope.of_city_days(few_of(history), scratch)
         assert shuffles(lambda: updates._rescore(lake, days, scratch)) < 1.8
     assert_equals_rebuild(lake, history, "anomalies")
+
+
+def test_corrected_files_are_found_without_shuffling_bronze(spark, lake, history, shuffles):
+    layers.store_bronze(lake, history)
+    corrected = few_of(history).withColumn("temperature_celsius", F.lit(-1.0))
+    with Scratch(spark) as scratch:
+        assert shuffles(lambda: updates._upsert_bronze(lake, corrected, scratch)) < 0.3
+    assert_same_rows(lake.bronze.read(), history.subtract(few_of(history)).union(corrected))
