@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.minutes import is_in_set
+
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # A set of keys may be larger, since its broadcast spares the shuffle of a whole table.
 KEYS_LIMIT_BYTES = 2 * BROADCAST_LIMIT_BYTES
@@ -20,7 +22,10 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all its columns. Two nulls agree."""
+    """The rows that agree with some row of ``keys`` in all its columns. Two nulls agree.
+
+    A reading agrees with a column ``minute_set`` if its minute is in that set.
+    """
     return _join_on_keys(rows, keys, "left_semi")
 
 
@@ -37,7 +42,9 @@ def likely_present(keys: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))
-    condition = " AND ".join(f"{name} <=> _key_{name}" for name in keys.columns)
+    condition = " AND ".join(
+        is_in_set(f"_key_{name}") if name == "minute_set" else f"{name} <=> _key_{name}" for name in keys.columns
+    )
     return rows.join(renamed, F.expr(condition), how)
 
 

@@ -11,10 +11,11 @@ from skyledger import schemas
 from skyledger.functions import weather
 from skyledger.functions.conditions import all_of
 from skyledger.functions.times import utc_minute
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import KEYS_LIMIT_BYTES, fits_broadcast, lookup, matching, not_matching
+from skyledger.operators.minutes import contested_minutes
 from skyledger.operators.ranking import greatest_per_group
 from skyledger.rules import STANDARD_RULES, Rules
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import Scratch, materialize
 
 # Of the readings of one city and minute, the greatest in these columns is kept.
 PRECEDENCE = ("event_timestamp", "ingestion_id", "source_file")
@@ -52,8 +53,17 @@ def _features() -> dict[str, Column]:
     }
 
 
-def deduplicate(bronze: DataFrame) -> DataFrame:
-    """Keep the latest reading per city and minute. A city's readings without a time are one minute."""
+def deduplicate(bronze: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Keep the latest reading per city and minute. A city's readings without a time are one minute.
+
+    With ``scratch``, the minutes that have several readings are found first, and only those readings are
+    shuffled. ``bronze`` is then read more than once, and the result lasts as long as the scratch space.
+    """
+    if scratch is not None:
+        contested = scratch.store(contested_minutes(bronze))
+        if fits_broadcast(contested, KEYS_LIMIT_BYTES):
+            winners = deduplicate(matching(bronze, F.broadcast(contested))).hint("rebalance", "ingest_date")
+            return not_matching(bronze, F.broadcast(contested)).union(scratch.pack(winners))
     minute = [utc_minute("event_timestamp"), "city_id"]
     # The name only decides between a repaired reading and a nameless copy of it.
     return greatest_per_group(bronze, minute, (*PRECEDENCE, "city_name"))
@@ -69,12 +79,13 @@ def enrich(readings: DataFrame) -> DataFrame:
     return readings.withColumns(_features())
 
 
-def screen(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def screen(bronze: DataFrame, rules: Rules = STANDARD_RULES, scratch: Scratch | None = None) -> DataFrame:
     """The reading kept for each city and minute, enriched and marked with ``is_valid``.
 
     Duplicates go first, so a later invalid reading displaces a valid one of the same minute.
+    See `deduplicate` for ``scratch``.
     """
-    return validate(enrich(deduplicate(bronze)), rules)
+    return validate(enrich(deduplicate(bronze, scratch)), rules)
 
 
 def valid_rows(screened: DataFrame) -> DataFrame:

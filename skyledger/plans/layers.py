@@ -6,14 +6,14 @@ import logging
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators import anomalies, bronze, dashboard, payloads, quality, rollups, silver
 from skyledger.session import cached, side_by_side
 from skyledger.sources.catalog import CatalogSchema
-from skyledger.sources.lake import Lake
+from skyledger.sources.lake import Lake, Layout
 from skyledger.sources.landing import JsonLines
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.tables import Dates
@@ -64,27 +64,24 @@ def store_bronze(lake: Lake, bronze_rows: DataFrame) -> None:
 def build_silver(lake: Lake, bronze_rows: DataFrame | None = None) -> Counts:
     """Replace silver and the dead letters, from ``bronze_rows`` or else from stored bronze.
 
-    Bronze is read once. Copies are thinned out before the shuffle by city and minute, and the rows
-    are counted as they pass.
+    Only the readings that share a minute are shuffled to find its winner, which takes several passes.
+    These go over one written copy, unless they can go over the large files of a lake by day.
     """
     source = lake.bronze.read() if bronze_rows is None else bronze_rows
-    read, kept = Observation(), Observation()
-    screened = silver.screen(source.observe(read, F.count("*").alias("rows")), lake.rules)
     with Scratch(lake.spark) as scratch:
-        counters = F.count("*").alias("rows"), F.count_if("is_valid").alias("valid")
-        screened = scratch.store(screened.observe(kept, *counters))
+        if bronze_rows is not None or lake.layout is Layout.BY_CITY:
+            source = scratch.pack(source)
+        screened = silver.screen(source, lake.rules, scratch)
         clean = silver.valid_rows(screened)
-        side_by_side(
+        *_, read, (kept, valid) = side_by_side(
             lake.spark,
             partial(lake.silver.replace, clean),
             partial(lake.dead_letters.replace, silver.dead_letters(screened)),
             partial(lake.silver_days.replace, silver.day_counts(clean)),
+            source.count,
+            screened.agg(F.count("*"), F.count_if("is_valid")).first,
         )
-        # Spark drops the steps before an empty shuffle from the plan, and their counters with them.
-        if screened.isEmpty():
-            return _report("silver", duplicates=0, valid=0, invalid=0)
-    rows, valid = kept.get["rows"], kept.get["valid"]
-    return _report("silver", duplicates=read.get["rows"] - rows, valid=valid, invalid=rows - valid)
+    return _report("silver", duplicates=read - kept, valid=valid, invalid=kept - valid)
 
 
 def build_gold(

@@ -1,6 +1,6 @@
 """The jobs that bring stored tables up to date without rebuilding their history.
 
-The unit of change is a city day. Each job works out which city days it concerns from its input,
+The unit of change is a city minute in silver and a city day in gold. Each job takes these from its input,
 never from how the tables differ, and computes those anew. So a job that stopped between two
 tables is put right by running it again, and running it twice does no harm. What gets written is only
 what has changed: readings that come in order are appended, and a late one rewrites its own partitions.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.operators import anomalies, bronze, changes, monitoring, rollups, silver
 from skyledger.operators.joins import KEYS_LIMIT_BYTES, fits_broadcast, likely_present, matching, union_all
+from skyledger.operators.minutes import minutes_of
 from skyledger.plans.layers import GOLD_TABLES
 from skyledger.session import side_by_side
 from skyledger.sources.lake import Lake
@@ -61,19 +62,24 @@ def _upsert_quarantine(lake: Lake, parsed: DataFrame) -> None:
 def _upsert_bronze(lake: Lake, rows: DataFrame, scratch: Scratch) -> None:
     """A rewritten file may move to another city or day, so every day that can hold its path is searched.
 
-    Its old and new city days are noted before bronze changes, as afterwards nothing tells the old.
+    Its old and new city minutes are noted before bronze changes, as afterwards nothing tells the old.
     Most paths are new; only the few that bronze has are matched against its full rows.
     """
     offered = lake.bronze_paths.scope_of(rows)
     rewritten = scratch.store(likely_present(offered.keys, lake.bronze.read(offered.dates)))
     files = offered.with_keys(rewritten, fits_broadcast(rewritten, KEYS_LIMIT_BYTES))
-    days = Scope.of_city_days(rows.unionByName(lake.bronze.read_scope(files)), scratch)
+    days = _minute_scope(rows.unionByName(lake.bronze.read_scope(files)), scratch)
     side_by_side(lake.spark, partial(lake.pending_days.append, days.keys), partial(lake.bronze_paths.announce, rows))
     lake.bronze.replace_scope(days.with_keys(files.keys, files.is_small), rows)
 
 
+def _minute_scope(readings: DataFrame, scratch: Scratch) -> Scope:
+    return Scope.of(scratch.store(minutes_of(readings)))
+
+
 def _catch_up(lake: Lake, gold: Collection[str]) -> Dates:
-    changed = follow_bronze(lake, lake.pending_days.read(), gold)
+    with Scratch(lake.spark) as scratch:
+        changed = _follow_minutes(lake, Scope.of(lake.pending_days.read()), gold, scratch)
     lake.pending_days.clear()
     return changed
 
@@ -93,11 +99,15 @@ def append_files(lake: Lake, parsed: DataFrame) -> None:
 
 
 def follow_bronze(lake: Lake, changed: DataFrame, gold: Collection[str] = GOLD_TABLES) -> Dates:
-    """Compute the city days of ``changed`` anew from stored bronze, in silver and gold, and return their dates."""
+    """Compute the minutes of ``changed`` anew from stored bronze, in silver and gold, and return their dates."""
     with Scratch(lake.spark) as scratch:
-        days = Scope.of_city_days(changed, scratch)
-        _restate(lake, days, lake.bronze.read_scope(days), gold, scratch)
-    return days.dates
+        return _follow_minutes(lake, _minute_scope(changed, scratch), gold, scratch)
+
+
+def _follow_minutes(lake: Lake, minutes: Scope, gold: Collection[str], scratch: Scratch) -> Dates:
+    if minutes.dates:
+        _restate(lake, minutes, silver.screen(lake.bronze.read_scope(minutes), lake.rules), gold, scratch)
+    return minutes.dates
 
 
 def add_readings(lake: Lake, bronze_rows: DataFrame, gold: Collection[str] = GOLD_TABLES) -> Dates:
@@ -110,7 +120,8 @@ def add_readings(lake: Lake, bronze_rows: DataFrame, gold: Collection[str] = GOL
     with Scratch(lake.spark) as scratch:
         days = Scope.of_city_days(bronze_rows, scratch)
         contenders = (lake.silver.read_scope(days), lake.dead_letters.read_scope(days), bronze_rows)
-        _restate(lake, days, union_all(map(_bronze_columns, contenders)), gold, scratch)
+        if days.dates:
+            _restate(lake, days, silver.screen(union_all(map(_bronze_columns, contenders)), lake.rules), gold, scratch)
     return days.dates
 
 
@@ -131,9 +142,8 @@ def replay_dead_letters(lake: Lake, cities: DataFrame, gold: Collection[str] = G
         if lake.day_totals.exists():
             lake.day_totals.clear()
         lake.silver.append_missing(repaired, "source_file")
-        clean = lake.silver.read_scope(days)
-        lake.silver_days.replace_scope(days, silver.day_counts(clean))
-        side_by_side(lake.spark, *_gold_jobs(lake, days, clean, gold, scratch))
+        _restate_day_counts(lake, days, scratch)
+        side_by_side(lake.spark, *_gold_jobs(lake, days, gold, scratch))
         lake.dead_letters.remove_scope(files)
     return repaired
 
@@ -211,31 +221,31 @@ def _bronze_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*schemas.BRONZE.names)
 
 
-def _restate(lake: Lake, days: Scope, contenders: DataFrame, gold: Collection[str], scratch: Scratch) -> None:
-    """Compute ``days`` anew from all the readings that contend for their minutes."""
-    if not days.dates:
-        return
-    screened = scratch.store(silver.screen(contenders, lake.rules))
-    clean = silver.valid_rows(screened)
-    gold_jobs = _gold_jobs(lake, days, clean, gold, scratch)
+def _restate(lake: Lake, minutes: Scope, winners: DataFrame, gold: Collection[str], scratch: Scratch) -> None:
+    """Store the screened ``winners`` of ``minutes``, and compute their days anew in gold."""
+    days = minutes.with_keys(minutes.keys.select(schemas.CITY_DAYS.names), minutes.is_small)
+    gold_jobs = _gold_jobs(lake, days, gold, scratch)
+    screened = scratch.pack(winners)
     side_by_side(
         lake.spark,
-        partial(lake.silver.replace_scope, days, clean),
-        partial(lake.dead_letters.replace_scope, days, silver.dead_letters(screened)),
-        partial(lake.silver_days.replace_scope, days, silver.day_counts(clean)),
+        partial(lake.silver.replace_scope, minutes, silver.valid_rows(screened)),
+        partial(lake.dead_letters.replace_scope, minutes, silver.dead_letters(screened)),
     )
+    _restate_day_counts(lake, days, scratch)
     side_by_side(lake.spark, *gold_jobs)
 
 
-def _gold_jobs(
-    lake: Lake, days: Scope, clean: DataFrame, gold: Collection[str], scratch: Scratch
-) -> list[Callable[[], object]]:
-    """The jobs to run once silver's rows of ``days`` are ``clean``.
+def _restate_day_counts(lake: Lake, days: Scope, scratch: Scratch) -> None:
+    lake.silver_days.replace_scope(days, scratch.store(silver.day_counts(lake.silver.read_scope(days))))
+
+
+def _gold_jobs(lake: Lake, days: Scope, gold: Collection[str], scratch: Scratch) -> list[Callable[[], object]]:
+    """The jobs to run once silver's rows of ``days`` are up to date.
 
     Alerts need the anomalies, and once a lake has alerts they follow every change to those.
     """
     jobs = {
-        "hourly": lambda: lake.hourly.replace_scope(days, rollups.hourly_weather(clean)),
+        "hourly": lambda: lake.hourly.replace_scope(days, rollups.hourly_weather(lake.silver.read_scope(days))),
         "anomalies": lambda: _rescore(lake, days, scratch),
         "alerts": lambda: _restate_alerts(lake, _rescore(lake, days, scratch), scratch),
         "snapshot": lambda: _upsert_snapshot(lake, days, scratch),

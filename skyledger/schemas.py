@@ -76,6 +76,7 @@ FEATURES = struct(
 SILVER = struct(BRONZE, FEATURES)
 DEAD_LETTERS = struct(SILVER, is_valid=BOOLEAN)
 CITY_DAYS = pick(BRONZE, "city_id", "ingest_date")
+CITY_MINUTES = struct(CITY_DAYS, minute_set=T.ArrayType(LONG))
 SILVER_DAYS = struct(CITY_DAYS, reading_count=LONG)
 
 HOURLY_KEY = struct(pick(SILVER, "city_id", "city_name", "country"), hour_window=TIMESTAMP)

@@ -108,7 +108,7 @@ class Lake:
         self.reported_minutes = table("monitoring/reported_minutes", schemas.REPORTED_MINUTES, "ingest_date")
 
         # What a stopped job needs in order to carry on.
-        self.pending_days = table("progress/pending_days", schemas.CITY_DAYS)
+        self.pending_days = table("progress/pending_days", schemas.CITY_MINUTES)
         self.finished_stages = table("progress/finished_stages", schemas.FINISHED_STAGES)
         # The loose files that streams have found so far, in the packs that those streams read.
         self.inbox = Archive(spark, f"{self.root}/progress/inbox")

@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import bronze
+from skyledger import schemas
+from skyledger.operators import bronze, silver
 from skyledger.plans import layers, updates
+from skyledger.queries.inputs import Inputs
 from skyledger.sources.lake import Lake, Layout
 from skyledger.sources.scratch import Scratch, materialize
 from skyledger.sources.tables import Scope
@@ -91,3 +93,40 @@ def test_corrected_files_are_found_without_shuffling_bronze(spark, lake, history
     with Scratch(spark) as scratch:
         assert shuffles(lambda: updates._upsert_bronze(lake, corrected, scratch)) < 0.3
     assert_same_rows(lake.bronze.read(), history.subtract(few_of(history)).union(corrected))
+
+
+def retries_of(readings):
+    """Invalid readings that displace the given ones."""
+    later = {
+        "event_timestamp": F.expr("event_timestamp + INTERVAL 5 SECONDS"),
+        "source_file": F.expr("concat('retry/', source_file)"),
+        "pressure_hpa": F.lit(0),
+    }
+    return readings.withColumns(later)
+
+
+def test_silver_is_built_and_merged_by_shuffling_only_contested_minutes(lake, history, shuffles):
+    layers.store_bronze(lake, history)
+    assert shuffles(lambda: layers.build_silver(lake)) < 0.4
+    retries = retries_of(few_of(history))
+    assert shuffles(lambda: updates.merge_readings(lake, retries, gold=[])) < 0.4
+    assert_equals_rebuild(lake, history.union(retries), "silver", "dead_letters", "silver_days")
+
+
+@pytest.mark.parametrize("limit_bytes", [0, 10**8])
+def test_winners_are_the_same_whether_or_not_contested_minutes_fit_a_broadcast(
+    spark, awkward_dir, monkeypatch, limit_bytes
+):
+    monkeypatch.setattr(silver, "KEYS_LIMIT_BYTES", limit_bytes)
+    around_1970 = [reading(at(seconds=offset - at().timestamp())) for offset in (-60.5, -60, -0.5, 0, 59.5, 60)]
+    rows = Inputs(spark, awkward_dir).bronze().union(bronze_frame(spark, around_1970))
+    with Scratch(spark) as scratch:
+        assert_same_rows(silver.deduplicate(rows, scratch), silver.deduplicate(rows))
+
+
+def test_pending_day_without_minutes_is_restated_whole(spark, lake):
+    rows = bronze_frame(spark, [reading(), reading(at(minutes=61))])
+    layers.store_bronze(lake, rows)
+    rows.select(schemas.CITY_DAYS.names).write.parquet(lake.pending_days.path)
+    updates.merge_readings(lake, rows.limit(0), gold=[])
+    assert_equals_rebuild(lake, rows, "silver", "silver_days")
