@@ -245,7 +245,7 @@ def _gold_jobs(lake: Lake, days: Scope, gold: Collection[str], scratch: Scratch)
     Alerts need the anomalies, and once a lake has alerts they follow every change to those.
     """
     jobs = {
-        "hourly": lambda: lake.hourly.replace_scope(days, rollups.hourly_weather(lake.silver.read_scope(days))),
+        "hourly": lambda: _restate_hours(lake, days, scratch),
         "anomalies": lambda: _rescore(lake, days, scratch),
         "alerts": lambda: _restate_alerts(lake, _rescore(lake, days, scratch), scratch),
         "snapshot": lambda: _upsert_snapshot(lake, days, scratch),
@@ -258,6 +258,11 @@ def _gold_jobs(lake: Lake, days: Scope, gold: Collection[str], scratch: Scratch)
     return [jobs[name] for name in wanted]
 
 
+def _restate_hours(lake: Lake, days: Scope, scratch: Scratch) -> None:
+    """The hours are written down first, or each pass of the update would aggregate the readings again."""
+    lake.hourly.replace_scope(days, scratch.pack(rollups.hourly_weather(lake.silver.read_scope(days))))
+
+
 def _rescore(lake: Lake, days: Scope, scratch: Scratch) -> Scope:
     """Score anew every day whose frames reach into ``days``, and return those days."""
     reach = changes.days_to_rescore(lake.silver_days.read(), days.keys, lake.rules.baseline_rows)

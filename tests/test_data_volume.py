@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from skyledger.plans import layers, updates
 from skyledger.queries.inputs import Inputs
 from skyledger.sources.lake import Lake, Layout
 from skyledger.sources.scratch import Scratch, materialize
-from skyledger.sources.tables import Scope
+from skyledger.sources.tables import Scope, Table
 from tests.building import at, bronze_frame, data_files, reading
 from tests.comparing import assert_equals_rebuild, assert_same_rows
 
@@ -130,3 +132,11 @@ def test_pending_day_without_minutes_is_restated_whole(spark, lake):
     rows.select(schemas.CITY_DAYS.names).write.parquet(lake.pending_days.path)
     updates.merge_readings(lake, rows.limit(0), gold=[])
     assert_equals_rebuild(lake, rows, "silver", "silver_days")
+
+
+def test_hours_are_aggregated_once_for_all_passes_of_an_update(spark, lake):
+    with mock.patch.object(Table, "replace_scope", autospec=True, side_effect=Table.replace_scope) as replace:
+        updates.add_readings(lake, bronze_frame(spark, [reading()]), gold=["hourly"])
+    (hours,) = (call.args[2] for call in replace.call_args_list if call.args[0] == lake.hourly)
+    assert "Aggregate" not in hours._jdf.queryExecution().analyzed().toString()
+    assert lake.hourly.read().count() == 1
