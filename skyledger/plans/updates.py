@@ -115,14 +115,16 @@ def add_readings(lake: Lake, bronze_rows: DataFrame, gold: Collection[str] = GOL
 
     Silver and the dead letters together hold each minute's winner so far, and only that winner can
     beat a new reading. So bronze is neither read nor written. If the lake has a bronze table that
-    lacks these readings, use `merge_readings`, or the next merge of their days will drop them.
+    lacks these readings, use `merge_readings`, or the next merge of their minutes will drop them.
     """
     with Scratch(lake.spark) as scratch:
-        days = Scope.of_city_days(bronze_rows, scratch)
-        contenders = (lake.silver.read_scope(days), lake.dead_letters.read_scope(days), bronze_rows)
-        if days.dates:
-            _restate(lake, days, silver.screen(union_all(map(_bronze_columns, contenders)), lake.rules), gold, scratch)
-    return days.dates
+        minutes = _minute_scope(bronze_rows, scratch)
+        if minutes.dates:
+            stored = (lake.silver.read_scope(minutes), lake.dead_letters.read_scope(minutes))
+            earlier = scratch.pack(union_all(map(_bronze_columns, stored)).hint("rebalance"))
+            contenders = earlier.union(_bronze_columns(bronze_rows))
+            _restate(lake, minutes, silver.screen(contenders, lake.rules, scratch), gold, scratch)
+    return minutes.dates
 
 
 def replay_dead_letters(lake: Lake, cities: DataFrame, gold: Collection[str] = GOLD_TABLES) -> DataFrame:

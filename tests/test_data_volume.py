@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -140,3 +141,10 @@ def test_hours_are_aggregated_once_for_all_passes_of_an_update(spark, lake):
     (hours,) = (call.args[2] for call in replace.call_args_list if call.args[0] == lake.hourly)
     assert "Aggregate" not in hours._jdf.queryExecution().analyzed().toString()
     assert lake.hourly.read().count() == 1
+
+
+def test_batches_shuffle_neither_their_uncontested_readings_nor_the_stored_days(lake, history, shuffles):
+    retries = retries_of(few_of(history))
+    for batch in (history, retries):
+        assert shuffles(partial(updates.add_readings, lake, batch, gold=[])) < 0.4
+    assert_equals_rebuild(lake, history.union(retries), "silver", "dead_letters", "silver_days")
