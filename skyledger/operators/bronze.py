@@ -13,7 +13,9 @@ from skyledger import schemas
 from skyledger.functions.conditions import any_null, first_match
 from skyledger.functions.json_text import parse_object
 from skyledger.functions.times import parse_iso, utc_date, utc_hour_of_day
+from skyledger.operators.joins import KEYS_LIMIT_BYTES, fits_broadcast
 from skyledger.operators.ranking import greatest_per_group
+from skyledger.sources.scratch import Scratch
 
 # Fields are read as text: a typed parse would lose quoted numbers and fractions in int fields.
 _FIELDS_AS_TEXT = schemas.struct(**dict.fromkeys(schemas.READING.names, schemas.STRING))
@@ -57,8 +59,20 @@ def as_bronze(readings: DataFrame) -> DataFrame:
     return readings.withColumns(_partition_fields()).selectExpr(*schemas.BRONZE.names)
 
 
-def one_row_per_file(bronze: DataFrame) -> DataFrame:
-    """Drop the repeats of files that were loaded more than once."""
+def one_row_per_file(bronze: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Drop the repeats of files that were loaded more than once.
+
+    With ``scratch``, only the rows whose path has a repeated hash are shuffled and compared. ``bronze``
+    is then read more than once, and the result lasts as long as the scratch space.
+    """
+    if scratch is not None:
+        digest = F.xxhash64("source_file")
+        repeated = scratch.store(bronze.groupBy(digest.alias("_digest")).count().where("count > 1").drop("count"))
+        if fits_broadcast(repeated, KEYS_LIMIT_BYTES):
+            suspects, singles = (
+                bronze.join(F.broadcast(repeated), digest == F.col("_digest"), how) for how in ("semi", "anti")
+            )
+            return singles.union(scratch.pack(one_row_per_file(suspects).hint("rebalance", "ingest_date")))
     return greatest_per_group(bronze, ["source_file"], ("event_timestamp",))
 
 

@@ -96,7 +96,8 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_bronze(inputs: Inputs, lake: Lake) -> None:
-    layers.store_bronze(lake, bronze.one_row_per_file(inputs.bronze()))
+    with Scratch(inputs.spark) as scratch:
+        layers.store_bronze(lake, bronze.one_row_per_file(inputs.bronze(), scratch))
 
 
 def lake_with_history(inputs: Inputs, *gold: str) -> Lake:

@@ -148,3 +148,11 @@ def test_batches_shuffle_neither_their_uncontested_readings_nor_the_stored_days(
     for batch in (history, retries):
         assert shuffles(partial(updates.add_readings, lake, batch, gold=[])) < 0.4
     assert_equals_rebuild(lake, history.union(retries), "silver", "dead_letters", "silver_days")
+
+
+def test_only_repeated_files_are_shuffled_to_drop_their_repeats(spark, lake, history, shuffles):
+    outdated = few_of(history).withColumn("event_timestamp", F.expr("event_timestamp - INTERVAL 30 DAYS"))
+    loaded = history.union(few_of(history)).union(bronze.as_bronze(outdated))
+    with Scratch(spark) as scratch:
+        assert shuffles(lambda: layers.store_bronze(lake, bronze.one_row_per_file(loaded, scratch))) < 0.4
+    assert_same_rows(lake.bronze.read(), history)
