@@ -13,7 +13,7 @@ from skyledger.session import tune
 from skyledger.sources.catalog import DEFAULT_SCHEMA, CatalogSchema
 from skyledger.sources.lake import Lake, Layout
 from skyledger.sources.landing import Archive
-from skyledger.sources.scratch import materialize, passing_path
+from skyledger.sources.scratch import Scratch, materialize, passing_path
 
 _MAIN_MEASURES = (
     "city_id",
@@ -56,13 +56,13 @@ class Inputs:
         """The history with the columns of bronze."""
         return bronze.as_bronze(self.history())
 
-    def screened(self) -> DataFrame:
-        """The reading kept for each city and minute, valid or not."""
-        return silver.screen(self.bronze())
+    def screened(self, scratch: Scratch | None = None) -> DataFrame:
+        """The reading kept for each city and minute, valid or not. With ``scratch``, few are shuffled."""
+        return silver.screen(self.bronze(), scratch=scratch)
 
-    def silver(self) -> DataFrame:
+    def silver(self, scratch: Scratch | None = None) -> DataFrame:
         """The clean readings."""
-        return silver.valid_rows(self.screened())
+        return silver.valid_rows(self.screened(scratch))
 
     def hourly(self) -> DataFrame:
         """The hourly weather per city."""

@@ -78,7 +78,7 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         return lake.anomalies.read().selectExpr("city_id", "event_timestamp", *renamed)
 
     with Scratch(spark) as scratch:
-        clean = scratch.store(Inputs(spark, data_dir).silver())
+        clean = Inputs(spark, data_dir).silver(scratch)
         newest = F.timestamp_micros(F.lit(clean.agg(F.max(F.unix_micros("event_timestamp"))).first()[0]))
         is_recent = micros_between("event_timestamp", newest) <= DAY * MICROS_PER_SECOND
         updates.add_readings(lake, clean.where(is_recent), gold=["anomalies"])

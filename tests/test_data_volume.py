@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.operators import bronze, silver
 from skyledger.plans import layers, updates
+from skyledger.queries import merges
 from skyledger.queries.inputs import Inputs
 from skyledger.sources.lake import Lake, Layout
 from skyledger.sources.scratch import Scratch, materialize
@@ -156,3 +157,16 @@ def test_only_repeated_files_are_shuffled_to_drop_their_repeats(spark, lake, his
     with Scratch(spark) as scratch:
         assert shuffles(lambda: layers.store_bronze(lake, bronze.one_row_per_file(loaded, scratch))) < 0.4
     assert_same_rows(lake.bronze.read(), history)
+
+
+@pytest.fixture
+def history_dir(history, tmp_path):
+    landed = history.withColumn("landed_at", F.col("event_timestamp"))
+    landed.select(schemas.READING_HISTORY.names).write.parquet(str(tmp_path / "readings.parquet"))
+    return str(tmp_path)
+
+
+def test_backfill_shuffles_full_rows_only_to_score_them(spark, lake, history_dir, shuffles):
+    with mock.patch.object(merges, "new_lake", return_value=lake):
+        assert shuffles(lambda: merges.history_backfill(spark, history_dir)) < 3
+    assert lake.anomalies.read().count() == ROWS
