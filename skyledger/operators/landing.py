@@ -11,6 +11,8 @@ from skyledger import schemas
 from skyledger.functions.json_text import json_type, parse_object
 from skyledger.functions.times import utc_date
 from skyledger.operators.bronze import one_row_per_file, parse_files
+from skyledger.operators.joins import KEYS_LIMIT_BYTES, fits_broadcast, likely_present
+from skyledger.sources.scratch import materialize
 
 RETENTION_DAYS = 30
 
@@ -35,8 +37,10 @@ def load_audit(landed: DataFrame, bronze: DataFrame, days: int = RETENTION_DAYS)
     city_name = F.expr("nullif(city_name, '') AS city_name")
     fields = F.struct(city_name, *(name for name in names if name != "city_name"))
     files = parse_files(landed).select("source_file", "landed_at", "reason", fields.alias("landed"))
-    # Bronze holds far more history than the landing zone; only what is still there is deduplicated.
-    still_landed = one_row_per_file(bronze.join(landed.select("source_file"), "source_file", "left_semi"))
+    # Bronze holds far more history than the landing zone; only what is still there is shuffled in full.
+    paths = materialize(likely_present(landed.select("source_file"), bronze))
+    paths = F.broadcast(paths) if fits_broadcast(paths, KEYS_LIMIT_BYTES) else paths
+    still_landed = one_row_per_file(bronze.join(paths, "source_file", "left_semi"))
     paired = files.join(still_landed.select("source_file", fields.alias("stored")), "source_file", "left")
     differing = F.concat_ws(",", *(F.expr(f"if(landed.{name} <=> stored.{name}, NULL, '{name}')") for name in names))
     status = (

@@ -10,14 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.operators import bronze, silver
+from skyledger.operators import bronze, landing, silver
 from skyledger.plans import layers, updates
 from skyledger.queries import merges
 from skyledger.queries.inputs import Inputs
 from skyledger.sources.lake import Lake, Layout
 from skyledger.sources.scratch import Scratch, materialize
 from skyledger.sources.tables import Scope, Table
-from tests.building import at, bronze_frame, data_files, reading
+from tests.building import at, bronze_frame, data_files, landed_file, landed_frame, reading, records, values
 from tests.comparing import assert_equals_rebuild, assert_same_rows
 
 CITIES, DAYS = 8, 4
@@ -170,3 +170,11 @@ def test_backfill_shuffles_full_rows_only_to_score_them(spark, lake, history_dir
     with mock.patch.object(merges, "new_lake", return_value=lake):
         assert shuffles(lambda: merges.history_backfill(spark, history_dir)) < 3
     assert lake.anomalies.read().count() == ROWS
+
+
+def test_audit_shuffles_only_the_history_that_is_still_landed(spark, history, shuffles):
+    same, other = (row | {"landed_at": at()} for row in records(history.limit(2)))
+    landed = landed_frame(spark, [*map(landed_file, (same, other | {"temp_max": 99.0}, reading()))])
+    statuses = []
+    assert shuffles(lambda: statuses.extend(values(landing.load_audit(landed, history), "status"))) < 0.3
+    assert sorted(statuses) == ["changed", "current", "not_loaded"]
