@@ -78,7 +78,7 @@ def register_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold tables in the catalog, and list them with their sizes."""
     lake, catalog = new_lake(spark), new_catalog(spark)
     with Scratch(spark) as scratch:
-        layers.build_gold(lake, scratch.store(Inputs(spark, data_dir).silver()))
+        layers.build_gold(lake, Inputs(spark, data_dir).silver(scratch))
     layers.register_gold(lake, catalog)
     return catalog.describe()
 

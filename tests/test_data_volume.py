@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.operators import bronze, landing, silver
 from skyledger.plans import layers, updates
-from skyledger.queries import merges
+from skyledger.queries import merges, tables
 from skyledger.queries.inputs import Inputs
 from skyledger.sources.lake import Lake, Layout
 from skyledger.sources.scratch import Scratch, materialize
@@ -178,3 +178,12 @@ def test_audit_shuffles_only_the_history_that_is_still_landed(spark, history, sh
     statuses = []
     assert shuffles(lambda: statuses.extend(values(landing.load_audit(landed, history), "status"))) < 0.3
     assert sorted(statuses) == ["changed", "current", "not_loaded"]
+
+
+def test_registered_gold_is_compressed_tightly_and_shuffled_only_for_scores_and_folders(
+    spark, catalog, history_dir, shuffles
+):
+    with mock.patch.object(tables, "new_catalog", return_value=catalog):
+        assert shuffles(lambda: tables.register_gold_tables(spark, history_dir)) < 2.9
+    assert catalog.table("anomalies").count() == ROWS
+    assert all(".zstd." in file for file in catalog.table("anomalies").inputFiles())
