@@ -187,3 +187,14 @@ def test_registered_gold_is_compressed_tightly_and_shuffled_only_for_scores_and_
         assert shuffles(lambda: tables.register_gold_tables(spark, history_dir)) < 2.9
     assert catalog.table("anomalies").count() == ROWS
     assert all(".zstd." in file for file in catalog.table("anomalies").inputFiles())
+
+
+def test_compaction_shuffles_its_rows_once(spark, tmp_path, history, shuffles):
+    table = Lake(spark, str(tmp_path)).bronze
+    for part in range(2):
+        table.append(history.where(f"pmod(hash(source_file), 2) = {part}"))
+    folders = len(table.partitions())
+    reports = []
+    assert shuffles(lambda: reports.append(table.compact())) < 1.4
+    assert reports == [(2 * folders, ROWS, folders, ROWS)]
+    assert_same_rows(table.read(), history)
