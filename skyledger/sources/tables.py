@@ -131,7 +131,8 @@ class Table:
             return no_rows(self.spark, self.schema)
         if dates is not None:
             stored = stored.where(_is_any_of(F.col("ingest_date"), dates))
-        return stored.selectExpr(*self.schema.names)
+        rows = stored.selectExpr(*self.schema.names)
+        return gathered(rows) if "city" in self.partition_by else rows
 
     def read_scope(self, scope: Scope) -> DataFrame:
         """The stored rows in scope."""

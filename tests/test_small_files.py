@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from skyledger.plans.refresh import refresh
+from skyledger.queries import checks
 from skyledger.sources.lake import Lake
 from skyledger.sources.landing import Archive
 from skyledger.sources.tables import Scope
@@ -49,3 +50,21 @@ def test_kept_listing_ends_with_every_write_and_with_its_block(spark, lake):
             assert table.read().count() == rows
     Lake(spark, lake.root).bronze.append(first)
     assert table.read().count() == 1
+
+
+def test_verification_shares_the_listings_of_its_load(spark, tmp_path, landing, lake, times_listed):
+    with mock.patch.object(checks, "new_lake", return_value=lake):
+        report = checks.load_verification(spark, str(tmp_path))
+    assert report.where("check_name = 'validity'").first().valid_count == 3
+    assert [times_listed(table) for table in (lake.bronze, lake.silver)] == [1, 1]
+
+
+def test_tasks_of_a_scan_do_not_grow_with_the_number_of_small_files(spark, lake):
+    most_tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    lake.bronze.replace(bronze_frame(spark, [reading(city_name=f"Town {number}") for number in range(2 * most_tasks)]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        stored = lake.bronze.read()
+        assert (stored.rdd.getNumPartitions(), stored.count()) == (most_tasks, 2 * most_tasks)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
