@@ -61,15 +61,17 @@ def store_bronze(lake: Lake, bronze_rows: DataFrame) -> None:
     lake.bronze_paths.replace(bronze_rows)
 
 
-def build_silver(lake: Lake, bronze_rows: DataFrame | None = None) -> Counts:
+def build_silver(lake: Lake, bronze_rows: DataFrame | None = None, is_stored: bool = False) -> Counts:
     """Replace silver and the dead letters, from ``bronze_rows`` or else from stored bronze.
 
     Only the readings that share a minute are shuffled to find its winner, which takes several passes.
-    These go over one written copy, unless they can go over the large files of a lake by day.
+    These go over one written copy, unless they can go over the large files of a lake by day, or
+    ``is_stored`` says that ``bronze_rows`` are a scan of large files that do not change meanwhile.
     """
     source = lake.bronze.read() if bronze_rows is None else bronze_rows
+    is_cheap_to_reread = lake.layout is Layout.BY_DAY if bronze_rows is None else is_stored
     with Scratch(lake.spark) as scratch:
-        if bronze_rows is not None or lake.layout is Layout.BY_CITY:
+        if not is_cheap_to_reread:
             source = scratch.pack(source)
         screened = silver.screen(source, lake.rules, scratch)
         clean = silver.valid_rows(screened)

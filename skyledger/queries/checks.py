@@ -80,7 +80,7 @@ def evicted_valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the layers, and show per city and day that no reading is lost or counted twice."""
     bronze, lake = Inputs(spark, data_dir).bronze(), new_lake(spark)
-    layers.build_silver(lake, bronze)
+    layers.build_silver(lake, bronze, is_stored=True)
     layers.build_gold(lake, tables=["hourly", "anomalies"])
     return layers.audit(lake, bronze)
 

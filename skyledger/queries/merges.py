@@ -91,7 +91,7 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the dead letters that lack only a catalogue name into silver, and return them."""
     inputs, lake = Inputs(spark, data_dir), new_lake(spark, Layout.BY_DAY)
-    layers.build_silver(lake, inputs.bronze())
+    layers.build_silver(lake, inputs.bronze(), is_stored=True)
     return updates.replay_dead_letters(lake, inputs.cities(), gold=[])
 
 

@@ -26,7 +26,7 @@ def reading_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and the dead letters, and return silver: one clean reading per city and minute."""
     lake = new_lake(spark)
-    layers.build_silver(lake, Inputs(spark, data_dir).bronze())
+    layers.build_silver(lake, Inputs(spark, data_dir).bronze(), is_stored=True)
     return lake.silver.read()
 
 

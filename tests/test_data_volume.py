@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.operators import bronze, landing, silver
 from skyledger.plans import layers, updates
-from skyledger.queries import merges, tables
+from skyledger.queries import checks, merges, tables
 from skyledger.queries.inputs import Inputs
 from skyledger.sources.lake import Lake, Layout
 from skyledger.sources.scratch import Scratch, materialize
@@ -198,3 +198,17 @@ def test_compaction_shuffles_its_rows_once(spark, tmp_path, history, shuffles):
     assert shuffles(lambda: reports.append(table.compact())) < 1.4
     assert reports == [(2 * folders, ROWS, folders, ROWS)]
     assert_same_rows(table.read(), history)
+
+
+def test_reconciled_layers_are_built_without_a_copy_of_the_stored_history(spark, history_dir):
+    copied, pack = [], Scratch.pack
+
+    def counting_pack(scratch, rows):
+        packed = pack(scratch, rows)
+        copied.append(packed.count())
+        return packed
+
+    with mock.patch.object(Scratch, "pack", counting_pack):
+        days = checks.layer_reconciliation(spark, history_dir)
+    assert sum(copied) == 0
+    assert days.agg(F.sum("scored_rows"), F.every("is_balanced")).first() == (ROWS, True)
