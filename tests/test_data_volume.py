@@ -212,3 +212,12 @@ def test_reconciled_layers_are_built_without_a_copy_of_the_stored_history(spark,
         days = checks.layer_reconciliation(spark, history_dir)
     assert sum(copied) == 0
     assert days.agg(F.sum("scored_rows"), F.every("is_balanced")).first() == (ROWS, True)
+
+
+def test_snapshot_upsert_does_not_shuffle_the_stored_days(lake, history, shuffles):
+    layers.store_bronze(lake, history)
+    layers.build_silver(lake)
+    layers.build_gold(lake, tables=["snapshot"])
+    retries = retries_of(few_of(history))
+    assert shuffles(lambda: updates.merge_readings(lake, retries, gold=["snapshot"])) < 0.4
+    assert_equals_rebuild(lake, history.union(retries), "snapshot")
