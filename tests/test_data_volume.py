@@ -221,3 +221,8 @@ def test_snapshot_upsert_does_not_shuffle_the_stored_days(lake, history, shuffle
     retries = retries_of(few_of(history))
     assert shuffles(lambda: updates.merge_readings(lake, retries, gold=["snapshot"])) < 0.4
     assert_equals_rebuild(lake, history.union(retries), "snapshot")
+
+
+def test_alerts_of_a_batch_shuffle_its_full_rows_only_to_score_them(lake, history, shuffles):
+    assert shuffles(lambda: updates.add_readings(lake, history, gold=["alerts"])) < 2.2
+    assert_equals_rebuild(lake, history, "alerts")
