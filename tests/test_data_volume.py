@@ -226,3 +226,9 @@ def test_snapshot_upsert_does_not_shuffle_the_stored_days(lake, history, shuffle
 def test_alerts_of_a_batch_shuffle_its_full_rows_only_to_score_them(lake, history, shuffles):
     assert shuffles(lambda: updates.add_readings(lake, history, gold=["alerts"])) < 2.2
     assert_equals_rebuild(lake, history, "alerts")
+
+
+def test_batch_is_counted_without_shuffling_its_full_rows(lake, history, shuffles):
+    batch = history.withColumn("landed_at", F.col("event_timestamp")).select(schemas.READING_HISTORY.names)
+    assert shuffles(lambda: updates.add_counted_readings(lake, batch, 0)) < 0.4
+    assert lake.batch_metrics.read().select("new_rows", "duplicate_count", "valid_count").collect() == [(ROWS, 0, ROWS)]
