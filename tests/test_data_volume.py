@@ -232,3 +232,8 @@ def test_batch_is_counted_without_shuffling_its_full_rows(lake, history, shuffle
     batch = history.withColumn("landed_at", F.col("event_timestamp")).select(schemas.READING_HISTORY.names)
     assert shuffles(lambda: updates.add_counted_readings(lake, batch, 0)) < 0.4
     assert lake.batch_metrics.read().select("new_rows", "duplicate_count", "valid_count").collect() == [(ROWS, 0, ROWS)]
+
+
+def test_hours_of_a_batch_are_stored_without_shuffling_its_full_rows(lake, history, shuffles):
+    assert shuffles(lambda: updates.add_readings(lake, history, gold=["hourly"])) < 0.4
+    assert_equals_rebuild(lake, history, "hourly")
