@@ -15,8 +15,10 @@ from skyledger.plans import layers, updates
 from skyledger.queries import checks, merges, tables
 from skyledger.queries.inputs import Inputs
 from skyledger.sources.lake import Lake, Layout
+from skyledger.sources.landing import file_stream
 from skyledger.sources.scratch import Scratch, materialize
 from skyledger.sources.tables import Scope, Table
+from skyledger.streaming import jobs
 from tests.building import at, bronze_frame, data_files, landed_file, landed_frame, reading, records, values
 from tests.comparing import assert_equals_rebuild, assert_same_rows
 
@@ -237,3 +239,9 @@ def test_batch_is_counted_without_shuffling_its_full_rows(lake, history, shuffle
 def test_hours_of_a_batch_are_stored_without_shuffling_its_full_rows(lake, history, shuffles):
     assert shuffles(lambda: updates.add_readings(lake, history, gold=["hourly"])) < 0.4
     assert_equals_rebuild(lake, history, "hourly")
+
+
+def test_streamed_readings_reach_silver_without_a_shuffle_of_full_rows(spark, lake, history, history_dir, shuffles):
+    stream = file_stream(spark).schema(schemas.READING_HISTORY).parquet(f"{history_dir}/readings.parquet")
+    assert shuffles(lambda: jobs.maintain_tables(bronze.as_bronze(stream), lake, gold=[]).awaitTermination()) < 0.4
+    assert_equals_rebuild(lake, history, "silver")
