@@ -245,3 +245,8 @@ def test_streamed_readings_reach_silver_without_a_shuffle_of_full_rows(spark, la
     stream = file_stream(spark).schema(schemas.READING_HISTORY).parquet(f"{history_dir}/readings.parquet")
     assert shuffles(lambda: jobs.maintain_tables(bronze.as_bronze(stream), lake, gold=[]).awaitTermination()) < 0.4
     assert_equals_rebuild(lake, history, "silver")
+
+
+def test_snapshot_follows_a_batch_without_shuffling_its_full_rows(lake, history, shuffles):
+    assert shuffles(lambda: updates.add_readings(lake, history, gold=["snapshot"])) < 0.4
+    assert_equals_rebuild(lake, history, "snapshot")
