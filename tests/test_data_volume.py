@@ -250,3 +250,15 @@ def test_streamed_readings_reach_silver_without_a_shuffle_of_full_rows(spark, la
 def test_snapshot_follows_a_batch_without_shuffling_its_full_rows(lake, history, shuffles):
     assert shuffles(lambda: updates.add_readings(lake, history, gold=["snapshot"])) < 0.4
     assert_equals_rebuild(lake, history, "snapshot")
+
+
+@pytest.mark.parametrize(("chosen", "tasks"), [(None, 8), ("256m", 1)])
+def test_history_is_read_in_pieces_that_sort_in_memory_unless_a_size_is_chosen(spark, tmp_path, chosen, tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    if chosen:
+        session.conf.set("spark.sql.files.maxPartitionBytes", chosen)
+    # A made-up file without content: the scan is only planned.
+    with (tmp_path / "readings.parquet").open("wb") as file:
+        file.truncate(256 * 1024 * 1024)
+    assert Inputs(session, str(tmp_path)).history().rdd.getNumPartitions() == tasks
