@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -17,21 +17,36 @@ def days_to_rescore(day_counts: DataFrame, changed_days: DataFrame, preceding: i
     fewer than ``preceding`` rows after one. The other days returned complete their baselines.
     ``day_counts`` holds the rows per city and day of silver after the change.
     """
-    counted = day_counts.join(changed_days, "city_id", "left_semi")
-    changed = changed_days.withColumns({"reading_count": F.lit(0), "is_changed": F.lit(True)})
-    days = union_all([counted, changed]).groupBy(schemas.CITY_DAYS.names)
-    sized = days.agg(F.sum("reading_count").alias("size"), F.max("is_changed").alias("is_changed"))
-
-    forwards = Window.partitionBy("city_id").orderBy("ingest_date")
-    backwards = Window.partitionBy("city_id").orderBy(F.desc("ingest_date"))
-    placed = sized.withColumn("end", F.sum("size").over(forwards))
-    end = F.col("end")
-    start = end - F.col("size")
-    last_change_end = F.max(F.when(F.col("is_changed"), end)).over(forwards)
-    marked = placed.withColumn("is_stale", F.coalesce(start - last_change_end < preceding, F.lit(False)))
-    next_stale_start = F.min(F.when(F.col("is_stale"), start)).over(backwards)
-    needed = marked.withColumn("is_needed", next_stale_start - end < preceding).where("is_needed")
-    return needed.select(*schemas.CITY_DAYS.names, "is_stale")
+    last_change_end = F.max(F.when(F.col("is_chosen"), F.col("end"))).over(_city_days("ingest_date"))
+    is_stale = F.coalesce(F.col("start") - last_change_end < preceding, F.lit(False))
+    marked = _placed(day_counts, changed_days).withColumn("is_stale", is_stale)
+    return _with_baselines(marked, "is_stale", preceding).select(*schemas.CITY_DAYS.names, "is_stale")
+
+
+def baseline_days(day_counts: DataFrame, days: DataFrame, preceding: int) -> DataFrame:
+    """The other city days that hold some of the ``preceding`` rows before one of ``days``."""
+    needed = _with_baselines(_placed(day_counts, days), "is_chosen", preceding)
+    return needed.where("NOT is_chosen").select(schemas.CITY_DAYS.names)
+
+
+def _placed(day_counts: DataFrame, chosen_days: DataFrame) -> DataFrame:
+    """The days of the chosen cities, with ``is_chosen`` and the rows before their ``start`` and their ``end``."""
+    counted = day_counts.join(chosen_days, "city_id", "left_semi").withColumn("is_chosen", F.lit(False))
+    chosen = chosen_days.withColumns({"reading_count": F.lit(0), "is_chosen": F.lit(True)})
+    days = union_all([counted, chosen]).groupBy(schemas.CITY_DAYS.names)
+    sized = days.agg(F.sum("reading_count").alias("size"), F.max("is_chosen").alias("is_chosen"))
+    ended = sized.withColumn("end", F.sum("size").over(_city_days("ingest_date")))
+    return ended.withColumn("start", F.col("end") - F.col("size"))
+
+
+def _with_baselines(placed: DataFrame, mark: str, preceding: int) -> DataFrame:
+    """The marked days, and those that end fewer than ``preceding`` rows before one."""
+    next_start = F.min(F.when(F.col(mark), F.col("start"))).over(_city_days(F.desc("ingest_date")))
+    return placed.withColumn("is_needed", next_start - F.col("end") < preceding).where("is_needed")
+
+
+def _city_days(order: Column | str) -> WindowSpec:
+    return Window.partitionBy("city_id").orderBy(order)
 
 
 def row_changes(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:

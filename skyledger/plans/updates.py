@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators import anomalies, bronze, changes, monitoring, rollups, silver
-from skyledger.operators.joins import KEYS_LIMIT_BYTES, fits_broadcast, likely_present, matching, union_all
+from skyledger.operators.joins import (
+    KEYS_LIMIT_BYTES,
+    fits_broadcast,
+    likely_present,
+    matching,
+    not_matching,
+    union_all,
+)
 from skyledger.operators.minutes import minutes_of
 from skyledger.plans.layers import GOLD_TABLES
 from skyledger.session import side_by_side
@@ -266,16 +273,31 @@ def _restate_hours(lake: Lake, days: Scope, scratch: Scratch) -> None:
 
 
 def _rescore(lake: Lake, days: Scope, scratch: Scratch) -> Scope:
-    """Score anew every day whose frames reach into ``days``, and return those days."""
-    reach = changes.days_to_rescore(lake.silver_days.read(), days.keys, lake.rules.baseline_rows)
-    needed = Scope.of(scratch.store(reach))
-    stale = Scope.of(needed.keys.where("is_stale").drop("is_stale"))
-    readings = lake.silver.read_scope(needed.with_keys(needed.keys.drop("is_stale"), needed.is_small))
-    scored = anomalies.score(readings, lake.rules, lake.anomalies.city_bucket)
-    lake.anomalies.replace_scope(stale, scratch.pack(matching(scored, stale.join_keys)))
+    """Score anew every day whose frames reach into ``days``, and return those days.
+
+    Only the city days that have scores already are written down to be compared. The others go straight to the table.
+    """
+    day_counts = lake.silver_days.read()
+    reach = scratch.store(changes.days_to_rescore(day_counts, days.keys, lake.rules.baseline_rows))
+    counts_in_reach = matching(day_counts, reach.drop("is_stale"))
+    stale = Scope.of(reach.where("is_stale").drop("is_stale"))
+    known, new = Scope.of_city_days(lake.anomalies.read_scope(stale), scratch), stale
+    if known.dates:
+        lake.anomalies.replace_scope(known, scratch.pack(_scored(lake, known, counts_in_reach, scratch)))
+        new = Scope.of_city_days(not_matching(stale.keys, known.join_keys), scratch)
+    if new.dates:
+        lake.anomalies.append(_scored(lake, new, counts_in_reach, scratch), by_city=True)
     return stale
 
 
+def _scored(lake: Lake, days: Scope, day_counts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The scored readings of ``days``. Of the days that complete their baselines, only temperatures are shuffled."""
+    before = Scope.of(scratch.store(changes.baseline_days(day_counts, days.keys, lake.rules.baseline_rows)))
+    lent = lake.silver.read_scope(before).select("city_id", "event_timestamp", "temperature_celsius")
+    readings = union_all([lake.silver.read_scope(days).withColumn("is_wanted", F.lit(True)), lent])
+    return anomalies.score(readings, lake.rules, lake.anomalies.city_bucket).where("is_wanted").drop("is_wanted")
+
+
 def _restate_alerts(lake: Lake, rescored: Scope, scratch: Scratch) -> None:
     """An alert depends on the hour before it, which may lie in the day before."""
 

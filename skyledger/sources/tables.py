@@ -152,7 +152,11 @@ class Table:
         ``by_city`` says that the rows are already partitioned by the table's period and by city, or
         by `city_bucket` if it has buckets. Few tasks then write to each folder, and a shuffle is spared.
         """
-        self._replace(self._writer(rows, rebalance=not (by_city and {"city", "bucket"} & set(self.partition_by))))
+        self._replace(self._writer(rows, rebalance=not (by_city and self._has_city_folders)))
+
+    @property
+    def _has_city_folders(self) -> bool:
+        return bool({"city", "bucket"} & set(self.partition_by))
 
     def _replace(self, writer: DataFrameWriter) -> None:
         with Scratch(self.spark, beside=self.path) as staging:
@@ -169,9 +173,9 @@ class Table:
         writer = self._writer(no_rows(self.spark, self.schema), rebalance=False)
         self._save(writer, mode="overwrite", partitionOverwriteMode="static")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` without touching stored files."""
-        self._save(self._writer(rows), mode="append")
+    def append(self, rows: DataFrame, by_city: bool = False) -> None:
+        """Add ``rows`` without touching stored files. See `replace` for ``by_city``."""
+        self._save(self._writer(rows, rebalance=not (by_city and self._has_city_folders)), mode="append")
 
     def append_missing(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose ``key`` is not stored under their dates yet; repeats add nothing."""

@@ -262,3 +262,25 @@ def test_history_is_read_in_pieces_that_sort_in_memory_unless_a_size_is_chosen(s
     with (tmp_path / "readings.parquet").open("wb") as file:
         file.truncate(256 * 1024 * 1024)
     assert Inputs(session, str(tmp_path)).history().rdd.getNumPartitions() == tasks
+
+
+def copied_rows(job, column):
+    """The number of rows with the named column that a job writes to scratch space."""
+    copied, pack = [], Scratch.pack
+
+    def counting_pack(scratch, rows):
+        packed = pack(scratch, rows)
+        copied.append(packed.count() if column in packed.columns else 0)
+        return packed
+
+    with mock.patch.object(Scratch, "pack", counting_pack):
+        job()
+    return sum(copied)
+
+
+def test_only_days_that_had_scores_are_copied_when_alerts_follow_a_batch(lake, history):
+    is_early = F.col("event_timestamp") < at(hours=14)
+    updates.add_readings(lake, history.where(is_early), gold=["alerts"])
+    add_rest = partial(updates.add_readings, lake, history.where(~is_early), gold=["alerts"])
+    assert copied_rows(add_rest, "temp_z_score") == ROWS // DAYS
+    assert_equals_rebuild(lake, history, "anomalies", "alerts")
