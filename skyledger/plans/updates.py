@@ -113,7 +113,11 @@ def follow_bronze(lake: Lake, changed: DataFrame, gold: Collection[str] = GOLD_T
 
 def _follow_minutes(lake: Lake, minutes: Scope, gold: Collection[str], scratch: Scratch) -> Dates:
     if minutes.dates:
-        _restate(lake, minutes, silver.screen(lake.bronze.read_scope(minutes), lake.rules), gold, scratch)
+        days = _days_of(minutes)
+        gold_jobs = _gold_jobs(lake, days, gold, scratch)
+        _replace_winners(lake, minutes, lake.bronze.read_scope(minutes), scratch)
+        _restate_day_counts(lake, days, scratch)
+        side_by_side(lake.spark, *gold_jobs)
     return minutes.dates
 
 
@@ -123,14 +127,28 @@ def add_readings(lake: Lake, bronze_rows: DataFrame, gold: Collection[str] = GOL
     Silver and the dead letters together hold each minute's winner so far, and only that winner can
     beat a new reading. So bronze is neither read nor written. If the lake has a bronze table that
     lacks these readings, use `merge_readings`, or the next merge of their minutes will drop them.
+
+    Most minutes have no stored winner, and theirs is simply appended. ``bronze_rows`` are read several
+    times, but not after the first stored file has been replaced.
     """
     with Scratch(lake.spark) as scratch:
         minutes = _minute_scope(bronze_rows, scratch)
-        if minutes.dates:
-            stored = (lake.silver.read_scope(minutes), lake.dead_letters.read_scope(minutes))
-            earlier = scratch.pack(union_all(map(_bronze_columns, stored)).hint("rebalance"))
-            contenders = earlier.union(_bronze_columns(bronze_rows))
-            _restate(lake, minutes, silver.screen(contenders, lake.rules, scratch), gold, scratch)
+        if not minutes.dates:
+            return minutes.dates
+        days = _days_of(minutes)
+        gold_jobs = _gold_jobs(lake, days, gold, scratch)
+        offered = _bronze_columns(bronze_rows)
+        stored = (lake.silver.read_scope(minutes), lake.dead_letters.read_scope(minutes))
+        earlier = scratch.pack(union_all(map(_bronze_columns, stored)).hint("rebalance"))
+        if earlier.isEmpty():
+            _append_winners(lake, offered, scratch)
+        else:
+            held = _minute_scope(earlier, scratch)
+            _append_winners(lake, not_matching(offered, held.join_keys), scratch)
+            contenders = earlier.union(matching(offered, held.join_keys))
+            _replace_winners(lake, held, contenders, scratch)
+        _restate_day_counts(lake, days, scratch)
+        side_by_side(lake.spark, *gold_jobs)
     return minutes.dates
 
 
@@ -230,18 +248,28 @@ def _bronze_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*schemas.BRONZE.names)
 
 
-def _restate(lake: Lake, minutes: Scope, winners: DataFrame, gold: Collection[str], scratch: Scratch) -> None:
-    """Store the screened ``winners`` of ``minutes``, and compute their days anew in gold."""
-    days = minutes.with_keys(minutes.keys.select(schemas.CITY_DAYS.names), minutes.is_small)
-    gold_jobs = _gold_jobs(lake, days, gold, scratch)
-    screened = scratch.pack(winners)
+def _days_of(minutes: Scope) -> Scope:
+    return minutes.with_keys(minutes.keys.select(schemas.CITY_DAYS.names), minutes.is_small)
+
+
+def _append_winners(lake: Lake, readings: DataFrame, scratch: Scratch) -> None:
+    """Store the winners among ``readings``, whose minutes have none in silver or the dead letters yet."""
+    screened = silver.screen(readings, lake.rules, scratch)
+    side_by_side(
+        lake.spark,
+        partial(lake.silver.append, silver.valid_rows(screened)),
+        partial(lake.dead_letters.append, silver.dead_letters(screened)),
+    )
+
+
+def _replace_winners(lake: Lake, minutes: Scope, readings: DataFrame, scratch: Scratch) -> None:
+    """Put the winners among ``readings`` in the place of those stored for ``minutes``."""
+    screened = scratch.pack(silver.screen(readings, lake.rules))
     side_by_side(
         lake.spark,
         partial(lake.silver.replace_scope, minutes, silver.valid_rows(screened)),
         partial(lake.dead_letters.replace_scope, minutes, silver.dead_letters(screened)),
     )
-    _restate_day_counts(lake, days, scratch)
-    side_by_side(lake.spark, *gold_jobs)
 
 
 def _restate_day_counts(lake: Lake, days: Scope, scratch: Scratch) -> None:

@@ -284,3 +284,14 @@ def test_only_days_that_had_scores_are_copied_when_alerts_follow_a_batch(lake, h
     add_rest = partial(updates.add_readings, lake, history.where(~is_early), gold=["alerts"])
     assert copied_rows(add_rest, "temp_z_score") == ROWS // DAYS
     assert_equals_rebuild(lake, history, "anomalies", "alerts")
+
+
+def test_counted_batch_copies_only_the_minutes_that_had_a_winner(lake, history):
+    retries = retries_of(few_of(history))
+    held = retries.count()
+    updates.add_readings(lake, few_of(history), gold=[])
+    batch = history.union(retries).withColumn("landed_at", F.col("event_timestamp"))
+    count_batch = partial(updates.add_counted_readings, lake, batch.select(schemas.READING_HISTORY.names), 0)
+    assert copied_rows(count_batch, "source_file") == 2 * held
+    assert lake.batch_metrics.read().select("valid_count", "invalid_count").collect() == [(ROWS - held, held)]
+    assert_equals_rebuild(lake, history.union(retries), "silver", "dead_letters", "silver_days")
