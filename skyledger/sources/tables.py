@@ -28,6 +28,8 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Rows are written without a shuffle only if the average file gets this many, and the average folder so few files.
 MIN_FILE_ROWS = 1000
 MAX_FOLDER_FILES = 8
+# Large folders take more tasks to fill, so one further file is allowed for every so many rows.
+ROWS_PER_FURTHER_FILE = 10_000
 
 _DIGEST_BYTES = 32
 _ALL_SLOTS = -1
@@ -407,7 +409,9 @@ class Table:
         pieces = rows.select(F.spark_partition_id().alias("task"), self._partition_id().alias("folder"))
         sizes = pieces.groupBy("task", "folder").count()
         files, folders, total = sizes.agg(F.count("*"), F.approx_count_distinct("folder"), F.sum("count")).first()
-        return 0 < files <= min((total or 0) / MIN_FILE_ROWS, folders * MAX_FOLDER_FILES)
+        if not files:
+            return False
+        return files <= min(total / MIN_FILE_ROWS, folders * MAX_FOLDER_FILES + total / ROWS_PER_FURTHER_FILE)
 
 
 def _digest(columns: Sequence[str]) -> Column:

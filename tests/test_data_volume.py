@@ -295,3 +295,11 @@ def test_counted_batch_copies_only_the_minutes_that_had_a_winner(lake, history):
     assert copied_rows(count_batch, "source_file") == 2 * held
     assert lake.batch_metrics.read().select("valid_count", "invalid_count").collect() == [(ROWS - held, held)]
     assert_equals_rebuild(lake, history.union(retries), "silver", "dead_letters", "silver_days")
+
+
+def test_day_that_fills_many_tasks_is_stored_without_a_shuffle(spark, lake, history, shuffles):
+    piece = history.where("city_id = '0'").withColumn("ingest_date", F.lit(at().date()))
+    one_day = spark.range(0, 10, 1, 10).crossJoin(F.broadcast(piece)).drop("id")
+    assert shuffles(lambda: lake.bronze.append(one_day)) < 0.1
+    assert len(data_files(lake.bronze.path)) == 10
+    assert lake.bronze.read().count() == 10 * ROWS // CITIES
