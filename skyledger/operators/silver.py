@@ -58,12 +58,14 @@ def deduplicate(bronze: DataFrame, scratch: Scratch | None = None) -> DataFrame:
 
     With ``scratch``, the minutes that have several readings are found first, and only those readings are
     shuffled. ``bronze`` is then read more than once, and the result lasts as long as the scratch space.
+    If those minutes are too many to broadcast, all readings are shuffled, once for all uses of the result.
     """
     if scratch is not None:
         contested = scratch.store(contested_minutes(bronze))
         if fits_broadcast(contested, KEYS_LIMIT_BYTES):
             winners = deduplicate(matching(bronze, F.broadcast(contested))).hint("rebalance", "ingest_date")
             return not_matching(bronze, F.broadcast(contested)).union(scratch.pack(winners))
+        return scratch.pack(deduplicate(bronze))
     minute = [utc_minute("event_timestamp"), "city_id"]
     # The name only decides between a repaired reading and a nameless copy of it.
     return greatest_per_group(bronze, minute, (*PRECEDENCE, "city_name"))

@@ -303,3 +303,11 @@ def test_day_that_fills_many_tasks_is_stored_without_a_shuffle(spark, lake, hist
     assert shuffles(lambda: lake.bronze.append(one_day)) < 0.1
     assert len(data_files(lake.bronze.path)) == 10
     assert lake.bronze.read().count() == 10 * ROWS // CITIES
+
+
+def test_too_many_contested_minutes_cost_no_shuffle_for_each_use_of_the_winners(spark, history, shuffles, monkeypatch):
+    monkeypatch.setattr(silver, "KEYS_LIMIT_BYTES", 0)
+    with Scratch(spark) as scratch:
+        winners = silver.deduplicate(history.union(few_of(history)), scratch)
+        assert shuffles(lambda: scratch.store(winners)) == 0
+        assert_same_rows(winners, history)
