@@ -13,6 +13,7 @@ from skyledger import schemas
 from skyledger.functions.times import DAY, MINUTE
 
 _MINUTE_OF_DAY = f"coalesce(pmod(unix_seconds(event_timestamp), {DAY}) div {MINUTE}, 0)"
+_QUARTER = 15
 
 
 def minutes_of(readings: DataFrame) -> DataFrame:
@@ -21,9 +22,19 @@ def minutes_of(readings: DataFrame) -> DataFrame:
 
 
 def contested_minutes(readings: DataFrame) -> DataFrame:
-    """Like `minutes_of`, for the minutes in which a city has more than one reading."""
-    numbered = _numbered(readings)
-    return _as_sets(numbered.groupBy(numbered.columns).count().where("count > 1"))
+    """Like `minutes_of`, for the minutes in which a city has more than one reading, and rarely their neighbours.
+
+    One number is shuffled for a quarter of an hour, with a hexadecimal digit that counts each minute. If a
+    minute overflows its digit, the digits no longer add up to the readings, and the whole quarter is taken.
+    """
+    start = F.expr(f"minute - minute % {_QUARTER} AS start")
+    tally = F.expr(f"try_sum(shiftleft(1L, 4 * int(minute % {_QUARTER}))) AS tally")
+    quarters = _numbered(readings).groupBy(*schemas.CITY_DAYS.names, start).agg(tally, F.count("*").alias("total"))
+    digits = [f"(shiftright(tally, {4 * place}) & 15)" for place in range(_QUARTER)]
+    checked = quarters.withColumn("is_exact", F.expr(f"total <=> {' + '.join(digits)}"))
+    counted = checked.selectExpr("*", f"posexplode(array({', '.join(digits)})) AS (place, readings)")
+    contested = counted.where("readings > 1 OR NOT is_exact")
+    return _as_sets(contested.selectExpr(*schemas.CITY_DAYS.names, "start + place AS minute"))
 
 
 def is_in_set(minute_set: str) -> str:

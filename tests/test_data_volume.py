@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.operators import bronze, landing, silver
+from skyledger.operators import bronze, landing, minutes, silver
 from skyledger.plans import layers, updates
 from skyledger.queries import checks, merges, tables
 from skyledger.queries.inputs import Inputs
@@ -311,3 +311,22 @@ def test_too_many_contested_minutes_cost_no_shuffle_for_each_use_of_the_winners(
         winners = silver.deduplicate(history.union(few_of(history)), scratch)
         assert shuffles(lambda: scratch.store(winners)) == 0
         assert_same_rows(winners, history)
+
+
+def test_contested_minutes_are_found_without_shuffling_a_row_for_each_minute(history, shuffles):
+    assert shuffles(lambda: materialize(minutes.contested_minutes(history))) < 0.02
+
+
+def test_snapshot_has_the_last_retry_however_many_share_its_minute(spark, lake):
+    rows = bronze_frame(
+        spark,
+        [
+            reading(at(minutes=minute, seconds=retry / 10), city_id=f"{minute}-{retries}")
+            for minute in (0, 13, 14)
+            for retries in (1, 2, 15, 16, 17, 128, 257)
+            for retry in range(retries)
+        ],
+    )
+    updates.add_readings(lake, rows, gold=["snapshot"])
+    assert lake.silver.read().count() == 21
+    assert_equals_rebuild(lake, rows, "silver", "snapshot")
