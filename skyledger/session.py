@@ -42,9 +42,8 @@ def tune(spark: SparkSession) -> SparkSession:
         # A partitioned write costs by the folder, not the byte, so small shuffles stay parallel.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # A task sorts what it has read in order to write it by folder, and readings take ten times their
-        # stored size in memory. Spark's 128 MB would spill. Small files still come 32 to a task.
+        # stored size in memory. Spark's 128 MB would spill.
         "spark.sql.files.maxPartitionBytes": "32m",
-        "spark.sql.files.openCostInBytes": "1m",
         "spark.sql.variant.allowDuplicateKeys": "true",
     }
     for key, value in preferred.items():
